@@ -25,5 +25,9 @@ STREET_BLOCKS = Grid(0.001, Axis(-74500, -73700), Axis(40500, 40900))
 
 MONTH_GRID = LOCATIONS.over(DAY_OF_MONTH)
 
+# The busiest district as rectangle text, and the mid-month cell of its cab stand.
+CENTRAL_RECTANGLE = "-73.95,40.78,-74.00,40.73"
+CENTRAL_CELL = (-7397, 4074, 15)
+
 # A trip that is received more than this long after its pickup is late.
 LATE_AFTER_HOURS = 3

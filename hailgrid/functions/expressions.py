@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,3 +18,13 @@ def column(value: ColumnOrName | float) -> Column:
 def sql_double(value: float) -> str:
     """An SQL literal for exactly this double. Without the suffix Spark would read a decimal."""
     return f"({float(value)!r}D)"
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for columns that are costly and that later filters or join keys depend on.
+
+    The optimizer copies a column's whole expression into every condition that it pushes down, which can make a
+    stage over ten times slower. It pushes nothing through a generator, so the values pass through one.
+    """
+    names = ", ".join(columns)
+    return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

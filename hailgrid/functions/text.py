@@ -43,8 +43,9 @@ def parse_position(
 
 def parse_point(text: ColumnOrName, names: tuple[str, str] = ("lon", "lat")) -> dict[str, Column]:
     """The position in the text ``(lon,lat)``. Brackets are optional and further fields are ignored."""
-    fields = F.split(strip_parens(text), ",", 3)
-    return parse_position(F.get(fields, 0), F.get(fields, 1), names)
+    # This runs on every trip, and cutting bytes is cheaper than split(), which decodes the text first.
+    pair = F.substring_index(F.concat(strip_parens(text), F.lit(",")), ",", 2)
+    return parse_position(F.substring_index(pair, ",", 1), F.substring_index(pair, ",", -1), names)
 
 
 def parse_rect(text: ColumnOrName) -> dict[str, Column]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hailgrid.functions.expressions import sql_double
@@ -48,44 +49,41 @@ class BoxIndex:
         # Finer buckets mean fewer false candidates but more copies, which only a short table can afford.
         self._finest = median - (2 if total <= 5_000 else 1 if total <= 50_000 else 0)
         self._levels = sorted({self._level_of(size.size_class) for size in classes}) or [0]
-        cover_bytes = sum(size.widest_row * self._most_copies(size) for size in classes)
-        self._cover = Lookup(self._copies(self._with_level()).drop("_level"), ["_bucket"], cover_bytes)
+        self.cover_bytes = sum(size.widest_row * self._most_copies(size) for size in classes)
+        self.cover = self._copies(self._with_level()).drop("_level")
+
+    def with_cover(self, cover: DataFrame) -> BoxIndex:
+        """The same index, limited to a subset of its ``cover``: the rows of a box and a ``_bucket``."""
+        limited = copy.copy(self)
+        limited.cover = cover
+        return limited
 
     def join(self, points: DataFrame, x: str = "lon", y: str = "lat", how: str = "inner") -> DataFrame:
         """Each point with every box that holds it, edges included. No pair comes twice.
 
         ``how="left"`` keeps the points outside all boxes as well, and ``how="left_anti"`` keeps only those.
         """
+        if how not in ("inner", "left", "left_anti"):
+            raise ValueError(f"how must be 'inner', 'left' or 'left_anti', not {how!r}")
         holds = F.expr(f"{x} >= xmin AND {x} <= xmax AND {y} >= ymin AND {y} <= ymax")
-        buckets = [self._bucket_at(str(level), x, y) for level in self._levels]
         if how == "left_anti":
-            for bucket in buckets:
-                points = self._cover.join(points.withColumn("_bucket", F.expr(bucket)), holds, how)
-            return points.drop("_bucket")
-        if how == "left" and len(buckets) > 1:
+            for bucket in self._buckets_of(x, y):
+                points = self._join_cover(points.withColumn("_bucket", F.expr(bucket)), holds, how)
+            return points
+        if how == "left" and len(self._levels) > 1:
             outside = self.join(points, x, y, "left_anti")
             return self.join(points, x, y).unionByName(outside, allowMissingColumns=True)
-        if how not in ("inner", "left"):
-            raise ValueError(f"how must be 'inner', 'left' or 'left_anti', not {how!r}")
-        bucket = buckets[0] if len(buckets) == 1 else f"explode(array({', '.join(buckets)}))"
-        return self._cover.join(points.withColumn("_bucket", F.expr(bucket)), holds, how).drop("_bucket")
+        return self._join_cover(self.point_probes(points, x, y), holds, how)
 
     def overlaps(self, key: str) -> DataFrame:
         """Each pair of boxes that share a point: ``first_id < second_id`` by ``key``, and the shared box."""
-        # A box looks for partners on its own grid and the coarser ones, where it needs few copies.
-        levels = ", ".join(map(str, self._levels))
-        seekers = (
-            self._with_level()
-            .selectExpr(key, *BOX_COLUMNS, "_level AS _home", f"explode(array({levels})) AS _level")
-            .where("_level >= _home")
-        )
-        probes = self._copies(seekers).withColumnsRenamed({name: f"_{name}" for name in (key, *BOX_COLUMNS)})
+        probes = self.box_probes(key).withColumnsRenamed({name: f"_{name}" for name in (key, *BOX_COLUMNS)})
         # Of all the buckets in which two boxes meet, the one with the corner of their overlap reports them.
         corner = self._bucket_at("_level", "greatest(xmin, _xmin)", "greatest(ymin, _ymin)")
         meet = F.expr(f"""
             xmin <= _xmax AND _xmin <= xmax AND ymin <= _ymax AND _ymin <= ymax
             AND (_level > _home OR _{key} < {key}) AND _bucket = {corner}""")
-        return self._cover.join(probes, meet).selectExpr(
+        return self._join_cover(probes, meet).selectExpr(
             f"least({key}, _{key}) AS first_id",
             f"greatest({key}, _{key}) AS second_id",
             "greatest(xmin, _xmin) AS xmin",
@@ -94,6 +92,24 @@ class BoxIndex:
             "least(ymax, _ymax) AS ymax",
         )
 
+    def point_probes(self, points: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
+        """Each point with its ``_bucket`` on every grid that is in use."""
+        buckets = self._buckets_of(x, y)
+        bucket = buckets[0] if len(buckets) == 1 else f"explode(array({', '.join(buckets)}))"
+        return points.withColumn("_bucket", F.expr(bucket))
+
+    def box_probes(self, key: str) -> DataFrame:
+        """Each box with every ``_bucket`` it touches on its own grid and the coarser ones, where few do."""
+        levels = f"explode(array({', '.join(map(str, self._levels))})) AS _level"
+        seekers = self._with_level().selectExpr(key, *BOX_COLUMNS, "_level AS _home", levels)
+        return self._copies(seekers.where("_level >= _home"))
+
+    def _join_cover(self, probes: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+        return Lookup(self.cover, ["_bucket"], self.cover_bytes).join(probes, condition, how).drop("_bucket")
+
+    def _buckets_of(self, x: str, y: str) -> list[str]:
+        return [self._bucket_at(str(level), x, y) for level in self._levels]
+
     def _size_classes(self) -> list[Row]:
         """One row of totals for each power of two that occurs as a size, smallest first."""
         totals = self.boxes.groupBy(F.expr(f"{_SIZE_CLASS} AS size_class")).agg(
@@ -136,18 +152,3 @@ class BoxIndex:
 def weighted_positions(points: DataFrame, columns: Sequence[str] = ("lon", "lat")) -> DataFrame:
     """One row per distinct position with its number of rows as ``weight``, so a cab stand is tested once."""
     return points.groupBy(*columns).agg(F.expr("count(*) AS weight"))
-
-
-def count_in_boxes(boxes: DataFrame, points: DataFrame, name: str = "pickups") -> DataFrame:
-    """Add to each box the number of ``lon, lat`` points in it, perhaps 0. Both sides may be large.
-
-    Equal boxes and equal positions are merged before they meet.
-    """
-    distinct_boxes = boxes.select(*BOX_COLUMNS).distinct()
-    counts = (
-        BoxIndex(distinct_boxes)
-        .join(weighted_positions(points))
-        .groupBy(*BOX_COLUMNS)
-        .agg(F.sum("weight").alias(name))
-    )
-    return boxes.join(counts, list(BOX_COLUMNS), "left").fillna(0, [name])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.earth import EARTH_RADIUS_M, ground_distance
-from hailgrid.functions.expressions import sql_double
+from hailgrid.functions.expressions import computed_once, sql_double
 from hailgrid.functions.planar import BOX_COLUMNS, distance, farthest_in_box, nearest_in_box, point_bounds
 from hailgrid.operators.boxes import BoxIndex
 from hailgrid.operators.lookup import Lookup, parallelism
@@ -91,23 +91,25 @@ def _pairs_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float]
     side = radii[-1] / len(radii) / cuts_per_ring
     points = points.selectExpr("*", *(f"floor({axis} / {sql_double(side)}) AS cell_{axis}" for axis in "xy"))
     cell_keys = [name for name in points.columns if name not in ("x", "y")]
-    cells = materialize(
-        points.groupBy(*cell_keys)
-        .agg(F.expr("count(*) AS points"), *point_bounds())
-        .repartition(parallelism(points.sparkSession), *cell_keys)
-    )
+    cells = points.groupBy(*cell_keys).agg(F.expr("count(*) AS points"), *point_bounds())
+    cells = materialize(cells.repartition(parallelism(points.sparkSession)))
     corners = cells.selectExpr(*cell_keys, "points", "xmin AS x", "ymin AS y", "xmax AS x2", "ymax AS y2")
     in_reach = (
         join_within_distance(corners, centres, radii[-1] + 2 * side)
         .withColumnsRenamed(dict(zip(("x", "y", "x2", "y2"), BOX_COLUMNS)))
         .withColumns({"near": nearest_in_box(), "far": farthest_in_box()})
-        .withColumns({"ring": ring_of(radii, "near"), "last_ring": ring_of(radii, "far")})
     )
-    whole = in_reach.where("ring = last_ring").withColumn("copies", F.expr("copies * points"))
+    in_reach = computed_once(in_reach, {"ring": ring_of(radii, "near"), "last_ring": ring_of(radii, "far")})
+    whole = in_reach.where(f"ring = last_ring AND ring <= {len(radii)}").withColumn("copies", F.expr("copies * points"))
     cut = materialize(in_reach.where("ring < last_ring").select(*cell_keys, *centres.columns))
-    opened = Lookup(cut, cell_keys).join(points).withColumn("distance_m", distance()).withColumn("ring", ring_of(radii))
+    opened = (
+        Lookup(cut, cell_keys)
+        .join(points, distance() <= radii[-1])
+        .withColumn("distance_m", distance())
+        .withColumn("ring", ring_of(radii))
+    )
     columns = [*cell_keys, *centres.columns, "ring"]
-    return whole.select(*columns).unionByName(opened.select(*columns)).where(f"ring <= {len(radii)}")
+    return whole.select(*columns).unionByName(opened.select(*columns))
 
 
 def pairs_by_radius(rings: DataFrame, radii: Sequence[float], groups: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operations on geometry layers: centres, edges, validation and the point-in-polygon join."""
+"""Operations on geometry layers: centres, projection, and rows of rings and edges."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import shapes as shape
 from hailgrid.functions.earth import to_web_mercator
-from hailgrid.functions.expressions import sql_double
-from hailgrid.operators.boxes import BoxIndex, weighted_positions
-from hailgrid.operators.lookup import Lookup
-from hailgrid.workspace import materialize
 
 
 def centres_of(shapes: DataFrame) -> DataFrame:
@@ -60,121 +56,3 @@ def ring_edges(rings: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         f"_edge._to.{x} AS x1",
         f"_edge._to.{y} AS y1",
     )
-
-
-def count_at_shapes(
-    points: DataFrame, shapes: DataFrame, key: str, reach: float = 0.0, x: str = "x", y: str = "y"
-) -> DataFrame:
-    """Per usable shape, count the points ``inside`` it, the others ``nearby``, and all ``in_box``.
-
-    A polygon piece holds the points on its rings, and those within them by the even-odd rule. Nearby points
-    are at most ``reach`` from an edge or vertex, and the box is the bounding box widened by ``reach``.
-
-    Shapes are joined as rows of edges, never whole. Large shapes are cut into horizontal slabs, and a point in
-    a shape's box meets only the edges of its slab.
-    """
-    margin = sql_double(reach * (1 + 1e-6))
-    slabs = "ceil(least(vertices / 8, 4 * sqrt(vertices)))"
-    frames = materialize(
-        shapes.select(key, "geom_type", "pieces")
-        .withColumns(shape.shape_bounds(x, y) | {"vertices": shape.vertex_count()})
-        .selectExpr("*", f"greatest((ymax - ymin) / {slabs} * 1.001D, {margin} / 2, 1e-9) AS slab_height")
-        .withColumns({f"{axis}min": F.expr(f"{axis}min - {margin}") for axis in "xy"})
-        .withColumns({f"{axis}max": F.expr(f"{axis}max + {margin}") for axis in "xy"})
-    )
-    slab = "floor(({} - ymin) / slab_height)".format
-    edges = ring_edges(shape_rings(frames), x, y).selectExpr(
-        key,
-        f"explode(sequence({slab(f'least(y0, y1) - {margin}')}, {slab(f'greatest(y0, y1) + {margin}')})) AS slab",
-        "geom_type = 'polygon' AS encloses",
-        "piece_no",
-        *("x0", "y0", "x1", "y1"),
-    )
-    candidates = (
-        BoxIndex(frames.drop("geom_type", "pieces", "vertices"))
-        .join(weighted_positions(points, [x, y]).toDF("x", "y", "weight"), "x", "y")
-        .selectExpr(key, "x", "y", "weight", f"{slab('y')} AS slab")
-    )
-
-    side = "((x1 - x0) * (y - y0) - (y1 - y0) * (x - x0))"
-    crossed = f"encloses AND (y0 > y) != (y1 > y) AND {side} * signum(y1 - y0) > 0"
-    touched = f"encloses AND {side} = 0 AND (x - x0) * (x - x1) <= 0 AND (y - y0) * (y - y1) <= 0"
-    close = f"{_squared_distance_to_edge()} <= {sql_double(reach * reach)}" if reach else "false"
-    # Each crossing of the ray to the east flips its piece's hash, so only pieces that hold the point remain.
-    odd_piece = f"coalesce(bit_xor(xxhash64(piece_no)) FILTER (WHERE {crossed}), 0) != 0"
-    counts = (
-        Lookup(materialize(edges), [key, "slab"])
-        .join(candidates, F.expr(f"({crossed}) OR ({touched}) OR ({close})"), "left")
-        .groupBy(key, "x", "y", "weight")
-        .agg(F.expr(f"{odd_piece} OR count_if({touched}) > 0 AS held"), F.expr(f"count_if({close}) > 0 AS close"))
-        .groupBy(key)
-        .agg(
-            F.expr("sum(weight) FILTER (WHERE held) AS inside"),
-            F.expr("sum(weight) FILTER (WHERE close AND NOT held) AS nearby"),
-            F.expr("sum(weight) AS in_box"),
-        )
-    )
-    return frames.select(key).join(counts, key, "left").fillna(0, ["inside", "nearby", "in_box"])
-
-
-def _squared_distance_to_edge() -> str:
-    """SQL for the squared distance from ``x, y`` to the edge: to one of its ends, or else to its line."""
-    return """CASE
-        WHEN (x - x0) * (x1 - x0) + (y - y0) * (y1 - y0) <= 0 THEN (x - x0) * (x - x0) + (y - y0) * (y - y0)
-        WHEN (x - x1) * (x1 - x0) + (y - y1) * (y1 - y0) >= 0 THEN (x - x1) * (x - x1) + (y - y1) * (y - y1)
-        ELSE pow((x1 - x0) * (y - y0) - (y1 - y0) * (x - x0), 2) / ((x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0))
-        END"""
-
-
-def validate_shapes(shapes: DataFrame, key: str) -> DataFrame:
-    """The ``status`` of every shape: ``ok``, or its first defect.
-
-    Beyond the defects that make a shape unusable, a polygon may have a ``flat_ring`` (all vertices on one line)
-    or be ``self_crossing`` (two edges of a ring meet that aren't neighbours).
-    """
-    merged = "transform(pieces, p -> transform(p, r -> filter(r, (v, i) -> i = 0 OR v != get(r, i - 1))))"
-    in_line = "(r[1].lon - r[0].lon) * (v.lat - r[0].lat) = (r[1].lat - r[0].lat) * (v.lon - r[0].lon)"
-    flat = f"exists(flatten(pieces), r -> size(r) < 3 OR forall(r, v -> {in_line}))"
-    checked = materialize(
-        shapes.select(key, "geom_type", "pieces", shape.shape_defect().alias("defect"))
-        .withColumn("pieces", F.expr(f"if(defect IS NULL AND geom_type = 'polygon', {merged}, NULL)"))
-        .withColumn("defect", F.expr(f"if({flat}, 'flat_ring', defect)"))
-    )
-    crossing = _self_crossing(checked.where("defect IS NULL"), key).selectExpr(key, "'self_crossing' AS crossing")
-    return checked.join(crossing, key, "left").selectExpr(key, "coalesce(defect, crossing, 'ok') AS status")
-
-
-def _self_crossing(polygons: DataFrame, key: str) -> DataFrame:
-    """The keys of the polygons with a ring that meets itself.
-
-    Each ring gets its own grid, with about one cell per four edges, and only edges in one cell are compared.
-    """
-    cuts = "floor(sqrt(size(ring)) / 2)"
-    rings = shape_rings(polygons).where("size(ring) > 4").selectExpr(
-        "*",
-        "size(ring) - 1 AS edges",
-        "array_min(ring.lon) AS x_start",
-        "array_min(ring.lat) AS y_start",
-        f"(array_max(ring.lon) - array_min(ring.lon)) * 1.001D / {cuts} AS x_step",
-        f"(array_max(ring.lat) - array_min(ring.lat)) * 1.001D / {cuts} AS y_step",
-    )
-    edges = ring_edges(rings, "lon", "lat")
-    for axis in "xy":
-        start, end = (f"floor(({axis}{end} - {axis}_start) / {axis}_step)" for end in (0, 1))
-        edges = edges.selectExpr("*", f"explode(sequence({start}, {end})) AS cell_{axis}")
-    cell = [key, "piece_no", "ring_no", "cell_x", "cell_y"]
-    edges = edges.select(*cell, "edges", "edge_no", "x0", "y0", "x1", "y1")
-
-    def reaches(a: str, b: str) -> str:
-        """Edge ``b`` touches the line through ``a``, and doesn't end west or south of ``a``."""
-        first, second = (
-            f"signum(({a}.x1 - {a}.x0) * ({b}.y{end} - {a}.y0) - ({a}.y1 - {a}.y0) * ({b}.x{end} - {a}.x0))"
-            for end in (0, 1)
-        )
-        spans = (f"least({a}.{axis}0, {a}.{axis}1) <= greatest({b}.{axis}0, {b}.{axis}1)" for axis in "xy")
-        return " AND ".join([*spans, f"{first} * {second} <= 0"])
-
-    same_cell = " AND ".join(f"a.{name} = b.{name}" for name in cell)
-    apart = "b.edge_no - a.edge_no BETWEEN 2 AND least(a.edges, b.edges) - 2"
-    meet = F.expr(f"{same_cell} AND {apart} AND {reaches('a', 'b')} AND {reaches('b', 'a')}")
-    return edges.alias("a").join(edges.alias("b").hint("merge"), meet, "left_semi").select(key).distinct()

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from hailgrid.functions.expressions import sql_double
 from hailgrid.workspace import materialize
 
 BROADCAST_SETTING = "spark.hailgrid.broadcastBytes"
@@ -16,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 TASK_WORK_SETTING = "spark.hailgrid.minPairsPerTask"
 DEFAULT_TASK_WORK = 1_000_000
 
+_SALTS = ["_left_salt", "_right_salt"]
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks for a stage whose work is much larger than its input."""
@@ -63,12 +67,10 @@ class Lookup:
         if self.is_small:
             return _join(probes, self.rows.hint("broadcast"), self.keys, condition, how)
         splits = self._splits_of_busy_keys(probes, split_rows=how == "inner")
-        left = self._salted(probes, splits, own="_probe", other="_row")
-        right = self._salted(self.rows, splits, own="_row", other="_probe")
-        salts = ["_probe_salt", "_row_salt"]
-        return _join(left, right.hint("merge"), self.keys + salts, condition, how).drop(*salts)
+        left, right = _salted(probes, splits, "_left", "_right"), _salted(self.rows, splits, "_right", "_left")
+        return _join(left, right.hint("merge"), self.keys + _SALTS, condition, how).drop(*_SALTS)
 
-    def _splits_of_busy_keys(self, probes: DataFrame, split_rows: bool) -> DataFrame:
+    def _splits_of_busy_keys(self, probes: DataFrame, split_rows: bool) -> Lookup:
         """For each busy key, into how many parts to cut its probes and its rows.
 
         A key is busy if it holds more than ``1 / shares`` of all the work, so there are fewer than ``shares``
@@ -77,42 +79,53 @@ class Lookup:
         spark = probes.sparkSession
         shares = 4 * parallelism(spark)
         least_work = int(spark.conf.get(TASK_WORK_SETTING, str(DEFAULT_TASK_WORK)))
-        loads = materialize(
-            probes.selectExpr(*self.keys, "1D AS _probes", "0D AS _rows")
-            .unionByName(self.rows.selectExpr(*self.keys, "0D AS _probes", "1D AS _rows"))
-            .groupBy(*self.keys)
-            .agg(F.expr("sum(_probes) + 1 AS _probes"), F.expr("sum(_rows) + 1 AS _rows"))
-        )
-        task_work = loads.selectExpr(f"greatest(sum(_probes * _rows) / {shares}, {least_work})").scalar()
+        loads = materialize(_rows_per_key(probes, self.rows, self.keys))
+        work = "(_left_rows + 1D) * (_right_rows + 1D)"
+        task_work = loads.selectExpr(f"greatest(sum({work}) / {shares}, {least_work})").first()[0]
         # Parts that are square copy the fewest rows. An outer join may not copy its probes at all.
-        probe_parts = "least(_parts, ceil(sqrt(_parts * _probes / _rows)))" if split_rows else "_parts"
-        return (
-            loads.withColumn("_parts", F.ceil(F.expr("_probes * _rows") / task_work))
+        square = "least(_parts, ceil(sqrt(_parts * (_left_rows + 1D) / (_right_rows + 1D))))"
+        splits = (
+            loads.selectExpr("*", f"ceil({work} / {sql_double(task_work)}) AS _parts")
             .where("_parts > 1")
-            .selectExpr(
-                f"xxhash64({', '.join(self.keys)}) AS _key_hash",
-                f"int({probe_parts}) AS _probe_parts",
-                f"int(ceil(_parts / {probe_parts})) AS _row_parts",
-            )
-            .groupBy("_key_hash")
-            .agg(F.expr("max(_probe_parts) AS _probe_parts"), F.expr("max(_row_parts) AS _row_parts"))
+            .selectExpr("*", f"{square if split_rows else '_parts'} AS _left_parts")
+            .selectExpr(*self.keys, "_left_parts", "ceil(_parts / _left_parts) AS _right_parts")
         )
+        return Lookup(splits, self.keys, size_bytes=0)
 
-    def _salted(self, side: DataFrame, splits: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row in one part of its own side, and copy it to every part of the other side."""
-        columns = [f"`{name}`" for name in side.columns]
-        # Unlike rand(), this salt is the same when a lost task runs again. The partition number in it
-        # spreads rows that are exact copies.
-        spread = f"xxhash64(spark_partition_id(), {', '.join(columns)})"
-        return (
-            side.withColumns({"_key_hash": F.xxhash64(*self.keys), "_spread": F.expr(spread)})
-            .join(F.broadcast(splits), "_key_hash", "left")
-            .selectExpr(
-                *columns,
-                f"int(pmod(_spread, coalesce({own}_parts, 1))) AS {own}_salt",
-                f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
-            )
-        )
+
+def cogroup_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> PandasCogroupedOps:
+    """Cogroup two sides so that no group is large, for work that takes less time than pairing their rows.
+
+    A key's rows are dealt into parts of about ``rows_per_part``, and each part meets each of the other side's
+    in one group. Rows should be distinct, and both sides are read twice.
+    """
+    parts = (f"greatest(ceil({side}_rows / {rows_per_part}), 1) AS {side}_parts" for side in ("_left", "_right"))
+    large = _rows_per_key(left, right, keys).where(f"greatest(_left_rows, _right_rows) > {rows_per_part}")
+    splits = Lookup(materialize(large.selectExpr(*keys, *parts)), keys)
+    tasks, group = parallelism(left.sparkSession), [*keys, *_SALTS]
+    left, right = _salted(left, splits, "_left", "_right"), _salted(right, splits, "_right", "_left")
+    return left.repartition(tasks, *group).groupBy(*group).cogroup(right.repartition(tasks, *group).groupBy(*group))
+
+
+def _rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    both = left.selectExpr(*keys, "true AS _is_left").unionByName(right.selectExpr(*keys, "false AS _is_left"))
+    sizes = [F.expr("count_if(_is_left) AS _left_rows"), F.expr("count_if(NOT _is_left) AS _right_rows")]
+    return both.groupBy(*keys).agg(*sizes)
+
+
+def _salted(side: DataFrame, splits: Lookup, own: str, other: str) -> DataFrame:
+    """Put each row in one part of its own side, and copy it to every part of the other side."""
+    columns = [f"`{name}`" for name in side.columns]
+    # Unlike rand(), this salt is the same when a lost task runs again. The partition number in it spreads
+    # rows that are exact copies.
+    marked = side.selectExpr("*", f"xxhash64(spark_partition_id(), {', '.join(columns)}) AS _spread")
+    # Rows with a null key match nothing, so they may go anywhere.
+    unmatched = " OR ".join(f"{key} IS NULL" for key in splits.keys)
+    return splits.join(marked, how="left").selectExpr(
+        *columns,
+        f"if({unmatched}, _spread, pmod(_spread, coalesce({own}_parts, 1))) AS {own}_salt",
+        f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
+    )
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], condition: Column | None, how: str) -> DataFrame:

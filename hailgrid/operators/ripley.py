@@ -25,7 +25,7 @@ _CELLS_PER_RADIUS = 4
 
 def radius_ladder(box: Box, steps: int = 10, share: float = 0.01) -> list[float]:
     """Evenly spaced radii, up to ``share`` of the box's longer side."""
-    return [step * (share * box.longer_side / steps) for step in range(1, steps + 1)]
+    return [step * box.longer_side / (steps / share) for step in range(1, steps + 1)]
 
 
 def with_ripley(counts: DataFrame, area: Number, centres: Number, points: Number) -> DataFrame:

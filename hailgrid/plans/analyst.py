@@ -10,10 +10,6 @@ from hailgrid.functions.statistics import SIGNIFICANT_SCORE
 from hailgrid.sources import tables
 from hailgrid.workspace import materialize
 
-# A box and a mid-month cell in the busiest district, against which each trip is tested.
-CENTRAL_BOX = "-73.95,40.78,-74.00,40.73"
-CENTRAL_CELL = (-7397, 4074, 15)
-
 _DESCRIBE_TRIPS = """
     WITH parsed AS (
         SELECT trip_id, received_at, strip_parens(pickup_point) AS bare_point,
@@ -77,7 +73,7 @@ _HOT_CELLS_PER_ZONE = """
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip row with its position, cell and day, and whether it is in or near the central district."""
     register_functions(spark, city.LOCATIONS.step)
-    parameters = {"box": CENTRAL_BOX} | dict(zip("xyz", CENTRAL_CELL))
+    parameters = {"box": city.CENTRAL_RECTANGLE} | dict(zip("xyz", city.CENTRAL_CELL))
     return spark.sql(_DESCRIBE_TRIPS, parameters, trips=tables.load(spark, data_dir, "cab_trips"))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailgrid import city
 from hailgrid.functions import clock
@@ -22,46 +23,57 @@ from hailgrid.workspace import cached, output_path, small_table
 class TripStore:
     """The latest version of every trip, typed, with its number of ``versions``.
 
-    Trips are partitioned by ranges of ``ids_per_partition`` ids. A feed numbers its trips in order, so a
-    delivery rewrites only the newest ranges and those with corrections. Ranges wrap around after
-    ``max_partitions``, which keeps scattered ids from making a folder each.
+    Corrections are few but reach far back, so rewriting the files they fall in would cost far more than the
+    delivery itself. A merge instead adds one row for each trip that the delivery inserts or changes, and that
+    row names the row it ``replaces``. Readers leave replaced rows out, and the same pointers tell dependent
+    tables exactly what changed.
     """
 
-    SCHEMA = (
-        "trip_id bigint, received_at timestamp_ntz, pickup_ts timestamp_ntz, lon double, lat double, "
-        "fare double, versions int"
-    )
+    VERSION = "received_at timestamp_ntz, pickup_ts timestamp_ntz, lon double, lat double, fare double"
+
+    def __init__(self, spark: SparkSession, path: str):
+        stored = f"{self.VERSION}, versions int, batch string"
+        self.table = BatchTable(spark, path, f"trip_id bigint, {stored}, replaces struct<{stored}>")
 
-    def __init__(
-        self, spark: SparkSession, path: str, ids_per_partition: int = 1 << 22, max_partitions: int = 1 << 10
-    ):
-        partition = F.expr(f"pmod(trip_id div {ids_per_partition}, {max_partitions})")
-        self.table = BatchTable(spark, path, self.SCHEMA, partition)
+    def current(self) -> DataFrame:
+        """One row per trip."""
+        return self._without_replaced(self.table.read()).drop("batch")
 
     def apply(self, batch: str, delivery: DataFrame) -> None:
-        """Merge a delivery of feed rows, once per ``batch`` name. Deliveries cover separate arrival times."""
-        if batch not in self.table.batches():
-            with cached(self.summarize(delivery)) as incoming:
-                self.merge(batch, incoming, self.table.partitions_of(incoming))
+        """Merge a delivery of feed rows, once per ``batch`` name.
 
-    @staticmethod
-    def summarize(delivery: DataFrame) -> DataFrame:
-        """What a store would hold after this delivery alone."""
-        versions = F.expr("int(count(*)) AS versions")
-        return latest_versions(records.typed_trips(delivery).distinct(), versions)
+        Deliveries may come in any order, but must cover separate arrival times for ``versions`` to be right.
+        """
+        if batch in self.table.batches():
+            return
+        incoming = latest_versions(records.typed_trips(delivery).distinct(), F.expr("int(count(*)) AS versions"))
+        # A feed numbers its trips in order, so this range lets the scan skip most of the history.
+        lowest, highest = delivery.selectExpr("min(trip_id)", "max(trip_id)").first()
+        known = self._without_replaced(self.table.read().where(F.col("trip_id").between(lowest, highest)))
+        matched = incoming.join(known.selectExpr("trip_id", "struct(* EXCEPT (trip_id)) AS replaces"), "trip_id", "left")
+        newest = {
+            name: F.expr(f"if(replaces.received_at > received_at, replaces.{name}, {name})")
+            for name in StructType.fromDDL(self.VERSION).names
+        }
+        bookkeeping = {"versions": F.expr("versions + coalesce(replaces.versions, 0)"), "batch": F.lit(batch)}
+        self.table.commit(batch, matched.withColumns(newest | bookkeeping))
+
+    def changes(self, batch: str) -> DataFrame:
+        """``pickup_ts, lon, lat`` of the rows that a batch added (``sign`` 1) and replaced (``sign`` -1)."""
+        both = "1L, pickup_ts, lon, lat, -1L, replaces.pickup_ts, replaces.lon, replaces.lat"
+        return self.table.read([batch]).selectExpr(f"stack(2, {both}) AS (sign, pickup_ts, lon, lat)").dropna()
 
-    def merge(self, batch: str, incoming: DataFrame, partitions: list[str]) -> None:
-        """Merge a summarized delivery, whose trips lie in the given partitions."""
-        both = self.table.read(partitions).unionByName(incoming)
-        merged = latest_versions(both, F.expr("int(sum(versions)) AS versions"), skip=["versions"])
-        self.table.commit(batch, merged)
+    @staticmethod
+    def _without_replaced(rows: DataFrame) -> DataFrame:
+        replaced = rows.select("trip_id", "replaces.batch").dropna()
+        return rows.join(replaced, ["trip_id", "batch"], "left_anti").select(*rows.drop("replaces").columns)
 
 
 class CubeStore:
     """Pickups per location and date, counting each trip once in its latest version.
 
-    A delivery adds its trips and takes the ones it corrects out of their former cells, so only the weeks that
-    it touches are rewritten. The former cells come from a ``TripStore`` kept beside the cube.
+    Deliveries go into a ``TripStore`` beside the cube, whose changes add new trips and take corrected ones out
+    of their former cells. Only the weeks that they touch are rewritten.
     """
 
     SCHEMA = "x int, y int, pickup_date date, pickups bigint"
@@ -72,34 +84,14 @@ class CubeStore:
         self.table = BatchTable(spark, f"{path}/cube", self.SCHEMA, clock.week_start("pickup_date"))
 
     def apply(self, batch: str, delivery: DataFrame) -> None:
-        """Merge a delivery of feed rows, once per ``batch`` name."""
-        finished = self.trips.table.batches()
-        if batch in finished:
-            return
-        unfinished = set(self.table.batches()) - {*finished, batch}
-        if unfinished:
-            raise RuntimeError(f"Batch {unfinished.pop()} was interrupted and must be applied again first")
-        with cached(TripStore.summarize(delivery)) as incoming:
-            partitions = self.trips.table.partitions_of(incoming)
-            # The cube goes first: after a stop in between, the versions that it needs are still in the store.
-            if batch not in self.table.batches():
-                self._add(batch, self._changes(self.trips.table.read(partitions), incoming))
-            self.trips.merge(batch, incoming, partitions)
-
-    def _changes(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        version = "(received_at, pickup_ts, lon, lat)"
-        moves = (
-            incoming.selectExpr("trip_id", f"{version} AS new")
-            .join(stored.selectExpr("trip_id", f"{version} AS old"), "trip_id", "left")
-            .where("old IS NULL OR old.received_at < new.received_at")
-            .selectExpr("inline(array((1L AS sign, new AS trip), (-1L AS sign, old AS trip)))")
-            .selectExpr("sign", "date(trip.pickup_ts) AS pickup_date", "trip.lon", "trip.lat")
-            .dropna()
-        )
-        cells = points_on_grid(moves, self.locations).groupBy("x", "y", "pickup_date")
-        return cells.agg(F.expr("sum(sign) AS pickups"))
-
-    def _add(self, batch: str, changes: DataFrame) -> None:
+        """Merge a delivery of feed rows, once per ``batch`` name, and finish any that a stop interrupted."""
+        self.trips.apply(batch, delivery)
+        for pending in self.trips.table.batches()[len(self.table.batches()) :]:
+            self._count(pending)
+
+    def _count(self, batch: str) -> None:
+        moves = points_on_grid(self.trips.changes(batch), self.locations)
+        changes = moves.groupBy("x", "y", F.expr("date(pickup_ts) AS pickup_date")).agg(F.expr("sum(sign) AS pickups"))
         with cached(changes):
             weeks = self.table.partitions_of(changes)
             cells = self.table.read(weeks).unionByName(changes).groupBy("x", "y", "pickup_date")
@@ -120,7 +112,7 @@ def upsert_trip_store(spark: SparkSession, data_dir: str, output: str | None = N
     store = TripStore(spark, output_path(spark, output, "trips"))
     for batch, delivery in monthly_deliveries(tables.load(spark, data_dir, "cab_trips")):
         store.apply(batch, delivery)
-    return store.table.read()
+    return store.current()
 
 
 def incremental_cube_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

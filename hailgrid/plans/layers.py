@@ -14,6 +14,7 @@ from hailgrid.operators import geometry
 from hailgrid.operators.distance import circles, ring_counts
 from hailgrid.operators.extents import measure_points
 from hailgrid.operators.layout import balanced_layout
+from hailgrid.operators.validation import validate_shapes
 from hailgrid.sources import records, tables
 from hailgrid.workspace import materialize, output_path, save_table
 
@@ -53,7 +54,7 @@ def geometry_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint's first defect, or ``ok``."""
-    return geometry.validate_shapes(tables.load(spark, data_dir, "footprints"), "footprint_id")
+    return validate_shapes(tables.load(spark, data_dir, "footprints"), "footprint_id")
 
 
 def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hailgrid.operators.distance import join_within_distance, pairs_by_radius, r
 from hailgrid.operators.extents import measure_points
 from hailgrid.operators.nearest import nearest_points, nearest_site
 from hailgrid.operators.ripley import radius_ladder
+from hailgrid.operators.shape_join import count_at_shapes
 from hailgrid.plans.layers import landmark_centres, projected_points
 from hailgrid.sources import tables
 from hailgrid.workspace import materialize
@@ -75,14 +76,14 @@ def landmark_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def pickups_in_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip rows inside each building's true outline, and for comparison inside its bounding box."""
     polygons = tables.usable_shapes(spark, data_dir, "footprints").where("geom_type = 'polygon'")
-    counts = geometry.count_at_shapes(tables.trip_pickups(spark, data_dir), polygons, "footprint_id", x="lon", y="lat")
+    counts = count_at_shapes(tables.trip_pickups(spark, data_dir), polygons, "footprint_id", x="lon", y="lat")
     return counts.selectExpr("footprint_id", "inside AS pickups", "in_box AS box_pickups")
 
 
 def pickups_around_landmark_outlines(spark: SparkSession, data_dir: str, reach: float = 100.0) -> DataFrame:
     """The pickups ``inside`` each landmark's real shape, and the others ``nearby`` within ``reach`` of it."""
     landmarks = geometry.project_shapes(tables.usable_shapes(spark, data_dir, "landmarks"))
-    counts = geometry.count_at_shapes(tables.study_points(spark, data_dir), landmarks, "landmark_id", reach)
+    counts = count_at_shapes(tables.study_points(spark, data_dir), landmarks, "landmark_id", reach)
     return counts.drop("in_box")
 
 

@@ -80,10 +80,17 @@ class Study:
         """Write Ripley's L around the landmarks' centroids at ten radii as CSV; return it with its pairs."""
         statistics = colocation(self.points, materialize(centres_of(self.landmarks)))
         report = materialize(statistics.select("step", "distance_m", "pairs", "observed_l", "difference", "status"))
-        delimited.write_report(report, output, ["step"], list(REPORT_TITLES), header=list(REPORT_TITLES.values()))
+        write_colocation_csv(report, output)
         return report
 
 
+def write_colocation_csv(statistics: DataFrame, output: str) -> DataFrame:
+    """Write the rows of ``ripley.colocation`` as a CSV report with a header, and return its lines."""
+    delimited.write_report(statistics, output, ["step"], list(REPORT_TITLES), header=list(REPORT_TITLES.values()))
+    schema = statistics.select(*REPORT_TITLES).schema.toNullable().toDDL()
+    return delimited.read_report(statistics.sparkSession, output, schema, header=True)
+
+
 def run_colocation_study(
     spark: SparkSession, points_path: str, shapefile_folder: str, output: str, on_invalid: OnInvalid = "drop"
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from hailgrid.functions import clock
 from hailgrid.functions.earth import ground_area
 from hailgrid.functions.planar import BOX_COLUMNS, box_bounds
 from hailgrid.functions.text import parse_point, strip_parens
-from hailgrid.operators.boxes import BoxIndex, count_in_boxes, weighted_positions
-from hailgrid.operators.components import connected_components
+from hailgrid.operators.box_totals import count_in_boxes, count_in_components, touching_boxes
+from hailgrid.operators.boxes import BoxIndex
 from hailgrid.operators.grid import assign_cells
 from hailgrid.operators.medians import geometric_medians
 from hailgrid.operators.ranking import latest_versions, with_place
@@ -123,19 +123,10 @@ def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_overlapping_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge chains of touching curb zones into groups, and count each group's pickups once."""
     zones = _merge_lines(tables.zone_lines(spark, data_dir, "curb_zones"))
-    links = BoxIndex(zones.drop("listings")).overlaps("zone_id").select("first_id", "second_id")
-    members = materialize(connected_components(zones, "zone_id", links).withColumnRenamed("component", "group_id"))
-    # All the boxes that hold one position touch each other there, so they belong to one group.
-    counts = (
-        BoxIndex(members.select("group_id", *BOX_COLUMNS))
-        .join(weighted_positions(tables.trip_pickups(spark, data_dir)))
-        .select("group_id", "lon", "lat", "weight")
-        .distinct()
-        .groupBy("group_id")
-        .agg(F.expr("sum(weight) AS pickups"))
-    )
-    groups = members.groupBy("group_id").agg(F.expr("sum(listings) AS listings"), *box_bounds())
-    return groups.join(counts, "group_id", "left").fillna(0, ["pickups"])
+    members = materialize(touching_boxes(zones, "zone_id"))
+    counts = count_in_components(members, tables.trip_pickups(spark, data_dir))
+    groups = members.groupBy("component").agg(F.expr("sum(listings) AS listings"), *box_bounds())
+    return groups.join(counts, "component", "left").fillna(0, ["pickups"]).withColumnRenamed("component", "group_id")
 
 
 def uncovered_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:

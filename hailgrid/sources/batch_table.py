@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 
@@ -22,11 +23,11 @@ class BatchTable:
     There must be one writer at a time. Nothing is deleted; see ``superseded_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
-        """``partition`` computes a row's partition: a date or a number, of which there should be few."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+        """``partition`` gives a row's partition, such as its week. By default each batch is one of its own."""
         self._spark = spark
         self._schema = schema
-        self._partition = partition.cast("string")
+        self._partition = None if partition is None else partition.cast("string")
         self._data = Folder(spark, f"{path}/data")
         self._ledger = Folder(spark, f"{path}/ledger")
 
@@ -58,15 +59,18 @@ class BatchTable:
 
         This does nothing if a batch of that name has been applied before.
         """
-        if "/" in batch or ":" in batch:
-            raise ValueError(f"A batch name must be usable in a file name, unlike {batch!r}")
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"A batch name may only have letters, digits, dots and dashes, unlike {batch!r}")
         applied = self.batches()
         if batch in applied:
             return
         attempt = uuid.uuid4().hex
         folder = Folder(self._spark, f"{self._data.path}/{attempt}")
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(folder.path)
+        if self._partition is None:
+            rows.write.parquet(f"{folder.path}/part={batch}")
+        else:
+            balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            balanced.write.partitionBy("part").parquet(folder.path)
         kept = {name: location for name, location in self._locations().items() if name not in replacing}
         written = {name.removeprefix("part="): f"{attempt}/{name}" for name in _partition_folders(folder)}
         self._ledger.publish_text(f"{len(applied):010d}_{batch}.json", json.dumps(kept | written, indent=1))

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailgrid.workspace import materialize
+
 TRIP_FIELDS = (
     "vendor",
     "pickup_time",
@@ -95,10 +97,11 @@ def write_report(
 ) -> None:
     """Write an aggregated result as a folder with one CSV file, sorted by ``order``.
 
-    Only the finished report lines pass through the writing task. With ``mode="ignore"`` an existing folder is
-    left as it is, and nothing is computed.
+    The rows are computed before ``path`` is touched, so a failed run neither destroys an earlier report nor leaves
+    an empty folder that passes for one. Only the finished lines go through the writing task. With
+    ``mode="ignore"`` an existing folder is left as it is.
     """
-    lines = rows.repartition(1).sortWithinPartitions(*order).select(*columns).toDF(*(header or columns))
+    lines = materialize(rows).coalesce(1).sortWithinPartitions(*order).select(*columns).toDF(*(header or columns))
     lines.write.csv(path, mode=mode, header=header is not None, **CSV_DIALECT)
 
 

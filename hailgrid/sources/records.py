@@ -37,8 +37,7 @@ def parse_rows(rows: DataFrame, parsed: Mapping[str, Column], on_invalid: OnInva
         "null": "array(NULL)",
         "error": f"raise_error('Unreadable row: ' || to_json(struct({source})))",
     }[on_invalid]
-    # Behind a plain projection, the optimizer would copy the whole parser into every later filter and join
-    # key, which makes a scan over ten times slower. Nothing is pushed through a generator.
+    # The generator keeps the parsers out of later filters and join keys, as in ``computed_once``.
     return rows.withColumns({f"_parsed_{name}": value for name, value in parsed.items()}).selectExpr(
         *kept, f"inline(if({valid}, array({record}), {otherwise}))"
     )

@@ -36,7 +36,7 @@ class DemandSurges(StreamJob):
         self.locations, self.least_pickups = locations, least_pickups
         schema, week = "x int, y int, hour_start timestamp_ntz, pickups bigint", clock.week_start("hour_start")
         self.counts = BatchTable(spark, f"{folder}/counts", f"{schema}, closed_in string", week)
-        self.alerts = BatchTable(spark, f"{folder}/alerts", f"{schema}, week_before bigint", F.col("closed_in"))
+        self.alerts = BatchTable(spark, f"{folder}/alerts", f"{schema}, week_before bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pickups = points_on_grid(distinct_pickups(stream).where("on_time"), self.locations)
@@ -78,7 +78,7 @@ class DemandSurges(StreamJob):
                 .where(f"pickups >= {self.least_pickups} AND 2 * pickups > week_before")
             )
             # The alerts go first: after a stop in between, the repeated batch finds the counts as they were.
-            self.alerts.commit(batch, surges)
+            self.alerts.commit(batch, surges.drop("closed_in"))
             self.counts.commit(batch, marked)
 
 

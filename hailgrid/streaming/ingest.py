@@ -21,16 +21,15 @@ class TripFileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        typed = "batch string, file_name string, pickup_ts timestamp_ntz, lon double, lat double"
-        raw = "batch string, file_name string, raw_line string, status string"
-        self.pickups = BatchTable(spark, f"{folder}/pickups", typed, F.col("batch"))
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", raw, F.col("batch"))
+        typed = "file_name string, pickup_ts timestamp_ntz, lon double, lat double"
+        raw = "file_name string, raw_line string, status string"
+        self.pickups = BatchTable(spark, f"{folder}/pickups", typed)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", raw)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return records.classify_trip_lines(stream).withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)"))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        rows = rows.withColumn("batch", F.lit(batch))
         self.pickups.commit(batch, rows.where("status = 'ok'").drop("raw_line", "status"))
         self.quarantine.commit(batch, rows.where("status != 'ok'").drop("pickup_ts", "lon", "lat"))
 

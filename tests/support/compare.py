@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's."""
+"""Brute-force answers from DuckDB and NumPy, and their comparison with Spark results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hailgrid.sources.tables import SCHEMAS
+from hailgrid.sources.tables_sql import POINTS, shapes
 
 
 def duck(data_dir: str, sql: str, **replacements: pa.Table) -> pa.Table:
@@ -36,3 +37,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next((a, b) for a, b in pairs if a[name] != b[name])
             raise AssertionError(f"{name}: {got} != {wanted}")
+
+
+def array_of(data_dir: str, sql: str) -> np.ndarray:
+    """The numeric result of SQL over a data folder, one row per row."""
+    return np.column_stack([column.to_numpy() for column in duck(data_dir, sql).columns])
+
+
+def study_points(data_dir: str, columns: str = "x, y", where: str = "true") -> np.ndarray:
+    """The readable rows of the point table."""
+    return array_of(data_dir, f"WITH {POINTS} SELECT {columns} FROM points WHERE {where} ORDER BY point_id")
+
+
+def landmark_centres(data_dir: str) -> np.ndarray:
+    """The id and projected centroid of each usable landmark."""
+    return array_of(data_dir, f"WITH {shapes('landmarks')} SELECT id, cx, cy FROM centres ORDER BY id")
+
+
+def gaps(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The distances between all rows of two arrays of positions."""
+    dx, dy = first[:, :1] - second[:, 0], first[:, 1:] - second[:, 1]
+    return np.sqrt(dx * dx + dy * dy)

@@ -27,9 +27,11 @@ def _definitions(step: float) -> list[str]:
                       AND lat RLIKE r'{NUMBER_PATTERN}' AND abs(try_cast(lat AS double)) < 90,
                       named_struct('x', try_cast(lon AS double), 'y', try_cast(lat AS double)), NULL)""",
         f"""parse_point(text string) RETURNS {_POINT}
-            RETURN parse_position(get(split(strip_parens(text), ',', 3), 0), get(split(strip_parens(text), ',', 3), 1))""",
+            RETURN parse_position(get(split(strip_parens(text), ',', 3), 0),
+                                  get(split(strip_parens(text), ',', 3), 1))""",
         f"""parse_corner(rectangle string, corner int) RETURNS {_POINT}
-            RETURN parse_position(get(split(rectangle, ','), 2 * corner - 2), get(split(rectangle, ','), 2 * corner - 1))""",
+            RETURN parse_position(get(split(rectangle, ','), 2 * corner - 2),
+                                  get(split(rectangle, ','), 2 * corner - 1))""",
         f"cell_index(degrees double) RETURNS int RETURN try_cast(floor(degrees / {sql_double(step)}) AS int)",
         f"cell_centre(cell int) RETURNS double RETURN (cell + 0.5D) * {sql_double(step)}",
         "cell_x(point string) RETURNS int RETURN cell_index(parse_point(point).x)",

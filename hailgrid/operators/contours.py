@@ -57,7 +57,8 @@ def _label_patches(masks: DataFrame, canvas: Canvas) -> DataFrame:
     row = Window.partitionBy("level", "py").orderBy("px")
     pixel_id = F.expr(f"(bigint(level) * {canvas.height} + py) * {canvas.width} + px")
     starts_run = ~F.lag("px").over(row).eqNullSafe(F.col("px") - 1)
-    pixels = materialize(masks.withColumn("run", F.when(starts_run, pixel_id)).withColumn("run", F.max("run").over(row)))
+    marked = masks.withColumn("run", F.when(starts_run, pixel_id))
+    pixels = materialize(marked.withColumn("run", F.max("run").over(row)))
     below = pixels.selectExpr("level", "px", "py - 1 AS py", "run AS run_below")
     links = pixels.join(below, ["level", "px", "py"]).select("run", "run_below")
     return connected_components(pixels, "run", links).withColumnRenamed("component", "contour_id").drop("run")

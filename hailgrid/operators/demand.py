@@ -40,9 +40,11 @@ def forecast(locations: DataFrame, training_weeks: int) -> DataFrame:
     estimate = f"level + {trust('by_weekday', 6)} * effects[z % 7] + {trust('by_trend', 2)} * slope * {week}"
     return (
         locations.selectExpr("*", f"transform(slice(series, 1, {days}), count -> log1p(count)) AS logs")
-        .selectExpr("*", f"{total('logs[z]')} / {days} AS level", f"{total(f'{week} * logs[z]')} / {week_spread} AS slope")
+        .selectExpr("*", f"{total('logs[z]')} / {days} AS level")
+        .selectExpr("*", f"{total(f'{week} * logs[z]')} / {week_spread} AS slope")
         .selectExpr("*", f"transform(sequence(0, 6), weekday -> {weekday_mean} - level) AS effects")
-        .selectExpr("*", f"{total('pow(effects[z % 7], 2)')} AS by_weekday", f"slope * slope * {week_spread} AS by_trend")
+        .selectExpr("*", f"{total('pow(effects[z % 7], 2)')} AS by_weekday")
+        .selectExpr("*", f"slope * slope * {week_spread} AS by_trend")
         .selectExpr("*", f"abs({total('pow(logs[z] - level, 2)')} - by_weekday - by_trend) / {days - 8} AS noise")
         .selectExpr("*", f"explode(sequence({days}, size(series) - 1, 1)) AS z")
         .selectExpr("x", "y", "z", "series[z] AS actual", f"expm1(greatest({estimate}, 0)) AS predicted")
@@ -76,7 +78,8 @@ def hot_spot_chances(scores: DataFrame, training_days: int) -> DataFrame:
     model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
     fitted = model.fit(materialize(training).withColumn("features", features))
     predictions = fitted.transform(examples.where(f"day >= {training_days}").withColumn("features", features))
-    return predictions.select("x", "y", "day", "is_hot", (1 - vector_to_array(F.col("probability"))[0]).alias("probability"))
+    chance = 1 - vector_to_array(F.col("probability"))[0]
+    return predictions.select("x", "y", "day", "is_hot", chance.alias("probability"))
 
 
 def poisson_rates(locations: DataFrame, flags: Sequence[str], penalty: float = 1.0) -> dict[str, tuple[int, float]]:
@@ -100,5 +103,6 @@ def poisson_rates(locations: DataFrame, flags: Sequence[str], penalty: float = 1
         if np.abs(step).max() < 1e-13:
             break
     return {
-        term: (int(rows), float(ratio)) for term, rows, ratio in zip(["intercept", *flags], sizes @ design, np.exp(fitted))
+        term: (int(rows), float(ratio))
+        for term, rows, ratio in zip(["intercept", *flags], sizes @ design, np.exp(fitted))
     }

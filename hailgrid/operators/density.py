@@ -55,7 +55,10 @@ def density_clusters(points: DataFrame, key: str, side: float, least_points: int
     claims = (
         spread(touching_groups(cores, SQUARE, "own_id"), SQUARE)
         .groupBy(*SQUARE)
-        .agg(F.expr("if(any(dgx = 0 AND dgy = 0), 'core', 'border') AS membership"), F.expr("min(component) AS cluster_id"))
+        .agg(
+            F.expr("if(any(dgx = 0 AND dgy = 0), 'core', 'border') AS membership"),
+            F.expr("min(component) AS cluster_id"),
+        )
     )
     return squares.drop("first_id").join(claims, SQUARE, "left").fillna("noise", ["membership"])
 
@@ -91,7 +94,9 @@ def peak_basins(points: DataFrame, side: float) -> DataFrame:
         advanced = (
             Lookup(onward.toDF("next", "peak_gx", "peak_gy"), ["peak_gx", "peak_gy"])
             .join(squares.where("NOT arrived"))
-            .selectExpr(*SQUARE, "pickups", "height", "next.peak_gx", "next.peak_gy", "moves + next.moves AS moves", "next.arrived")
+            .withColumns({name: F.col(f"next.{name}") for name in ("peak_gx", "peak_gy", "arrived")})
+            .withColumn("moves", F.expr("moves + next.moves"))
+            .drop("next")
         )
         squares = materialize(squares.where("arrived").unionByName(advanced))
     return squares.drop("arrived")

@@ -67,7 +67,8 @@ def balanced_layout(points: DataFrame, x: str = "x", y: str = "y", cuts: int = 8
     if whole.cuts is None:
         return Layout([], [])
     x_edges = _edges(whole.xmin, whole.cuts, whole.xmax)
-    by_strip = dict(points.groupBy(F.expr(f"{_interval(x, x_edges)} AS strip")).agg(F.percentile_approx(y, shares)).collect())
+    strips = points.groupBy(F.expr(f"{_interval(x, x_edges)} AS strip"))
+    by_strip = dict(strips.agg(F.percentile_approx(y, shares)).collect())
     y_edges = [_edges(whole.ymin, by_strip.get(strip, []), whole.ymax) for strip in range(len(x_edges) - 1)]
     return Layout(x_edges, y_edges)
 

@@ -47,7 +47,8 @@ def k_means(points: DataFrame, k: int, tolerance: float = 0.002) -> DataFrame:
             rows = zip(range(1, k + 1), *centres[used].T, sizes.astype(int), errors)
             break
         centres = _add_farthest(points, centres[used] + moves, k)
-    return small_table(points.sparkSession, rows, "centre_id int, x double, y double, points bigint, squared_error double")
+    schema = "centre_id int, x double, y double, points bigint, squared_error double"
+    return small_table(points.sparkSession, rows, schema)
 
 
 def gaussian_mixture(points: DataFrame, k: int, least_sd: float, tolerance: float = 0.002) -> DataFrame:
@@ -182,7 +183,9 @@ def _maximise(model: np.ndarray, sums: np.ndarray, least_sd: float) -> np.ndarra
     return np.column_stack([mass / mass.sum(), means, floored[:, 0, 0], floored[:, 1, 1], floored[:, 0, 1]])
 
 
-def _fit_mixture(cells: np.ndarray, generator: np.random.Generator, k: int, least_sd: float) -> tuple[float, np.ndarray]:
+def _fit_mixture(
+    cells: np.ndarray, generator: np.random.Generator, k: int, least_sd: float
+) -> tuple[float, np.ndarray]:
     """Start with a narrow component on the fullest cell, since broad ones never shrink onto a spike."""
     mass = cells[:, _MASS]
     spread = np.average((cells[:, _MEAN] - np.average(cells[:, _MEAN], 0, mass)) ** 2, 0, mass).mean()

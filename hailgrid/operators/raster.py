@@ -103,7 +103,9 @@ def outline_marks(shapes: DataFrame, canvas: Canvas, keep: Sequence[str] = ()) -
         ends.selectExpr("*", "bigint(greatest(abs(dx), abs(dy), 1)) AS n")
         .selectExpr("*", "explode(sequence(0L, n)) AS t")
         .selectExpr(
-            *keep, "int(p + floor((2 * t * dx + n) / (2 * n))) AS px", "int(q + floor((2 * t * dy + n) / (2 * n))) AS py"
+            *keep,
+            "int(p + floor((2 * t * dx + n) / (2 * n))) AS px",
+            "int(q + floor((2 * t * dy + n) / (2 * n))) AS py",
         )
     )
     return canvas.clip(marks)
@@ -147,7 +149,8 @@ def pixel_pyramid(points: DataFrame, max_zoom: int = 16, zooms_per_pass: int = 6
     u, v = "(lon + 180) / 360", "(0.5D - ln(tan(pi() / 4 + lat * pi() / 360)) / (2 * pi()))"
     pyramid = latest = materialize(
         points.where(f"abs(lat) <= {WEB_MAP_LATITUDE}")
-        .selectExpr(f"{max_zoom} AS zoom", f"least({size - 1}, floor({u} * {size})) AS px", f"floor({v} * {size}) AS py")
+        .selectExpr(f"least({size - 1}, floor({u} * {size})) AS px", f"floor({v} * {size}) AS py")
+        .withColumn("zoom", F.lit(max_zoom))
         .groupBy("zoom", "px", "py")
         .agg(F.expr("count(*) AS pickups"))
     )

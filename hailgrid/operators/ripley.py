@@ -136,7 +136,8 @@ def _self_pairs(points: DataFrame, box: Box, radii: Sequence[float]) -> dict[int
 def _cell_moments(positions: DataFrame, box: Box, radii: Sequence[float]) -> DataFrame:
     """For each step, the size, mean and covariance of every occupied cell, in units of the finest cell."""
     unit = sql_double(radii[0] / _CELLS_PER_RADIUS)
-    terms = {"n": "1D", "same_position": "double(weight)", "u": "u", "v": "v", "uu": "u * u", "vv": "v * v", "uv": "u * v"}
+    terms = {"n": "1D", "same_position": "double(weight)"}
+    terms |= {"u": "u", "v": "v", "uu": "u * u", "vv": "v * v", "uv": "u * v"}
     return (
         positions.selectExpr(
             "weight", f"(x - {sql_double(box.xmin)}) / {unit} AS u", f"(y - {sql_double(box.ymin)}) / {unit} AS v"

@@ -8,7 +8,8 @@ DESCRIBE_TRIPS = f"""
     SELECT trip_id, received_at, translate(pickup_point, '()', '') AS bare_point, lon, lat, {LOCATION},
            day(pickup_ts)::INT AS z, dayofyear(pickup_ts)::INT AS year_day,
            lon BETWEEN -74.00e0 AND -73.95e0 AND lat BETWEEN 40.73e0 AND 40.78e0 AS in_box,
-           CASE WHEN x + y + z IS NOT NULL THEN greatest(abs(x + 7397), abs(y - 4074), abs(z - 15)) <= 1 END AS near_cell
+           CASE WHEN x + y + z IS NOT NULL
+                THEN greatest(abs(x + 7397), abs(y - 4074), abs(z - 15)) <= 1 END AS near_cell
     FROM trips"""
 
 HOT_CELLS_BY_ZONE = f"""

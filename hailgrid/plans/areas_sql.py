@@ -35,12 +35,14 @@ HOT_SPOT_REGIONS = f"""
 
 PICKUP_DENSITY_CLUSTERS = f"""
     WITH RECURSIVE {_squares(50)},
-    dense AS (SELECT near FROM around GROUP BY near HAVING sum(pickups) >= (SELECT greatest(5, n / 5000) FROM envelope)),
+    dense AS (
+        SELECT near FROM around GROUP BY near HAVING sum(pickups) >= (SELECT greatest(5, n / 5000) FROM envelope)),
     links AS (SELECT near, far FROM around WHERE near IN (FROM dense) AND far IN (FROM dense)),
     {_LABELS},
     claims AS (SELECT near AS node, min(label) AS cluster_id FROM around JOIN labelled ON far = node GROUP BY near)
     SELECT gx, gy, pickups,
-           CASE WHEN node IN (FROM dense) THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS membership,
+           CASE WHEN node IN (FROM dense) THEN 'core' WHEN cluster_id IS NULL THEN 'noise'
+                ELSE 'border' END AS membership,
            cluster_id
     FROM squares LEFT JOIN claims USING (node)"""
 
@@ -54,7 +56,8 @@ DENSITY_PEAK_BASINS = f"""
         SELECT node, node, gx, gy, 0 FROM squares
         UNION ALL SELECT node, far, gx, gy, moves + 1 FROM walks JOIN uphill ON near = here WHERE far != near)
     SELECT gx, gy, pickups, height, peak_gx, peak_gy, moves
-    FROM squares JOIN heights USING (node) JOIN walks USING (node) QUALIFY moves = max(moves) OVER (PARTITION BY node)"""
+    FROM squares JOIN heights USING (node) JOIN walks USING (node)
+    QUALIFY moves = max(moves) OVER (PARTITION BY node)"""
 
 ADAPTIVE_DENSITY_GRID = f"""
     WITH {POINTS},

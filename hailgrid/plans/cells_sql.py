@@ -5,7 +5,8 @@ from hailgrid.sources.tables_sql import EXPORT, LOCATION, ON_GRID, TRIPS, number
 
 def gi_star(block: str, cells: int) -> str:
     """The score of a row with ``neighbor_sum``, ``mean`` and ``sd``."""
-    return f"(neighbor_sum - {block} * mean) / nullif(sd * sqrt(({cells}e0 * {block} - {block} ** 2) / ({cells} - 1)), 0)"
+    spread = f"sd * sqrt(({cells}e0 * {block} - {block} ** 2) / ({cells} - 1))"
+    return f"(neighbor_sum - {block} * mean) / nullif({spread}, 0)"
 
 
 def cube(source: str = "timed", z: str = "day(pickup_ts)", series: str = "0", value: str = "count(*)") -> str:

@@ -46,7 +46,8 @@ COLOCATION_BY_HOUR = f"""
         SELECT {easting("-73.7e0")} - {easting("-74.5e0")} AS width,
                {northing("40.9e0")} - {northing("40.5e0")} AS height, (SELECT count(*) FROM sites) AS m),
     radii AS (
-        SELECT step::INT AS step, step * greatest(width, height) / 1000 AS distance_m FROM area, range(1, 11) AS s(step)),
+        SELECT step::INT AS step, step * greatest(width, height) / 1000 AS distance_m
+        FROM area, range(1, 11) AS s(step)),
     gaps AS (SELECT day_hour, {DISTANCE} AS gap FROM spots, sites WHERE {IN_REACH})
     SELECT day_hour, step, pickups, distance_m, count(*) FILTER (gap <= distance_m) AS pairs,
            sqrt(pairs * width * height / (m * pickups) / pi()) AS observed_l, {STATUS}
@@ -57,8 +58,10 @@ COLOCATION_SHIFT_TEST = f"""
     WITH {POINTS}, {shapes("landmarks")},
     moved AS (
         SELECT j, cx + width * j / 20 AS east, cy + height * (7 * j % 20) / 20 AS north,
-               if(j > 0 AND east >= xmax, east - width, east) AS cx, if(j > 0 AND north >= ymax, north - height, north) AS cy
-        FROM centres c, envelope, range(20) AS copies(j) WHERE c.cx BETWEEN xmin AND xmax AND c.cy BETWEEN ymin AND ymax),
+               if(j > 0 AND east >= xmax, east - width, east) AS cx,
+               if(j > 0 AND north >= ymax, north - height, north) AS cy
+        FROM centres c, envelope, range(20) AS copies(j)
+        WHERE c.cx BETWEEN xmin AND xmax AND c.cy BETWEEN ymin AND ymax),
     gaps AS (SELECT j, {DISTANCE} AS gap FROM points, moved WHERE {IN_REACH}),
     tallies AS (
         SELECT j, step, distance_m, count(*) FILTER (gap <= distance_m) AS pairs

@@ -50,7 +50,8 @@ class TripStore:
         # A feed numbers its trips in order, so this range lets the scan skip most of the history.
         lowest, highest = delivery.selectExpr("min(trip_id)", "max(trip_id)").first()
         known = self._without_replaced(self.table.read().where(F.col("trip_id").between(lowest, highest)))
-        matched = incoming.join(known.selectExpr("trip_id", "struct(* EXCEPT (trip_id)) AS replaces"), "trip_id", "left")
+        known = known.selectExpr("trip_id", "struct(* EXCEPT (trip_id)) AS replaces")
+        matched = incoming.join(known, "trip_id", "left")
         newest = {
             name: F.expr(f"if(replaces.received_at > received_at, replaces.{name}, {name})")
             for name in StructType.fromDDL(self.VERSION).names

@@ -42,7 +42,8 @@ def project_footprints(spark: SparkSession, data_dir: str, output: str | None =
     return (
         geometry.shape_rings(layer.select("footprint_id", "pieces"))
         .selectExpr("*", "posexplode(ring) AS (position, vertex)")
-        .selectExpr("footprint_id", "piece_no", "ring_no", "position + 1 AS vertex_no", "vertex.x AS x_m", "vertex.y AS y_m")
+        .withColumns({"vertex_no": F.expr("position + 1"), "x_m": F.col("vertex.x"), "y_m": F.col("vertex.y")})
+        .drop("ring", "position", "vertex")
     )
 
 
@@ -64,7 +65,8 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
         return tables.load(spark, data_dir, name)
 
     def of_points(points: DataFrame) -> DataFrame:
-        return points.agg(F.expr("count(*) AS total_rows"), F.expr("count(lon) AS features"), *point_bounds("lon", "lat"))
+        bounds = point_bounds("lon", "lat")
+        return points.agg(F.expr("count(*) AS total_rows"), F.expr("count(lon) AS features"), *bounds)
 
     def of_shapes(layer: DataFrame) -> DataFrame:
         usable = layer.select(F.when(shapes.is_usable(), F.col("pieces")).alias("pieces"))
@@ -95,7 +97,8 @@ def spatial_partition_layout(spark: SparkSession, data_dir: str, output: str | N
     output = output_path(spark, output, "layout")
     points = materialize(tables.study_points(spark, data_dir).select("point_id", "lon", "lat"))
     layout = balanced_layout(points, "lon", "lat")
-    stored = save_table(points.withColumn("region_id", layout.region_of("lon", "lat")), f"{output}/points", ["region_id"])
+    placed = points.withColumn("region_id", layout.region_of("lon", "lat"))
+    stored = save_table(placed, f"{output}/points", ["region_id"])
     sizes = stored.groupBy("region_id").agg(F.expr("count(*) AS points"))
     return save_table(layout.regions(spark).join(sizes, "region_id", "left").fillna(0, ["points"]), f"{output}/regions")
 

@@ -42,7 +42,8 @@ VALIDATE_GEOMETRIES = f"""
     compared AS (
         SELECT id, piece_no, ring_no, bool_or({_side("a", "b", 0)} != 0) AS bent,
                bool_or(b.i - a.i BETWEEN 2 AND a.n - 2 AND ({_AN_END_TOUCHES}
-                   OR ({_side("a", "b", 0)} * {_side("a", "b", 1)} < 0 AND {_side("b", "a", 0)} * {_side("b", "a", 1)} < 0)
+                   OR ({_side("a", "b", 0)} * {_side("a", "b", 1)} < 0
+                       AND {_side("b", "a", 0)} * {_side("b", "a", 1)} < 0)
                )) AS crossed
         FROM sides a JOIN sides b USING (id, piece_no, ring_no) GROUP BY ALL),
     findings AS (

@@ -45,7 +45,8 @@ def footprint_outline_layer(spark: SparkSession, data_dir: str, size: int = 1638
 def render_png_tiles(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 4096) -> DataFrame:
     """Write the heat map with landmark outlines as PNG tiles, and return them with their pixel counts."""
     polygons = landmark_polygons(spark, data_dir)
-    pixels = materialize(raster.landmark_map(tables.study_points(spark, data_dir), polygons, Canvas.around(polygons, size)))
+    points = tables.study_points(spark, data_dir)
+    pixels = materialize(raster.landmark_map(points, polygons, Canvas.around(polygons, size)))
     counts = (
         images.with_tile(pixels)
         .groupBy("tile_x", "tile_y")
@@ -62,7 +63,8 @@ def render_png_tiles(spark: SparkSession, data_dir: str, output: str | None = No
 def render_svg_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the heat layer as SVG tiles, and return them with their pixel counts and weights."""
     heat = raster.heat_layer(tables.study_points(spark, data_dir), landmark_canvas(spark, data_dir))
-    tiles = materialize(images.svg_tiles(heat, F.expr("int(count(*)) AS lit_pixels"), F.expr("sum(weight) AS total_weight")))
+    totals = [F.expr("int(count(*)) AS lit_pixels"), F.expr("sum(weight) AS total_weight")]
+    tiles = materialize(images.svg_tiles(heat, *totals))
     images.write_tiles(tiles, output_path(spark, output, "tiles"), "svg")
     return tiles
 
@@ -96,7 +98,8 @@ def heat_change_map(spark: SparkSession, data_dir: str, before: str = "2012-01",
     total_before, total_after = weights.selectExpr(*(f"greatest(sum({name}), 1)" for name in months)).first()
     # Cross-multiplied in decimals, so that equal shares compare as equal.
     growth = f"CAST(weight_after AS decimal(19)) * {total_before} - CAST(weight_before AS decimal(19)) * {total_after}"
-    return weights.selectExpr("*", f"CASE sign({growth}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'same' END AS direction")
+    direction = F.expr(f"CASE sign({growth}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'same' END")
+    return weights.withColumn("direction", direction)
 
 
 def heat_contours(spark: SparkSession, data_dir: str, lowest: int = 8, factor: int = 4) -> DataFrame:

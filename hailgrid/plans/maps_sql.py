@@ -58,7 +58,8 @@ HEAT_TILE_PYRAMID = f"""
     WITH {TRIPS},
     pixels AS (
         SELECT zoom, least(256 * 2 ** zoom - 1, floor((lon + 180) / 360 * (256 * 2 ** zoom))) AS px,
-               floor((0.5e0 - ln(tan(pi() / 4 + lat * pi() / 360)) / (2 * pi())) * (256 * 2 ** zoom)) AS py, count(*) AS c
+               floor((0.5e0 - ln(tan(pi() / 4 + lat * pi() / 360)) / (2 * pi())) * (256 * 2 ** zoom)) AS py,
+               count(*) AS c
         FROM located, range(17) AS zooms(zoom) WHERE abs(lat) <= 85 GROUP BY ALL)
     SELECT zoom::INT AS zoom, floor(px / 256)::INT AS tile_x, floor(py / 256)::INT AS tile_y,
            sum(c)::BIGINT AS pickups, count(*)::INT AS lit_pixels, max(c) AS peak

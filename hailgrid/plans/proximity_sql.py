@@ -18,7 +18,8 @@ LANDMARK_CATCHMENTS = f"""
 NEAREST_LANDMARK = f"""
     WITH {_LANDMARKS},
     shortest AS (SELECT point_id, x, y, min({DISTANCE}) AS distance_m FROM points, centres GROUP BY ALL)
-    SELECT point_id, min(id) AS landmark_id, distance_m FROM shortest, centres WHERE {DISTANCE} = distance_m GROUP BY ALL"""
+    SELECT point_id, min(id) AS landmark_id, distance_m
+    FROM shortest, centres WHERE {DISTANCE} = distance_m GROUP BY ALL"""
 
 NEAREST_PICKUPS_PER_LANDMARK = f"""
     WITH {_LANDMARKS},
@@ -33,7 +34,8 @@ _PIECE_TESTS = """
         SELECT id, spot, piece_no,
                geom_type = 'polygon' AND (
                    count(*) FILTER ((y0 > y) != (y1 > y) AND x < x0 + (y - y0) / (y1 - y0) * (x1 - x0)) % 2 = 1
-                   OR bool_or((x1 - x0) * (y - y0) = (y1 - y0) * (x - x0) AND x BETWEEN least(x0, x1) AND greatest(x0, x1)
+                   OR bool_or((x1 - x0) * (y - y0) = (y1 - y0) * (x - x0)
+                              AND x BETWEEN least(x0, x1) AND greatest(x0, x1)
                               AND y BETWEEN least(y0, y1) AND greatest(y0, y1))) AS held,
                min(sqrt((x - x0 - t * (x1 - x0)) ** 2 + (y - y0 - t * (y1 - y0)) ** 2)) AS gap
         FROM (SELECT *, least(greatest(((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0))
@@ -44,7 +46,8 @@ _PIECE_TESTS = """
 
 PICKUPS_IN_FOOTPRINTS = f"""
     WITH {TRIPS}, {shapes("footprints")},
-    frames AS (SELECT id, min(lon) AS xmin, min(lat) AS ymin, max(lon) AS xmax, max(lat) AS ymax FROM vertices GROUP BY id),
+    frames AS (
+        SELECT id, min(lon) AS xmin, min(lat) AS ymin, max(lon) AS xmax, max(lat) AS ymax FROM vertices GROUP BY id),
     spots AS (
         SELECT id, spot, x, y FROM (SELECT row_number() OVER () AS spot, lon AS x, lat AS y FROM located)
         JOIN frames ON x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax),

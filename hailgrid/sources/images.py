@@ -105,7 +105,8 @@ def _svg_squares(x: str, y: str) -> Column:
     """The aggregate that draws a group's pixels as unit squares, in a fixed order."""
     color = "lpad(hex(r * 65536 + g * 256 + b), 6, '0')"
     opacity = """if(a = 255, '', ' fill-opacity="' || round(a / 255, 4) || '"')"""
-    square = f"""concat('<rect x="', {x}, '" y="', {y}, '" width="1" height="1" fill="#', {color}, '"', {opacity}, '/>')"""
+    corner = f"""'<rect x="', {x}, '" y="', {y}"""
+    square = f"""concat({corner}, '" width="1" height="1" fill="#', {color}, '"', {opacity}, '/>')"""
     return F.expr(f"array_join(sort_array(collect_list({square})), '')")
 
 

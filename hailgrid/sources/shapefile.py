@@ -30,7 +30,9 @@ _FILE_CODE = 9994
 _SHP_HEADER_BYTES = 100
 _DBF_BLOCK_BYTES = 32
 _RECORDS_PER_BATCH = 4096
-_RECORD_SCHEMA = f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}, attributes map<string, string>"
+_RECORD_SCHEMA = (
+    f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}, attributes map<string, string>"
+)
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:

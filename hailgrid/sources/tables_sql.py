@@ -29,7 +29,8 @@ def time(text: str) -> str:
     """The time in a text field, or null."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     text = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {readable} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def easting(lon: str) -> str:
@@ -97,9 +98,11 @@ def shapes(table: str) -> str:
     """``usable`` shapes of a geometry table, with their ``vertices``, ``edges`` and ``centres``."""
     return f"""
     layer AS (SELECT * FROM {table} AS shapes(id)),
-    all_pieces AS (SELECT id, geom_type, generate_subscripts(pieces, 1) AS piece_no, unnest(pieces) AS piece FROM layer),
+    all_pieces AS (
+        SELECT id, geom_type, generate_subscripts(pieces, 1) AS piece_no, unnest(pieces) AS piece FROM layer),
     all_rings AS (
-        SELECT id, geom_type, piece_no, generate_subscripts(piece, 1) AS ring_no, unnest(piece) AS ring FROM all_pieces),
+        SELECT id, geom_type, piece_no, generate_subscripts(piece, 1) AS ring_no, unnest(piece) AS ring
+        FROM all_pieces),
     all_vertices AS (
         SELECT id, geom_type, piece_no, ring_no, generate_subscripts(ring, 1) AS vertex_no, unnest(ring) AS v
         FROM all_rings),
@@ -132,7 +135,8 @@ def shapes(table: str) -> str:
         FROM triangles GROUP BY id, piece_no, ring_no HAVING sum(size) != 0),
     masses AS (
         SELECT 'area' AS basis, * FROM ring_centres
-        UNION ALL SELECT 'length', id, sqrt((lon1 - lon0) ** 2 + (lat1 - lat0) ** 2), (lon0 + lon1) / 2, (lat0 + lat1) / 2
+        UNION ALL SELECT 'length', id, sqrt((lon1 - lon0) ** 2 + (lat1 - lat0) ** 2),
+                         (lon0 + lon1) / 2, (lat0 + lat1) / 2
                   FROM edges WHERE geom_type != 'point'
         UNION ALL SELECT 'vertices', id, 1, lon, lat FROM vertices),
     centres AS (

@@ -32,7 +32,8 @@ class ZoneHourlyCounts(StreamJob):
         self.counts = BatchTable(spark, f"{folder}/counts", schema, clock.week_start("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_pickups(stream).select("lon", "lat", "on_time", clock.hour_start("pickup_ts").alias("hour_start"))
+        hour = clock.hour_start("pickup_ts").alias("hour_start")
+        return distinct_pickups(stream).select("lon", "lat", "on_time", hour)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         arrivals = self.zones.join(rows).selectExpr(

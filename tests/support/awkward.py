@@ -169,4 +169,5 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 def trip_row(trip_id: int, pickup_time: str | None, received_at: str, point: str | None = str(STAND)) -> tuple:
     """One row of the trip feed."""
-    return trip_id, "AAA", pickup_time, None, "1", "2", point, None, "cash", "5", None, datetime.fromisoformat(received_at)
+    arrival = datetime.fromisoformat(received_at)
+    return trip_id, "AAA", pickup_time, None, "1", "2", point, None, "cash", "5", None, arrival

@@ -25,7 +25,8 @@ def stated_analyses():
 
 
 ANALYSES = dict(stated_analyses())
-CASES = [(name, "awkward_dir") for name in ANALYSES] + [(name, "sample_dir") for name in ANALYSES if "stages" not in name]
+CASES = [(name, "awkward_dir") for name in ANALYSES]
+CASES += [(name, "sample_dir") for name in ANALYSES if "stages" not in name]
 
 
 @pytest.fixture(scope="module")

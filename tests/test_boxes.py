@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -37,7 +39,7 @@ def scene(spark, sizes, piled=0):
     boxes = np.hstack([corners, corners + chance.choice(sizes, corners.shape)])
     points = np.concatenate([chance.integers(-70, 70, (300, 2)), chance.integers(-6, 12, (300, 2))]) / 8
     numbered = ([(number, *row) for number, row in enumerate(rows)] for rows in (boxes, points))
-    frames = (frame(spark, schema, rows) for schema, rows in zip((BOXES, "point long, lon double, lat double"), numbered))
+    frames = map(partial(frame, spark), (BOXES, "point long, lon double, lat double"), numbered)
     return boxes, touching(boxes, np.hstack([points, points])), *frames
 
 

@@ -49,7 +49,8 @@ def test_pair_counts_for_narrow_and_for_crowded_circles(spark, either_join, radi
 
 
 def test_ground_distance_reaches_over_the_date_line_and_the_pole(spark):
-    points = frame(spark, "lon double, lat double", [(-179.999, 0), (179.98, 0), (180, 89.999), (10.017, 60), (10.019, 60)])
+    spots = [(-179.999, 0), (179.98, 0), (180, 89.999), (10.017, 60), (10.019, 60)]
+    points = frame(spark, "lon double, lat double", spots)
     centres = frame(spark, "centre_lon double, centre_lat double", [(179.999, 0), (0, 89.999), (10, 60)])
     pairs = distance.join_within_ground_distance(points, centres, 1000)
     assert tuples(pairs, "lon", "centre_lon") == [(-179.999, 179.999), (10.017, 10), (180, 0)]
@@ -67,7 +68,8 @@ def test_nearest_points(spark, either_join, count):
     points, sites = uneven(count, 7), uneven(60, 8)
     order = gaps(sites, points).argsort(axis=1, kind="stable")[:, :5]
     found = nearest_points(*frames(spark, points, sites), "point", "site", k=5)
-    assert tuples(found, "site", "place", "point") == [(site, i + 1, point) for (site, i), point in np.ndenumerate(order)]
+    expected = [(site, i + 1, point) for (site, i), point in np.ndenumerate(order)]
+    assert tuples(found, "site", "place", "point") == expected
 
 
 def test_sites_are_chosen_for_what_they_add(spark):
@@ -102,7 +104,8 @@ def test_self_clustering_on_the_sample(spark, sample_dir):
 
 def test_self_clustering_where_cells_hold_many_points(spark):
     points = np.vstack([np.random.default_rng(9).normal(0, 150, (5000, 2)), [(0, 0)] * 300, [(1e5, 1e5)]])
-    _, radii, pairs = np.array(tuples(ripley.self_clustering(frames(spark, points, [])[0]), "step", "distance_m", "pairs")).T
+    estimates = ripley.self_clustering(frame(spark, "x double, y double", points))
+    _, radii, pairs = np.array(tuples(estimates, "step", "distance_m", "pairs")).T
     np.testing.assert_allclose(pairs, exact_self_pairs(points, radii), rtol=0.01)
 
 

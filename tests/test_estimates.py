@@ -32,7 +32,8 @@ def assert_close_surface(surface, exact):
 
 
 def test_kernel_density_on_the_sample(spark, sample_dir):
-    assert_close_surface(areas.kernel_density_surface(spark, sample_dir), exact_density(study_points(sample_dir), 250, 400))
+    exact = exact_density(study_points(sample_dir), 250, 400)
+    assert_close_surface(areas.kernel_density_surface(spark, sample_dir), exact)
 
 
 @pytest.mark.parametrize("size", [30.0, 200_000.0])
@@ -125,7 +126,7 @@ def test_cluster_centres_are_converged_and_own_their_points(spark, sample_dir):
 def test_few_positions_give_one_centre_each_and_no_mixture(spark):
     spots = [(-8234567.1, 4976543.3), (-8234567.2, 4976543.3), (-8200000.7, 4900000.9)]
     points = frame(spark, XY, spots * 7)
-    assert tuples(mixtures.k_means(points, 5), "x", "y", "points", "squared_error") == [(*s, 7, 0) for s in sorted(spots)]
+    assert tuples(mixtures.k_means(points, 5).drop("centre_id")) == [(*spot, 7, 0) for spot in sorted(spots)]
     assert mixtures.gaussian_mixture(points, 4, least_sd=100).isEmpty()
 
 
@@ -185,7 +186,8 @@ def test_hot_spot_chances_beat_yesterday_and_a_constant(spark, sample_dir, daily
 
 def test_rate_ratios_maximise_the_penalised_likelihood(spark, sample_dir):
     def on_grid(relations: str, rows: str) -> np.ndarray:
-        cells = f"WITH {relations} SELECT (x + 7450) * 41 + y - 4050 FROM (SELECT {LOCATION} FROM {rows}) WHERE {ON_GRID}"
+        located = f"(SELECT {LOCATION} FROM {rows}) WHERE {ON_GRID}"
+        cells = f"WITH {relations} SELECT (x + 7450) * 41 + y - 4050 FROM {located}"
         return np.bincount(array_of(sample_dir, cells).ravel(), minlength=3321)
 
     of_kind = "centres JOIN usable USING (id) WHERE lower(trim(kind)) = '{}'".format

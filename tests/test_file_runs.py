@@ -74,7 +74,12 @@ def test_a_rerun_keeps_the_zone_report_and_replaces_the_cell_report(spark, tmp_p
 
 @pytest.mark.parametrize(
     "words",
-    [["coldanalysis", "a"], ["hotzoneanalysis", "a"], ["hotcellanalysis", "a", "b"], ["hotcellanalysis", "a", "hotcellanalysis"]],
+    [
+        ["coldanalysis", "a"],
+        ["hotzoneanalysis", "a"],
+        ["hotcellanalysis", "a", "b"],
+        ["hotcellanalysis", "a", "hotcellanalysis"],
+    ],
 )
 def test_wrong_requests_are_refused_before_anything_runs(spark, tmp_path, words):
     with pytest.raises(ValueError):
@@ -113,14 +118,15 @@ def test_every_line_lands_in_one_table_also_on_a_rerun(spark, tmp_path):
         assert statuses == list(enumerate(["ok", "ok", "ok", "bad_time", "bad_point", "short_line", "short_line"]))
     days = sorted(path.name for path in tmp_path.glob("pickups/pickup_date=*"))
     assert days == ["pickup_date=2012-01-04", "pickup_date=2012-02-20"]
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "line_id", "raw_line") == list(enumerate(TRIP_LINES))[3:]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert tuples(quarantine, "line_id", "raw_line") == list(enumerate(TRIP_LINES))[3:]
 
 
 def test_a_study_writes_map_report_and_then_its_marker(spark, tmp_path, landmarks):
     points = write_lines(tmp_path / "points.csv", ["-73.95,40.75", " -73.95 ,40.75", "-74.2,40.6", "n/a,1"])
     output = tmp_path / "study"
     summary = run_colocation_study(spark, points, landmarks, str(output))
-    assert tuples(summary, "output_name", "landmarks", "points", "colocated_radii") == [("map", 1, 2, None), ("report", 2, 3, 10)]
+    assert tuples(summary.drop("xmin", "ymin", "xmax", "ymax")) == [("map", 1, 2, None), ("report", 2, 3, 10)]
     width, height, pixels = read_png((output / "colocation_map.png").read_bytes())
     assert (width, height, len(pixels), pixels[0, 0]) == (1000, 1000, 4 * 999 + 9, (0, 255, 0, 255))
     header, *lines = report_lines(output / "colocation_report")

@@ -46,7 +46,8 @@ def test_layouts_of_awkward_points(spark, points):
 
 def test_the_stored_layout(spark, sample_dir, tmp_path):
     regions = tuples(spatial_partition_layout(spark, sample_dir, str(tmp_path)))
-    assert_balanced_cover(study_points(sample_dir, "lon, lat"), [row[1:5] for row in regions], [row[5] for row in regions])
+    boxes, sizes = [row[1:5] for row in regions], [row[5] for row in regions]
+    assert_balanced_cover(study_points(sample_dir, "lon, lat"), boxes, sizes)
     assert {path.name for path in tmp_path.glob("points/region_id=*")} == {f"region_id={r[0]}" for r in regions if r[5]}
 
 

@@ -53,12 +53,13 @@ def test_places_run_across_partitions(spark):
 
 
 def test_the_latest_version_wins_even_if_it_is_emptier(spark):
-    rows = frame(spark, "trip_id long, received_at int, fare double", [(1, 1, 5), (1, 2, None), (1, 2, None), (2, 1, 3)])
+    versions = [(1, 1, 5), (1, 2, None), (1, 2, None), (2, 1, 3)]
+    rows = frame(spark, "trip_id long, received_at int, fare double", versions)
     assert tuples(latest_versions(rows)) == [(1, 2, None), (2, 1, 3)]
 
 
 def test_stratified_samples_have_exact_sizes_and_repeat(spark, either_join):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1 THEN 0 WHEN id < 11 THEN 1 WHEN id < 22 THEN 2 ELSE 3 END AS s")
+    rows = spark.range(3000).selectExpr("id", "int(id >= 1) + int(id >= 11) + int(id >= 22) AS s")
     sample = tuples(stratified_sample(rows, ["s"], "id", one_in=10, rows_per_lot=40))
     assert Counter((s, weight) for _, s, weight in sample) == {(0, 1): 1, (1, 10): 1, (2, 5.5): 2, (3, 2978 / 298): 298}
     assert sample == tuples(stratified_sample(rows.repartition(3), ["s"], "id", one_in=10, rows_per_lot=40))
@@ -71,6 +72,7 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, links_per_task)
     ids = random.Random(3).sample(range(-(10**12), 10**12), 2600)
     chain, star, lone = ids[:2000], ids[2000:2500], ids[2500:]
     links = [*pairwise(chain), *((star[0], node) for node in star), (lone[0], lone[0]), (chain[1], chain[0])]
-    labelled = connected_components(frame(spark, "id long", zip(ids)), "id", frame(spark, "a long, b long", links), links_per_task)
+    nodes = frame(spark, "id long", zip(ids))
+    labelled = connected_components(nodes, "id", frame(spark, "a long, b long", links), links_per_task)
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys(star, min(star)) | dict(zip(lone, lone))
     assert tuples(labelled) == sorted(expected.items())

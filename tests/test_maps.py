@@ -54,7 +54,8 @@ def test_overlay_blends_by_opacity(spark):
 @pytest.mark.parametrize("count", [0, 500])
 def test_whole_images_decode_to_their_pixels(spark, tmp_path, count):
     colors = np.random.default_rng(4).integers(1, 256, (count, 4))
-    pixels = frame(spark, PIXELS, [(i % 50, (i // 50) ** 2 * 2 - i // 450 * 13, *color) for i, color in enumerate(colors)])
+    rows = [0, 2, 8, 18, 32, 50, 72, 98, 128, 149]
+    pixels = frame(spark, PIXELS, [(i % 50, rows[i // 50], *color) for i, color in enumerate(colors)])
     folder = tmp_path / "new folder"
     images.write_png(pixels, 50, 150, str(folder), "map.png")
     images.write_svg(pixels, 50, 150, str(folder), "map.svg")
@@ -105,7 +106,8 @@ def signed_area(ring: np.ndarray) -> float:
 def test_contours_are_valid_nested_and_fill_back_to_their_pixels(spark):
     size, thresholds = 24, [3, 7]
     weights = np.random.default_rng(6).integers(0, 10, (size, size))
-    layer = frame(spark, "px int, py int, pickups long, weight long", [(*at, 1, w) for at, w in np.ndenumerate(weights)])
+    pixels = [(*pixel, 1, weight) for pixel, weight in np.ndenumerate(weights)]
+    layer = frame(spark, "px int, py int, pickups long, weight long", pixels)
     traced = trace_contours(layer, Canvas(Box(0, 0, size, size), size, size), thresholds)
     contours, filled = traced.collect(), {}
     for contour in contours:

@@ -29,7 +29,13 @@ def test_the_top_cells_are_not_fully_sorted(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "analysis",
-    [zones.tag_trips_with_zones, proximity.pickups_near_footprints, proximity.nearest_landmark, layers.geometry_centroids, analyst.describe_trips],
+    [
+        zones.tag_trips_with_zones,
+        proximity.pickups_near_footprints,
+        proximity.nearest_landmark,
+        layers.geometry_centroids,
+        analyst.describe_trips,
+    ],
 )
 def test_row_by_row_results_need_no_shuffle_nested_loop_or_python(spark, sample_dir, analysis):
     plan = plan_of(analysis(spark, sample_dir))

@@ -64,7 +64,8 @@ def test_zone_counts_skip_repeats_and_keep_late_trips(spark, tmp_path):
 def test_corrections_move_trips_between_hot_cells(spark, tmp_path):
     first = [trip_row(trip, "2012-01-05 10:00:00", "2012-01-05 11:00") for trip in (1, 2, 3)]
     moved = [trip_row(trip, "2012-02-09 10:00:00", "2012-03-01 00:00", AIRPORT) for trip in (1, 2)]
-    job = run_with_a_stop(lambda: LiveHotCells(spark, f"{tmp_path}/job"), deliveries(spark, tmp_path, first, moved), "ranking")
+    stream = deliveries(spark, tmp_path, first, moved)
+    job = run_with_a_stop(lambda: LiveHotCells(spark, f"{tmp_path}/job"), stream, "ranking")
     assert tuples(job.result(), "place", "x", "z", "pickups") == [(1, -7379, 9, 2), (2, -7397, 5, 1)]
     assert job.ranking.batches() == ["0", "1"]
 
@@ -76,7 +77,8 @@ def test_a_pickup_three_hours_behind_still_reaches_its_windows(spark, tmp_path):
     first = [trip_row(5, "2012-03-11 02:14:59", "2012-03-11 02:20"), newest]
     stream = deliveries(spark, tmp_path, first, [newest, behind[0]], [behind[1], too_late])
     job = run_with_a_stop(lambda: BusiestLocations(spark, f"{tmp_path}/job", k=1), stream, "counts")
-    assert [(f"{start:%H:%M}", x, pickups) for start, x, pickups in tuples(job.result(), "window_start", "x", "pickups")] == [
+    leaders = tuples(job.result(), "window_start", "x", "pickups")
+    assert [(f"{start:%H:%M}", x, pickups) for start, x, pickups in leaders] == [
         ("01:15", -7397, 1),
         *((start, -7379, 2) for start in ("01:30", "01:45", "02:00", "02:15")),
         *((start, -7397, 1) for start in ("04:30", "04:45", "05:00", "05:15")),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.planar import BOX_COLUMNS
 from hailgrid.operators.boxes import BoxIndex, weighted_positions
 from hailgrid.operators.components import connected_components
-from hailgrid.operators.lookup import Lookup, cogroup_in_parts
+from hailgrid.operators.lookup import Lookup, cogroup_in_parts, fits_broadcast
 from hailgrid.workspace import materialize
 
 # A bucket with more boxes than this is a pile.
@@ -29,10 +29,10 @@ ROWS_PER_PART = 250_000
 
 
 def count_in_boxes(boxes: DataFrame, points: DataFrame, name: str = "pickups") -> DataFrame:
-    """Add to each box the number of ``lon, lat`` points in it, perhaps 0."""
-    index = BoxIndex(materialize(boxes.select(*BOX_COLUMNS).distinct()))
+    """Add to each box the number of ``lon, lat`` points in it, perhaps 0. The boxes are read several times."""
+    index = BoxIndex(boxes.select(*BOX_COLUMNS).distinct())
     piles = _Piles(index)
-    positions = piles.reusable(weighted_positions(points))
+    positions = piles.weigh(points)
     hits = piles.elsewhere.join(positions).select(*BOX_COLUMNS, "weight")
     hits = piles.add_answers(hits, index.point_probes(positions), _weight_per_box)
     counts = hits.groupBy(*BOX_COLUMNS).agg(F.sum("weight").alias(name))
@@ -49,10 +49,12 @@ def touching_boxes(boxes: DataFrame, key: str) -> DataFrame:
 
 def count_in_components(boxes: DataFrame, points: DataFrame) -> DataFrame:
     """The number of ``lon, lat`` points, as ``pickups``, in any box of each ``component`` of ``touching_boxes``."""
-    index = BoxIndex(boxes.select("component", *BOX_COLUMNS))
+    index = BoxIndex(boxes.select("component", *BOX_COLUMNS).distinct())
     piles = _Piles(index)
-    positions = piles.reusable(weighted_positions(points))
-    hits = piles.elsewhere.join(positions).select("lon", "lat", "weight", "component")
+    positions = piles.weigh(points)
+    # Each box around a position sees all the points there.
+    per_box = piles.elsewhere.join(positions).groupBy("lon", "lat", "component", *BOX_COLUMNS)
+    hits = per_box.agg(F.expr("sum(weight) AS weight")).select("lon", "lat", "weight", "component")
     hits = piles.add_answers(hits, index.point_probes(positions), _component_per_position)
     return hits.distinct().groupBy("component").agg(F.expr("sum(weight) AS pickups"))
 
@@ -61,14 +63,18 @@ class _Piles:
     """An index's crowded buckets, and the index of the boxes ``elsewhere``."""
 
     def __init__(self, index: BoxIndex):
-        crowded = materialize(index.cover.groupBy("_bucket").count().where(f"count > {PILE_SIZE}").drop("count"))
+        crowded = index.cover.groupBy("_bucket").count().where(f"count > {PILE_SIZE}").drop("count")
         self._cover = index.cover
-        self._buckets = None if crowded.isEmpty() else Lookup(crowded, ["_bucket"])
+        self._buckets = None if crowded.isEmpty() else Lookup(materialize(crowded), ["_bucket"])
         self.elsewhere = index.with_cover(self._buckets.join(index.cover, how="left_anti")) if self._buckets else index
 
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        """The rows, stored if there are piles, since both ways of answering then read them."""
-        return materialize(rows) if self._buckets else rows
+    def weigh(self, points: DataFrame) -> DataFrame:
+        """The points as ``lon, lat, weight``. Equal ones are merged only if they must be shuffled anyway."""
+        if self._buckets:
+            return materialize(weighted_positions(points))
+        if fits_broadcast(points.sparkSession, self.elsewhere.cover_bytes):
+            return points.selectExpr("lon", "lat", "1L AS weight")
+        return weighted_positions(points)
 
     def add_answers(
         self, answers: DataFrame, probes: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table]
@@ -76,7 +82,7 @@ class _Piles:
         """The ``answers`` from elsewhere, plus ``answer(probes, boxes)`` for each part of each pile."""
         if not self._buckets:
             return answers
-        probes, boxes = (materialize(self._buckets.join(side, how="left_semi")) for side in (probes, self._cover))
+        probes, boxes = (self._buckets.join(side, how="left_semi") for side in (probes, self._cover))
         parts = cogroup_in_parts(probes, boxes, ["_bucket"], ROWS_PER_PART)
         return answers.unionByName(parts.applyInArrow(answer, answers.schema.toNullable()))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.functions.expressions import sql_double
-from hailgrid.functions.planar import cell_index
+from hailgrid.functions.planar import Box, cell_index
 from hailgrid.operators.lookup import parallelism
 
 
@@ -101,7 +101,10 @@ def assign_cells(points: DataFrame, grid: Grid, time: str = "pickup_ts") -> Data
 
 def points_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
     """The points whose cell is part of the grid, with its indexes."""
-    return assign_cells(points, grid).where(grid.holds())
+    # The cell decides, but only a test on the plain coordinates lets the scan of a typed table skip data.
+    edges = (grid.x.first - 1, grid.y.first - 1, grid.x.last + 2, grid.y.last + 2)
+    surroundings = Box(*(index * grid.step for index in edges))
+    return assign_cells(points.where(surroundings.holds("lon", "lat")), grid).where(grid.holds())
 
 
 def count_by_cell(points: DataFrame, grid: Grid, by: Sequence[str] = ()) -> DataFrame:

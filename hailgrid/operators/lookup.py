@@ -26,6 +26,11 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(spark: SparkSession, size_bytes: float) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def row_bytes(rows: DataFrame) -> str:
     """SQL for the memory that one of the rows takes in a hash table."""
     return " + ".join(["16L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)])
@@ -56,8 +61,7 @@ class Lookup:
         self.keys = list(keys)
         if size_bytes is None:
             size_bytes = rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").first()[0]
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size_bytes <= limit
+        self.is_small = fits_broadcast(rows.sparkSession, size_bytes)
 
     def join(self, probes: DataFrame, condition: Column | None = None, how: str = "inner") -> DataFrame:
         """Join ``probes`` (the left side) to the rows; ``how`` is inner, left, left_semi or left_anti.
@@ -66,11 +70,12 @@ class Lookup:
         """
         if self.is_small:
             return _join(probes, self.rows.hint("broadcast"), self.keys, condition, how)
-        splits = self._splits_of_busy_keys(probes, split_rows=how == "inner")
-        left, right = _salted(probes, splits, "_left", "_right"), _salted(self.rows, splits, "_right", "_left")
+        probes, rows = materialize(probes), materialize(self.rows)
+        splits = self._splits_of_busy_keys(probes, rows, split_rows=how == "inner")
+        left, right = _salted(probes, splits, "_left", "_right"), _salted(rows, splits, "_right", "_left")
         return _join(left, right.hint("merge"), self.keys + _SALTS, condition, how).drop(*_SALTS)
 
-    def _splits_of_busy_keys(self, probes: DataFrame, split_rows: bool) -> Lookup:
+    def _splits_of_busy_keys(self, probes: DataFrame, rows: DataFrame, split_rows: bool) -> Lookup:
         """For each busy key, into how many parts to cut its probes and its rows.
 
         A key is busy if it holds more than ``1 / shares`` of all the work, so there are fewer than ``shares``
@@ -79,7 +84,7 @@ class Lookup:
         spark = probes.sparkSession
         shares = 4 * parallelism(spark)
         least_work = int(spark.conf.get(TASK_WORK_SETTING, str(DEFAULT_TASK_WORK)))
-        loads = materialize(_rows_per_key(probes, self.rows, self.keys))
+        loads = materialize(_rows_per_key(probes, rows, self.keys))
         work = "(_left_rows + 1D) * (_right_rows + 1D)"
         task_work = loads.selectExpr(f"greatest(sum({work}) / {shares}, {least_work})").first()[0]
         # Parts that are square copy the fewest rows. An outer join may not copy its probes at all.
@@ -97,8 +102,9 @@ def cogroup_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], row
     """Cogroup two sides so that no group is large, for work that takes less time than pairing their rows.
 
     A key's rows are dealt into parts of about ``rows_per_part``, and each part meets each of the other side's
-    in one group. Rows should be distinct, and both sides are read twice.
+    in one group.
     """
+    left, right = materialize(left), materialize(right)
     parts = (f"greatest(ceil({side}_rows / {rows_per_part}), 1) AS {side}_parts" for side in ("_left", "_right"))
     large = _rows_per_key(left, right, keys).where(f"greatest(_left_rows, _right_rows) > {rows_per_part}")
     splits = Lookup(materialize(large.selectExpr(*keys, *parts)), keys)
@@ -114,11 +120,10 @@ def _rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _salted(side: DataFrame, splits: Lookup, own: str, other: str) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side."""
+    """Put each row of a stored table in one part of its own side, and copy it to every part of the other side."""
     columns = [f"`{name}`" for name in side.columns]
-    # Unlike rand(), this salt is the same when a lost task runs again. The partition number in it spreads
-    # rows that are exact copies.
-    marked = side.selectExpr("*", f"xxhash64(spark_partition_id(), {', '.join(columns)}) AS _spread")
+    # A row's place in its file parts even exact copies and, unlike rand(), is the same when a lost task reruns.
+    marked = side.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _spread")
     # Rows with a null key match nothing, so they may go anywhere.
     unmatched = " OR ".join(f"{key} IS NULL" for key in splits.keys)
     return splits.join(marked, how="left").selectExpr(

@@ -1,53 +1,102 @@
-"""Exact nearest-neighbour joins at any distance, between points (``x, y``) and sites (``cx, cy``)."""
+"""The exact nearest site (``cx, cy``) of each point (``x, y``), at any distance.
+
+This is the filtering algorithm of Kanungo and others (2002). The points are cut into ever smaller boxes. The site
+nearest to the middle of a box is its favourite, and every site that the favourite beats throughout the box is
+dropped. The difference of two squared distances is linear in the position, so its minimum over the box follows
+from its value in the middle. A point then checks only the few sites that are left.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hailgrid.functions.expressions import sql_double
-from hailgrid.functions.planar import Box, distance, farthest_in_box, point_bounds
-from hailgrid.operators.distance import join_within_distance
+from hailgrid.functions.planar import Box, distance, point_bounds
 from hailgrid.operators.extents import measure_points
-from hailgrid.operators.grid import spread
 from hailgrid.operators.lookup import Lookup
-from hailgrid.operators.ranking import top_rows
 from hailgrid.workspace import materialize
 
-_CELL = ["level", "cell_x", "cell_y"]
+# A site is dropped only if it loses by more than rounding could explain: in a box that is wider by this many
+# metres, and by this share of the squared distance.
+_BOX_SLACK = 1e-7
+_ROUNDING = 1e-12
+
+# Within a task, a box is not cut further once its points and sites form this few pairs.
+_LEAF_PAIRS = 16_384
 
-# A cell with more than _SHORTLIST candidate sites is cut into 2**_CUT_BITS parts along each axis. After
+# Across tasks, a cell with more than _SHORTLIST sites is cut into 2**_CUT_BITS parts along each axis. After
 # _DEEPEST cuts, cells are as small as doubles can tell apart.
 _SHORTLIST = 16
 _CUT_BITS = 4
 _DEEPEST = 13
-
-# Search grids with cells of 4, 16, 64, ... metres; the last is wider than the projected world.
-_SEARCH_LEVELS = 15
+_CELL = ["level", "cell_x", "cell_y"]
+_PARENT = ["parent_x", "parent_y"]
 
 
-def nearest_site(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+def nearest_site(points: DataFrame, sites: DataFrame, key: str, max_sites_per_task: int = 50_000) -> DataFrame:
     """Add to each point the ``key`` of its nearest site and the ``distance_m``. Ties go to the lowest key.
 
-    The plane is cut into cells until each has a short list of sites that can be nearest anywhere in it (the
-    filtering algorithm of Kanungo and others, 2002). A point then checks only its cell's list, so the points
-    are not shuffled as long as the lists can be broadcast. They are read once per cut, usually twice.
+    Up to ``max_sites_per_task`` distinct sites are broadcast, and the points are read once and not shuffled.
+    With more, the boxes are grid cells whose sites are found by joins, at one pass over the points per cut.
     """
+    sites = materialize(sites.groupBy("cx", "cy").agg(F.min(key).alias(key)))
+    site_count = sites.count()
+    if site_count <= max_sites_per_task:
+        return _filter_in_tasks(points.where(F.lit(site_count > 0)), sites, key)
+    return _filter_by_joins(materialize(points), sites, key)
+
+
+def _filter_in_tasks(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(sites.toArrow().sort_by(key))
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, centres = shared.value[key].combine_chunks(), np.array([shared.value["cx"], shared.value["cy"]])
+        for batch in batches:
+            positions = np.array([batch["x"], batch["y"]])
+            winners = _nearest_columns(positions, centres)
+            gaps = np.sqrt(((positions - centres[:, winners]) ** 2).sum(axis=0))
+            yield batch.append_column(key, keys.take(winners)).append_column("distance_m", pa.array(gaps))
+
+    schema = StructType([*points.schema, sites.schema[key], StructField("distance_m", DoubleType())])
+    return points.mapInArrow(attach, schema)
+
+
+def _nearest_columns(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each column of ``positions``, the first column of ``centres`` that is nearest."""
+    winners = np.empty(positions.shape[1], int)
+    boxes = [(np.arange(positions.shape[1]), np.arange(centres.shape[1]))]
+    while boxes:
+        members, candidates = boxes.pop()
+        spots, sites = positions[:, members], centres[:, candidates]
+        low, high = spots.min(axis=1), spots.max(axis=1)
+        middle, size = (low + high) / 2, high - low
+        squares = ((sites - middle[:, None]) ** 2).sum(axis=0)
+        swing = (size + _BOX_SLACK) @ np.abs(sites - sites[:, [squares.argmin()]])
+        candidates = candidates[squares - squares.min() <= swing + _ROUNDING * (squares + size.sum() ** 2)]
+        lower = spots[size.argmax()] <= middle[size.argmax()]
+        if len(members) * len(candidates) > _LEAF_PAIRS and len(members) > 1:
+            # Points at one position can't be parted by the middle, and any halves will do for them.
+            halves = np.array_split(members, 2) if lower.all() else (members[lower], members[~lower])
+            boxes += [(half, candidates) for half in halves]
+        else:
+            gaps = np.sqrt(((spots[:, :, None] - centres[:, None, candidates]) ** 2).sum(axis=0))
+            winners[members] = candidates[gaps.argmin(axis=1)]
+    return winners
+
+
+def _filter_by_joins(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
     box = measure_points(points).box
-    candidates = materialize(sites.groupBy("cx", "cy").agg(F.min(key).alias(key)))
-    candidates = candidates.selectExpr("*", "0L AS parent_x", "0L AS parent_y")
-    parent = ["parent_x", "parent_y"]
+    candidates = sites.selectExpr("*", "0L AS parent_x", "0L AS parent_y")
     shortlists = []
     for level in range(1, _DEEPEST + 1):
-        placed = points.selectExpr("x", "y", f"inline(array({_cell(box, level)}))").selectExpr(
-            "*", *(f"shiftright(cell_{axis}, {_CUT_BITS}) AS parent_{axis}" for axis in "xy")
-        )
-        if level > 1:
-            placed = Lookup(candidates.select(*parent).distinct(), parent).join(placed, how="left_semi")
-        cells = materialize(placed.groupBy(*_CELL, *parent).agg(*point_bounds()))
-        contenders = materialize(_contenders(Lookup(candidates, parent).join(cells), key))
+        contenders = materialize(_contenders(_occupied_cells(points, candidates, box, level), candidates, key))
         crowded = contenders.groupBy(*_CELL).count().where(f"count > {_SHORTLIST} AND level < {_DEEPEST}")
         if crowded.isEmpty():
             shortlists.append(contenders)
@@ -57,8 +106,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
             "cx", "cy", key, "cell_x AS parent_x", "cell_y AS parent_y"
         )
 
-    lists = reduce(DataFrame.unionByName, shortlists).groupBy(*_CELL)
-    lists = materialize(lists.agg(F.expr(f"collect_list((cx, cy, {key})) AS sites")))
+    by_cell = reduce(DataFrame.unionByName, shortlists).groupBy(*_CELL)
+    lists = materialize(by_cell.agg(F.expr(f"collect_list((cx, cy, {key})) AS sites")))
     own_cells = ", ".join(_cell(box, level) for level in range(1, len(shortlists) + 1))
     gap = "sqrt((x - s.cx) * (x - s.cx) + (y - s.cy) * (y - s.cy))"
     return (
@@ -76,57 +125,23 @@ def _cell(box: Box, level: int) -> str:
     return f"named_struct('level', {level}, 'cell_x', {column}, 'cell_y', {row})"
 
 
-def _contenders(pairs: DataFrame, key: str) -> DataFrame:
-    """Of (cell, site) pairs, drop each site that the cell's favourite beats everywhere in the cell's box.
+def _occupied_cells(points: DataFrame, candidates: DataFrame, box: Box, level: int) -> DataFrame:
+    """The bounding box of the points in each cell of a level whose parent is still being cut."""
+    placed = points.selectExpr("x", "y", f"inline(array({_cell(box, level)}))").selectExpr(
+        "*", *(f"shiftright(cell_{axis}, {_CUT_BITS}) AS parent_{axis}" for axis in "xy")
+    )
+    if level > 1:
+        placed = Lookup(candidates.select(*_PARENT).distinct(), _PARENT).join(placed, how="left_semi")
+    return materialize(placed.groupBy(*_CELL, *_PARENT).agg(*point_bounds()))
 
-    The favourite is the site nearest to the middle of the box. The difference of two squared distances is
-    linear in the position, so its minimum over the box follows from its value in the middle.
-    """
+
+def _contenders(cells: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Each cell with those of its parent's sites that may be nearest somewhere in it."""
+    pairs = Lookup(candidates, _PARENT).join(cells)
     pairs = pairs.withColumn("gap", distance("(xmin + xmax) / 2", "(ymin + ymax) / 2"))
-    favourites = pairs.groupBy(*_CELL).agg(F.expr(f"min((gap, {key}, cx, cy)) AS best"))
-    lead = "gap * gap - best.gap * best.gap"
-    swing = "(xmax - xmin + 1e-7) * abs(cx - best.cx) + (ymax - ymin + 1e-7) * abs(cy - best.cy)"
-    may_win = f"(xmin < xmax OR ymin < ymax) AND {lead} <= {swing} + 1e-12 * pow(gap + xmax - xmin + ymax - ymin, 2)"
-    kept = Lookup(materialize(favourites), _CELL).join(pairs, F.expr(f"{key} = best.{key} OR {may_win}"), "left_semi")
+    favourites = materialize(pairs.groupBy(*_CELL).agg(F.expr(f"min((gap, {key}, cx, cy)) AS best")))
+    swing = " + ".join(f"({a}max - {a}min + {sql_double(_BOX_SLACK)}) * abs(c{a} - best.c{a})" for a in "xy")
+    rounding = f"{sql_double(_ROUNDING)} * (gap * gap + pow(xmax - xmin + ymax - ymin, 2))"
+    may_win = f"(xmin < xmax OR ymin < ymax) AND gap * gap - best.gap * best.gap <= {swing} + {rounding}"
+    kept = Lookup(favourites, _CELL).join(pairs, F.expr(f"{key} = best.{key} OR {may_win}"), "left_semi")
     return kept.select(*_CELL, "cx", "cy", key)
-
-
-def nearest_points(points: DataFrame, sites: DataFrame, point_key: str, site_key: str, k: int) -> DataFrame:
-    """Each site's ``k`` nearest points, with their ``place`` and ``distance_m``. Ties go to the lowest key.
-
-    Point counts on ever coarser grids give each site a radius that surely holds ``k`` points: small in busy
-    districts and large in empty ones. One distance join with those radii then finds the answer.
-    """
-    # No more than k points at one position can be among the k nearest of any site.
-    points = materialize(top_rows(points.select(point_key, "x", "y"), [point_key], k, by=["x", "y"]).drop("place"))
-    centres = sites.select("cx", "cy").distinct()
-    radii = materialize(_radii_holding(points, centres, min(k, points.count())))
-    best = top_rows(join_within_distance(points, radii, "radius"), ["distance_m", point_key], k, by=["cx", "cy"])
-    return sites.join(best, ["cx", "cy"]).select(site_key, "place", point_key, "distance_m")
-
-
-def _radii_holding(points: DataFrame, centres: DataFrame, wanted: int) -> DataFrame:
-    """For each centre, a ``radius`` within which at least ``wanted`` points lie."""
-
-    def on_all_levels(rows: DataFrame, x: str, y: str) -> DataFrame:
-        return rows.selectExpr(x, y, f"explode(sequence(1, {_SEARCH_LEVELS})) AS level").selectExpr(
-            "*", f"floor({x} / shiftleft(1L, 2 * level)) AS cell_x", f"floor({y} / shiftleft(1L, 2 * level)) AS cell_y"
-        )
-
-    surroundings = spread(on_all_levels(centres, "cx", "cy"), ["cell_x", "cell_y"]).select("cx", "cy", *_CELL)
-    watched = Lookup(materialize(surroundings.select(*_CELL).distinct()), _CELL)
-    cells = (
-        watched.join(on_all_levels(points, "x", "y"), how="left_semi")
-        .groupBy(*_CELL)
-        .agg(F.expr("count(*) AS points"), *point_bounds())
-    )
-    outward = Window.partitionBy("cx", "cy", "level").orderBy("reach")
-    return (
-        Lookup(materialize(cells), _CELL)
-        .join(surroundings)
-        .withColumn("reach", farthest_in_box())
-        .withColumn("covered", F.sum("points").over(outward))
-        .where(f"covered >= {wanted}")
-        .groupBy("cx", "cy")
-        .agg(F.expr("min(reach) AS radius"))
-    )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.planar import BOX_COLUMNS
-from hailgrid.operators.boxes import BoxIndex
+from hailgrid.operators.box_totals import count_in_boxes
+from hailgrid.workspace import materialize
 
 
 def distinct_zones(lines: DataFrame) -> DataFrame:
@@ -17,20 +16,13 @@ def distinct_zones(lines: DataFrame) -> DataFrame:
 
 
 def count_by_zone(
-    points: DataFrame,
-    lines: DataFrame,
-    by: Sequence[str] = (),
-    dedupe_zones: bool = False,
-    include_empty: bool = False,
+    points: DataFrame, lines: DataFrame, dedupe_zones: bool = False, include_empty: bool = False
 ) -> DataFrame:
-    """The ``count`` of ``lon, lat`` points per ``rectangle``, split further by the point columns in ``by``.
+    """The ``count`` of ``lon, lat`` points per ``rectangle`` of a zone file of any size.
 
     A point counts in every zone that holds it. A rectangle that is listed twice reports double, unless
     ``dedupe_zones`` is set. Zones without a point are left out, unless ``include_empty`` is set.
     """
-    zones = distinct_zones(lines)
-    count = F.count("*") if dedupe_zones else F.sum("listings")
-    counts = BoxIndex(zones).join(points.select("lon", "lat", *by)).groupBy(*by, "rectangle").agg(count.alias("count"))
-    if include_empty:
-        return zones.select("rectangle").join(counts, "rectangle", "left").fillna(0, ["count"])
-    return counts
+    counted = count_in_boxes(materialize(distinct_zones(lines)), points)
+    counts = counted.selectExpr("rectangle", "pickups AS count" if dedupe_zones else "pickups * listings AS count")
+    return counts if include_empty else counts.where("count > 0")

@@ -13,11 +13,12 @@ from hailgrid.workspace import materialize
 _DESCRIBE_TRIPS = """
     WITH parsed AS (
         SELECT trip_id, received_at, strip_parens(pickup_point) AS bare_point,
-               parse_point(pickup_point) AS point, cell_z(pickup_time) AS z, day_of_year(pickup_time) AS year_day,
-               rect_contains(:box, pickup_point) AS in_box
+               parse_point(pickup_point) AS point, parse_timestamp(pickup_time) AS pickup_ts
         FROM {trips}),
-    placed AS (SELECT *, cell_index(point.x) AS x, cell_index(point.y) AS y FROM parsed)
-    SELECT trip_id, received_at, bare_point, point.x AS lon, point.y AS lat, x, y, z, year_day, in_box,
+    placed AS (SELECT *, cell_index(point.x) AS x, cell_index(point.y) AS y, dayofmonth(pickup_ts) AS z FROM parsed)
+    SELECT trip_id, received_at, bare_point, point.x AS lon, point.y AS lat, x, y, z,
+           dayofyear(pickup_ts) AS year_day,
+           between_corners(parse_corner(:box, 1), parse_corner(:box, 2), point) AS in_box,
            cells_adjacent(x, y, z, :x, :y, :z) AS near_cell
     FROM placed"""
 

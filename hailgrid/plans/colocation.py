@@ -61,7 +61,7 @@ def colocation_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colocation_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-location within the study area for each hour of the day, with the same radii throughout."""
-    points, centres = hourly_pickups(spark, data_dir), _centres_in_study_area(spark, data_dir)
+    points, centres = materialize(hourly_pickups(spark, data_dir)), _centres_in_study_area(spark, data_dir)
     box, m = project_box(city.STUDY_AREA), centres.count()
     radii = ripley.radius_ladder(box)
     hours = points.groupBy("day_hour").agg(F.expr("count(*) AS pickups"))

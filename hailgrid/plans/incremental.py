@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from hailgrid import city
 from hailgrid.functions import clock
+from hailgrid.operators.boxes import BoxIndex
 from hailgrid.operators.grid import Grid, points_on_grid
 from hailgrid.operators.ranking import latest_versions
-from hailgrid.operators.zones import count_by_zone
+from hailgrid.operators.zones import distinct_zones
 from hailgrid.sources import records, tables
 from hailgrid.sources.batch_table import BatchTable
 from hailgrid.sources.delimited import CSV_DIALECT
@@ -143,14 +144,17 @@ def backfill_monthly_hot_zones(spark: SparkSession, data_dir: str, output: str |
         .where(~F.col("month").isin([F.to_date(F.lit(name.removeprefix(prefix))) for name in finished]))
     )
     (
-        count_by_zone(pending, tables.zone_lines(spark, data_dir), by=["month"])
-        .select(clock.month_label("month").alias("pickup_month"), "rectangle", "count")
+        BoxIndex(distinct_zones(tables.zone_lines(spark, data_dir)))
+        .join(pending.drop("pickup_ts"))
+        .groupBy("month", "rectangle")
+        .agg(F.expr("sum(listings) AS pickups"))
+        .select(clock.month_label("month").alias("pickup_month"), "rectangle", "pickups")
         .orderBy("pickup_month", "rectangle")
         .write.partitionBy("pickup_month")
         .option("partitionOverwriteMode", "dynamic")
         .csv(folder.path, mode="overwrite", **CSV_DIALECT)
     )
-    for name in set(month_folders()) - set(finished):
+    for name in sorted(set(month_folders()) - set(finished)):
         folder.publish_text(f"{name}/_SUCCESS")
 
     schema = "pickup_month string, rectangle string, pickups bigint"

@@ -12,7 +12,8 @@ from hailgrid.operators import geometry
 from hailgrid.operators.coverage import choose_sites
 from hailgrid.operators.distance import join_within_distance, pairs_by_radius, ring_counts
 from hailgrid.operators.extents import measure_points
-from hailgrid.operators.nearest import nearest_points, nearest_site
+from hailgrid.operators.nearest import nearest_site
+from hailgrid.operators.nearest_points import nearest_points
 from hailgrid.operators.ripley import radius_ladder
 from hailgrid.operators.shape_join import count_at_shapes
 from hailgrid.plans.layers import landmark_centres, projected_points
@@ -21,9 +22,9 @@ from hailgrid.workspace import materialize
 
 
 def hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``day_hour, x, y`` of the trip rows in the study area, parsed once."""
+    """``day_hour, x, y`` of the trip rows in the study area."""
     pickups = tables.timed_pickups(spark, data_dir).where(city.STUDY_AREA.holds("lon", "lat"))
-    return materialize(pickups.withColumns(to_web_mercator()).selectExpr("hour(pickup_ts) AS day_hour", "x", "y"))
+    return pickups.withColumns(to_web_mercator()).selectExpr("hour(pickup_ts) AS day_hour", "x", "y")
 
 
 def pickups_near_footprints(spark: SparkSession, data_dir: str, radius: float = 50.0) -> DataFrame:
@@ -50,7 +51,7 @@ def landmark_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pickup with the landmark whose centroid is nearest, however far away."""
-    points = projected_points(spark, data_dir, "point_id")
+    points = tables.study_points(spark, data_dir).select("point_id", "x", "y")
     return nearest_site(points, landmark_centres(spark, data_dir), "landmark_id").drop("x", "y")
 
 

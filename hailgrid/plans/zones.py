@@ -131,13 +131,17 @@ def merge_overlapping_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncovered_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations, anywhere on earth, with pickups that no zone holds: the gaps in the zone file."""
-    pickups = tables.trip_pickups(spark, data_dir)
-    outside = zone_index(spark, data_dir).join(pickups, how="left_anti")
-    uncovered, everything = (
-        assign_cells(points, city.LOCATIONS).groupBy("x", "y").agg(F.count("*").alias(name))
-        for points, name in ((outside, "uncovered"), (pickups, "pickups"))
+    # Each pickup goes through the anti-join twice: as it is, and without a position, which no zone holds.
+    # One scan thus gives both counts.
+    pickups = assign_cells(tables.trip_pickups(spark, data_dir), city.LOCATIONS)
+    doubled = pickups.selectExpr("x", "y", "lat", "explode(array(lon, NULL)) AS lon")
+    return (
+        zone_index(spark, data_dir)
+        .join(doubled, how="left_anti")
+        .groupBy("x", "y")
+        .agg(F.expr("count(lon) AS uncovered"), F.expr("count_if(lon IS NULL) AS pickups"))
+        .where("uncovered > 0")
     )
-    return uncovered.join(everything, ["x", "y"])
 
 
 def zone_distinct_positions(spark: SparkSession, data_dir: str) -> DataFrame:

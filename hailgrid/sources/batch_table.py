@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Collection
 
@@ -16,9 +17,9 @@ from hailgrid.workspace import small_table
 class BatchTable:
     """Rows in partitions, which a batch replaces all at once or not at all.
 
-    A batch writes the partitions it touches to a new folder under ``data``, and then publishes a ledger entry
-    that says where each partition now lies. A run that stops before that leaves no visible trace, and the
-    ledger tells the next run where to resume. Untouched partitions are neither read nor written.
+    A batch writes the partitions it touches to a new folder under ``data``, and then publishes a numbered ledger
+    entry that says where they lie. A run that stops before that leaves no visible trace, and the ledger tells
+    the next run where to resume. Untouched partitions are neither read nor written.
 
     There must be one writer at a time. Nothing is deleted; see ``superseded_folders``.
     """
@@ -30,14 +31,18 @@ class BatchTable:
         self._partition = None if partition is None else partition.cast("string")
         self._data = Folder(spark, f"{path}/data")
         self._ledger = Folder(spark, f"{path}/ledger")
+        self._batches: list[str] = []
+        self._locations: dict[str, str | None] = {}
+        self._ledger_lock = threading.Lock()
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [entry.removesuffix(".json").split("_", 1)[1] for entry in self._entries()]
+        self._current_locations()
+        return list(self._batches)
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._locations())
+        """The names of the current partitions."""
+        return sorted(self._current_locations())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the given rows belong."""
@@ -47,7 +52,7 @@ class BatchTable:
         """The current rows, of the whole table or of some partitions."""
         paths = [
             f"{self._data.path}/{location}"
-            for name, location in self._locations().items()
+            for name, location in self._current_locations().items()
             if partitions is None or name in partitions
         ]
         if not paths:
@@ -65,33 +70,32 @@ class BatchTable:
         if batch in applied:
             return
         attempt = uuid.uuid4().hex
-        folder = Folder(self._spark, f"{self._data.path}/{attempt}")
         if self._partition is None:
-            rows.write.parquet(f"{folder.path}/part={batch}")
+            rows.write.parquet(f"{self._data.path}/{attempt}/part={batch}")
         else:
             balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-            balanced.write.partitionBy("part").parquet(folder.path)
-        kept = {name: location for name, location in self._locations().items() if name not in replacing}
-        written = {name.removeprefix("part="): f"{attempt}/{name}" for name in _partition_folders(folder)}
-        self._ledger.publish_text(f"{len(applied):010d}_{batch}.json", json.dumps(kept | written, indent=1))
+            balanced.write.partitionBy("part").parquet(f"{self._data.path}/{attempt}")
+        entry = {"batch": batch, "partitions": dict.fromkeys(replacing) | self._written_by(attempt)}
+        self._ledger.publish_text(_entry_name(len(applied)), json.dumps(entry, indent=1))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer hold current rows. They can be removed while no reader or writer runs."""
-        current = set(self._locations().values())
-        return [
-            f"{self._data.path}/{attempt}/{name}"
-            for attempt in self._data.names()
-            for name in _partition_folders(Folder(self._spark, f"{self._data.path}/{attempt}"))
-            if f"{attempt}/{name}" not in current
-        ]
+        written = {location for attempt in self._data.names() for location in self._written_by(attempt).values()}
+        return sorted(f"{self._data.path}/{unused}" for unused in written - set(self._current_locations().values()))
 
-    def _entries(self) -> list[str]:
-        return [name for name in self._ledger.names() if name.endswith(".json")]
+    def _written_by(self, attempt: str) -> dict[str, str]:
+        names = Folder(self._spark, f"{self._data.path}/{attempt}").names()
+        return {name.removeprefix("part="): f"{attempt}/{name}" for name in names if name.startswith("part=")}
 
-    def _locations(self) -> dict[str, str]:
-        entries = self._entries()
-        return json.loads(self._ledger.read_text(entries[-1])) if entries else {}
+    def _current_locations(self) -> dict[str, str]:
+        """Where each partition lies. Only new ledger entries are read; a stream and its readers share them."""
+        with self._ledger_lock:
+            while self._ledger.exists(name := _entry_name(len(self._batches))):
+                entry = json.loads(self._ledger.read_text(name))
+                self._batches.append(entry["batch"])
+                self._locations |= entry["partitions"]
+            return {partition: location for partition, location in self._locations.items() if location}
 
 
-def _partition_folders(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith("part=")]
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import posixpath
+import logging
 import uuid
 from collections.abc import Iterable
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+logger = logging.getLogger(__name__)
 
 
 class Folder:
@@ -44,48 +46,73 @@ class Folder:
         finally:
             stream.close()
 
+    def write(self, name: str, chunks: Iterable[bytes]) -> None:
+        """Stream ``chunks`` into the named file."""
+        stream = self._files.create(self._entry(name))
+        try:
+            for chunk in chunks:
+                stream.write(chunk)
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str = "") -> None:
         """Create a small text file that appears whole or not at all. The name must be free."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
-        draft = self._entry(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._entry(name)):
+        draft = _draft_name()
+        self.write(draft, [text.encode()])
+        if not self._files.rename(self._entry(draft), self._entry(name)):
             raise OSError(f"Could not publish {self.path}/{name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a subfolder that is removed when the application ends, and return its path."""
-        entry = self._entry(name)
-        if self._files.exists(entry):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(entry)
-        self._files.deleteOnExit(entry)
-        return f"{self.path}/{name}"
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of ``parent``, which is removed at the latest when the application ends."""
 
-def write_file(folder_uri: str, name: str, chunks: Iterable[bytes]) -> None:
-    """Stream ``chunks`` into a named file. Safe to repeat, and usable from executors."""
-    files, root = arrow_fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    target = posixpath.join(root, name)
-    parent = posixpath.dirname(target)
-    draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
-    files.create_dir(parent)
-    with files.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
-    files.move(draft, target)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/hailgrid-{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._entry())
+        self._files.deleteOnExit(self._entry())
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._entry(), True)
+        self._files.cancelDeleteOnExit(self._entry())
 
-def write_named_files(files: DataFrame, folder: str) -> None:
-    """Let the executors write each row's binary ``content`` to ``folder`` under the row's ``name``."""
-    folder_uri = Folder(files.sparkSession, folder).uri
 
-    def write_rows(rows):
-        for name, content in rows:
-            write_file(folder_uri, name, [content])
+def write_named_files(files: DataFrame, path: str) -> None:
+    """Write each row's binary ``content`` to the folder ``path``, under the row's ``name``.
+
+    Executors write the files through PyArrow, each under a draft name first, so a repeated task does no harm. On
+    a file system that only Hadoop can reach, they are streamed out one partition at a time instead.
+    """
+    folder, files = Folder(files.sparkSession, path), files.select("name", "content")
+    uri = folder.uri.replace("s3a://", "s3://", 1)
 
-    files.select("name", "content").foreachPartition(write_rows)
+    def write_rows(rows: Iterable[Row]) -> None:
+        file_system, root = arrow_fs.FileSystem.from_uri(uri)
+        for name, content in rows:
+            draft = f"{root}/{_draft_name()}"
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            file_system.move(draft, f"{root}/{name}")
+
+    if _create_through_arrow(uri):
+        files.foreachPartition(write_rows)
+    else:
+        for name, content in files.toLocalIterator():
+            folder.write(name, [content])
+
+
+def _create_through_arrow(uri: str) -> bool:
+    """Create a folder with PyArrow, and say whether that worked."""
+    try:
+        file_system, root = arrow_fs.FileSystem.from_uri(uri)
+        file_system.create_dir(root)
+    except (OSError, ValueError, NotImplementedError) as error:
+        logger.warning("PyArrow can't write to %s (%s), so the files are not written in parallel", uri, error)
+        return False
+    return True
+
+
+def _draft_name() -> str:
+    return f".{uuid.uuid4().hex}.draft"

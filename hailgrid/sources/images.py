@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators.lookup import parallelism
 from hailgrid.operators.raster import CHANNELS
-from hailgrid.sources.folders import Folder, write_file, write_named_files
+from hailgrid.sources.folders import Folder, write_named_files
 from hailgrid.workspace import materialize
 
 TILE_SIZE = 256
@@ -79,14 +79,14 @@ def write_png(pixels: DataFrame, width: int, height: int, folder: str, name: str
         .groupBy("band")
         .applyInArrow(compress, "band long, data binary, checksum long, size long")
     )
-    write_file(Folder(spark, folder).uri, name, _png_from_bands(_in_band_order(bands), width, height))
+    Folder(spark, folder).write(name, _png_from_bands(_in_band_order(bands), width, height))
 
 
 def write_svg(pixels: DataFrame, width: int, height: int, folder: str, name: str) -> None:
     """Write one SVG file. Its bands are drawn in parallel and streamed into the file in order."""
     bands = pixels.groupBy(F.expr(f"py div {_BAND_ROWS} AS band")).agg(_svg_squares("px", "py").alias("squares"))
     text = chain([_svg_head(width, height)], (band.squares for band in _in_band_order(bands)), ["</svg>"])
-    write_file(Folder(pixels.sparkSession, folder).uri, name, map(str.encode, text))
+    Folder(pixels.sparkSession, folder).write(name, map(str.encode, text))
 
 
 def _in_band_order(bands: DataFrame) -> Iterator[Row]:

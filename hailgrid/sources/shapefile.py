@@ -1,44 +1,42 @@
 """Shapefile folders as tables.
 
-The input is a table of files (``file_path, file_bytes``). Spark pairs the members of each set by their path,
-and tasks decode the sets with NumPy, so the job scales with the number of sets. A broken set gets a status and
-never stops the job. The layouts are those of the "ESRI Shapefile Technical Description" (1998) and dBase III.
+The input is a table of files (``file_path, file_bytes``). Spark pairs the members of each set by their path, a
+task checks the set and cuts it into raw records, and the records are spread evenly before they are decoded, so one
+large set doesn't hold up the job. A broken set gets a status and never stops it.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator
-from itertools import islice, pairwise
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailgrid.functions.shapes import PIECES_TYPE, is_usable
+from hailgrid.sources.shapefile_format import Pieces, Unsound, charset_of, decode_shape, split_dbf, split_shp
 
 MEMBER_ENDINGS = ("shp", "shx", "dbf", "prj", "cst")
-DEFAULT_CHARSET = "ISO-8859-1"
-
-# Shape type codes of the format.
-NULL_SHAPE, POINT, POLYLINE, POLYGON, MULTIPOINT = 0, 1, 3, 5, 8
-GEOM_TYPES = {POINT: "point", POLYLINE: "line", POLYGON: "polygon", MULTIPOINT: "point"}
-
-_FILE_CODE = 9994
-_SHP_HEADER_BYTES = 100
-_DBF_BLOCK_BYTES = 32
-_RECORDS_PER_BATCH = 4096
-_RECORD_SCHEMA = (
-    f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}, attributes map<string, string>"
+
+_RECORDS_PER_BATCH = 2048
+_AUDIT = pa.schema({"set_path": pa.string(), "files": pa.int32(), "status": pa.string(), "records": pa.int64()})
+_RAW_RECORD = pa.schema(
+    {
+        "set_path": pa.string(),
+        "record_no": pa.int32(),
+        "shape": pa.binary(),
+        "attributes": pa.map_(pa.string(), pa.string()),
+    }
 )
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The members of all shapefile sets in and below a folder, as a table of files."""
-    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEMBER_ENDINGS)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(any_case)}}}")
+    endings = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEMBER_ENDINGS)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{endings}}}")
     return files.selectExpr("path AS file_path", "content AS file_bytes")
 
 
@@ -48,12 +46,15 @@ def audit_sets(files: DataFrame) -> DataFrame:
     The status is the first that applies of missing_shp, missing_dbf, ambiguous, bad_shp, unsupported_type,
     bad_dbf, count_mismatch and sound.
     """
-    return _pair_members(files).mapInArrow(_audit, "set_path string, files int, status string, records bigint")
+    return _pair_members(files).mapInArrow(_audit, from_arrow_schema(_AUDIT))
 
 
 def read_geometries(files: DataFrame) -> DataFrame:
     """One row per record of each sound set: ``set_path, record_no``, the shape, and a map of ``attributes``."""
-    return _pair_members(files).where("fault IS NULL").mapInArrow(_decode, _RECORD_SCHEMA)
+    records = _pair_members(files).where("fault IS NULL").mapInArrow(_cut_records, from_arrow_schema(_RAW_RECORD))
+    schema = f"{records.drop('shape').schema.toDDL()}, geom_type string, pieces {PIECES_TYPE}"
+    shapes = records.hint("rebalance", "set_path", "record_no").mapInArrow(_decode_shapes, schema)
+    return shapes.select("set_path", "record_no", "geom_type", "pieces", "attributes")
 
 
 def read_polygons(files: DataFrame) -> DataFrame:
@@ -78,157 +79,47 @@ def _pair_members(files: DataFrame) -> DataFrame:
     return members.groupBy("set_path").agg(F.expr("int(count(*)) AS files"), F.expr(f"{fault} AS fault"), *contents)
 
 
-class _Unsound(Exception):
-    """A set can't be loaded. The message is its status."""
-
-
-class _Contents(NamedTuple):
-    shape_type: int
-    shapes: list[list[np.ndarray] | None]
-    fields: dict[str, slice]
-    rows: list[bytes]
+def _open_set(members: dict) -> tuple[str, int | None, Iterator[dict]]:
+    """A set's status, and if it is sound the number of its records and those records with their shapes still raw."""
+    try:
+        if members["fault"]:
+            raise Unsound(members["fault"])
+        shapes, (fields, rows) = split_shp(members["shp"]), split_dbf(members["dbf"])
+        if len(shapes) != len(rows):
+            raise Unsound("count_mismatch")
+    except Unsound as fault:
+        return str(fault), None, iter(())
+    charset = charset_of(members["cst"])
 
+    def record(number: int, shape: bytes, row: bytes) -> dict:
+        texts = [(name, row[start:end].decode(charset, "replace").strip(" ") or None) for name, start, end in fields]
+        return {"set_path": members["set_path"], "record_no": number, "shape": shape, "attributes": texts}
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, str, _Contents | None]]:
-    """Each set with its status, and its contents if it is sound."""
-    for batch in batches:
-        for members in batch.to_pylist():
-            try:
-                if members["fault"]:
-                    raise _Unsound(members["fault"])
-                contents = _Contents(*_read_shp(members["shp"]), *_read_dbf(members["dbf"]))
-                if len(contents.shapes) != len(contents.rows):
-                    raise _Unsound("count_mismatch")
-            except _Unsound as fault:
-                yield members, str(fault), None
-            else:
-                yield members, "sound", contents
+    return "sound", len(rows), map(record, range(1, len(rows) + 1), shapes, rows)
 
 
 def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"set_path": pa.string(), "files": pa.int32(), "status": pa.string(), "records": pa.int64()})
     for batch in batches:
-        verdicts = [
-            members | {"status": status, "records": len(contents.rows) if contents else None}
-            for members, status, contents in _sets(iter([batch]))
-        ]
-        yield pa.RecordBatch.from_pylist(verdicts, schema)
+        sets = batch.to_pylist()
+        for members in sets:
+            members["status"], members["records"], _ = _open_set(members)
+        yield pa.RecordBatch.from_pylist(sets, _AUDIT)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for members, _, contents in _sets(batches) if contents for record in _records(members, contents))
+def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = (record for batch in batches for members in batch.to_pylist() for record in _open_set(members)[2])
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        paths, numbers, geom_types, shapes, attributes = zip(*chunk)
-        yield pa.record_batch(
-            {
-                "set_path": pa.array(paths, pa.string()),
-                "record_no": pa.array(numbers, pa.int32()),
-                "geom_type": pa.array(geom_types, pa.string()),
-                "pieces": _pieces_array(shapes),
-                "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string())),
-            }
-        )
-
-
-def _records(members: dict, contents: _Contents) -> Iterator[tuple]:
-    charset = _charset(members["cst"])
-    for number, (parts, row) in enumerate(zip(contents.shapes, contents.rows), start=1):
-        texts = ((name, row[span].decode(charset, "replace").strip(" ")) for name, span in contents.fields.items())
-        attributes = [(name, text or None) for name, text in texts]
-        if parts is None:
-            yield members["set_path"], number, None, None, attributes
-        else:
-            pieces = _group_rings(parts) if contents.shape_type == POLYGON else [[part] for part in parts]
-            yield members["set_path"], number, GEOM_TYPES[contents.shape_type], pieces, attributes
-
-
-def _read_shp(data: bytes) -> tuple[int, list[list[np.ndarray] | None]]:
-    """The file's shape type, and the parts of each record as arrays of vertices."""
-    try:
-        code, words = struct.unpack_from(">i20xi", data)
-        if len(data) < _SHP_HEADER_BYTES or code != _FILE_CODE or 2 * words != len(data):
-            raise ValueError("wrong header")
-        bodies, view, end = [], memoryview(data), _SHP_HEADER_BYTES
-        while end < len(data):
-            start, end = end + 8, end + 8 + 2 * struct.unpack_from(">4xi", data, end)[0]
-            if not start + 4 <= end <= len(data):
-                raise ValueError("wrong record length")
-            bodies.append(view[start:end])
-        (shape_type,) = struct.unpack_from("<i", data, 32)
-        if shape_type not in GEOM_TYPES:
-            raise _Unsound("unsupported_type")
-        return shape_type, [_read_parts(body, shape_type) for body in bodies]
-    except (ValueError, struct.error) as error:
-        raise _Unsound("bad_shp") from error
-
-
-def _read_parts(body: memoryview, shape_type: int) -> list[np.ndarray] | None:
-    (record_type,) = struct.unpack_from("<i", body)
-    if record_type == NULL_SHAPE:
-        return None
-    if record_type != shape_type:
-        raise ValueError("mixed shape types")
-    if shape_type == POINT:
-        count, starts, offset = 1, [0], 4
-    elif shape_type == MULTIPOINT:
-        (count,) = struct.unpack_from("<I", body, 36)
-        starts, offset = range(count), 40
-    else:
-        parts, count = struct.unpack_from("<II", body, 36)
-        starts, offset = np.frombuffer(body, "<i4", parts, 44).tolist(), 44 + 4 * parts
-    if len(body) != offset + 16 * count:
-        raise ValueError("wrong number of vertices")
-    bounds = [*starts, count]
-    if bounds[0] != 0 or bounds != sorted(bounds):
-        raise ValueError("wrong part offsets")
-    vertices = np.frombuffer(body[offset:], "<f8").reshape(count, 2)
-    return [vertices[start:end] for start, end in pairwise(bounds)]
-
-
-def _group_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """The first ring and each clockwise ring start a piece; any other is a hole of the piece before it."""
-    pieces = []
-    for ring in rings:
-        if not pieces or _is_clockwise(ring):
-            pieces.append([])
-        pieces[-1].append(ring)
-    return pieces
-
-
-def _is_clockwise(ring: np.ndarray) -> bool:
-    with np.errstate(all="ignore"):
-        x, y = (ring - ring[:1]).T
-        return bool((x[:-1] * y[1:] - x[1:] * y[:-1]).sum() < 0)
-
-
-def _read_dbf(data: bytes) -> tuple[dict[str, slice], list[bytes]]:
-    """Where each field lies in a row, by upper-case name, and the rows."""
-    try:
-        count, header_bytes, row_bytes = struct.unpack_from("<4xIHH", data)
-        fields, position, width = {}, _DBF_BLOCK_BYTES, 1
-        while position < header_bytes and data[position] != ord("\r"):
-            name, size = struct.unpack_from("<11s5xB", data, position)
-            fields.setdefault(name.split(b"\0")[0].decode(DEFAULT_CHARSET).strip().upper(), slice(width, width + size))
-            position, width = position + _DBF_BLOCK_BYTES, width + size
-    except (IndexError, struct.error) as error:
-        raise _Unsound("bad_dbf") from error
-    end = header_bytes + count * row_bytes
-    if position >= header_bytes or width != row_bytes or end > len(data):
-        raise _Unsound("bad_dbf")
-    return fields, [data[start : start + row_bytes] for start in range(header_bytes, end, row_bytes)]
-
-
-def _charset(declared: bytes | None) -> str:
-    """The charset that a ``.cst`` file names, or the default if there is none that Python knows."""
-    try:
-        name = (declared or b"").decode("utf-8-sig").strip()
-        b"probe".decode(name, "replace")
-    except (LookupError, ValueError):
-        return DEFAULT_CHARSET
-    return name
+        yield pa.RecordBatch.from_pylist(chunk, _RAW_RECORD)
+
+
+def _decode_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        geom_types, shapes = zip(*map(decode_shape, batch["shape"].to_pylist()))
+        decoded = batch.drop_columns("shape").append_column("geom_type", pa.array(geom_types, pa.string()))
+        yield decoded.append_column("pieces", _pieces_array(shapes))
 
 
-def _pieces_array(shapes: tuple[list[list[np.ndarray]] | None, ...]) -> pa.Array:
+def _pieces_array(shapes: Sequence[Pieces | None]) -> pa.Array:
     """Nest the shapes into one Arrow column without touching single vertices."""
     pieces = [piece for shape in shapes for piece in shape or []]
     rings = [ring for piece in pieces for ring in piece]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hailgrid import city
 from hailgrid.functions import clock
 from hailgrid.sources import records, tables
-from hailgrid.workspace import cached
+from hailgrid.workspace import cached, scratch_scope
 
 # How long after a row its copies are still looked for. Rows that arrive further out of order are dropped.
 ARRIVAL_SLACK = "1 hour"
@@ -83,6 +83,6 @@ class StreamJob(ABC):
 
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         # Counting reads every partition, which stateful steps need even when the batch was applied before.
-        with cached(rows):
+        with scratch_scope(), cached(rows):
             if rows.count():
                 self.apply(str(number), rows)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hailgrid.sources.folders import Folder
+from hailgrid.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,12 +36,26 @@ def _single_machine_folder() -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"hailgrid-{label}-{uuid.uuid4().hex}")
+    """Make a new folder in the shared folder. It lasts as long as the ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if scope := _open_scope.get(None):
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results that a block makes when it ends, which long-lived sessions should do.
+
+    DataFrames built in the block may depend on them, so write or collect those before leaving it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def output_path(spark: SparkSession, output: str | None, label: str) -> str:
-    """``output`` if the caller gave one, otherwise an unused path that lasts as long as the application."""
+    """``output`` if the caller gave one, otherwise an unused path in a scratch folder."""
     return output or f"{scratch_folder(spark, label)}/{label}"
 
 

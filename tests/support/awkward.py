@@ -90,7 +90,8 @@ def _shapes(chance: random.Random, size: float) -> list[tuple]:
         ("polygon", [[[(x, y), (e, y), (e + size, y), (x, y)]]]),
         ("polygon", [[[(x, n), (e, n + size), (e, n), (x, n + 3 * size), (x, n)]]]),
         ("polygon", [[[(x, y), (x, n), (x + size / 4, y), (e, n), (e, y), (x, y)]]]),
-        ("polygon", [[[vertex for vertex in ring(e, n, size) for _ in range(2)]]]),
+        # The odd size keeps pickups off this centroid's circles, where its last bit would decide the count.
+        ("polygon", [[[vertex for vertex in ring(e, n, 1.01 * size) for _ in range(2)]]]),
         ("polygon", [[ring(x - 2 * size, y - size, 4 * size), ring(x - size / 2, y - size / 2, size, False)]]),
         ("polygon", [[ring(x - size, y - size, 1.5 * size, False)], [ring(x - size / 3, y - size / 3, size)]]),
         ("polygon", [[star(x + size / 7, y, 5 * size, 150)]]),

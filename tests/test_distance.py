@@ -10,7 +10,8 @@ import pytest
 from hailgrid.functions.planar import Box
 from hailgrid.operators import distance, ripley
 from hailgrid.operators.coverage import choose_sites
-from hailgrid.operators.nearest import nearest_points, nearest_site
+from hailgrid.operators.nearest import nearest_site
+from hailgrid.operators.nearest_points import nearest_points
 from hailgrid.plans.colocation import pickup_self_clustering
 from hailgrid.plans.proximity import landmark_distance_quantiles
 from hailgrid.sources.tables_sql import IN_STUDY_AREA, TRIPS, easting, northing
@@ -56,11 +57,12 @@ def test_ground_distance_reaches_over_the_date_line_and_the_pole(spark):
     assert tuples(pairs, "lon", "centre_lon") == [(-179.999, 179.999), (10.017, 10), (180, 0)]
 
 
-def test_nearest_site(spark, either_join):
-    points, sites = uneven(400, 5), uneven(200, 6)
+@pytest.mark.parametrize("max_sites_per_task", [1000, 10], ids=["in tasks", "by joins"])
+def test_nearest_site(spark, max_sites_per_task):
+    points, sites = uneven(20_000, 5), uneven(400, 6)
     matrix = gaps(points, sites)
-    found = nearest_site(*frames(spark, points, sites), "site")
-    assert tuples(found, "point", "site", "distance_m") == list(zip(range(400), matrix.argmin(1), matrix.min(1)))
+    found = nearest_site(*frames(spark, points, sites), "site", max_sites_per_task)
+    assert tuples(found, "point", "site", "distance_m") == list(zip(range(20_000), matrix.argmin(1), matrix.min(1)))
 
 
 @pytest.mark.parametrize("count", [3, 400])

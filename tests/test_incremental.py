@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hailgrid import workspace
 from hailgrid.plans.incremental import CubeStore, TripStore, backfill_monthly_hot_zones
 from hailgrid.sources.batch_table import BatchTable
+from hailgrid.sources.folders import Folder
 from hailgrid.sources.tables import SCHEMAS
 from tests.support.awkward import trip_row, write_tables
 from tests.support.session import frame, tuples
@@ -36,7 +37,7 @@ def test_a_batch_replaces_only_its_partitions_and_only_once(spark, tmp_path):
     schema = "week int, value int"
     table = BatchTable(spark, str(tmp_path), schema, F.col("week"))
     table.commit("first", frame(spark, schema, [(1, 10), (2, 20), (3, 30)]))
-    with stop_before_publishing("second"):
+    with stop_before_publishing("/ledger/"):
         table.commit("second", frame(spark, schema, [(1, 99)]))
     assert tuples(table.read(["1"])) == [(1, 10)]
 
@@ -94,6 +95,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert tuples(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scratch_scope_removes_only_what_it_made(spark, tmp_path):
+    earlier = workspace.scratch_folder(spark, "earlier")
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark, "inside")
+        result = workspace.save_table(workspace.materialize(spark.range(3)), f"{tmp_path}/result")
+    assert Folder(spark, earlier).exists() and not Folder(spark, inside).exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

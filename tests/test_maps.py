@@ -17,6 +17,7 @@ from hailgrid.operators.validation import validate_shapes
 from hailgrid.plans import maps, maps_sql
 from hailgrid.plans.stages.map_stages_sql import BLURRED_WEIGHTS, HEAT_COLORS
 from hailgrid.sources import images
+from hailgrid.sources.folders import Folder
 from hailgrid.sources.tables_sql import POINTS
 from tests.support.compare import duck
 from tests.support.images import pixels_of, read_png, read_svg
@@ -59,11 +60,17 @@ def test_whole_images_decode_to_their_pixels(spark, tmp_path, count):
     folder = tmp_path / "new folder"
     images.write_png(pixels, 50, 150, str(folder), "map.png")
     images.write_svg(pixels, 50, 150, str(folder), "map.svg")
-    assert sorted(path.name for path in folder.iterdir()) == ["map.png", "map.svg"]
+    assert sorted(path.name for path in folder.glob("[!.]*")) == ["map.png", "map.svg"]
     assert read_png((folder / "map.png").read_bytes()) == (50, 150, pixels_of(pixels.collect()))
     assert read_svg((folder / "map.svg").read_text()) == (50, 150, pixels_of(pixels.collect()))
 
 
+def test_tiles_are_still_written_where_executors_cannot_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", "unknown://store/tiles")
+    images.write_tiles(images.png_tiles(frame(spark, PIXELS, [(300, 2, 1, 2, 3, 4)])), str(tmp_path), "png")
+    assert read_png((tmp_path / "1_0.png").read_bytes()) == (256, 256, {(44, 2): (1, 2, 3, 4)})
+
+
 def placed(tile, decoded):
     width, height, pixels = decoded
     assert width == height == 256

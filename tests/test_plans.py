@@ -8,6 +8,7 @@ from hailgrid import city
 from hailgrid.operators.grid import count_by_cell, neighbor_sums
 from hailgrid.plans import analyst, cells, layers, proximity, zones
 from hailgrid.sources import tables
+from hailgrid.workspace import materialize
 from tests.support.plans import plan_of
 
 
@@ -18,6 +19,16 @@ def test_the_cube_reads_two_columns_parses_once_and_shuffles_once(spark, sample_
     assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
+def test_the_grid_bounds_reach_the_scan_of_a_typed_table(spark, sample_dir):
+    plan = plan_of(count_by_cell(materialize(tables.trip_pickups(spark, sample_dir)), city.LOCATIONS))
+    assert "GreaterThanOrEqual(lon," in plan.split("PushedFilters")[1]
+
+
+def test_the_nearest_of_few_landmarks_takes_one_scan_and_no_shuffle(spark, sample_dir):
+    plan = plan_of(proximity.nearest_landmark(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_block_totals_need_no_join(spark, sample_dir):
     plan = plan_of(neighbor_sums(cells.pickup_cube(spark, sample_dir), city.MONTH_GRID))
     assert "Join" not in plan and plan.count("Exchange") == 1
@@ -32,7 +43,6 @@ def test_the_top_cells_are_not_fully_sorted(spark, sample_dir):
     [
         zones.tag_trips_with_zones,
         proximity.pickups_near_footprints,
-        proximity.nearest_landmark,
         layers.geometry_centroids,
         analyst.describe_trips,
     ],

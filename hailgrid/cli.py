@@ -2,46 +2,126 @@
 
 from __future__ import annotations
 
-import argparse
+import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from hailgrid.plans import catalog
 from hailgrid.plans.hot_spot_runs import ANALYSES, parse_requests, run_analyses
+from hailgrid.plans.layers import landmark_centres
 from hailgrid.plans.study_runs import run_colocation_study
+from hailgrid.sources import tables
+from hailgrid.streaming.alerts import DemandSurges, LandmarkBursts
+from hailgrid.streaming.counts import BusiestLocations, LiveHotCells, ZoneHourlyCounts
+from hailgrid.streaming.ingest import TripFileIngest, line_stream
+from hailgrid.streaming.job import trip_stream
 
+# Each streaming job with its source, and the loader of the static table that it needs, if any.
+STREAM_JOBS = {
+    "ingest": (TripFileIngest, line_stream, None),
+    "zone-counts": (ZoneHourlyCounts, trip_stream, tables.zone_lines),
+    "hot-cells": (LiveHotCells, trip_stream, None),
+    "busiest": (BusiestLocations, trip_stream, None),
+    "surges": (DemandSurges, trip_stream, None),
+    "bursts": (LandmarkBursts, trip_stream, landmark_centres),
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hailgrid", description="Spatial analyses of taxi pickups.")
-    parser.add_argument("--strict", action="store_true", help="stop on an unreadable row instead of dropping it")
-    commands = parser.add_subparsers(dest="command", required=True)
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one. Mistakes are reported before Spark starts."""
+    parser = _parser()
+    options = parser.parse_args(argv)
+    options.handler(parser, options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="hailgrid", description="Spatial analyses of taxi pickups.")
+    commands = parser.add_subparsers(metavar="command", required=True)
+
+    def command(name: str, handler) -> ArgumentParser:
+        added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
+        return added
 
     usages = "; ".join(" ".join([name, *map(str.upper, job.inputs)]) for name, job in ANALYSES.items())
-    analyze = commands.add_parser("analyze", help="run a list of hot-zone and hot-cell analyses")
+    analyze = command("analyze", _analyze)
     analyze.add_argument("output_base", help="analysis i, from 0, is written to this path followed by i")
     analyze.add_argument("requests", nargs="+", help=f"any number of: {usages}")
 
-    study = commands.add_parser("study", help="draw the landmark heat map and write the co-location report")
+    study = command("study", _study)
     study.add_argument("points", help="headerless lon,lat files")
     study.add_argument("landmarks", help="a folder of shapefiles")
     study.add_argument("output", help="the folder for the map and the report")
+
+    for reader in (analyze, study):
+        reader.add_argument("--strict", action="store_true", help="stop on an unreadable row instead of dropping it")
+
+    command("list", _list)
+
+    run = command("run", _run)
+    run.add_argument("name", help="an analysis from 'hailgrid list'")
+    run.add_argument("data_dir", help="the folder of Parquet tables")
+    run.add_argument("--result", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    run.add_argument("--output", help="where an analysis that stores tables or tiles keeps them")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in which files arrive")
+    stream.add_argument("folder", help="the job's checkpoint and tables; give the same one to resume")
+    stream.add_argument("--data-dir", help="the folder of Parquet tables, for jobs that need zones or landmarks")
+    stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in the active Spark session, or in a new one."""
-    parser = _parser()
-    options = parser.parse_args(argv)
-    if options.command == "analyze":
-        try:
-            parse_requests(options.requests)
-        except ValueError as error:
-            parser.error(str(error))
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("hailgrid").getOrCreate()
+
 
-    spark = SparkSession.builder.appName("hailgrid").getOrCreate()
+def _analyze(parser: ArgumentParser, options: Namespace) -> None:
+    """Run a list of hot-zone and hot-cell analyses over trip files."""
+    try:
+        parse_requests(options.requests)
+    except ValueError as error:
+        parser.error(str(error))
+    reports = run_analyses(_session(), options.output_base, options.requests, "error" if options.strict else "drop")
+    for number, report in enumerate(reports):
+        print(f"{options.output_base}{number}: {report.count()} lines")
+
+
+def _study(parser: ArgumentParser, options: Namespace) -> None:
+    """Draw the landmark heat map, then write the co-location report."""
     on_invalid = "error" if options.strict else "drop"
-    if options.command == "analyze":
-        for number, report in enumerate(run_analyses(spark, options.output_base, options.requests, on_invalid)):
-            print(f"{options.output_base}{number}: {report.count()} lines")
+    run_colocation_study(_session(), options.points, options.landmarks, options.output, on_invalid).show()
+
+
+def _list(parser: ArgumentParser, options: Namespace) -> None:
+    """Show the ready-made analyses and what each gives."""
+    for name, analysis in catalog.analyses().items():
+        print(f"{name}\n    {analysis.__doc__.splitlines()[0].replace('``', '')}")
+
+
+def _run(parser: ArgumentParser, options: Namespace) -> None:
+    """Run one ready-made analysis over a data folder."""
+    analysis = catalog.analyses().get(options.name)
+    if analysis is None:
+        parser.error(f"Unknown analysis {options.name!r}; see 'hailgrid list'")
+    if options.output and "output" not in inspect.signature(analysis).parameters:
+        parser.error(f"{options.name} stores nothing but its result; use --result")
+    result = analysis(_session(), options.data_dir, **({"output": options.output} if options.output else {}))
+    if options.result:
+        result.write.parquet(options.result)
     else:
-        run_colocation_study(spark, options.points, options.landmarks, options.output, on_invalid).show()
+        result.show()
+
+
+def _stream(parser: ArgumentParser, options: Namespace) -> None:
+    """Bring a streaming job up to date with its inbox, or keep it running."""
+    make_job, source, load_static = STREAM_JOBS[options.job]
+    if load_static and not options.data_dir:
+        parser.error(f"{options.job} needs --data-dir")
+    spark = _session()
+    job = make_job(spark, options.folder, *([load_static(spark, options.data_dir)] if load_static else []))
+    job.start(source(spark, options.inbox), options.every).awaitTermination()
+    job.result().show()

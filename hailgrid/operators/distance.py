@@ -62,16 +62,19 @@ def ring_of(radii: Sequence[float], gap: str = "distance_m") -> Column:
 def ring_counts(points: DataFrame, centres: DataFrame, radii: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """The exact number of (centre, point) ``pairs`` per ``ring`` between the ``radii``, in one join for all.
 
-    ``by`` may name columns of either side. Pairs are counted in the task that finds them and never shuffled.
+    ``by`` may name columns of either side. Centres on one spot are searched around once, and pairs are counted in
+    the task that finds them.
     """
     centre_keys = [name for name in by if name in centres.columns]
-    points = points.select("x", "y", *(name for name in by if name not in centre_keys))
-    centres = centres.groupBy("cx", "cy", *centre_keys).agg(F.expr("count(*) AS copies"))
-    if radii[-1] > 0 and _crowding(centres, radii[-1]) > CROWDED_CENTRES:
-        pairs = _pairs_by_cell(points, centres, radii)
+    point_keys = [name for name in by if name not in centre_keys]
+    points, spots = points.select("x", "y", *point_keys), centres.select("cx", "cy").distinct()
+    if radii[-1] > 0 and _crowding(spots, radii[-1]) > CROWDED_CENTRES:
+        hits = _hits_by_cell(points, spots, radii)
     else:
-        pairs = join_within_distance(points, centres, radii[-1]).withColumn("ring", ring_of(radii))
-    return pairs.groupBy(*by, "ring").agg(F.expr("sum(copies) AS pairs"))
+        hits = join_within_distance(points, spots, radii[-1]).withColumns({"ring": ring_of(radii), "points": F.lit(1)})
+    per_spot = hits.groupBy("cx", "cy", *point_keys, "ring").agg(F.expr("sum(points) AS points"))
+    copies = centres.groupBy("cx", "cy", *centre_keys).agg(F.expr("count(*) AS copies"))
+    return per_spot.join(copies, ["cx", "cy"]).groupBy(*by, "ring").agg(F.expr("sum(points * copies) AS pairs"))
 
 
 def _crowding(centres: DataFrame, radius: float) -> float:
@@ -80,8 +83,8 @@ def _crowding(centres: DataFrame, radius: float) -> float:
     return squares.selectExpr("coalesce(sum(double(count) * count) / sum(count), 0)").first()[0]
 
 
-def _pairs_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """Weighted pairs for circles so wide that nearly every point is in reach of nearly every centre.
+def _hits_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """Centres with a ``ring`` and a number of ``points`` in it, for circles that nearly all reach the same points.
 
     Points are first counted per cell. A cell that lies within one ring of a centre counts as a whole, and only
     the cells that one of its circles cuts are opened. The more points there are, the finer the cells, so the
@@ -100,15 +103,15 @@ def _pairs_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float]
         .withColumns({"near": nearest_in_box(), "far": farthest_in_box()})
     )
     in_reach = computed_once(in_reach, {"ring": ring_of(radii, "near"), "last_ring": ring_of(radii, "far")})
-    whole = in_reach.where(f"ring = last_ring AND ring <= {len(radii)}").withColumn("copies", F.expr("copies * points"))
+    whole = in_reach.where(f"ring = last_ring AND ring <= {len(radii)}")
     cut = materialize(in_reach.where("ring < last_ring").select(*cell_keys, *centres.columns))
     opened = (
         Lookup(cut, cell_keys)
         .join(points, distance() <= radii[-1])
         .withColumn("distance_m", distance())
-        .withColumn("ring", ring_of(radii))
+        .withColumns({"ring": ring_of(radii), "points": F.lit(1)})
     )
-    columns = [*cell_keys, *centres.columns, "ring"]
+    columns = [*cell_keys, *centres.columns, "ring", "points"]
     return whole.select(*columns).unionByName(opened.select(*columns))
 
 

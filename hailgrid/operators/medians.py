@@ -19,6 +19,9 @@ _SECTORS_BY_ATTEMPT = (64, 96, 128, 256, 512)
 _MAX_STEPS = 20_000
 _FLAT_SLOPE = 2e-5
 
+# Doubles can't place a spot on the map more finely than this many metres.
+_RESOLUTION = 1e-8
+
 
 def geometric_medians(points: DataFrame, group: str, tolerance: float = 1e-3) -> DataFrame:
     """Per ``group`` of ``x, y`` points: their number, a spot ``cx, cy``, and its ``total`` distance to them.
@@ -30,7 +33,7 @@ def geometric_medians(points: DataFrame, group: str, tolerance: float = 1e-3) ->
     """
     points = materialize(points.select(group, "x", "y"))
     guesses = materialize(points.groupBy(group).agg(F.expr("avg(x) AS cx"), F.expr("avg(y) AS cy")))
-    proven = F.expr(f"total <= lower_bound * {sql_double(1 + tolerance)}")
+    proven = F.expr(f"total <= lower_bound * {sql_double(1 + tolerance)} + points * {sql_double(_RESOLUTION)}")
     results = []
     for sectors in _SECTORS_BY_ATTEMPT:
         spots = materialize(_medians_of_cells(Lookup(guesses, [group]).join(points), group, sectors))

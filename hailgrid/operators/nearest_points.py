@@ -41,9 +41,11 @@ def _radii_holding(points: DataFrame, centres: DataFrame, wanted: int) -> DataFr
         )
 
     surroundings = spread(on_all_levels(centres, "cx", "cy"), ["cell_x", "cell_y"]).select("cx", "cy", *_CELL)
-    watched = Lookup(materialize(surroundings.select(*_CELL).distinct()), _CELL)
+    # Only cells around a centre are counted. A hash is quicker to look up, and a collision merely counts one more.
+    cell_hash = F.xxhash64(*_CELL).alias("cell_hash")
+    watched = Lookup(materialize(surroundings.select(cell_hash).distinct()), ["cell_hash"])
     cells = (
-        watched.join(on_all_levels(points, "x", "y"), how="left_semi")
+        watched.join(on_all_levels(points, "x", "y").select("*", cell_hash), how="left_semi")
         .groupBy(*_CELL)
         .agg(F.expr("count(*) AS points"), *point_bounds())
     )

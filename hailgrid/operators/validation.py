@@ -9,6 +9,11 @@ from hailgrid.functions.shapes import shape_defect
 from hailgrid.operators.geometry import ring_edges, shape_rings
 from hailgrid.workspace import materialize
 
+_EDGES_PER_CELL = 6
+
+# Degrees by which a stretch of an edge is widened on both sides, far more than rounding can move it.
+_PADDING = "1e-12"
+
 
 def validate_shapes(shapes: DataFrame, key: str) -> DataFrame:
     """The ``status`` of every shape: ``ok``, or its first defect.
@@ -29,36 +34,48 @@ def validate_shapes(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def _self_crossing(polygons: DataFrame, key: str) -> DataFrame:
-    """The keys of the polygons with a ring that meets itself.
+    """The keys of the polygons with a ring that meets itself. Only edges in one cell of its grid are compared."""
+    cell = [key, "piece_no", "ring_no", "cell_x", "cell_y"]
+    edges = _edges_by_cell(shape_rings(polygons).where("size(ring) > 4"))
+    edges = edges.select(*cell, "edges", "edge_no", "x0", "y0", "x1", "y1")
+    same_cell = " AND ".join(f"a.{name} = b.{name}" for name in cell)
+    apart = "b.edge_no - a.edge_no BETWEEN 2 AND a.edges - 2"
+    meet = F.expr(f"{same_cell} AND {apart} AND {_reaches('a', 'b')} AND {_reaches('b', 'a')}")
+    return edges.alias("a").join(edges.alias("b").hint("merge"), meet, "left_semi").select(key).distinct()
+
 
-    Each ring gets its own grid, with about one cell per four edges, and only edges in one cell are compared.
+def _edges_by_cell(rings: DataFrame) -> DataFrame:
+    """Each edge with the cells along it, on a grid whose cells are a few of its ring's average edges wide.
+
+    A long edge is followed in stretches of one cell, so a ring yields only a few rows per edge whatever its shape.
     """
-    cuts = "floor(sqrt(size(ring)) / 2)"
-    rings = shape_rings(polygons).where("size(ring) > 4").selectExpr(
+    lengths = "zip_with(ring, slice(ring, 2, size(ring)), (v, w) -> greatest(abs(w.lon - v.lon), abs(w.lat - v.lat)))"
+    perimeter = f"aggregate({lengths}, 0D, (total, length) -> total + coalesce(length, 0))"
+    rings = rings.selectExpr(
         "*",
         "size(ring) - 1 AS edges",
         "array_min(ring.lon) AS x_start",
         "array_min(ring.lat) AS y_start",
-        f"(array_max(ring.lon) - array_min(ring.lon)) * 1.001D / {cuts} AS x_step",
-        f"(array_max(ring.lat) - array_min(ring.lat)) * 1.001D / {cuts} AS y_step",
+        f"greatest({_EDGES_PER_CELL} * {perimeter} / (size(ring) - 1), 100 * {_PADDING}) AS side",
+    )
+    stretches = (
+        ring_edges(rings, "lon", "lat")
+        .selectExpr("*", "floor(greatest(abs(x1 - x0), abs(y1 - y0)) / side) + 1 AS stretches")
+        .selectExpr("*", "explode(sequence(1, stretches)) AS stretch")
     )
-    edges = ring_edges(rings, "lon", "lat")
     for axis in "xy":
-        start, end = (f"floor(({axis}{end} - {axis}_start) / {axis}_step)" for end in (0, 1))
-        edges = edges.selectExpr("*", f"explode(sequence({start}, {end})) AS cell_{axis}")
-    cell = [key, "piece_no", "ring_no", "cell_x", "cell_y"]
-    edges = edges.select(*cell, "edges", "edge_no", "x0", "y0", "x1", "y1")
+        start = f"({axis}0 - {axis}_start + 2 * {_PADDING})"
+        ends = ", ".join(f"{start} + ({axis}1 - {axis}0) * (stretch - {back}) / stretches" for back in (0, 1))
+        first, last = f"floor((least({ends}) - {_PADDING}) / side)", f"floor((greatest({ends}) + {_PADDING}) / side)"
+        stretches = stretches.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+    return stretches
 
-    def reaches(a: str, b: str) -> str:
-        """Edge ``b`` touches the line through ``a``, and doesn't end west or south of ``a``."""
-        first, second = (
-            f"signum(({a}.x1 - {a}.x0) * ({b}.y{end} - {a}.y0) - ({a}.y1 - {a}.y0) * ({b}.x{end} - {a}.x0))"
-            for end in (0, 1)
-        )
-        spans = (f"least({a}.{axis}0, {a}.{axis}1) <= greatest({b}.{axis}0, {b}.{axis}1)" for axis in "xy")
-        return " AND ".join([*spans, f"{first} * {second} <= 0"])
 
-    same_cell = " AND ".join(f"a.{name} = b.{name}" for name in cell)
-    apart = "b.edge_no - a.edge_no BETWEEN 2 AND least(a.edges, b.edges) - 2"
-    meet = F.expr(f"{same_cell} AND {apart} AND {reaches('a', 'b')} AND {reaches('b', 'a')}")
-    return edges.alias("a").join(edges.alias("b").hint("merge"), meet, "left_semi").select(key).distinct()
+def _reaches(a: str, b: str) -> str:
+    """SQL for whether edge ``b`` touches the line through ``a``, and doesn't end west or south of ``a``."""
+    first, second = (
+        f"signum(({a}.x1 - {a}.x0) * ({b}.y{end} - {a}.y0) - ({a}.y1 - {a}.y0) * ({b}.x{end} - {a}.x0))"
+        for end in (0, 1)
+    )
+    spans = (f"least({a}.{axis}0, {a}.{axis}1) <= greatest({b}.{axis}0, {b}.{axis}1)" for axis in "xy")
+    return " AND ".join([*spans, f"{first} * {second} <= 0"])

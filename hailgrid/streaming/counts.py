@@ -13,9 +13,8 @@ from hailgrid.operators.hotspots import hottest_cells
 from hailgrid.operators.ranking import top_rows
 from hailgrid.operators.zones import distinct_zones
 from hailgrid.plans.incremental import CubeStore
-from hailgrid.sources import records
 from hailgrid.sources.batch_table import BatchTable
-from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, distinct_pickups, plus_lateness
+from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, arriving_pickups, distinct_pickups
 from hailgrid.workspace import cached, materialize
 
 
@@ -90,11 +89,9 @@ class BusiestLocations(StreamJob):
         self.counts = BatchTable(spark, f"{folder}/counts", schema, clock.week_start("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trips = records.timed_trips(stream.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-        on_time = trips.where(f"pickup_ts <= received_at AND received_at <= {plus_lateness('pickup_ts')}")
         # A pickup that is on time can't lie further behind the newest one than this, so none is dropped.
         return (
-            points_on_grid(on_time, self.locations)
+            points_on_grid(arriving_pickups(stream).where("on_time"), self.locations)
             .select("trip_id", "received_at", "x", "y", clock.as_instant("pickup_ts").alias("pickup"))
             .withWatermark("pickup", f"{city.LATE_AFTER_HOURS} hours {ARRIVAL_SLACK}")
             .dropDuplicates(["trip_id", "received_at", "pickup"])

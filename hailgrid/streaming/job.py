@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid import city
@@ -22,21 +25,35 @@ def trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) ->
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+def arriving_pickups(trips: DataFrame) -> DataFrame:
+    """``trip_id, received_at, pickup_ts, lon, lat`` and ``on_time`` of a trip stream's readable rows.
+
+    Rows received before their pickup come from wrong clocks and drop out. Some repeats may be gone already:
+    a stream's ``dropDuplicates`` merges nothing before its shuffle, so a row that a stuck meter sends millions of
+    times is thinned out here, in the tasks that read it.
+    """
+    readable = records.timed_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
+    pickups = readable.where("pickup_ts <= received_at").drop("pickup_time", "pickup_point")
+    on_time = F.expr(f"received_at <= {plus_lateness('pickup_ts')}")
+    return pickups.mapInArrow(_distinct_per_batch, pickups.schema).withColumn("on_time", on_time)
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def distinct_pickups(trips: DataFrame) -> DataFrame:
-    """``received_at, pickup_ts, lon, lat`` and ``on_time`` of a trip stream's readable rows, without repeats.
+    """The ``arriving_pickups`` without any repeats. A correction is a row of its own.
 
-    A correction is a row of its own. Rows received before their pickup come from wrong clocks and drop out.
     The watermark is on the arrival time, so the state holds about an hour of keys however late trips are.
     """
     return (
-        records.timed_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-        .where("pickup_ts <= received_at")
-        .select("trip_id", "received_at", "pickup_ts", "lon", "lat", clock.as_instant("received_at").alias("arrival"))
+        arriving_pickups(trips)
+        .withColumn("arrival", clock.as_instant("received_at"))
         .withWatermark("arrival", ARRIVAL_SLACK)
         .dropDuplicates(["trip_id", "arrival"])
-        .selectExpr(
-            "received_at", "pickup_ts", "lon", "lat", f"received_at <= {plus_lateness('pickup_ts')} AS on_time"
-        )
+        .drop("trip_id", "arrival")
     )
 
 

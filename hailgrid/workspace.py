@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from hailgrid.sources.folders import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,12 +62,15 @@ def output_path(spark: SparkSession, output: str | None, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a Parquet copy.
+    """Compute ``rows`` once and continue from a Parquet copy. Such a copy is returned as it is.
 
     This cuts the lineage like ``checkpoint()``, but the copy is compressed, can be read column by column,
     and gives the optimizer a true size instead of an estimate that drifts with every join of a loop.
     """
-    return save_table(rows, output_path(rows.sparkSession, None, "step"))
+    if rows not in _materialized:
+        rows = save_table(rows, output_path(rows.sparkSession, None, "step"))
+        _materialized.add(rows)
+    return rows
 
 
 @contextmanager

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from functools import partial
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import hailgrid.plans
+from hailgrid.plans import catalog
 from tests.support.compare import assert_same_rows, duck
 from tests.support.session import run_side_by_side
 
 
-def stated_analyses():
+def statement_of(analysis) -> str | None:
     """The function ``name`` of a module is stated by the constant ``NAME`` of the ``_sql`` module beside it."""
-    for found in pkgutil.walk_packages(hailgrid.plans.__path__, "hailgrid.plans."):
-        if found.name.endswith("_sql"):
-            statements = importlib.import_module(found.name)
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, analysis in vars(module).items():
-                if getattr(analysis, "__module__", None) == module.__name__ and hasattr(statements, name.upper()):
-                    yield f"{module.__name__.rpartition('.')[2]}.{name}", (analysis, getattr(statements, name.upper()))
+    beside = f"{analysis.__module__}_sql"
+    return find_spec(beside) and getattr(import_module(beside), analysis.__name__.upper(), None)
 
 
-ANALYSES = dict(stated_analyses())
+ANALYSES = {name: (analysis, sql) for name, analysis in catalog.analyses().items() if (sql := statement_of(analysis))}
 CASES = [(name, "awkward_dir") for name in ANALYSES]
 CASES += [(name, "sample_dir") for name in ANALYSES if "stages" not in name]
 

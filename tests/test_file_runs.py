@@ -137,7 +137,7 @@ def test_a_study_writes_map_report_and_then_its_marker(spark, tmp_path, landmark
     with pytest.raises(FileExistsError):
         cli.main(["study", points, landmarks, str(output)])
     with pytest.raises(SparkRuntimeException, match="n/a"):
-        cli.main(["--strict", "study", points, landmarks, f"{tmp_path}/strict"])
+        cli.main(["study", "--strict", points, landmarks, f"{tmp_path}/strict"])
     assert not (tmp_path / "strict").exists()
 
 

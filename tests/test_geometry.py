@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from hailgrid.functions import earth, shapes
 from hailgrid.functions.planar import Box, rect_contains
 from hailgrid.operators.shape_join import count_at_shapes
 from hailgrid.operators.validation import validate_shapes
-from tests.support.awkward import ring, star
+from hailgrid.plans import layers, layers_sql, proximity, proximity_sql
+from tests.support.awkward import ring, star, trip_row, write_tables
+from tests.support.compare import assert_same_rows, duck
 from tests.support.session import frame, tuples
 
 
@@ -93,3 +96,29 @@ def test_points_in_and_near_shapes(spark, either_join):
     spots = [in_wall, in_wall, on_hole_edge, beside_hole_edge, mid_hole, corner, *outside]
     counts = count_at_shapes(frame(spark, "lon double, lat double", spots), outlines, "id", 1.0, "lon", "lat")
     assert tuples(counts) == [(0, 4, 2, 8), (1, 6, 1, 8), (2, 4, 2, 8), (3, 0, 4, 8), (4, 0, 0, 0)]
+
+
+def test_random_lattice_polygons_agree_with_brute_force(spark, tmp_path):
+    """On a lattice, edges often just touch, run along each other, or pass exactly through pickups."""
+    chance = random.Random(11)
+
+    def random_ring() -> list[tuple[float, float]]:
+        reach = chance.choice([2, 4, 12])
+        count = chance.choice([3, 4, 5, 6, 5 * reach])
+        offsets = [(chance.randint(-reach, reach), chance.randint(-reach, reach)) for _ in range(count)]
+        if chance.random() < 0.8:
+            offsets.sort(key=lambda offset: math.atan2(*offset))
+        return [(-74 + dx / 64, 41 + dy / 64) for dx, dy in [*offsets, offsets[0]]]
+
+    def random_pieces() -> list:
+        return [[random_ring() for _ in range(chance.choice([1, 1, 2]))] for _ in range(chance.choice([1, 1, 2]))]
+
+    footprints = [(number, None, None, "polygon", random_pieces()) for number in range(600)]
+    spots = [f"({-74 + dx / 64},{41 + dy / 64})" for dx in range(-6, 7) for dy in range(-6, 7)]
+    trips = [trip_row(number, None, "2012-01-01", spot) for number, spot in enumerate(spots)]
+    data = write_tables(tmp_path, footprints=footprints, cab_trips=trips)
+    statuses = duck(data, layers_sql.VALIDATE_GEOMETRIES)
+    assert set(statuses["status"].to_pylist()) == {"ok", "flat_ring", "self_crossing"}
+    assert_same_rows(layers.validate_geometries(spark, data), statuses)
+    assert_same_rows(layers.geometry_centroids(spark, data), duck(data, layers_sql.GEOMETRY_CENTROIDS))
+    assert_same_rows(proximity.pickups_in_footprints(spark, data), duck(data, proximity_sql.PICKUPS_IN_FOOTPRINTS))

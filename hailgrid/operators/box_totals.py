@@ -117,7 +117,7 @@ def _south_west_totals(
     """For each query, the total weight of the items with ``x <= query_x`` and ``y <= query_y``.
 
     In the order of x, a query's items are a range. All queries then narrow their range by one bit of the rank
-    of y at a time, as in a wavelet matrix (Claude and Navarro, 2012).
+    of y at a time, as in a wavelet matrix.
     """
     by_x, heights = np.argsort(x), np.unique(y)
     ranks, weights = np.searchsorted(heights, y[by_x]), weights[by_x]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,32 +71,10 @@ class Lookup:
         if self.is_small:
             return _join(probes, self.rows.hint("broadcast"), self.keys, condition, how)
         probes, rows = materialize(probes), materialize(self.rows)
-        splits = self._splits_of_busy_keys(probes, rows, split_rows=how == "inner")
-        left, right = _salted(probes, splits, "_left", "_right"), _salted(rows, splits, "_right", "_left")
+        splits = F.broadcast(_splits_of_busy_keys(probes, rows, self.keys, split_right=how == "inner"))
+        left, right = _salted_pair(probes, rows, self.keys, lambda side: _join(side, splits, self.keys, None, "left"))
         return _join(left, right.hint("merge"), self.keys + _SALTS, condition, how).drop(*_SALTS)
 
-    def _splits_of_busy_keys(self, probes: DataFrame, rows: DataFrame, split_rows: bool) -> Lookup:
-        """For each busy key, into how many parts to cut its probes and its rows.
-
-        A key is busy if it holds more than ``1 / shares`` of all the work, so there are fewer than ``shares``
-        of them and the result is safe to broadcast.
-        """
-        spark = probes.sparkSession
-        shares = 4 * parallelism(spark)
-        least_work = int(spark.conf.get(TASK_WORK_SETTING, str(DEFAULT_TASK_WORK)))
-        loads = materialize(_rows_per_key(probes, rows, self.keys))
-        work = "(_left_rows + 1D) * (_right_rows + 1D)"
-        task_work = loads.selectExpr(f"greatest(sum({work}) / {shares}, {least_work})").first()[0]
-        # Parts that are square copy the fewest rows. An outer join may not copy its probes at all.
-        square = "least(_parts, ceil(sqrt(_parts * (_left_rows + 1D) / (_right_rows + 1D))))"
-        splits = (
-            loads.selectExpr("*", f"ceil({work} / {sql_double(task_work)}) AS _parts")
-            .where("_parts > 1")
-            .selectExpr("*", f"{square if split_rows else '_parts'} AS _left_parts")
-            .selectExpr(*self.keys, "_left_parts", "ceil(_parts / _left_parts) AS _right_parts")
-        )
-        return Lookup(splits, self.keys, size_bytes=0)
-
 
 def cogroup_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> PandasCogroupedOps:
     """Cogroup two sides so that no group is large, for work that takes less time than pairing their rows.
@@ -108,9 +86,30 @@ def cogroup_in_parts(left: DataFrame, right: DataFrame, keys: Sequence[str], row
     parts = (f"greatest(ceil({side}_rows / {rows_per_part}), 1) AS {side}_parts" for side in ("_left", "_right"))
     large = _rows_per_key(left, right, keys).where(f"greatest(_left_rows, _right_rows) > {rows_per_part}")
     splits = Lookup(materialize(large.selectExpr(*keys, *parts)), keys)
-    tasks, group = parallelism(left.sparkSession), [*keys, *_SALTS]
-    left, right = _salted(left, splits, "_left", "_right"), _salted(right, splits, "_right", "_left")
-    return left.repartition(tasks, *group).groupBy(*group).cogroup(right.repartition(tasks, *group).groupBy(*group))
+    left, right = _salted_pair(left, right, keys, lambda side: splits.join(side, how="left"))
+    return left.groupBy(*keys, *_SALTS).cogroup(right.groupBy(*keys, *_SALTS))
+
+
+def _splits_of_busy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool) -> DataFrame:
+    """For each busy key, into how many parts to cut the rows of each side.
+
+    A key is busy if it holds more than ``1 / shares`` of all the work, so there are fewer than ``shares`` of them
+    and the result is safe to broadcast.
+    """
+    spark = left.sparkSession
+    shares = 4 * parallelism(spark)
+    least_work = int(spark.conf.get(TASK_WORK_SETTING, str(DEFAULT_TASK_WORK)))
+    loads = materialize(_rows_per_key(left, right, keys))
+    work = "(_left_rows + 1D) * (_right_rows + 1D)"
+    task_work = loads.selectExpr(f"greatest(sum({work}) / {shares}, {least_work})").first()[0]
+    # Parts that are square copy the fewest rows. An outer join may not copy its left side at all.
+    square = "least(_parts, ceil(sqrt(_parts * (_left_rows + 1D) / (_right_rows + 1D))))"
+    return (
+        loads.selectExpr("*", f"ceil({work} / {sql_double(task_work)}) AS _parts")
+        .where("_parts > 1")
+        .selectExpr("*", f"{square if split_right else '_parts'} AS _left_parts")
+        .selectExpr(*keys, "_left_parts", "ceil(_parts / _left_parts) AS _right_parts")
+    )
 
 
 def _rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,18 +118,27 @@ def _rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return both.groupBy(*keys).agg(*sizes)
 
 
-def _salted(side: DataFrame, splits: Lookup, own: str, other: str) -> DataFrame:
-    """Put each row of a stored table in one part of its own side, and copy it to every part of the other side."""
-    columns = [f"`{name}`" for name in side.columns]
-    # A row's place in its file parts even exact copies and, unlike rand(), is the same when a lost task reruns.
-    marked = side.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _spread")
-    # Rows with a null key match nothing, so they may go anywhere.
-    unmatched = " OR ".join(f"{key} IS NULL" for key in splits.keys)
-    return splits.join(marked, how="left").selectExpr(
-        *columns,
-        f"if({unmatched}, _spread, pmod(_spread, coalesce({own}_parts, 1))) AS {own}_salt",
-        f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
-    )
+def _salted_pair(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], with_splits: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row of two stored tables in one part of its own side, and copy it to every part of the other.
+
+    The number of partitions is fixed, or adaptive execution would merge the parts again for being small.
+    """
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        # A row's place in its file parts even exact copies and, unlike rand(), is the same when a task reruns.
+        marked = side.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _spread")
+        # Rows with a null key match nothing, so they may go anywhere.
+        unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
+        copies = with_splits(marked).selectExpr(
+            *(f"`{name}`" for name in side.columns),
+            f"if({unmatched}, _spread, pmod(_spread, coalesce({own}_parts, 1))) AS {own}_salt",
+            f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
+        )
+        return copies.repartition(parallelism(side.sparkSession), *keys, *_SALTS)
+
+    return salted(left, "_left", "_right"), salted(right, "_right", "_left")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], condition: Column | None, how: str) -> DataFrame:

@@ -43,8 +43,9 @@ def k_means(points: DataFrame, k: int, tolerance: float = 0.002) -> DataFrame:
         sizes, errors = sums[used, 0], sums[used, 3]
         moves = sums[used, 1:3] / sizes[:, None]
         gain = (sizes * (moves**2).sum(axis=1)).sum()
-        if gain <= tolerance * errors.sum() and (used.sum() == k or errors.sum() == 0):
-            rows = zip(range(1, k + 1), *centres[used].T, sizes.astype(int), errors)
+        rows = zip(range(1, k + 1), *centres[used].T, sizes.astype(int), errors)
+        settled = gain <= tolerance * errors.sum() or np.array_equal(centres[used] + moves, centres[used])
+        if settled and (used.sum() == k or errors.sum() == 0):
             break
         centres = _add_farthest(points, centres[used] + moves, k)
     schema = "centre_id int, x double, y double, points bigint, squared_error double"

@@ -34,19 +34,18 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int, by: Sequenc
     Every task keeps only its own best ``k`` (per group) before anything is shuffled.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(k)
+        # The k winners arrive sorted in one partition, where the running id is their position.
+        return rows.orderBy(*order).limit(k).selectExpr("*", "int(monotonically_increasing_id() + 1) AS place")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {k}")
 
 
-def latest_versions(
-    rows: DataFrame, *totals: Column, key: str = "trip_id", version: str = "received_at", skip: Sequence[str] = ()
-) -> DataFrame:
+def latest_versions(rows: DataFrame, *totals: Column, key: str = "trip_id", version: str = "received_at") -> DataFrame:
     """One row per ``key``: the one with the highest ``version``, with any further aggregates in ``totals``.
 
     Rows that agree in key and version must be copies. This is an aggregation, not a window, so a key that is
-    repeated very often shrinks to one row per task before the shuffle. Columns in ``skip`` are left out.
+    repeated very often shrinks to one row per task before the shuffle.
     """
-    values = [name for name in rows.columns if name not in (key, version, *skip)]
+    values = [name for name in rows.columns if name not in (key, version)]
     latest = [F.expr(f"max_by({name}, {version}) AS {name}") for name in values]
     return rows.groupBy(key).agg(F.expr(f"max({version}) AS {version}"), *latest, *totals)

@@ -1,7 +1,23 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``.
 
-Fields are kept as the text that the feeds delivered. The functions below return the readable rows only, and
-keep repeats.
+``cab_trips``
+    The trip feed, with its time of arrival. Rows equal in ``trip_id`` and ``received_at`` are repeats; a later
+    ``received_at`` is a correction. Points are ``(lon,lat)`` text.
+``trip_lines``
+    Unsplit ``;``-separated lines of the same feed.
+``trip_export``
+    A second fleet's export, header lines included. The pickup is in ``c5`` and ``c6``.
+``pickup_points``
+    The positions used for co-location studies and maps.
+``zones``, ``curb_zones``
+    A few district boxes and very many curb sections, as ``x1,y1,x2,y2`` text.
+``landmarks``, ``footprints``
+    A few landmarks and very many buildings, as shapes (see ``hailgrid.functions.shapes``).
+``landmark_files``, ``survey_files``
+    Shapefile folders, one row per file.
+
+Fields are kept as the text that the feeds delivered. The functions after ``load`` return the readable rows only,
+and keep repeats.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ def test_only_measured_small_rows_are_broadcast(spark):
 def test_a_hot_key_of_identical_rows_is_spread_over_tasks(spark):
     probes = spark.range(6000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key")
     rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
-    with using_settings(spark, {BROADCAST_SETTING: "0", TASK_WORK_SETTING: "10"} | KEEP_PARTITIONS):
+    with using_settings(spark, {BROADCAST_SETTING: "0", TASK_WORK_SETTING: "10"}):
         joined = Lookup(rows, ["key"]).join(probes)
         loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 2000 * 100 + 200

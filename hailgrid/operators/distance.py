@@ -90,12 +90,14 @@ def _hits_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float])
     the cells that one of its circles cuts are opened. The more points there are, the finer the cells, so the
     share of pairs that is looked at falls as the data grows.
     """
-    cuts_per_ring = min(max(points.count() ** (1 / 3) / 3, 4), 1024)
+    point_count = points.count()
+    cuts_per_ring = min(max(point_count ** (1 / 3) / 3, 4), 1024)
     side = radii[-1] / len(radii) / cuts_per_ring
     points = points.selectExpr("*", *(f"floor({axis} / {sql_double(side)}) AS cell_{axis}" for axis in "xy"))
     cell_keys = [name for name in points.columns if name not in ("x", "y")]
     cells = points.groupBy(*cell_keys).agg(F.expr("count(*) AS points"), *point_bounds())
-    cells = materialize(cells.repartition(parallelism(points.sparkSession)))
+    # The cells are few but each meets many centres, so they get more tasks than their size calls for.
+    cells = materialize(cells.repartition(min(parallelism(points.sparkSession), 1 + point_count // 3000)))
     corners = cells.selectExpr(*cell_keys, "points", "xmin AS x", "ymin AS y", "xmax AS x2", "ymax AS y2")
     in_reach = (
         join_within_distance(corners, centres, radii[-1] + 2 * side)

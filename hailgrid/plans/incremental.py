@@ -18,7 +18,7 @@ from hailgrid.sources import records, tables
 from hailgrid.sources.batch_table import BatchTable
 from hailgrid.sources.delimited import CSV_DIALECT
 from hailgrid.sources.folders import Folder
-from hailgrid.workspace import cached, output_path, small_table
+from hailgrid.workspace import materialize, output_path, small_table
 
 
 class TripStore:
@@ -92,12 +92,13 @@ class CubeStore:
             self._count(pending)
 
     def _count(self, batch: str) -> None:
+        cell, total = ["x", "y", "pickup_date"], F.expr("sum(pickups) AS pickups")
         moves = points_on_grid(self.trips.changes(batch), self.locations)
-        changes = moves.groupBy("x", "y", F.expr("date(pickup_ts) AS pickup_date")).agg(F.expr("sum(sign) AS pickups"))
-        with cached(changes):
-            weeks = self.table.partitions_of(changes)
-            cells = self.table.read(weeks).unionByName(changes).groupBy("x", "y", "pickup_date")
-            self.table.commit(batch, cells.agg(F.expr("sum(pickups) AS pickups")).where("pickups > 0"), weeks)
+        moves = moves.selectExpr("x", "y", "date(pickup_ts) AS pickup_date", "sign AS pickups")
+        changes = materialize(moves.groupBy(*cell).agg(total))
+        weeks = self.table.partitions_of(changes)
+        counts = self.table.read(weeks).unionByName(changes).groupBy(*cell).agg(total)
+        self.table.commit(batch, counts.where("pickups > 0"), replacing=weeks)
 
 
 def monthly_deliveries(trips: DataFrame) -> Iterator[tuple[str, DataFrame]]:

@@ -14,7 +14,7 @@ from hailgrid.operators.distance import join_within_distance
 from hailgrid.operators.grid import Grid, points_on_grid
 from hailgrid.sources.batch_table import BatchTable
 from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, distinct_pickups, plus_lateness
-from hailgrid.workspace import cached
+from hailgrid.workspace import materialize
 
 
 def _is_settled(time: str, rows: DataFrame) -> Column:
@@ -69,17 +69,17 @@ class DemandSurges(StreamJob):
         """Alert on the complete hours not closed before; then store ``hours``, all the counts of ``weeks``."""
         preceding = {str(date.fromisoformat(week) - timedelta(weeks=1)) for week in weeks - {str(date.min)}}
         same_hour = Window.partitionBy("x", "y", F.hour("hour_start")).orderBy(F.expr("unix_date(date(hour_start))"))
-        with cached(hours.withColumn("closed_in", F.coalesce("closed_in", F.when(complete, batch)))) as marked:
-            surges = (
-                marked.unionByName(self.counts.read(preceding - weeks))
-                .withColumn("week_before", F.sum("pickups").over(same_hour.rangeBetween(-7, -1)))
-                .fillna(0, ["week_before"])
-                .where(F.col("closed_in") == batch)
-                .where(f"pickups >= {self.least_pickups} AND 2 * pickups > week_before")
-            )
-            # The alerts go first: after a stop in between, the repeated batch finds the counts as they were.
-            self.alerts.commit(batch, surges.drop("closed_in"))
-            self.counts.commit(batch, marked)
+        marked = materialize(hours.withColumn("closed_in", F.coalesce("closed_in", F.when(complete, batch))))
+        surges = (
+            marked.unionByName(self.counts.read(preceding - weeks))
+            .withColumn("week_before", F.sum("pickups").over(same_hour.rangeBetween(-7, -1)))
+            .fillna(0, ["week_before"])
+            .where(F.col("closed_in") == batch)
+            .where(f"pickups >= {self.least_pickups} AND 2 * pickups > week_before")
+        )
+        # The alerts go first: after a stop in between, the repeated batch finds the counts as they were.
+        self.alerts.commit(batch, surges.drop("closed_in"))
+        self.counts.commit(batch, marked)
 
 
 class LandmarkBursts(StreamJob):

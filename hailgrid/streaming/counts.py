@@ -15,7 +15,7 @@ from hailgrid.operators.zones import distinct_zones
 from hailgrid.plans.incremental import CubeStore
 from hailgrid.sources.batch_table import BatchTable
 from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, arriving_pickups, distinct_pickups
-from hailgrid.workspace import cached, materialize
+from hailgrid.workspace import materialize
 
 
 class ZoneHourlyCounts(StreamJob):
@@ -66,8 +66,8 @@ class LiveHotCells(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         self.daily.apply(batch, rows)
         folded = self.daily.table.read().groupBy("x", "y", self.grid.z.index("pickup_date").alias("z"))
-        with cached(folded.agg(F.expr("sum(pickups) AS pickups"))) as cube:
-            self.ranking.commit(batch, hottest_cells(cube, self.grid, self.k), replacing=self.ranking.partitions())
+        cube = materialize(folded.agg(F.expr("sum(pickups) AS pickups")))
+        self.ranking.commit(batch, hottest_cells(cube, self.grid, self.k), replacing=self.ranking.partitions())
 
     def result(self) -> DataFrame:
         return self.ranking.read()

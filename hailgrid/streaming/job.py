@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hailgrid import city
 from hailgrid.functions import clock
 from hailgrid.sources import records, tables
-from hailgrid.workspace import cached, scratch_scope
+from hailgrid.workspace import materialize, scratch_scope
 
 # How long after a row its copies are still looked for. Rows that arrive further out of order are dropped.
 ARRIVAL_SLACK = "1 hour"
@@ -87,19 +88,37 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: with a batch ``every`` interval, or else until the input so far is used up."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the job: with a batch ``every`` interval, or else until the input so far is used up.
+
+        ``partitions`` replaces the session's shuffle partitions for this job. Each one costs a state file per
+        batch, so about one per core is best. The state keeps the number of the first run.
+        """
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_stored)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # A query copies the session's settings when it starts.
+        with _shuffle_partitions(self.spark, partitions):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
 
-    def _apply_once(self, rows: DataFrame, number: int) -> None:
-        # Counting reads every partition, which stateful steps need even when the batch was applied before.
-        with scratch_scope(), cached(rows):
-            if rows.count():
+    def _apply_stored(self, rows: DataFrame, number: int) -> None:
+        # Storing the rows runs the stateful steps exactly once, which they need even for a batch applied before.
+        with scratch_scope():
+            rows = materialize(rows)
+            if not rows.isEmpty():
                 self.apply(str(number), rows)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(partitions or usual))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

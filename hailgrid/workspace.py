@@ -73,15 +73,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` with the given save mode, and return the table.
 

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.operators.boxes import weighted_positions
 from hailgrid.operators.distance import join_within_distance
 from hailgrid.workspace import materialize, small_table
 
@@ -24,13 +25,11 @@ def choose_sites(points: DataFrame, sites: DataFrame, key: str, radius: float, c
     # A 128-bit fingerprint of the covering sites names a patch, so no list of them is ever built.
     fingerprint = [F.expr(f"bit_xor(xxhash64({key}, {half})) AS half_{half}") for half in (0, 1)]
     patches = (
-        join_within_distance(points.select("x", "y"), sites, radius)
-        .groupBy("x", "y", key)
-        .count()
-        .groupBy("x", "y", "count")
+        join_within_distance(weighted_positions(points, ["x", "y"]), sites, radius)
+        .groupBy("x", "y", "weight")
         .agg(*fingerprint)
         .groupBy("half_0", "half_1")
-        .agg(F.expr("sum(count) AS points"), F.expr("min((x, y)) AS member"))
+        .agg(F.expr("sum(weight) AS points"), F.expr("min((x, y)) AS member"))
         .select("member.x", "member.y", "points")
     )
     covers = materialize(join_within_distance(patches, sites, radius).select(key, "x", "y", "points"))

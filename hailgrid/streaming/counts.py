@@ -58,7 +58,7 @@ class LiveHotCells(StreamJob):
         self.grid, self.k = locations.over(DAY_OF_MONTH), k
         self.daily = CubeStore(spark, folder, locations)
         schema = "place int, x int, y int, z int, pickups bigint, neighbor_sum bigint, score double"
-        self.ranking = BatchTable(spark, f"{folder}/ranking", schema, F.lit(0))
+        self.ranking = BatchTable(spark, f"{folder}/ranking", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("trip_id", "received_at", "pickup_time", "pickup_point", "fare")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from hailgrid.workspace import materialize, scratch_scope
 # How long after a row its copies are still looked for. Rows that arrive further out of order are dropped.
 ARRIVAL_SLACK = "1 hour"
 
+_starting = threading.Lock()
+
 
 def trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``. Files must arrive in ``received_at`` order."""
@@ -96,8 +99,11 @@ class StreamJob(ABC):
         """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_stored)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A query copies the session's settings when it starts.
-        with _shuffle_partitions(self.spark, partitions):
+        # No result waits for the watermark, so batches without rows would only rewrite the state.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _query_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -114,11 +120,14 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, str(partitions or usual))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings while a query starts, which is when it takes its own copy of them."""
+    with _starting:
+        usual = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)

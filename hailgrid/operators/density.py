@@ -143,30 +143,9 @@ def kernel_density(points: DataFrame, box: Box, boxes: int, bandwidth: float) ->
     reach = min(reach, _KERNEL_HORIZON * bandwidth)
     mesh = bandwidth**2 / (4 * reach)
 
-    masses = points.selectExpr("1D AS mass", "x", "y")
-    for axis, start in (("x", box.xmin), ("y", box.ymin)):
-        masses = masses.selectExpr("*", f"({axis} - {sql_double(start)}) / {sql_double(mesh)} AS exact").selectExpr(
-            "*", f"explode(array(floor(exact), floor(exact) + 1)) AS g{axis}"
-        )
-        masses = masses.withColumn("mass", F.expr(f"mass * (1 - abs(exact - g{axis}))")).drop("exact")
-    masses = masses.groupBy(*SQUARE).agg(F.expr("sum(mass) AS mass"))
-
+    masses = _share_among_corners(points, box, mesh)
     for axis in "xy":
-        step, cutoff = sql_double(spacing[axis]), sql_double(reach + mesh)
-        gap = f"((target + 0.5D) * {step} - at) / {sql_double(bandwidth)}"
-        masses = (
-            masses.selectExpr("*", f"g{axis} * {sql_double(mesh)} AS at")
-            .selectExpr(
-                "*",
-                f"greatest(ceil((at - {cutoff}) / {step} - 0.5D), 0) AS first",
-                f"least(floor((at + {cutoff}) / {step} - 0.5D), {boxes - 1}) AS last",
-            )
-            .where("first <= last")
-            .selectExpr("*", "explode(sequence(first, last)) AS target")
-            .withColumns({f"g{axis}": F.col("target"), "mass": F.expr(f"mass * exp(-{gap} * {gap} / 2)")})
-            .groupBy(*SQUARE)
-            .agg(F.expr("sum(mass) AS mass"))
-        )
+        masses = _blur_onto_centres(masses, axis, mesh, spacing[axis], boxes, bandwidth, reach + mesh)
 
     parts = points.sparkSession.range(boxes**2 if box.area > 0 else 0)
     per_km2 = sql_double(1e6 / (2 * math.pi * bandwidth**2))
@@ -175,3 +154,36 @@ def kernel_density(points: DataFrame, box: Box, boxes: int, bandwidth: float) ->
         .join(masses, SQUARE, "left")
         .selectExpr("int(gx) AS gx", "int(gy) AS gy", f"coalesce(mass, 0) * {per_km2} AS density")
     )
+
+
+def _share_among_corners(points: DataFrame, box: Box, mesh: float) -> DataFrame:
+    """The ``mass`` at each lattice node ``gx, gy``. A point gives most to the nearest of its four corners."""
+    masses = points.selectExpr("1D AS mass", "x", "y")
+    for axis, start in (("x", box.xmin), ("y", box.ymin)):
+        masses = (
+            masses.withColumn("exact", F.expr(f"({axis} - {sql_double(start)}) / {sql_double(mesh)}"))
+            .selectExpr("*", f"explode(array(floor(exact), floor(exact) + 1)) AS g{axis}")
+            .withColumn("mass", F.expr(f"mass * (1 - abs(exact - g{axis}))"))
+        )
+    return masses.groupBy(*SQUARE).agg(F.expr("sum(mass) AS mass"))
+
+
+def _blur_onto_centres(
+    masses: DataFrame, axis: str, mesh: float, spacing: float, boxes: int, bandwidth: float, reach: float
+) -> DataFrame:
+    """Along one axis, hand each lattice node's mass to the box centres within ``reach``, weighted by the kernel."""
+    step, cutoff = sql_double(spacing), sql_double(reach)
+    gap = f"((target + 0.5D) * {step} - at) / {sql_double(bandwidth)}"
+    return (
+        masses.selectExpr("*", f"g{axis} * {sql_double(mesh)} AS at")
+        .selectExpr(
+            "*",
+            f"greatest(ceil((at - {cutoff}) / {step} - 0.5D), 0) AS first",
+            f"least(floor((at + {cutoff}) / {step} - 0.5D), {boxes - 1}) AS last",
+        )
+        .where("first <= last")
+        .selectExpr("*", "explode(sequence(first, last)) AS target")
+        .withColumns({f"g{axis}": F.col("target"), "mass": F.expr(f"mass * exp(-{gap} * {gap} / 2)")})
+        .groupBy(*SQUARE)
+        .agg(F.expr("sum(mass) AS mass"))
+    )

@@ -16,6 +16,8 @@ from hailgrid.operators.lookup import Lookup, parallelism
 from hailgrid.workspace import materialize
 
 _SECTORS_BY_ATTEMPT = (64, 96, 128, 256, 512)
+
+# The descent within a task ends after this many steps, or where the slope per point is this flat.
 _MAX_STEPS = 20_000
 _FLAT_SLOPE = 2e-5
 

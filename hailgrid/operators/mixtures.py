@@ -20,6 +20,7 @@ from hailgrid.functions.planar import distance
 from hailgrid.operators.extents import measure_points
 from hailgrid.workspace import small_table
 
+# The summary has about this many cells along each axis. Each start takes up to _SUMMARY_STEPS steps on it.
 _SUMMARY_CELLS = 96
 _STARTS = 8
 _SUMMARY_STEPS = 60

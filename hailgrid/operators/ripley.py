@@ -1,9 +1,8 @@
-"""Ripley's K and L (Ripley, 1977): do points gather around centres, or around each other?"""
+"""Ripley's K and L (Ripley, 1977): do points gather around centres?"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +10,8 @@ from pyspark.sql import functions as F
 from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.planar import Box
 from hailgrid.functions.statistics import Number, colocation_status, ripley_k, ripley_l
-from hailgrid.operators.boxes import weighted_positions
-from hailgrid.operators.distance import join_within_distance, pairs_by_radius, ring_counts, ring_of
+from hailgrid.operators.distance import pairs_by_radius, ring_counts
 from hailgrid.operators.extents import measure_points
-from hailgrid.operators.lookup import parallelism
-from hailgrid.workspace import materialize, small_table
-
-# When pickups are paired with each other, this many of the most repeated positions are counted exactly, and
-# the rest in cells of which this many span a radius.
-_EXACT_POSITIONS = 128
-_CELLS_PER_RADIUS = 4
 
 
 def radius_ladder(box: Box, steps: int = 10, share: float = 0.01) -> list[float]:
@@ -98,91 +89,3 @@ def shift_test(points: DataFrame, centres: DataFrame, patterns: int = 20, stride
         )
         .where(F.lit(box.area > 0))
     )
-
-
-def self_clustering(points: DataFrame, steps: int = 10) -> DataFrame:
-    """Estimate Ripley's L of the points among themselves, from the ordered ``pairs`` at distinct positions.
-
-    The pairs grow with the square of the data, so they are never listed. Every point takes part, though: the
-    most repeated positions exactly, since they weigh most, and the others through the moments of small cells.
-    """
-    box, n = measure_points(points)
-    radii = radius_ladder(box, steps)
-    estimates = _self_pairs(points, box, radii) if radii[0] > 0 else {}
-    pairs = accumulate((estimates.get(step, 0.0) for step in range(1, steps + 1)), max)
-    rows = zip(range(1, steps + 1), radii, pairs) if n > 1 else []
-    counts = small_table(points.sparkSession, rows, "step int, distance_m double, pairs double")
-    return with_ripley(counts.withColumn("pairs", F.round("pairs")), box.area, n, n - 1)
-
-
-def _self_pairs(points: DataFrame, box: Box, radii: Sequence[float]) -> dict[int, float]:
-    positions = materialize(weighted_positions(points, ["x", "y"]))
-    stands = materialize(positions.orderBy(F.desc("weight"), "x", "y").limit(_EXACT_POSITIONS))
-    marked = positions.join(F.broadcast(stands.selectExpr("x", "y", "true AS is_stand")), ["x", "y"], "left")
-    # A pair of two stands is met from both ends, and any other pair from one end only.
-    around_stands = (
-        join_within_distance(marked, stands.toDF("cx", "cy", "copies"), radii[-1])
-        .where("distance_m > 0")
-        .groupBy(ring_of(radii).alias("ring"))
-        .agg(F.expr("sum(if(is_stand, 1D, 2D) * weight * copies) AS pairs"))
-        .selectExpr(f"explode(sequence(ring, {len(radii)})) AS step", "pairs")
-    )
-    cells = materialize(_cell_moments(marked.where("is_stand IS NULL"), box, radii))
-    within_cells = cells.selectExpr("step", "cell.n * cell.n - same_position AS pairs")
-    everything = around_stands.unionByName(within_cells).unionByName(_pairs_between_cells(cells))
-    return dict(everything.groupBy("step").sum("pairs").collect())
-
-
-def _cell_moments(positions: DataFrame, box: Box, radii: Sequence[float]) -> DataFrame:
-    """For each step, the size, mean and covariance of every occupied cell, in units of the finest cell."""
-    unit = sql_double(radii[0] / _CELLS_PER_RADIUS)
-    terms = {"n": "1D", "same_position": "double(weight)"}
-    terms |= {"u": "u", "v": "v", "uu": "u * u", "vv": "v * v", "uv": "u * v"}
-    return (
-        positions.selectExpr(
-            "weight", f"(x - {sql_double(box.xmin)}) / {unit} AS u", f"(y - {sql_double(box.ymin)}) / {unit} AS v"
-        )
-        .groupBy(F.expr("int(u) AS i"), F.expr("int(v) AS j"))
-        .agg(*(F.expr(f"sum(weight * {term}) AS sum_{name}") for name, term in terms.items()))
-        .selectExpr("*", f"explode(sequence(1, {len(radii)})) AS step")
-        .groupBy("step", F.expr("i div step AS i"), F.expr("j div step AS j"))
-        .agg(*(F.expr(f"sum(sum_{name}) AS {name}") for name in terms))
-        .selectExpr(
-            "step",
-            f"i div {_CELLS_PER_RADIUS} AS block_x",
-            f"j div {_CELLS_PER_RADIUS} AS block_y",
-            "same_position",
-            """named_struct('n', n, 'u', u / n, 'v', v / n, 'uu', uu / n - u * u / n / n,
-                            'vv', vv / n - v * v / n / n, 'uv', uv / n - u * v / n / n) AS cell""",
-        )
-    )
-
-
-def _pairs_between_cells(cells: DataFrame) -> DataFrame:
-    """The pairs in reach between each cell and those of the blocks around it, a fixed number of partners.
-
-    Their distances are taken to spread evenly around the gap between the two means, with the variance that the
-    cells have along it. For two cells of one position each, that is exact.
-    """
-    block = ["step", "block_x", "block_y"]
-    # Each pair of neighbouring blocks meets once and counts for both directions.
-    forward = "inline(array((0, 0, 1), (0, 1, 2), (1, -1, 2), (1, 0, 2), (1, 1, 2))) AS (dx, dy, directions)"
-    visitors = cells.selectExpr("*", forward).selectExpr(
-        "step", "block_x + dx AS block_x", "block_y + dy AS block_y", "directions", "cell AS other"
-    )
-    tasks = parallelism(cells.sparkSession)
-    return (
-        visitors.repartition(tasks, *block)
-        .join(cells.repartition(tasks, *block).hint("merge"), block)
-        .selectExpr(
-            "step",
-            "directions * cell.n * other.n AS pairs",
-            "cell.u - other.u AS du",
-            "cell.v - other.v AS dv",
-            *(f"cell.{name} + other.{name} AS {name}" for name in ("uu", "vv", "uv")),
-        )
-        .where("du * du + dv * dv > 0")
-        .selectExpr("*", "(du * du * uu + dv * dv * vv + 2 * du * dv * uv) / (du * du + dv * dv) AS along")
-        .selectExpr("*", f"step * {_CELLS_PER_RADIUS} - sqrt(abs(du * du + dv * dv + uu + vv - along)) AS slack")
-        .selectExpr("step", "pairs * least(greatest(0.5 + slack / sqrt(12 * greatest(along, 1e-18)), 0), 1) AS pairs")
-    )

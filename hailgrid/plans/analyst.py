@@ -22,11 +22,13 @@ _DESCRIBE_TRIPS = """
            cells_adjacent(x, y, z, :x, :y, :z) AS near_cell
     FROM placed"""
 
+# The grid's bounds are applied to the stored counts, since a filter here would parse every point again.
 _COUNT_CELLS = """
     WITH parsed AS (SELECT parse_point(pickup_point) AS point, cell_z(pickup_time) AS z FROM {trips}),
     placed AS (SELECT cell_index(point.x) AS x, cell_index(point.y) AS y, z FROM parsed)
     SELECT x, y, z, count(*) AS pickups FROM placed GROUP BY x, y, z"""
 
+# Gives one row per location with a hot cell, and its hot days as the bits of one number.
 _FIND_HOT_CELLS = """
     WITH on_grid AS (
         SELECT * FROM {counts} WHERE x BETWEEN :west AND :east AND y BETWEEN :south AND :north AND z IS NOT NULL),

@@ -11,6 +11,7 @@ from hailgrid.functions.text import label
 from hailgrid.operators import ripley
 from hailgrid.operators.distance import join_within_ground_distance, pairs_by_radius, ring_counts, ring_of
 from hailgrid.operators.extents import measure_points
+from hailgrid.operators.self_clustering import self_clustering
 from hailgrid.plans.layers import landmark_centres, projected_points
 from hailgrid.plans.proximity import hourly_pickups
 from hailgrid.sources import tables
@@ -80,5 +81,5 @@ def colocation_shift_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_self_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how strongly pickups gather around each other, at ten radii."""
-    estimates = ripley.self_clustering(projected_points(spark, data_dir))
+    estimates = self_clustering(projected_points(spark, data_dir))
     return estimates.selectExpr("step", "distance_m", "try_cast(pairs AS bigint) AS pairs", "observed_l")

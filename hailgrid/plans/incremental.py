@@ -102,7 +102,10 @@ class CubeStore:
 
 
 def monthly_deliveries(trips: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed's history as one named delivery per month of arrival, oldest first."""
+    """The feed's history as one named delivery per month of arrival, oldest first.
+
+    A store takes each name once, so rows that join a month after it was applied need a delivery of their own.
+    """
     for year, month in sorted(trips.selectExpr("year(received_at)", "month(received_at)").distinct().collect()):
         # A range on the plain column lets the scan skip the other months' files.
         start = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"

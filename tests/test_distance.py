@@ -12,6 +12,7 @@ from hailgrid.operators import distance, ripley
 from hailgrid.operators.coverage import choose_sites
 from hailgrid.operators.nearest import nearest_site
 from hailgrid.operators.nearest_points import nearest_points
+from hailgrid.operators.self_clustering import self_clustering
 from hailgrid.plans.colocation import pickup_self_clustering
 from hailgrid.plans.proximity import landmark_distance_quantiles
 from hailgrid.sources.tables_sql import IN_STUDY_AREA, TRIPS, easting, northing
@@ -106,7 +107,7 @@ def test_self_clustering_on_the_sample(spark, sample_dir):
 
 def test_self_clustering_where_cells_hold_many_points(spark):
     points = np.vstack([np.random.default_rng(9).normal(0, 150, (5000, 2)), [(0, 0)] * 300, [(1e5, 1e5)]])
-    estimates = ripley.self_clustering(frame(spark, "x double, y double", points))
+    estimates = self_clustering(frame(spark, "x double, y double", points))
     _, radii, pairs = np.array(tuples(estimates, "step", "distance_m", "pairs")).T
     np.testing.assert_allclose(pairs, exact_self_pairs(points, radii), rtol=0.01)
 

@@ -53,15 +53,18 @@ ZONE_OVERLAPS = f"""
 
 MERGE_OVERLAPPING_ZONES = f"""
     WITH RECURSIVE {_CURBS},
-    links AS (SELECT a.zone_id AS near, b.zone_id AS far FROM boxes a JOIN boxes b ON {_MEET}),
+    texts AS (SELECT min(zone_id) AS zone_id, count(*) AS lines, * EXCLUDE (zone_id) FROM boxes GROUP BY ALL),
+    links AS (SELECT a.zone_id AS near, b.zone_id AS far FROM texts a JOIN texts b ON {_MEET}),
     reached(zone_id, other) AS (
-        SELECT zone_id, zone_id FROM boxes
+        SELECT zone_id, zone_id FROM texts
         UNION SELECT far, other FROM reached JOIN links ON near = zone_id WHERE other < far),
-    members AS (FROM boxes JOIN (SELECT zone_id, min(other) AS group_id FROM reached GROUP BY ALL) USING (zone_id)),
-    numbered AS (SELECT row_number() OVER () AS row_no, lon, lat FROM located)
-    SELECT group_id, count(DISTINCT zone_id) AS listings, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax,
-           max(ymax) AS ymax, count(DISTINCT row_no) AS pickups
-    FROM members LEFT JOIN numbered ON {IN_BOX} GROUP BY group_id"""
+    members AS (FROM texts JOIN (SELECT zone_id, min(other) AS group_id FROM reached GROUP BY ALL) USING (zone_id)),
+    held AS (
+        SELECT group_id, count(DISTINCT row_no) AS rows_held
+        FROM members JOIN (SELECT row_number() OVER () AS row_no, lon, lat FROM located) ON {IN_BOX} GROUP BY ALL)
+    SELECT group_id, sum(lines)::BIGINT AS listings, min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax,
+           max(ymax) AS ymax, coalesce(max(rows_held), 0) AS pickups
+    FROM members LEFT JOIN held USING (group_id) GROUP BY group_id"""
 
 UNCOVERED_PICKUP_CELLS = f"""
     WITH {_DISTRICTS}

@@ -13,7 +13,7 @@ from hailgrid.sources.tables_sql import POINTS, shapes
 
 def duck(data_dir: str, sql: str, **replacements: pa.Table) -> pa.Table:
     """Run SQL over the tables of a data folder, some of which may be replaced by tables in memory."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for name in SCHEMAS.keys() - replacements.keys():
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         for name, table in replacements.items():

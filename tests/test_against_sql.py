@@ -27,7 +27,8 @@ CASES += [(name, "sample_dir") for name in ANALYSES if "stages" not in name]
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of all selected cases, computed side by side."""
-    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in own_tests if "results" in item.fixturenames)
     jobs = {
         (case["name"], case["data"]): partial(ANALYSES[case["name"]][0], spark, request.getfixturevalue(case["data"]))
         for case in selected

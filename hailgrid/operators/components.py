@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.operators.lookup import Lookup
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, release, scratch_scope
 
 
 def connected_components(
@@ -25,30 +25,37 @@ def connected_components(
     connects, and the graph is rebuilt on the merged nodes. Leaders are picked in a fresh pseudo-random order
     every time, so the passes grow only with the logarithm of the graph's size, even for one long chain.
     """
-    links = links.toDF("a", "b")
-    merges = []
+    with scratch_scope() as keep:
+        members = _contract(links.toDF("a", "b"), links_per_task)
+        lowest = members.groupBy("leader").agg(F.expr("min(node) AS component"))
+        labels = keep(Lookup(lowest, ["leader"]).join(members).selectExpr(f"node AS {key}", "component"))
+    return nodes.join(labels, key, "left").withColumn("component", F.coalesce("component", key))
+
+
+def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
+    """``node, leader`` for every linked node, where connected nodes have the same leader."""
+    merges, superseded = [], []
     for seed in itertools.count():
         links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        slices = max(1, math.ceil(links.count() / links_per_task))
+        release(*superseded)
+        slices = math.ceil(links.count() / links_per_task)
+        sliced = links.repartitionByRange(slices, "a", "b") if slices > 1 else links.coalesce(1)
         leaders = materialize(
-            links.repartitionByRange(slices, "a", "b")
-            .mapInArrow(partial(_merge_slice, seed=seed), "node long, leader long, priority long")
+            sliced.mapInArrow(partial(_merge_slice, seed=seed), "node long, leader long, priority long")
             .groupBy("node")
             .agg(F.expr("min_by(leader, priority) AS leader"))
         )
         merges.append(leaders)
-        if slices == 1:
+        if slices <= 1:
             break
-        renames = Lookup(leaders, ["node"])
+        renames, superseded = Lookup(leaders, ["node"]), [links]
         links = _rename(_rename(links, "a", renames), "b", renames)
 
     members = merges.pop()
     for earlier in reversed(merges):
         chained = _rename(earlier.toDF("member", "head"), "head", Lookup(members, ["node"]))
         members = materialize(chained.toDF("node", "leader"))
-    lowest = members.groupBy("leader").agg(F.expr("min(node) AS component"))
-    labels = Lookup(lowest, ["leader"]).join(members).selectExpr(f"node AS {key}", "component")
-    return nodes.join(labels, key, "left").withColumn("component", F.coalesce("component", key))
+    return members
 
 
 def _rename(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:

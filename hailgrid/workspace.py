@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
-from weakref import WeakSet
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 from hailgrid.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,21 +40,27 @@ def _single_machine_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder. It lasts as long as the ``scratch_scope``, or else the application."""
+    return _new_folder(spark, label, _open_scope.get(None)).path
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ExitStack | None) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
-    if scope := _open_scope.get(None):
+    if scope:
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the intermediate results that a block makes when it ends, which long-lived sessions should do.
 
-    DataFrames built in the block may depend on them, so write or collect those before leaving it.
+    DataFrames built in the block may depend on them, so write or collect those before leaving it. Or pass them to
+    the function that the block is given, which materializes them outside the scope.
     """
+    keep = partial(_stored_copy, scope=_open_scope.get(None))
     with ExitStack() as scope:
         scope.callback(_open_scope.reset, _open_scope.set(scope))
-        yield
+        yield keep
 
 
 def output_path(spark: SparkSession, output: str | None, label: str) -> str:
@@ -67,10 +74,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the copy is compressed, can be read column by column,
     and gives the optimizer a true size instead of an estimate that drifts with every join of a loop.
     """
-    if rows not in _materialized:
-        rows = save_table(rows, output_path(rows.sparkSession, None, "step"))
-        _materialized.add(rows)
-    return rows
+    return rows if rows in _materialized else _stored_copy(rows, _open_scope.get(None))
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that ``materialize`` made, once nothing reads them any more, such as a loop's last pass."""
+    for copy in copies:
+        _materialized.pop(copy).remove()
+
+
+def _stored_copy(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    folder = _new_folder(rows.sparkSession, "step", scope)
+    with _short_lived_shuffles(rows.sparkSession):
+        copy = save_table(rows, f"{folder.path}/step")
+    _materialized[copy] = folder
+    return copy
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a write as it ends, instead of at some later garbage collection."""
+    with ExitStack() as settings:
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            settings.callback(spark.conf.unset, SHUFFLE_CLEANUP_SETTING)
+        yield
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> DataFrame:

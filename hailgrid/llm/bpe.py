@@ -6,7 +6,7 @@ within one task, and only rare words and one compressed row per document are eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hailgrid.llm.batches import chunks, offsets_of, ranges, run_lengths, whole_groups
-from hailgrid.llm.documents import KEY, join_counted, keyed, whole_text
+from hailgrid.llm.documents import KEY, join_counted, keyed, ordered_id, whole_text
 from hailgrid.llm.word_tokenizer import PUNCTUATION, encode_words
 from hailgrid.operators.lookup import parallelism
 from hailgrid.workspace import materialize, scratch_scope, small_table
 
 WORD = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{PUNCTUATION}])|\S++"
 
+_ID = np.dtype("<i4")
 # Stands in for the ids of a rare word until they are joined in.
 _GAP = -1
-_BYTES_PER_TABLE_ROW = 80
+_BYTES_PER_TABLE_ROW = 72
 _LONGEST_BROADCAST_WORD = 256
 
 
@@ -38,58 +39,60 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = 48 << 2
     """
     texts = keyed(docs.select("doc_id", "text"))
     split = F.posexplode_outer(F.regexp_extract_all(whole_text(), F.lit(WORD), 0)).alias("position", "word")
-    words = texts.select(F.struct("doc_id", *KEY).alias("document"), split)
+    words = texts.select("doc_id", *KEY, split)
     present = words.where("word IS NOT NULL")
     with scratch_scope() as keep:
         table = materialize(word_table(present, tokenizer))
         is_frequent = _frequent_words(table, broadcast_bytes)
-        frequent = F.broadcast(keep(table.where(is_frequent).select("word", "ids")))
-        rare_words = present.join(frequent, "word", "left_anti").select("document.*", "position", "word")
-        rare = keep(_ids_by_document(rare_words, table.where(~is_frequent)))
+        frequent = F.broadcast(keep(table.where(is_frequent).select("word", "id_bytes")))
+        rare = keep(_ids_by_document(present.join(frequent, "word", "left_anti"), table.where(~is_frequent)))
 
-    gap = F.when(F.col("word").isNull(), F.array()).otherwise(F.array(F.lit(_GAP)))
-    known = words.join(frequent, "word", "left").select(*_leading("document"), F.coalesce("ids", gap).alias("ids"))
+    gap = F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.lit(np.array(_GAP, _ID).tobytes()))
+    known = words.join(frequent, "word", "left").select(*_leading(["doc_id", "_variant"]), F.coalesce("id_bytes", gap))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    drafts = known.mapInArrow(_pack_documents, f"doc_id {id_type}, _id long, _variant long, packed binary")
-    joined = drafts.join(rare.hint("merge"), KEY, "left").select("doc_id", "packed", "rare_ids")
-    return joined.mapInArrow(_fill_gaps, f"doc_id {id_type}, ids array<int>, id_bytes binary")
+    drafts = known.mapInArrow(_pack_documents, f"doc_id {id_type}, _variant long, packed binary")
+    joined = drafts.withColumn("_id", ordered_id()).join(rare.hint("merge"), KEY, "left")
+    result = f"doc_id {id_type}, ids array<int>, id_bytes binary"
+    return joined.select("doc_id", "packed", "rare_ids").mapInArrow(_fill_gaps, result)
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``decoded``: the pieces of the ``ids``, special tokens included, with a space between them.
+def decode(encoded: DataFrame, tokenizer: Tokenizer, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``carried`` columns, the ``ids`` and ``decoded``: their pieces, special tokens included, between spaces.
 
-    Unknown and null ids are skipped, and a null or empty array gives an empty text. This is what a tokenizer without
-    a decoder of its own does; others are refused.
+    Unknown and null ids are skipped in the text, and a null array is read as empty. This is what a tokenizer without a
+    decoder of its own does; others are refused. Carry few and plain columns, since each has a place on every token.
     """
     if tokenizer.decoder is not None:
         raise ValueError("Only tokenizers that join their pieces with spaces can be decoded")
     pieces = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id int")
-    names = [name for name in encoded.columns if name.lower() != "decoded"]
-    rows = encoded.drop("decoded").toDF(*(f"_input_{place}" for place in range(len(names))))
-    tokens = rows.select(F.struct("*").alias("row"), F.posexplode_outer(rows[names.index("ids")]).alias("position", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(*_leading("row"), "piece")
-    return joined.mapInArrow(_join_pieces, rows.withColumn("decoded", F.lit("")).schema).toDF(*names, "decoded")
+    names = [f"_carried_{place}" for place in range(len(carried))]
+    rows = encoded.select(*carried, F.col("ids").cast("array<int>")).toDF(*names, "ids")
+    tokens = rows.select(*names, F.posexplode_outer("ids").alias("position", "id"))
+    joined = tokens.join(F.broadcast(pieces), "id", "left").select(*_leading(names), "id", "piece")
+    result = joined.select(*names, F.array("id").alias("ids"), "piece").schema
+    return joined.mapInArrow(_join_pieces, result).toDF(*carried, "ids", "decoded")
 
 
 def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ``ids``."""
+    """Each distinct ``word`` with its ``count`` and its ``id_bytes``."""
     spark = words.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    @F.arrow_udf("array<int>")
-    def ids_of(distinct: pa.Array) -> pa.Array:
-        return pa.array(encode_words(shared.value, distinct.to_pylist()), pa.list_(pa.int32()))
+    @F.arrow_udf("binary")
+    def id_bytes(distinct: pa.Array) -> pa.Array:
+        encoded = encode_words(shared.value, distinct.to_pylist())
+        return pa.array([np.array(ids, _ID).tobytes() for ids in encoded], pa.binary())
 
     # Encoding is slow for its bytes, so the number of tasks is not left to their size.
-    counted = words.groupBy("word").count().repartition(parallelism(spark))
-    return counted.withColumn("ids", ids_of(F.col("word").cast("binary")))
+    counted = words.groupBy("word").count().repartition(parallelism(spark), F.xxhash64("word"))
+    return counted.withColumn("id_bytes", id_bytes(F.col("word").cast("binary")))
 
 
 def _frequent_words(table: DataFrame, broadcast_bytes: int) -> Column:
     """A condition for as many of the most frequent words as fit, found from a histogram of their counts."""
     is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
     level = F.floor(8 * F.log2("count"))
-    size = F.sum(_BYTES_PER_TABLE_ROW + F.octet_length("word") + 4 * F.size("ids"))
+    size = F.sum(_BYTES_PER_TABLE_ROW + F.octet_length("word") + F.length("id_bytes"))
     for own_level, own_size in sorted(table.where(is_short).groupBy(level).agg(size).collect(), reverse=True):
         broadcast_bytes -= own_size
         if broadcast_bytes < 0:
@@ -98,60 +101,65 @@ def _frequent_words(table: DataFrame, broadcast_bytes: int) -> Column:
 
 
 def _ids_by_document(words: DataFrame, table: DataFrame) -> DataFrame:
-    """Per document, ``rare_ids``: the ids of these words in the order of their positions, each word's before a gap."""
+    """Per document, ``rare_ids``: the ``id_bytes`` of each of these words, in the order of their positions."""
     placed = join_counted(words, table, "word", spread=[*KEY, "position"]).repartition(*KEY)
-    in_order = F.sort_array(F.collect_set(F.struct("position", F.array_append("ids", _GAP).alias("ids"))))
-    return placed.groupBy(*KEY).agg(F.flatten(in_order["ids"]).alias("rare_ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
+    return placed.select(*KEY, "position", "id_bytes").distinct().groupBy(*KEY).agg(in_order.alias("rare_ids"))
 
 
-def _leading(column: str) -> list[Column]:
-    """The position in an exploded array, and on its first row alone the columns that are to be passed on."""
+def _leading(columns: Sequence[str]) -> list[Column]:
+    """The columns on the first row of an exploded array and null on the others, followed by the position."""
     position = F.coalesce("position", F.lit(0))
-    return [position.alias("position"), F.when(position == 0, F.col(column)).alias("leading")]
+    return [*(F.when(position == 0, F.col(name)).alias(name) for name in columns), position.alias("position")]
 
 
-def _whole_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
-    """The leading columns, the rows and the row offsets of some complete exploded arrays."""
+def _whole_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[pa.Array]]]:
+    """For some complete exploded arrays: the leading columns, the row offsets, and the columns after the position."""
     for rows, starts in whole_groups(batches, lambda batch: (batch["position"].to_numpy() == 0).nonzero()[0], 1 << 21):
         if not np.array_equal(rows["position"], ranges(np.zeros_like(starts), run_lengths(starts, len(rows)))):
             raise RuntimeError("A join has changed the order of exploded rows")
-        yield pa.RecordBatch.from_struct_array(rows["leading"].take(starts)), rows, np.append(starts, len(rows))
+        leading = rows.column_names.index("position")
+        yield rows.select(range(leading)).take(starts), np.append(starts, len(rows)), rows.columns[leading + 1 :]
+
+
+def _flat_ids(id_bytes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words in one array, and how many each word has."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(id_bytes)], id_bytes), pa.scalar(b"", id_bytes.type))
+    return np.frombuffer(joined[0].as_py(), _ID), pc.binary_length(id_bytes).to_numpy() // _ID.itemsize
 
 
 def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
-    for documents, words, offsets in _whole_arrays(batches):
-        bounds = offsets_of(words["ids"].value_lengths().to_numpy())[offsets]
-        packed = [_pack(ids, compressor) for ids in np.split(words["ids"].flatten().to_numpy(), bounds[1:-1])]
-        yield documents.append_column("packed", pa.array(packed, pa.binary()))
 
+    def packed(ids: np.ndarray) -> bytes:
+        """The number of bytes per id, followed by the compressed ids, counted from the gap."""
+        width = 2 if ids.max(initial=0) - _GAP < 1 << 16 else 4
+        return bytes([width]) + compressor.compress((ids - _GAP).astype(f"<u{width}").tobytes())
 
-def _pack(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The number of bytes per id, followed by the compressed ids, counted from the gap."""
-    width = 2 if ids.max(initial=0) - _GAP < 1 << 16 else 4
-    return bytes([width]) + compressor.compress((ids - _GAP).astype(f"<u{width}").tobytes())
+    for documents, offsets, (id_bytes,) in _whole_arrays(batches):
+        ids, counts = _flat_ids(id_bytes)
+        drafts = np.split(ids, offsets_of(counts)[offsets[1:-1]])
+        yield documents.append_column("packed", pa.array(map(packed, drafts), pa.binary()))
 
 
 def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompressor = zstandard.ZstdDecompressor()
-
-    def filled(packed: bytes, rare: pa.Array | None) -> np.ndarray:
-        ids = np.frombuffer(decompressor.decompress(packed[1:]), f"<u{packed[0]}").astype("<i4") + _GAP
-        if rare is not None:
-            rare = rare.to_numpy()
-            lengths = np.diff((rare == _GAP).nonzero()[0], prepend=-1)
-            ids = np.insert(ids, (ids == _GAP).nonzero()[0].repeat(lengths), rare)
-        return ids[ids != _GAP]
-
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in chunks(batches, "packed"):
-        ids = [filled(packed, rare.values) for packed, rare in zip(batch["packed"].to_pylist(), batch["rare_ids"])]
-        arrays = pa.ListArray.from_arrays(offsets_of([len(own) for own in ids]).astype(np.int32), np.concatenate(ids))
-        as_bytes = pa.array([own.tobytes() for own in ids], pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays, "id_bytes": as_bytes})
+        drafts = [np.frombuffer(decompress(packed[1:]), f"<u{packed[0]}") for packed in batch["packed"].to_pylist()]
+        draft = np.concatenate(drafts).astype(_ID) + _GAP
+        counts = np.ones(len(draft), np.int32)
+        rare_ids, counts[draft == _GAP] = _flat_ids(batch["rare_ids"].flatten())
+        ids = draft.repeat(counts)
+        ids[ids == _GAP] = rare_ids
+
+        offsets = offsets_of(counts)[offsets_of([len(own) for own in drafts])].astype(np.int32)
+        id_bytes = pa.array([own.tobytes() for own in np.split(ids, offsets[1:-1])], pa.binary())
+        yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(offsets, ids), id_bytes], ["id", "ids", "bytes"])
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, tokens, offsets in _whole_arrays(batches):
-        known_before = offsets_of(tokens["piece"].is_valid().to_numpy(zero_copy_only=False))
-        pieces = pa.ListArray.from_arrays(known_before[offsets].astype(np.int32), tokens["piece"].drop_null())
-        yield rows.append_column("decoded", pc.binary_join(pieces, " "))
+    for rows, offsets, (ids, pieces) in _whole_arrays(batches):
+        known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
+        known = pa.ListArray.from_arrays(known_before[offsets].astype(np.int32), pieces.drop_null())
+        added = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids), pc.binary_join(known, " ")]
+        yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "ids", "decoded"])

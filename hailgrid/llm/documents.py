@@ -12,8 +12,6 @@ from hailgrid.operators.lookup import fits_broadcast, parallelism, row_bytes
 # The two columns that identify a document and put it in corpus order. Neither is ever null.
 KEY = ["_id", "_variant"]
 
-NULL_ID = 2**63 - 1
-
 # While it is built and sent, a broadcast hash table takes this many times the bytes of its rows.
 _BROADCAST_OVERHEAD = 3
 _BUSY_KEYS = 10_000
@@ -35,10 +33,14 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def ordered_id() -> Column:
+    """The id, with null read as the highest."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The documents with their ``KEY``. Columns other than ``doc_id`` and ``text`` get names that can't clash."""
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
-    return docs.toDF(*_working_names(docs)).withColumns({"_id": own_id, "_variant": F.xxhash64("text")})
+    return docs.toDF(*_working_names(docs)).withColumns({"_id": ordered_id(), "_variant": F.xxhash64("text")})
 
 
 def with_results(docs: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:

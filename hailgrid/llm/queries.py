@@ -82,7 +82,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = load_tokenizer()
     encoded = bpe.encode(_texts(spark, data_dir), tokenizer)
     digested = encoded.select("doc_id", "ids", F.sha2("id_bytes", 256).alias("ids_sha256"))
-    return bpe.decode(digested, tokenizer).select(
+    return bpe.decode(digested, tokenizer, carried=["doc_id", "ids_sha256"]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids_sha256",

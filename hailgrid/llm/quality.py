@@ -22,8 +22,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 _UNITS_PER_NAT = 1000
-# The target's counts start from this many n-grams per bucket, spread as in the raw corpus.
-_PRIOR_PER_BUCKET = 1.0
+_PSEUDO_COUNT = 5
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, most_documents: int =
     return docs.join(F.broadcast(bounded_sample(ids, most_documents)), "doc_id", "left_semi")
 
 
-def fit_quality_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 15, fence: float = 5.0) -> QualityModel:
+def fit_quality_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, fence: float = 5.0) -> QualityModel:
     """Estimate both multinomials over the hashed words and word pairs of all ``trusted`` and all ``raw`` texts.
 
     The threshold lies ``fence`` interquartile ranges below the first quartile of the trusted scores, and never above
@@ -121,11 +120,10 @@ def _bucket_counts(docs: DataFrame, part: Column, parts: int, buckets: int) -> l
 
 
 def _log_ratios(target: Sequence[int], corpus: Sequence[int]) -> tuple[int, ...]:
-    """Smoothing draws the target towards the corpus, so a bucket with little evidence has a ratio near 0."""
-    prior = _PRIOR_PER_BUCKET * len(corpus)
-    target_total, corpus_total = sum(target) + prior, sum(corpus) + len(corpus)
+    """Both multinomials are mixed with the same share of an even one, so a bucket with little evidence is near 0."""
+    scale = sum(target) / max(sum(corpus), 1)
     return tuple(
-        round(_UNITS_PER_NAT * math.log((own * corpus_total / (common + 1) + prior) / target_total))
+        round(_UNITS_PER_NAT * math.log((own + _PSEUDO_COUNT) / (scale * common + _PSEUDO_COUNT)))
         for own, common in zip(target, corpus)
     )
 

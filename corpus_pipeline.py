@@ -57,8 +57,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` and their ``decoded`` text for every row. A null text is empty."""
     tokenizer = load_tokenizer()
-    encoded = bpe.encode(docs, tokenizer).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
-    return bpe.decode(encoded, tokenizer)
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

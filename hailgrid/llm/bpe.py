@@ -59,8 +59,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = 48 << 2
 def decode(encoded: DataFrame, tokenizer: Tokenizer, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``carried`` columns, the ``ids`` and ``decoded``: their pieces, special tokens included, between spaces.
 
-    Unknown and null ids are skipped in the text, and a null array is read as empty. This is what a tokenizer without a
-    decoder of its own does; others are refused. Carry few and plain columns, since each has a place on every token.
+    This is what a tokenizer without a decoder of its own does; others are refused. Null ids are dropped, unknown ones
+    have no piece, and a null array is read as empty. Carry few and plain columns: each has a place on every token.
     """
     if tokenizer.decoder is not None:
         raise ValueError("Only tokenizers that join their pieces with spaces can be decoded")
@@ -159,7 +159,10 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets, (ids, pieces) in _whole_arrays(batches):
-        known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
-        known = pa.ListArray.from_arrays(known_before[offsets].astype(np.int32), pieces.drop_null())
-        added = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids), pc.binary_join(known, " ")]
+        added = [_lists_without_nulls(ids, offsets), pc.binary_join(_lists_without_nulls(pieces, offsets), " ")]
         yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "ids", "decoded"])
+
+
+def _lists_without_nulls(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    valid_before = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))
+    return pa.ListArray.from_arrays(valid_before[offsets].astype(np.int32), values.drop_null())

@@ -38,9 +38,10 @@ def ordered_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The documents with their ``KEY``. Columns other than ``doc_id`` and ``text`` get names that can't clash."""
-    return docs.toDF(*_working_names(docs)).withColumns({"_id": ordered_id(), "_variant": F.xxhash64("text")})
+def keyed(docs: DataFrame, **added: Column) -> DataFrame:
+    """The documents with their ``KEY`` and the ``added`` columns. All but ``doc_id`` and ``text`` get safe names."""
+    rows = docs.select("*", *added.values(), ordered_id(), F.xxhash64("text"))
+    return rows.toDF(*_working_names(docs), *added, *KEY)
 
 
 def with_results(docs: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:

@@ -23,18 +23,17 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``size`` (the bytes of its text, plus 1), its ``shard``, and its ``slot`` there, gapless from 0.
 
-    Rows that are equal in ``group``, an expression over ``doc_id`` and ``text``, share a shard. By default those are
-    the rows with equal texts, where null is empty. Each repeat of a row has a slot of its own. Shards stay empty if
-    there are too few groups, and a group that exceeds a fair share leaves the other shards to share the rest.
+    Rows that are equal in ``group``, null included, share a shard. By default those are the rows with equal texts,
+    where null is empty. Each repeat of a row has a slot of its own. Shards stay empty if there are too few groups,
+    and a group that exceeds a fair share leaves the other shards to share the rest.
 
     The layout depends on the rows alone, not on their order or partitioning.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     identity = text_bytes() if group is None else F.to_json(F.struct(group.alias("group")))
-    rows = keyed(docs).withColumns(
-        {"size": F.length(text_bytes()).cast("long") + 1, "group": F.unhex(F.substring(F.sha2(identity, 256), 1, 32))}
-    )
+    digest = F.unhex(F.substring(F.sha2(identity, 256), 1, 32))
+    rows = keyed(docs, group=digest, size=F.length(text_bytes()).cast("long") + 1)
     # Slots are numbered in sections of a shard, so that no task sorts a whole shard.
     sections = max(_LEAST_SECTIONS, math.ceil(docs.count() / _ROWS_PER_SECTION))
     rows = rows.withColumn("section", F.pmod(F.xxhash64("_id", "_variant"), sections))

@@ -39,17 +39,17 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, most_documents: int =
     At most ``most_documents`` ids are taken, which bounds their broadcast.
     """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    ids = verdicts.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
+    ids = verdicts.where("doc_id IS NOT NULL AND quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id")
     return docs.join(F.broadcast(bounded_sample(ids, most_documents)), "doc_id", "left_semi")
 
 
-def fit_quality_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, fence: float = 5.0) -> QualityModel:
+def fit_quality_model(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, fence: float = 3.0) -> QualityModel:
     """Estimate both multinomials over the hashed words and word pairs of all ``trusted`` and all ``raw`` texts.
 
-    The threshold lies ``fence`` interquartile ranges below the first quartile of the trusted scores, and never above
-    0, where both corpora are equally likely. A text scores too well under counts that include it, so for this each
-    half of the trusted texts is scored with the counts of the other half. Without any trusted text of
-    ``LEAST_WORDS`` words, every score passes.
+    The threshold lies ``fence`` interquartile ranges below the first quartile of the trusted scores (Tukey's outer
+    fence), and never above 0, where both corpora are equally likely. A text scores too well under counts that include
+    it, so for this each half of the trusted texts is scored with the counts of the other half. Without any trusted
+    text of ``LEAST_WORDS`` words, every score passes.
     """
     trusted = trusted.select(F.pmod(F.xxhash64("text"), 2).alias("half"), "text")
     halves, (corpus,) = _bucket_counts(trusted, F.col("half"), 2, buckets), _bucket_counts(raw, F.lit(0), 1, buckets)

@@ -114,7 +114,7 @@ def labelled_tokens(docs: DataFrame, sample_documents: int = 400) -> DataFrame:
 def _identifiers(words: Column, number: Column) -> list[Column]:
     capitalised = F.transform(words, lambda word: F.initcap(word))
     return [
-        *(F.array_join(words, separator) for separator in ("", "_", "-", "/")),
+        *(F.array_join(words, separator) for separator in ("", "_", "-", "/", "__", "--")),
         F.array_join(capitalised, ""),
         F.concat(words[0], capitalised[1], capitalised[2], (number % 100).cast("string")),
         F.upper(F.array_join(words, "_")),

@@ -87,14 +87,18 @@ def largest_differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int
 def _place_groups(groups: DataFrame, shards: int, groups_per_task: int) -> DataFrame:
     """Add a ``shard`` to each group, in three turns that each see the loads of those before.
 
-    One task places the heaviest groups. The rest are dealt into lots. All lots but one are placed side by side, each
-    evening out its own share of the differences, and the last lot evens out what their rounding left.
+    One task places the heaviest groups. The rest are dealt into lots, and the lightest all go to the last. The other
+    lots are placed side by side, each evening out its own share of the differences, and the last evens out what is left.
     """
-    heaviest = groups.orderBy(F.desc("bytes")).limit(groups_per_task).agg(F.min("bytes")).first()[0]
-    lots = max(1, math.ceil(groups.count() / groups_per_task))
-    lot = F.when(F.col("bytes") > F.lit(heaviest), -1).otherwise(F.pmod(F.xxhash64("group"), lots))
+    heavy, light = (
+        F.lit(groups.orderBy(order("bytes")).limit(groups_per_task).agg(last("bytes")).first()[0])
+        for order, last in ((F.desc, F.min), (F.asc, F.max))
+    )
+    count, unplaced = groups.agg(F.count("*"), F.sum("bytes")).first()
+    lots, size = max(1, math.ceil(count / groups_per_task)), F.col("bytes")
+    lot = F.when(size > heavy, -1).when(size < light, 0).otherwise(F.pmod(F.xxhash64("group"), lots))
     groups = groups.withColumn("lot", lot)
-    loads, unplaced, placed = [0] * shards, groups.agg(F.sum("bytes")).first()[0], []
+    loads, placed = [0] * shards, []
     for turn in ("lot < 0", "lot > 0", "lot = 0"):
         placed.append(materialize(_place_lots(groups.where(turn), lots, tuple(loads), unplaced)))
         for shard, size in placed[-1].groupBy("shard").sum("bytes").collect():

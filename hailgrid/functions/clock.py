@@ -57,12 +57,6 @@ def hour_start(time: ColumnOrName) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(time))
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """The wall-clock time read as UTC, for watermarks, which only accept instants."""
-    seconds = (column(time) - F.expr(_EPOCH)).cast("decimal(20,6)")
-    return F.timestamp_seconds(seconds)
-
-
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of ``as_instant``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """The seconds on the wall clock since 1970 began."""
+    return (column(time) - F.expr(_EPOCH)).cast("decimal(20,6)")

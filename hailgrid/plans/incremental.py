@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hailgrid import city
 from hailgrid.functions import clock
@@ -15,7 +14,7 @@ from hailgrid.operators.grid import Grid, points_on_grid
 from hailgrid.operators.ranking import latest_versions
 from hailgrid.operators.zones import distinct_zones
 from hailgrid.sources import records, tables
-from hailgrid.sources.batch_table import BatchTable
+from hailgrid.sources.batch_table import BatchTable, summed
 from hailgrid.sources.delimited import CSV_DIALECT
 from hailgrid.sources.folders import Folder
 from hailgrid.workspace import materialize, output_path, small_table
@@ -25,107 +24,123 @@ class TripStore:
     """The latest version of every trip, typed, with its number of ``versions``.
 
     Corrections are few but reach far back, so rewriting the files they fall in would cost far more than the
-    delivery itself. A merge instead adds one row for each trip that the delivery inserts or changes, and that
-    row names the row it ``replaces``. Readers leave replaced rows out, and the same pointers tell dependent
-    tables exactly what changed.
+    delivery itself. A merge instead adds the versions that the store lacks, and readers take the latest of each trip.
+    Merging the same rows again, in any order or grouping, therefore changes nothing.
+
+    Trips are laid out by ranges of ids, and a merge reads only the ranges that it touches. A range has 16,384 ids, or
+    for large ids less than 1% of their value, so that even scattered ids make only a few thousand.
     """
 
-    VERSION = "received_at timestamp_ntz, pickup_ts timestamp_ntz, lon double, lat double, fare double"
+    SCHEMA = (
+        "trip_id bigint, received_at timestamp_ntz, pickup_ts timestamp_ntz, lon double, lat double, fare double, "
+        "merge_no int"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
-        stored = f"{self.VERSION}, versions int, batch string"
-        self.table = BatchTable(spark, path, f"trip_id bigint, {stored}, replaces struct<{stored}>")
+        bits = "greatest(14, length(bin(if(trip_id < 0, ~trip_id, trip_id))) - 8)"
+        self.table = BatchTable(spark, path, self.SCHEMA, F.expr(f"shiftleft(shiftright(trip_id, {bits}), {bits})"))
 
     def current(self) -> DataFrame:
         """One row per trip."""
-        return self._without_replaced(self.table.read()).drop("batch")
-
-    def apply(self, batch: str, delivery: DataFrame) -> None:
-        """Merge a delivery of feed rows, once per ``batch`` name.
-
-        Deliveries may come in any order, but must cover separate arrival times for ``versions`` to be right.
-        """
-        if batch in self.table.batches():
-            return
-        incoming = latest_versions(records.typed_trips(delivery).distinct(), F.expr("int(count(*)) AS versions"))
-        # A feed numbers its trips in order, so this range lets the scan skip most of the history.
-        lowest, highest = delivery.selectExpr("min(trip_id)", "max(trip_id)").first()
-        known = self._without_replaced(self.table.read().where(F.col("trip_id").between(lowest, highest)))
-        known = known.selectExpr("trip_id", "struct(* EXCEPT (trip_id)) AS replaces")
-        matched = incoming.join(known, "trip_id", "left")
-        newest = {
-            name: F.expr(f"if(replaces.received_at > received_at, replaces.{name}, {name})")
-            for name in StructType.fromDDL(self.VERSION).names
-        }
-        bookkeeping = {"versions": F.expr("versions + coalesce(replaces.versions, 0)"), "batch": F.lit(batch)}
-        self.table.commit(batch, matched.withColumns(newest | bookkeeping))
-
-    def changes(self, batch: str) -> DataFrame:
-        """``pickup_ts, lon, lat`` of the rows that a batch added (``sign`` 1) and replaced (``sign`` -1)."""
-        both = "1L, pickup_ts, lon, lat, -1L, replaces.pickup_ts, replaces.lon, replaces.lat"
-        return self.table.read([batch]).selectExpr(f"stack(2, {both}) AS (sign, pickup_ts, lon, lat)").dropna()
-
-    @staticmethod
-    def _without_replaced(rows: DataFrame) -> DataFrame:
-        replaced = rows.select("trip_id", "replaces.batch").dropna()
-        return rows.join(replaced, ["trip_id", "batch"], "left_anti").select(*rows.drop("replaces").columns)
+        return latest_versions(self.table.read().drop("merge_no"), F.expr("int(count(*)) AS versions"))
+
+    def merges(self) -> int:
+        """How many deliveries have been merged."""
+        return self.notes().get("merges", 0)
+
+    def notes(self) -> dict:
+        """What the deliveries so far have noted."""
+        return self.table.notes()
+
+    def apply(self, delivery: DataFrame, notes: Mapping | None = None) -> None:
+        """Merge a delivery of feed rows, and record the ``notes`` in the same step."""
+        number, touched = self.merges() + 1, self.table.partitions_of(delivery)
+        incoming = records.typed_trips(delivery).distinct()
+        unknown = incoming.join(self.table.read(touched), ["trip_id", "received_at"], "left_anti")
+        notes = {**(notes or {}), "merges": number, "touched": touched}
+        self.table.append(str(number), unknown.withColumn("merge_no", F.lit(number)), notes)
+
+    def last_changes(self) -> DataFrame:
+        """``pickup_ts, lon, lat`` of the trips in the last merge: after it (``sign`` 1) and before (``sign`` -1)."""
+        number, versions = self.merges(), self.table.read(self.notes().get("touched", []))
+        latest = "max_by((pickup_ts, lon, lat), received_at)"
+        return (
+            versions.join(versions.where(f"merge_no = {number}").select("trip_id"), "trip_id", "left_semi")
+            .groupBy("trip_id")
+            .agg(F.expr(f"{latest} AS after"), F.expr(f"{latest} FILTER (WHERE merge_no < {number}) AS before"))
+            .selectExpr("stack(2, 1L, after, -1L, before) AS (sign, pickup)")
+            .select("sign", "pickup.*")
+            .dropna()
+        )
 
 
 class CubeStore:
     """Pickups per location and date, counting each trip once in its latest version.
 
-    Deliveries go into a ``TripStore`` beside the cube, whose changes add new trips and take corrected ones out
-    of their former cells. Only the weeks that they touch are rewritten.
+    If the ``grid`` has a time axis, its index ``z`` takes the place of the date. Deliveries go into a ``TripStore``
+    beside the cube, whose changes add new trips and take corrected ones out of their former cells.
     """
 
-    SCHEMA = "x int, y int, pickup_date date, pickups bigint"
-
-    def __init__(self, spark: SparkSession, path: str, locations: Grid = city.LOCATIONS):
-        self.locations = locations
+    def __init__(self, spark: SparkSession, path: str, grid: Grid = city.LOCATIONS):
+        self.grid = grid
         self.trips = TripStore(spark, f"{path}/trips")
-        self.table = BatchTable(spark, f"{path}/cube", self.SCHEMA, clock.week_start("pickup_date"))
-
-    def apply(self, batch: str, delivery: DataFrame) -> None:
-        """Merge a delivery of feed rows, once per ``batch`` name, and finish any that a stop interrupted."""
-        self.trips.apply(batch, delivery)
-        for pending in self.trips.table.batches()[len(self.table.batches()) :]:
-            self._count(pending)
-
-    def _count(self, batch: str) -> None:
-        cell, total = ["x", "y", "pickup_date"], F.expr("sum(pickups) AS pickups")
-        moves = points_on_grid(self.trips.changes(batch), self.locations)
-        moves = moves.selectExpr("x", "y", "date(pickup_ts) AS pickup_date", "sign AS pickups")
-        changes = materialize(moves.groupBy(*cell).agg(total))
-        weeks = self.table.partitions_of(changes)
-        counts = self.table.read(weeks).unionByName(changes).groupBy(*cell).agg(total)
-        self.table.commit(batch, counts.where("pickups > 0"), replacing=weeks)
-
-
-def monthly_deliveries(trips: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed's history as one named delivery per month of arrival, oldest first.
-
-    A store takes each name once, so rows that join a month after it was applied need a delivery of their own.
+        time, week = ("z int", None) if grid.z else ("pickup_date date", clock.week_start("pickup_date"))
+        self.table = BatchTable(spark, f"{path}/cube", f"x int, y int, {time}, pickups bigint", week, summed("pickups"))
+
+    def apply(self, delivery: DataFrame, notes: Mapping | None = None) -> None:
+        """Merge a delivery of feed rows, with ``notes`` for the trip store. Rows merged before change nothing."""
+        self.resume()
+        self.trips.apply(delivery, notes)
+        self.resume()
+
+    def resume(self) -> None:
+        """Count the trip store's last merge, if a stop came in between."""
+        number = self.trips.merges()
+        if number and str(number) not in self.table.batches():
+            time = "z" if self.grid.z else "date(pickup_ts) AS pickup_date"
+            moves = points_on_grid(self.trips.last_changes(), self.grid)
+            self.table.append(str(number), moves.selectExpr("x", "y", time, "sign AS pickups"))
+
+
+def pending_deliveries(trips: DataFrame, store: TripStore) -> Iterator[tuple[DataFrame, dict]]:
+    """The feed rows that a store may lack, as one delivery per month of arrival, oldest first, each with its notes.
+
+    The notes record a month's number of rows and its last arrival. A month that has grown since gives the rows after
+    that arrival, or all its rows if some were put in before it. A month that has shrunk is an error, since a store
+    can't take rows back; months may leave the feed whole, though.
     """
-    for year, month in sorted(trips.selectExpr("year(received_at)", "month(received_at)").distinct().collect()):
+    applied = store.notes()
+    months = trips.groupBy(clock.month_label("received_at")).agg(F.count("*"), F.expr("string(max(received_at))"))
+    for month, rows, newest in sorted(months.collect()):
+        if applied.get(month) == [rows, newest]:
+            continue
         # A range on the plain column lets the scan skip the other months' files.
-        start = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"
-        in_month = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
-        yield f"{year:04d}-{month:02d}", trips.where(in_month)
+        start = f"TIMESTAMP_NTZ '{month}-01'"
+        delivery = trips.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH")
+        if month in applied:
+            known_rows, known_newest = applied[month]
+            remainder = delivery.where(f"received_at > TIMESTAMP_NTZ '{known_newest}'")
+            earlier = rows - remainder.count()
+            if earlier < known_rows:
+                raise ValueError(f"The feed has lost {known_rows - earlier} rows of {month} that the store holds")
+            delivery = remainder if earlier == known_rows else delivery
+        yield delivery, {month: [rows, newest]}
 
 
 def upsert_trip_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the trip store at ``output`` up to date with the months it lacks, and return its rows."""
+    """Bring the trip store at ``output`` up to date with the feed rows it lacks, and return its rows."""
     store = TripStore(spark, output_path(spark, output, "trips"))
-    for batch, delivery in monthly_deliveries(tables.load(spark, data_dir, "cab_trips")):
-        store.apply(batch, delivery)
+    for delivery, notes in pending_deliveries(tables.load(spark, data_dir, "cab_trips"), store):
+        store.apply(delivery, notes)
     return store.current()
 
 
 def incremental_cube_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the daily cube at ``output`` up to date with the months it lacks, and return its rows."""
+    """Bring the daily cube at ``output`` up to date with the feed rows it lacks, and return its rows."""
     store = CubeStore(spark, output_path(spark, output, "cube"))
-    for batch, delivery in monthly_deliveries(tables.load(spark, data_dir, "cab_trips")):
-        store.apply(batch, delivery)
+    store.resume()
+    for delivery, notes in pending_deliveries(tables.load(spark, data_dir, "cab_trips"), store.trips):
+        store.apply(delivery, notes)
     return store.table.read()
 
 

@@ -1,48 +1,72 @@
-"""A Parquet table that takes named batches of changes exactly once."""
+"""A Parquet table that takes named batches of rows exactly once."""
 
 from __future__ import annotations
 
 import json
-import re
 import threading
 import uuid
-from collections.abc import Collection
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailgrid.sources.folders import Folder
 from hailgrid.workspace import small_table
 
+# A partition's folders are merged once there are this many that went through equally many merges.
+FOLDERS_PER_MERGE = 8
+# A DataFrame from ``read`` stays valid for this many further changes of the table.
+READABLE_VERSIONS = 10
+REMEMBERED_BATCHES = 100
+
+_EMPTY = {"version": -1, "batches": [], "notes": {}, "partitions": {}}
+
 
 class BatchTable:
-    """Rows in partitions, which a batch replaces all at once or not at all.
+    """Rows in partitions, to which a batch is added all at once or not at all.
+
+    A batch writes its rows to a new folder under ``data``, and then publishes a numbered ledger entry that lists all
+    current folders. A run that stops before that leaves no visible trace, and the next run needs only the last entry.
 
-    A batch writes the partitions it touches to a new folder under ``data``, and then publishes a numbered ledger
-    entry that says where they lie. A run that stops before that leaves no visible trace, and the ledger tells
-    the next run where to resume. Untouched partitions are neither read nor written.
+    A batch costs what its own rows cost. Folders are merged in tiers, so that both their number and the times that a
+    row is rewritten grow only with the logarithm of the number of batches.
 
-    There must be one writer at a time. Nothing is deleted; see ``superseded_folders``.
+    There must be one writer at a time. It removes the folders and entries that it wrote itself once no reader needs
+    them; for those that earlier runs left, see ``superseded_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
-        """``partition`` gives a row's partition, such as its week. By default each batch is one of its own."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        """``partition`` gives a row's partition as a date or number. ``combine`` merges the rows of any batches."""
         self._spark = spark
         self._schema = schema
-        self._partition = None if partition is None else partition.cast("string")
+        self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._combine = combine
         self._data = Folder(spark, f"{path}/data")
         self._ledger = Folder(spark, f"{path}/ledger")
-        self._batches: list[str] = []
-        self._locations: dict[str, str | None] = {}
+        self._entry = _EMPTY
         self._ledger_lock = threading.Lock()
+        self._own_entries: deque[dict] = deque()
+        self._own_folders: set[str] = set()
 
     def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        self._current_locations()
-        return list(self._batches)
+        """The names of the last hundred batches, oldest first."""
+        return list(self._latest()["batches"])
+
+    def notes(self) -> dict:
+        """What the batches so far have noted; a later value replaces an earlier one."""
+        return dict(self._latest()["notes"])
 
     def partitions(self) -> list[str]:
         """The names of the current partitions."""
-        return sorted(self._current_locations())
+        return sorted(self._latest()["partitions"])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the given rows belong."""
@@ -50,51 +74,102 @@ class BatchTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the whole table or of some partitions."""
-        paths = [
-            f"{self._data.path}/{location}"
-            for name, location in self._current_locations().items()
-            if partitions is None or name in partitions
-        ]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def commit(self, batch: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Make ``rows`` the content of their partitions, and empty any other partition in ``replacing``.
-
-        This does nothing if a batch of that name has been applied before.
-        """
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"A batch name may only have letters, digits, dots and dashes, unlike {batch!r}")
-        applied = self.batches()
-        if batch in applied:
-            return
-        attempt = uuid.uuid4().hex
-        if self._partition is None:
-            rows.write.parquet(f"{self._data.path}/{attempt}/part={batch}")
-        else:
-            balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
-            balanced.write.partitionBy("part").parquet(f"{self._data.path}/{attempt}")
-        entry = {"batch": batch, "partitions": dict.fromkeys(replacing) | self._written_by(attempt)}
-        self._ledger.publish_text(_entry_name(len(applied)), json.dumps(entry, indent=1))
+        current = self._latest()["partitions"]
+        names = current.keys() if partitions is None else current.keys() & set(partitions)
+        return self._read_folders(folder for name in names for folder, _ in current[name])
+
+    def append(self, batch: str, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add ``rows``, and ``notes`` that JSON can hold, unless ``batch`` is one of the ``batches``."""
+        if batch not in self.batches():
+            self._commit(batch, rows, notes, self._latest()["partitions"])
+        while self._merge_a_tier():
+            pass
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless ``batch`` is one of the ``batches``."""
+        if batch not in self.batches():
+            self._commit(batch, rows, None, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer hold current rows. They can be removed while no reader or writer runs."""
-        written = {location for attempt in self._data.names() for location in self._written_by(attempt).values()}
-        return sorted(f"{self._data.path}/{unused}" for unused in written - set(self._current_locations().values()))
+        written = {folder for attempt in self._data.names() for folder in self._written_by(attempt).values()}
+        return sorted(f"{self._data.path}/{unused}" for unused in written - _folders_of(self._latest()))
+
+    def _commit(self, batch: str, rows: DataFrame, notes: Mapping | None, staying: Mapping[str, list]) -> None:
+        latest, added = self._latest(), self._write(self._combine(rows))
+        self._publish(
+            batches=[*latest["batches"], batch][-REMEMBERED_BATCHES:],
+            notes={**latest["notes"], **(notes or {})},
+            partitions={**staying, **{name: [*staying.get(name, []), [folder, 0]] for name, folder in added.items()}},
+        )
+
+    def _merge_a_tier(self) -> bool:
+        """Merge the newest folders of each partition where they fill a tier, and say whether there were any."""
+        current = self._latest()["partitions"]
+        newest = {name: folders[-FOLDERS_PER_MERGE:] for name, folders in current.items()}
+        full = {name: own for name, own in newest.items() if len(own) == FOLDERS_PER_MERGE and own[0][1] == own[-1][1]}
+        if full:
+            merged = self._write(self._read_folders(folder for own in full.values() for folder, _ in own))
+            changed = {name: current[name][:-FOLDERS_PER_MERGE] for name in full}
+            for name, folder in merged.items():
+                changed[name].append([folder, full[name][0][1] + 1])
+            self._publish(partitions=current | changed)
+        return bool(full)
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._combine(self._spark.read.schema(self._schema).parquet(*paths))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        attempt = uuid.uuid4().hex
+        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        balanced.write.partitionBy("part").parquet(f"{self._data.path}/{attempt}")
+        written = self._written_by(attempt)
+        self._own_folders |= {attempt, *written.values()}
+        return written
 
     def _written_by(self, attempt: str) -> dict[str, str]:
         names = Folder(self._spark, f"{self._data.path}/{attempt}").names()
         return {name.removeprefix("part="): f"{attempt}/{name}" for name in names if name.startswith("part=")}
 
-    def _current_locations(self) -> dict[str, str]:
-        """Where each partition lies. Only new ledger entries are read; a stream and its readers share them."""
+    def _publish(self, **changes) -> None:
+        latest = self._latest()
+        entry = latest | changes | {"version": latest["version"] + 1}
+        self._ledger.publish_text(_entry_name(entry["version"]), json.dumps(entry))
+        self._own_entries.append(entry)
+        if len(self._own_entries) > READABLE_VERSIONS + 1:
+            self._ledger.remove_entry(_entry_name(self._own_entries.popleft()["version"]))
+        needed = set().union(*map(_folders_of, self._own_entries))
+        unused = self._own_folders - needed - {folder.partition("/")[0] for folder in needed}
+        for folder in unused:
+            self._data.remove_entry(folder)
+        self._own_folders -= unused
+
+    def _latest(self) -> dict:
+        """The last ledger entry. It is read again only if it has changed; a stream and its readers share it."""
         with self._ledger_lock:
-            while self._ledger.exists(name := _entry_name(len(self._batches))):
-                entry = json.loads(self._ledger.read_text(name))
-                self._batches.append(entry["batch"])
-                self._locations |= entry["partitions"]
-            return {partition: location for partition, location in self._locations.items() if location}
+            known = self._entry["version"]
+            if self._ledger.exists(_entry_name(known + 1)) or not self._ledger.exists(_entry_name(known)):
+                if names := [name for name in self._ledger.names() if name.endswith(".json")]:
+                    self._entry = json.loads(self._ledger.read_text(names[-1]))
+            return self._entry
+
+
+def summed(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` for counts: rows equal in all other columns are added up, and sums of zero disappear."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in columns]
+        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
+        return totals.where(" OR ".join(f"{name} != 0" for name in columns))
+
+    return combine
+
+
+def _folders_of(entry: dict) -> set[str]:
+    return {folder for folders in entry["partitions"].values() for folder, _ in folders}
 
 
 def _entry_name(number: int) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,6 +23,11 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def absolute_path(self) -> str:
+        """The path as Hadoop spells it, with its scheme."""
+        return self._files.makeQualified(self._entry()).toString()
+
     @property
     def uri(self) -> str:
         """The absolute location, with its scheme."""
@@ -38,6 +43,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry()))
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The absolute path and the size of every file in and below the folder, hidden ones included."""
+        folders = [self._entry()]
+        while folders:
+            for status in self._files.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    yield status.getPath().toString(), status.getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._entry(name))
@@ -64,6 +79,10 @@ class Folder:
         if not self._files.rename(self._entry(draft), self._entry(name)):
             raise OSError(f"Could not publish {self.path}/{name}")
 
+    def remove_entry(self, name: str) -> None:
+        """Remove a file or subfolder that the caller has made in this run."""
+        self._files.delete(self._entry(name), True)
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named subfolder of ``parent``, which is removed at the latest when the application ends."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,124 +12,120 @@ from hailgrid.functions import clock
 from hailgrid.functions.earth import to_web_mercator
 from hailgrid.operators.distance import join_within_distance
 from hailgrid.operators.grid import Grid, points_on_grid
-from hailgrid.sources.batch_table import BatchTable
-from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, distinct_pickups, plus_lateness
+from hailgrid.sources.batch_table import BatchTable, summed
+from hailgrid.streaming.job import PickupJob
 from hailgrid.workspace import materialize
 
+_WEEK_HOURS = 7 * 24
 
-def _is_settled(time: str, rows: DataFrame) -> Column:
-    """Whether, with this batch of ``rows`` received, no pickup up to ``time`` can still arrive on time."""
-    newest = rows.selectExpr("string(max(received_at))").first()[0]
-    return F.expr(f"{plus_lateness(time)} + INTERVAL {ARRIVAL_SLACK} < TIMESTAMP_NTZ '{newest}'")
 
+def _hour_number(time: str = "hour_start") -> Column:
+    return clock.hours_since(time, date.min)
 
-class DemandSurges(StreamJob):
+
+class DemandSurges(PickupJob):
     """An alert for each hour in which a location has far more pickups than in that hour of the week before.
 
     An hour surges with at least ``least_pickups``, and more than half the total of the same hour on the seven
-    preceding days. It is assessed once no more of its pickups can arrive, so an alert is written once and is
-    never revised. ``close`` assesses the last hours when the feed has ended.
+    preceding days. It is assessed once the feed is ``slack_hours`` past the last moment at which its pickups are on
+    time, so an alert is written once and is never revised. ``close`` assesses the last hours when the feed has ended.
+
+    Pickups that land after their hour was assessed are counted in the table ``late``. They still add to the
+    ``week_before`` of later hours.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, locations: Grid = city.LOCATIONS, least_pickups: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: Grid = city.LOCATIONS,
+        least_pickups: int = 3,
+        slack_hours: int = 1,
+    ):
         super().__init__(spark, folder)
-        self.locations, self.least_pickups = locations, least_pickups
-        schema, week = "x int, y int, hour_start timestamp_ntz, pickups bigint", clock.week_start("hour_start")
-        self.counts = BatchTable(spark, f"{folder}/counts", f"{schema}, closed_in string", week)
+        self.locations, self.least_pickups, self.slack_hours = locations, least_pickups, slack_hours
+        schema, week = "x int, y int, hour_start timestamp_ntz, pickups bigint", F.floor(_hour_number() / _WEEK_HOURS)
+        self.counts = BatchTable(spark, f"{folder}/counts", schema, week, summed("pickups"))
+        self.late = BatchTable(spark, f"{folder}/late", schema, week, summed("pickups"))
         self.alerts = BatchTable(spark, f"{folder}/alerts", f"{schema}, week_before bigint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        pickups = points_on_grid(distinct_pickups(stream).where("on_time"), self.locations)
-        return pickups.select("received_at", "x", "y", clock.hour_start("pickup_ts").alias("hour_start"))
-
-    def apply(self, batch: str, rows: DataFrame) -> None:
-        weeks = {*self.counts.partitions_of(rows), *self._open_weeks()}
-        hours = (
-            self.counts.read(weeks)
-            .unionByName(rows.selectExpr("x", "y", "hour_start", "1L AS pickups"), allowMissingColumns=True)
-            .groupBy("x", "y", "hour_start")
-            .agg(F.expr("sum(pickups) AS pickups"), F.expr("max(closed_in) AS closed_in"))
+    def count(self, batch: str, pickups: DataFrame) -> None:
+        if batch in self.alerts.batches():
+            return
+        hours = materialize(
+            points_on_grid(pickups.where("on_time"), self.locations)
+            .groupBy("x", "y", clock.hour_start("pickup_ts").alias("hour_start"))
+            .agg(F.expr("count(*) AS pickups"), F.max(_hour_number("received_at")).alias("arrival"))
         )
-        self._close_hours(batch, hours, weeks, _is_settled("hour_start + INTERVAL 1 HOUR", rows))
+        earliest, newest = hours.agg(F.min(_hour_number()), F.max("arrival")).first()
+        if earliest is None:
+            return
+        if earliest < self._first_open_hour():
+            self.late.append(batch, hours.where(_hour_number() < self._first_open_hour()).drop("arrival"))
+        self.counts.append(batch, hours.drop("arrival"), {"newest": max(newest, self.counts.notes().get("newest", 0))})
+        self._assess(batch, newest - city.LATE_AFTER_HOURS - self.slack_hours)
 
     def close(self) -> DataFrame:
-        """Assess the hours that are still open, and return all alerts. No rows may follow."""
-        weeks = set(self._open_weeks())
-        self._close_hours("close", self.counts.read(weeks), weeks, F.lit(True))
+        end = self.counts.notes().get("newest", -1) + 1
+        self._assess(f"close-{end}", end)
         return self.result()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _open_weeks(self) -> list[str]:
-        """Hours stay open for only a few hours, so they all lie in the last two weeks that have counts."""
-        return self.counts.partitions()[-2:]
+    def _first_open_hour(self) -> int:
+        return self.alerts.notes().get("first_open_hour", 0)
 
-    def _close_hours(self, batch: str, hours: DataFrame, weeks: set[str], complete: Column) -> None:
-        """Alert on the complete hours not closed before; then store ``hours``, all the counts of ``weeks``."""
-        preceding = {str(date.fromisoformat(week) - timedelta(weeks=1)) for week in weeks - {str(date.min)}}
-        same_hour = Window.partitionBy("x", "y", F.hour("hour_start")).orderBy(F.expr("unix_date(date(hour_start))"))
-        marked = materialize(hours.withColumn("closed_in", F.coalesce("closed_in", F.when(complete, batch))))
+    def _assess(self, batch: str, end: int) -> None:
+        """Write the alerts of the open hours before ``end``, and in the same step note that they are closed."""
+        start = self._first_open_hour()
+        if end <= start:
+            return
+        weeks = [week for week in self.counts.partitions() if start // _WEEK_HOURS - 1 <= int(week) <= end // _WEEK_HOURS]
+        same_hour = Window.partitionBy("x", "y", F.hour("hour_start")).orderBy(_hour_number())
         surges = (
-            marked.unionByName(self.counts.read(preceding - weeks))
-            .withColumn("week_before", F.sum("pickups").over(same_hour.rangeBetween(-7, -1)))
+            self.counts.read(weeks)
+            .where(F.pmod(_hour_number() - start, 24) < end - start)
+            .withColumn("week_before", F.sum("pickups").over(same_hour.rangeBetween(-_WEEK_HOURS, -1)))
             .fillna(0, ["week_before"])
-            .where(F.col("closed_in") == batch)
+            .where(_hour_number().between(start, end - 1))
             .where(f"pickups >= {self.least_pickups} AND 2 * pickups > week_before")
         )
-        # The alerts go first: after a stop in between, the repeated batch finds the counts as they were.
-        self.alerts.commit(batch, surges.drop("closed_in"))
-        self.counts.commit(batch, marked)
+        self.alerts.append(batch, surges, {"first_open_hour": end})
 
 
-class LandmarkBursts(StreamJob):
+class LandmarkBursts(PickupJob):
     """Runs of pickups near a landmark with no gap over ``gap_seconds``, such as a crowd leaving a venue.
 
-    Spark's session windows show a session only after it closes, so the open bursts are kept in a partition of
-    the stored table instead, where they can be read at any time. A batch merges its pickups into them, and
-    moves those that can no longer grow to a partition of its own.
+    The pickups in one slot of time as long as the gap belong to one burst, so only each slot's first, last and number
+    are stored. Bursts are chained from the slots when they are read, so a row can join two however late it lands.
     """
 
-    _OPEN = "open"
-
     def __init__(
         self, spark: SparkSession, folder: str, centres: DataFrame, radius: float = 150.0, gap_seconds: int = 900
     ):
         super().__init__(spark, folder)
         self.centres, self.radius, self.gap_seconds = centres.select("landmark_id", "cx", "cy"), radius, gap_seconds
         schema = "landmark_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, pickups bigint"
-        self.bursts = BatchTable(spark, f"{folder}/bursts", schema, F.col("state"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        pickups = distinct_pickups(stream).where("on_time").withColumns(to_web_mercator())
-        return pickups.select("received_at", "pickup_ts", "x", "y")
-
-    def apply(self, batch: str, rows: DataFrame) -> None:
-        gap = f"INTERVAL {self.gap_seconds} SECONDS"
-        totals = ["min(first_pickup) AS first_pickup", "max(last_pickup) AS last_pickup", "sum(pickups) AS pickups"]
-        # Pickups in one slot as long as the gap belong to one burst. Merging them first leaves even the
-        # busiest landmark with one row per slot.
-        slot = F.floor(F.unix_seconds(clock.as_instant("first_pickup")) / self.gap_seconds).alias("slot")
-        slots = (
-            join_within_distance(rows, self.centres, self.radius)
-            .selectExpr("landmark_id", "pickup_ts AS first_pickup", "pickup_ts AS last_pickup", "1L AS pickups")
-            .groupBy("landmark_id", slot)
-            .agg(*map(F.expr, totals))
-            .drop("slot")
-        )
-        timeline = Window.partitionBy("landmark_id").orderBy("first_pickup", "last_pickup")
-        reach = F.max(F.expr(f"last_pickup + {gap}")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            slots.unionByName(self.bursts.read([self._OPEN]))
-            .withColumn("breaks", F.col("first_pickup") > reach)
-            .withColumn("burst", F.count_if("breaks").over(timeline))
-            .groupBy("landmark_id", "burst")
-            .agg(*map(F.expr, totals))
-            .withColumn("state", F.when(_is_settled(f"last_pickup + {gap}", rows), batch).otherwise(self._OPEN))
-            .where(f"pickups >= 2 OR state = '{self._OPEN}'")
+        week, slot = clock.week_start("first_pickup"), F.floor(clock.epoch_seconds("first_pickup") / gap_seconds)
+        self.slots = BatchTable(spark, f"{folder}/slots", schema, week, lambda rows: _merged(rows, F.struct(week, slot)))
+
+    def count(self, batch: str, pickups: DataFrame) -> None:
+        located = pickups.where("on_time").withColumns(to_web_mercator()).select("pickup_ts", "x", "y")
+        visits = join_within_distance(located, self.centres, self.radius).selectExpr(
+            "landmark_id", "pickup_ts AS first_pickup", "pickup_ts AS last_pickup", "1L AS pickups"
         )
-        self.bursts.commit(batch, merged.drop("burst"), replacing=[self._OPEN])
+        self.slots.append(batch, visits)
 
     def result(self) -> DataFrame:
         """All bursts of two or more pickups, open ones included."""
-        return self.bursts.read().where("pickups >= 2")
+        timeline = Window.partitionBy("landmark_id").orderBy("first_pickup")
+        reach = F.lag(F.expr(f"last_pickup + INTERVAL {self.gap_seconds} SECONDS")).over(timeline)
+        slots = self.slots.read().withColumn("breaks", F.col("first_pickup") > reach)
+        return _merged(slots, F.count_if("breaks").over(timeline)).where("pickups >= 2")
+
+
+def _merged(runs: DataFrame, together: Column) -> DataFrame:
+    """One run of pickups for all those of a landmark that are equal in ``together``."""
+    totals = ["min(first_pickup) AS first_pickup", "max(last_pickup) AS last_pickup", "sum(pickups) AS pickups"]
+    return runs.withColumn("run", together).groupBy("landmark_id", "run").agg(*map(F.expr, totals)).drop("run")

@@ -13,50 +13,42 @@ from hailgrid.operators.hotspots import hottest_cells
 from hailgrid.operators.ranking import top_rows
 from hailgrid.operators.zones import distinct_zones
 from hailgrid.plans.incremental import CubeStore
-from hailgrid.sources.batch_table import BatchTable
-from hailgrid.streaming.job import ARRIVAL_SLACK, StreamJob, arriving_pickups, distinct_pickups
+from hailgrid.sources.batch_table import BatchTable, summed
+from hailgrid.streaming.job import PickupJob, StreamJob
 from hailgrid.workspace import materialize
 
 
-class ZoneHourlyCounts(StreamJob):
-    """Pickups per zone and hour, with the ``late_pickups`` counted apart instead of dropped.
-
-    Trips can be weeks late, so the counts live in the stored table, not in streaming state.
-    """
+class ZoneHourlyCounts(PickupJob):
+    """Pickups per zone and hour, with the ``late_pickups`` counted apart instead of dropped."""
 
     def __init__(self, spark: SparkSession, folder: str, zone_lines: DataFrame):
         super().__init__(spark, folder)
         self.zones = BoxIndex(materialize(distinct_zones(zone_lines).drop("listings")))
         schema = "rectangle string, hour_start timestamp_ntz, pickups bigint, late_pickups bigint"
-        self.counts = BatchTable(spark, f"{folder}/counts", schema, clock.week_start("hour_start"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = clock.hour_start("pickup_ts").alias("hour_start")
-        return distinct_pickups(stream).select("lon", "lat", "on_time", hour)
+        week, totals = clock.week_start("hour_start"), summed("pickups", "late_pickups")
+        self.counts = BatchTable(spark, f"{folder}/counts", schema, week, totals)
 
-    def apply(self, batch: str, rows: DataFrame) -> None:
-        arrivals = self.zones.join(rows).selectExpr(
+    def count(self, batch: str, pickups: DataFrame) -> None:
+        hours = pickups.select("lon", "lat", "on_time", clock.hour_start("pickup_ts").alias("hour_start"))
+        arrivals = self.zones.join(hours).selectExpr(
             "rectangle", "hour_start", "bigint(on_time) AS pickups", "bigint(NOT on_time) AS late_pickups"
         )
-        totals = (
-            self.counts.read(self.counts.partitions_of(rows))
-            .unionByName(arrivals)
-            .groupBy("rectangle", "hour_start")
-            .agg(F.expr("sum(pickups) AS pickups"), F.expr("sum(late_pickups) AS late_pickups"))
-        )
-        self.counts.commit(batch, totals)
+        self.counts.append(batch, arrivals)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
 class LiveHotCells(StreamJob):
-    """The ``k`` hottest cells by day of the month, published anew after each batch. Corrections move trips."""
+    """The ``k`` hottest cells by day of the month, published anew after each batch. Corrections move trips.
+
+    The stored cube has the months folded together, so ranking it costs the same however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, locations: Grid = city.LOCATIONS, k: int = 50):
         super().__init__(spark, folder)
         self.grid, self.k = locations.over(DAY_OF_MONTH), k
-        self.daily = CubeStore(spark, folder, locations)
+        self.cube = CubeStore(spark, folder, self.grid)
         schema = "place int, x int, y int, z int, pickups bigint, neighbor_sum bigint, score double"
         self.ranking = BatchTable(spark, f"{folder}/ranking", schema)
 
@@ -64,46 +56,36 @@ class LiveHotCells(StreamJob):
         return stream.select("trip_id", "received_at", "pickup_time", "pickup_point", "fare")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.daily.apply(batch, rows)
-        folded = self.daily.table.read().groupBy("x", "y", self.grid.z.index("pickup_date").alias("z"))
-        cube = materialize(folded.agg(F.expr("sum(pickups) AS pickups")))
-        self.ranking.commit(batch, hottest_cells(cube, self.grid, self.k), replacing=self.ranking.partitions())
+        self.cube.apply(rows)
+        self.ranking.replace(batch, hottest_cells(materialize(self.cube.table.read()), self.grid, self.k))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
 
 
-class BusiestLocations(StreamJob):
+class BusiestLocations(PickupJob):
     """The ``k`` busiest locations of each hour that starts on a quarter, from the pickups received on time.
 
-    The open windows are streaming state. Their counts are stored whenever they change, so the newest windows
-    can be read before they close.
+    Counts are stored per quarter of an hour, and each adds to four windows when the result is read.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, locations: Grid = city.LOCATIONS, k: int = 3):
         super().__init__(spark, folder)
         self.locations, self.k = locations, k
-        schema = "window_start timestamp_ntz, x int, y int, pickups bigint"
-        self.counts = BatchTable(spark, f"{folder}/counts", schema, clock.week_start("window_start"))
+        schema = "quarter timestamp_ntz, x int, y int, pickups bigint"
+        self.counts = BatchTable(spark, f"{folder}/counts", schema, clock.week_start("quarter"), summed("pickups"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # A pickup that is on time can't lie further behind the newest one than this, so none is dropped.
-        return (
-            points_on_grid(arriving_pickups(stream).where("on_time"), self.locations)
-            .select("trip_id", "received_at", "x", "y", clock.as_instant("pickup_ts").alias("pickup"))
-            .withWatermark("pickup", f"{city.LATE_AFTER_HOURS} hours {ARRIVAL_SLACK}")
-            .dropDuplicates(["trip_id", "received_at", "pickup"])
-            .groupBy(F.window("pickup", "60 minutes", "15 minutes"), "x", "y")
-            .agg(F.expr("count(*) AS pickups"))
-            .select(clock.as_wall_clock("window.start").alias("window_start"), "x", "y", "pickups")
-        )
-
-    def apply(self, batch: str, rows: DataFrame) -> None:
-        both = self.counts.read(self.counts.partitions_of(rows)).unionByName(rows)
-        self.counts.commit(batch, both.groupBy("window_start", "x", "y").agg(F.expr("max(pickups) AS pickups")))
+    def count(self, batch: str, pickups: DataFrame) -> None:
+        quarter = clock.hour_start("pickup_ts") + F.expr("INTERVAL 15 MINUTES * (minute(pickup_ts) div 15)")
+        located = points_on_grid(pickups.where("on_time"), self.locations)
+        self.counts.append(batch, located.select(quarter.alias("quarter"), "x", "y", F.lit(1).alias("pickups")))
 
     def result(self) -> DataFrame:
-        best = top_rows(self.counts.read(), [F.desc("pickups"), "x", "y"], self.k, by=["window_start"])
+        windows = (
+            self.counts.read()
+            .selectExpr("*", "explode(sequence(0, 3)) AS age")
+            .groupBy(F.expr("quarter - INTERVAL 15 MINUTES * age AS window_start"), "x", "y")
+            .agg(F.expr("sum(pickups) AS pickups"))
+        )
+        best = top_rows(windows, [F.desc("pickups"), "x", "y"], self.k, by=["window_start"])
         return best.select("window_start", "place", "x", "y", "pickups")

@@ -30,8 +30,8 @@ class TripFileIngest(StreamJob):
         return records.classify_trip_lines(stream).withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)"))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.pickups.commit(batch, rows.where("status = 'ok'").drop("raw_line", "status"))
-        self.quarantine.commit(batch, rows.where("status != 'ok'").drop("pickup_ts", "lon", "lat"))
+        self.pickups.append(batch, rows.where("status = 'ok'").drop("raw_line", "status"))
+        self.quarantine.append(batch, rows.where("status != 'ok'").drop("pickup_ts", "lon", "lat"))
 
     def result(self) -> DataFrame:
         """Per file, its ``accepted`` and ``rejected`` lines and its first and last pickup time."""

@@ -2,70 +2,24 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid import city
-from hailgrid.functions import clock
 from hailgrid.sources import records, tables
+from hailgrid.sources.batch_table import BatchTable
 from hailgrid.workspace import materialize, scratch_scope
 
-# How long after a row its copies are still looked for. Rows that arrive further out of order are dropped.
-ARRIVAL_SLACK = "1 hour"
-
-_starting = threading.Lock()
-
 
 def trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``inbox``. Files must arrive in ``received_at`` order."""
+    """The rows of the Parquet files that arrive in ``inbox``, in any order."""
     reader = spark.readStream.schema(tables.SCHEMAS["cab_trips"]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def arriving_pickups(trips: DataFrame) -> DataFrame:
-    """``trip_id, received_at, pickup_ts, lon, lat`` and ``on_time`` of a trip stream's readable rows.
-
-    Rows received before their pickup come from wrong clocks and drop out. Some repeats may be gone already:
-    a stream's ``dropDuplicates`` merges nothing before its shuffle, so a row that a stuck meter sends millions of
-    times is thinned out here, in the tasks that read it.
-    """
-    readable = records.timed_trips(trips.select("trip_id", "received_at", "pickup_time", "pickup_point"))
-    pickups = readable.where("pickup_ts <= received_at").drop("pickup_time", "pickup_point")
-    on_time = F.expr(f"received_at <= {plus_lateness('pickup_ts')}")
-    return pickups.mapInArrow(_distinct_per_batch, pickups.schema).withColumn("on_time", on_time)
-
-
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def distinct_pickups(trips: DataFrame) -> DataFrame:
-    """The ``arriving_pickups`` without any repeats. A correction is a row of its own.
-
-    The watermark is on the arrival time, so the state holds about an hour of keys however late trips are.
-    """
-    return (
-        arriving_pickups(trips)
-        .withColumn("arrival", clock.as_instant("received_at"))
-        .withWatermark("arrival", ARRIVAL_SLACK)
-        .dropDuplicates(["trip_id", "arrival"])
-        .drop("trip_id", "arrival")
-    )
-
-
-def plus_lateness(time: str) -> str:
-    """SQL for the last moment at which a pickup at ``time`` can be received on time."""
-    return f"({time} + INTERVAL {city.LATE_AFTER_HOURS} HOURS)"
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in one shared ``folder``.
 
@@ -73,8 +27,6 @@ class StreamJob(ABC):
     started again on the same folder neither loses rows nor counts them twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -91,43 +43,58 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
-        """Start the job: with a batch ``every`` interval, or else until the input so far is used up.
+    def close(self) -> DataFrame:
+        """Finish whatever waits for further rows, because the feed has ended, and return the result."""
+        return self.result()
 
-        ``partitions`` replaces the session's shuffle partitions for this job. Each one costs a state file per
-        batch, so about one per core is best. The state keeps the number of the first run.
-        """
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_stored)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job: with a batch ``every`` interval, or else until the input so far is used up."""
+        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_stored)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # No result waits for the watermark, so batches without rows would only rewrite the state.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _query_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run, and return the result."""
-        self.start(stream, partitions=partitions).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.result()
 
     def _apply_stored(self, rows: DataFrame, number: int) -> None:
-        # Storing the rows runs the stateful steps exactly once, which they need even for a batch applied before.
         with scratch_scope():
-            rows = materialize(rows)
-            if not rows.isEmpty():
-                self.apply(str(number), rows)
-
-
-@contextmanager
-def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings while a query starts, which is when it takes its own copy of them."""
-    with _starting:
-        usual = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in usual.items():
-                spark.conf.set(name, value)
+            self.apply(str(number), materialize(rows))
+
+
+class PickupJob(StreamJob):
+    """A job that counts each readable row of a ``trip_stream`` once, however late it or its repeats arrive.
+
+    A correction is a row of its own. Rows received before their pickup come from wrong clocks and drop out.
+
+    A watermark would drop the rows of a file that lands out of order. So the keys of the counted rows are stored by
+    day of arrival instead, and a batch is compared with those from its own span of arrival times.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        arrival_day = F.col("received_at").cast("date")
+        self._seen = BatchTable(spark, f"{folder}/seen", "trip_id bigint, received_at timestamp_ntz", arrival_day)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        readable = records.timed_trips(stream.select("trip_id", "received_at", "pickup_time", "pickup_point"))
+        return readable.where("pickup_ts <= received_at").drop("pickup_time", "pickup_point")
+
+    def apply(self, batch: str, rows: DataFrame) -> None:
+        bounds = (F.expr(f"string({bound}(received_at))") for bound in ("min", "max"))
+        spans = rows.groupBy(F.expr("string(date(received_at))")).agg(*bounds).collect()
+        if not spans:
+            return
+        days, firsts, lasts = zip(*spans)
+        in_span = f"received_at BETWEEN TIMESTAMP_NTZ '{min(firsts)}' AND TIMESTAMP_NTZ '{max(lasts)}'"
+        seen = self._seen.read(days).where(in_span)
+        fresh = materialize(rows.distinct().join(seen, seen.columns, "left_anti"))
+        on_time = F.expr(f"received_at <= pickup_ts + INTERVAL {city.LATE_AFTER_HOURS} HOURS")
+        self.count(batch, fresh.withColumn("on_time", on_time))
+        # The keys go last: after a stop in between, the repeated batch finds the same rows to be new.
+        self._seen.append(batch, fresh.select(seen.columns))
+
+    @abstractmethod
+    def count(self, batch: str, pickups: DataFrame) -> None:
+        """Add new rows of ``received_at, pickup_ts, lon, lat, on_time`` to the job's tables. Must be safe to repeat."""

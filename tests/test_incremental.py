@@ -9,14 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid import workspace
-from hailgrid.plans.incremental import CubeStore, TripStore, backfill_monthly_hot_zones
-from hailgrid.sources.batch_table import BatchTable
+from hailgrid.plans.incremental import (
+    CubeStore,
+    TripStore,
+    backfill_monthly_hot_zones,
+    incremental_cube_refresh,
+    upsert_trip_store,
+)
+from hailgrid.sources import batch_table
+from hailgrid.sources.batch_table import BatchTable, summed
 from hailgrid.sources.folders import Folder
 from hailgrid.sources.tables import SCHEMAS
 from tests.support.awkward import trip_row, write_tables
 from tests.support.session import frame, tuples
 from tests.support.stops import stop_before_publishing
 
+COUNTS = "week int, value long"
 JANUARY = [
     *[trip_row(1, "2012-01-03 10:00:00", "2012-01-03 10:30")] * 2,
     trip_row(2, "2012-01-20 10:00:00", "2012-01-20 10:30"),
@@ -33,38 +41,84 @@ def delivery(spark, rows):
     return frame(spark, SCHEMAS["cab_trips"], rows)
 
 
-def test_a_batch_replaces_only_its_partitions_and_only_once(spark, tmp_path):
-    schema = "week int, value int"
-    table = BatchTable(spark, str(tmp_path), schema, F.col("week"))
-    table.commit("first", frame(spark, schema, [(1, 10), (2, 20), (3, 30)]))
-    with stop_before_publishing("/ledger/"):
-        table.commit("second", frame(spark, schema, [(1, 99)]))
-    assert tuples(table.read(["1"])) == [(1, 10)]
+def count_table(spark, path) -> BatchTable:
+    return BatchTable(spark, str(path), COUNTS, F.col("week"), summed("value"))
 
-    table.commit("second", frame(spark, schema, [(2, 21)]), replacing=["3"])
-    table.commit("first", frame(spark, schema, [(1, 99)]))
-    assert (table.batches(), tuples(table.read())) == (["first", "second"], [(1, 10), (2, 21)])
-    assert sorted(folder[-6:] for folder in table.superseded_folders()) == ["part=1", "part=2", "part=3"]
-    with pytest.raises(ValueError):
-        table.commit("../elsewhere", table.read())
 
+def test_a_batch_is_added_whole_and_only_once(spark, tmp_path):
+    table = count_table(spark, tmp_path)
+    table.append("first", frame(spark, COUNTS, [(1, 10), (2, 20), (3, 30)]), {"rows": 3})
+    with stop_before_publishing("/ledger/"):
+        count_table(spark, tmp_path).append("second", frame(spark, COUNTS, [(1, 99)]), {"rows": 4})
+    assert (tuples(table.read(["1"])), table.notes()) == ([(1, 10)], {"rows": 3})
 
-@pytest.mark.parametrize("order", [["jan", "feb", "jan"], ["feb", "jan"]])
+    table.append("second", frame(spark, COUNTS, [(2, 1), (3, -30)]))
+    table.append("first", frame(spark, COUNTS, [(1, 99)]))
+    assert (table.batches(), tuples(table.read())) == (["first", "second"], [(1, 10), (2, 21)])
+    assert [folder[-6:] for folder in table.superseded_folders()] == ["part=1"]
+    table.replace("third", frame(spark, COUNTS, [(4, 40)]))
+    assert tuples(table.read()) == [(4, 40)]
+
+
+def test_many_batches_leave_few_folders_and_a_restart_reads_one_entry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(batch_table, "READABLE_VERSIONS", 1)
+    table, reader, most_folders = count_table(spark, tmp_path), count_table(spark, tmp_path), 0
+    for batch in range(30):
+        table.append(str(batch), frame(spark, COUNTS, [(1, 1)]))
+        most_folders = max(most_folders, len(list(tmp_path.glob("data/*"))))
+        if batch == 0:
+            assert tuples(reader.read()) == [(1, 1)]
+    assert most_folders <= 7 and len(list(tmp_path.glob("ledger/*.json"))) == 2
+    assert tuples(reader.read()) == [(1, 30)]
+
+    read_text, reads = Folder.read_text, []
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: reads.append(name) or read_text(folder, name))
+    restarted = count_table(spark, tmp_path).read()
+    assert (tuples(restarted), len(restarted.inputFiles()), len(reads)) == ([(1, 30)], 2, 1)
+
+
+def test_a_stop_during_a_merge_of_folders_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(batch_table, "READABLE_VERSIONS", 0)
+    table = count_table(spark, tmp_path)
+    table.append("first", frame(spark, COUNTS, [(1, 1), (2, 5)]))
+    with stop_before_publishing("/ledger/0000000002"):
+        table.append("second", frame(spark, COUNTS, [(1, 2)]))
+    of_the_earlier_run = set(tmp_path.glob("data/*/part=*"))
+
+    restarted = count_table(spark, tmp_path)
+    assert tuples(restarted.read()) == [(1, 3), (2, 5)]
+    restarted.append("second", frame(spark, COUNTS, [(1, 2)]))
+    assert (tuples(restarted.read()), len(restarted.read().inputFiles())) == ([(1, 3), (2, 5)], 2)
+    assert of_the_earlier_run <= set(tmp_path.glob("data/*/part=*"))
+
+
+@pytest.mark.parametrize("order", [[JANUARY, FEBRUARY, JANUARY], [FEBRUARY, JANUARY + FEBRUARY]])
 def test_the_trip_store_keeps_the_latest_version(spark, tmp_path, order):
-    for batch in order:
-        TripStore(spark, str(tmp_path)).apply(batch, delivery(spark, JANUARY if batch == "jan" else FEBRUARY))
+    for rows in order:
+        TripStore(spark, str(tmp_path)).apply(delivery(spark, rows))
     current = tuples(TripStore(spark, str(tmp_path)).current(), "trip_id", "lon", "versions")
     assert current == [(1, -73.805, 2), (2, None, 2), (3, -73.97, 1), (4, -73.97, 1)]
 
 
+def test_a_merge_reads_only_the_ranges_of_ids_that_it_touches(spark, tmp_path):
+    store, ids = TripStore(spark, str(tmp_path)), [-(2**63), 1, 20_000, 40_000, 60_000, 2**63 - 1]
+    store.apply(delivery(spark, [trip_row(trip, "2012-01-03 10:00:00", "2012-01-03 10:30") for trip in ids]))
+    store.apply(delivery(spark, [trip_row(trip, "2012-01-04 10:00:00", "2012-02-03 10:30") for trip in (1, 70_000)]))
+    changes = store.last_changes()
+    assert {path.split("/")[-2] for path in changes.inputFiles()} == {"part=0", "part=65536"}
+    assert tuples(changes, "sign") == [(-1,), (1,), (1,)]
+
+
 @pytest.mark.parametrize("table", ["trips", "cube"])
 def test_the_cube_moves_corrected_trips_across_a_stop(spark, tmp_path, table):
-    CubeStore(spark, str(tmp_path)).apply("jan", delivery(spark, JANUARY))
+    CubeStore(spark, str(tmp_path)).apply(delivery(spark, JANUARY))
     with stop_before_publishing(f"/{table}/ledger"):
-        CubeStore(spark, str(tmp_path)).apply("feb", delivery(spark, FEBRUARY))
+        CubeStore(spark, str(tmp_path)).apply(delivery(spark, FEBRUARY))
     store = CubeStore(spark, str(tmp_path))
-    for batch, rows in (("jan", JANUARY), ("feb", FEBRUARY), ("feb", FEBRUARY)):
-        store.apply(batch, delivery(spark, rows))
+    for rows in (JANUARY, FEBRUARY, FEBRUARY):
+        store.apply(delivery(spark, rows))
     assert tuples(store.table.read()) == [
         (-7397, 4075, date(2012, 1, 20), 1),
         (-7397, 4075, date(2012, 2, 3), 1),
@@ -72,6 +126,16 @@ def test_the_cube_moves_corrected_trips_across_a_stop(spark, tmp_path, table):
     ]
 
 
+@pytest.mark.parametrize("refresh", [upsert_trip_store, incremental_cube_refresh])
+def test_a_rerun_within_a_month_equals_a_run_from_scratch(spark, tmp_path, refresh):
+    appended, inserted = JANUARY[2:], JANUARY
+    for number, rows in enumerate([JANUARY[2:3], appended, inserted]):
+        data = write_tables(tmp_path / f"data{number}", cab_trips=rows)
+        assert tuples(refresh(spark, data, f"{tmp_path}/store")) == tuples(refresh(spark, data))
+    with pytest.raises(ValueError, match="lost 2 rows of 2012-01"):
+        refresh(spark, f"{tmp_path}/data1", f"{tmp_path}/store")
+
+
 def test_the_backfill_redoes_only_unfinished_months(spark, tmp_path):
     zones = list(enumerate(["-74,40.7,-73.9,40.8", "-73.9,40.6,-73.8,40.7"]))
     data, output = write_tables(tmp_path / "data", cab_trips=JANUARY + FEBRUARY, zones=zones), tmp_path / "months"
@@ -104,6 +168,15 @@ def test_a_scratch_scope_removes_only_what_it_made(spark, tmp_path):
     assert result.count() == 3
 
 
+def test_a_kept_result_outlives_its_scope_until_it_is_released(spark):
+    with workspace.scratch_scope() as keep:
+        kept = keep(workspace.materialize(spark.range(3)))
+    folder = Folder(spark, kept.inputFiles()[0].rpartition("/")[0])
+    assert kept.count() == 3
+    workspace.release(kept)
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

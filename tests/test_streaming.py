@@ -110,9 +110,36 @@ def test_a_row_out_of_order_joins_two_bursts(spark, tmp_path):
         [visit(6, "22:00:00", "22:20"), trip_row(7, "2012-01-05 22:01:00", "2012-01-05 22:30", AIRPORT)],
     )
     centres = frame(spark, "landmark_id long", [(9,)]).withColumns(to_web_mercator(*STAND, ("cx", "cy")))
-    job = run_with_a_stop(lambda: LandmarkBursts(spark, f"{tmp_path}/job", centres), stream, "bursts")
+    job = run_with_a_stop(lambda: LandmarkBursts(spark, f"{tmp_path}/job", centres), stream, "slots")
     assert tuples(job.result()) == [
         (9, at("2012-01-05 10:00"), at("2012-01-05 10:30"), 3),
         (9, at("2012-01-05 22:00"), at("2012-01-05 22:00"), 2),
     ]
-    assert job.bursts.read(["open"]).count() == 1
+
+
+def out_of_order(spark, tmp_path):
+    """Seven trips on time, five of them in a file that lands half a day late, and then once more."""
+    newest = [trip_row(trip, "2012-01-05 22:00:00", "2012-01-05 22:10") for trip in (1, 2)]
+    behind = [trip_row(trip, "2012-01-05 10:00:00", "2012-01-05 10:10") for trip in range(3, 8)]
+    return deliveries(spark, tmp_path, newest, behind, behind)
+
+
+def test_a_file_that_lands_out_of_order_counts_once_in_zones(spark, tmp_path):
+    zones = records.zone_boxes(frame(spark, "rectangle string", [("-74,40,-73,41",)]))
+    stream = out_of_order(spark, tmp_path)
+    job = run_with_a_stop(lambda: ZoneHourlyCounts(spark, f"{tmp_path}/job", zones), stream, "seen")
+    assert tuples(job.result(), "pickups", "late_pickups") == [(2, 0), (5, 0)]
+
+
+def test_a_file_that_lands_out_of_order_reaches_its_windows_and_bursts(spark, tmp_path):
+    stream = out_of_order(spark, tmp_path)
+    assert tuples(BusiestLocations(spark, f"{tmp_path}/busiest").catch_up(stream), "pickups") == [(2,)] * 4 + [(5,)] * 4
+    centres = frame(spark, "landmark_id long", [(9,)]).withColumns(to_web_mercator(*STAND, ("cx", "cy")))
+    assert tuples(LandmarkBursts(spark, f"{tmp_path}/bursts", centres).catch_up(stream), "pickups") == [(2,), (5,)]
+
+
+def test_pickups_for_an_assessed_hour_are_counted_as_late(spark, tmp_path):
+    job = run_with_a_stop(lambda: DemandSurges(spark, f"{tmp_path}/job"), out_of_order(spark, tmp_path), "seen")
+    assert tuples(job.late.read()) == [(-7397, 4075, at("2012-01-05 10:00"), 5)]
+    assert tuples(job.counts.read(), "pickups") == [(2,), (5,)]
+    assert tuples(job.close()) == []

@@ -69,15 +69,14 @@ def test_calendar_arithmetic_ignores_daylight_saving(spark):
     skipped = F.expr("TIMESTAMP_NTZ '2012-03-11 02:30:00.000001'")
     results = [
         clock.hour_start(skipped),
-        clock.as_wall_clock(clock.as_instant(skipped)),
-        F.unix_micros(clock.as_instant(skipped)),
+        clock.epoch_seconds(skipped),
         clock.hour_of_week(skipped),
         clock.hours_since(skipped, datetime(2012, 3, 10).date()),
         clock.week_start(skipped),
         clock.month_label(skipped),
     ]
     assert tuple(spark.range(1).select([result.cast("string") for result in results]).first()) == (
-        *("2012-03-11 02:00:00", "2012-03-11 02:30:00.000001", "1331433000000001"),
+        *("2012-03-11 02:00:00", "1331433000.000001"),
         *("146", "26", "2012-03-05", "2012-03"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.earth import EARTH_RADIUS_M, ground_distance
 from hailgrid.functions.expressions import computed_once, sql_double
-from hailgrid.functions.planar import BOX_COLUMNS, distance, farthest_in_box, nearest_in_box, point_bounds
+from hailgrid.functions.planar import BOX_COLUMNS, box_bounds, distance, farthest_in_box, nearest_in_box, point_bounds
 from hailgrid.operators.boxes import BoxIndex
 from hailgrid.operators.lookup import Lookup, parallelism
 from hailgrid.workspace import materialize
@@ -20,6 +21,10 @@ _MARGIN = 1e-6
 # With more centres than this within one radius of each other, points are counted by the cell.
 CROWDED_CENTRES = 24
 
+_CELL = ["cell_x", "cell_y"]
+# A row holds a cell with its quarters, their quarters and so on: at most 4 to this power of the finest cells.
+_MOST_NESTINGS = 6
+
 
 def circles(centres: DataFrame, radius: float | str, margin: float = 0.0) -> DataFrame:
     """Add each circle's bounding square, for one shared ``radius`` or the name of a column of radii."""
@@ -86,35 +91,51 @@ def _crowding(centres: DataFrame, radius: float) -> float:
 def _hits_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float]) -> DataFrame:
     """Centres with a ``ring`` and a number of ``points`` in it, for circles that nearly all reach the same points.
 
-    Points are first counted per cell. A cell that lies within one ring of a centre counts as a whole, and only
-    the cells that one of its circles cuts are opened. The more points there are, the finer the cells, so the
-    share of pairs that is looked at falls as the data grows.
+    Points are counted per cell, and cells are nested in ever larger ones. A centre meets only the largest. A cell
+    within one of its rings counts as a whole, and only those that a circle cuts are opened, level by level down to
+    the points. The more points there are, the finer the last cells, so the share of pairs that is looked at falls as
+    the data grows.
     """
     point_count = points.count()
     cuts_per_ring = min(max(point_count ** (1 / 3) / 3, 4), 1024)
-    side = radii[-1] / len(radii) / cuts_per_ring
+    side, levels = radii[-1] / len(radii) / cuts_per_ring, min(math.ceil(math.log2(cuts_per_ring)), _MOST_NESTINGS)
     points = points.selectExpr("*", *(f"floor({axis} / {sql_double(side)}) AS cell_{axis}" for axis in "xy"))
-    cell_keys = [name for name in points.columns if name not in ("x", "y")]
-    cells = points.groupBy(*cell_keys).agg(F.expr("count(*) AS points"), *point_bounds())
-    # The cells are few but each meets many centres, so they get more tasks than their size calls for.
-    cells = materialize(cells.repartition(min(parallelism(points.sparkSession), 1 + point_count // 3000)))
-    corners = cells.selectExpr(*cell_keys, "points", "xmin AS x", "ymin AS y", "xmax AS x2", "ymax AS y2")
-    in_reach = (
-        join_within_distance(corners, centres, radii[-1] + 2 * side)
-        .withColumnsRenamed(dict(zip(("x", "y", "x2", "y2"), BOX_COLUMNS)))
-        .withColumns({"near": nearest_in_box(), "far": farthest_in_box()})
-    )
-    in_reach = computed_once(in_reach, {"ring": ring_of(radii, "near"), "last_ring": ring_of(radii, "far")})
-    whole = in_reach.where(f"ring = last_ring AND ring <= {len(radii)}")
-    cut = materialize(in_reach.where("ring < last_ring").select(*cell_keys, *centres.columns))
-    opened = (
-        Lookup(cut, cell_keys)
+    keys = [name for name in points.columns if name not in ("x", "y", *_CELL)]
+
+    cells = points.groupBy(*keys, *_CELL).agg(F.expr("count(*) AS points"), *point_bounds())
+    # One shuffle serves all levels. The cells are few but each meets many centres, so it sets the number of tasks.
+    top = [F.expr(f"shiftright({name}, {levels}) AS top_{name}") for name in _CELL]
+    tasks, whole_cell = min(parallelism(points.sparkSession), 1 + point_count // 3000), [*keys, "top_cell_x", "top_cell_y"]
+    cells = cells.select("*", *top).repartition(tasks, *whole_cell)
+    for _ in range(levels):
+        parts = F.collect_list(F.struct(*(name for name in cells.columns if name not in whole_cell))).alias("parts")
+        halved = (F.expr(f"shiftright({name}, 1) AS {name}") for name in _CELL)
+        cells = cells.groupBy(*whole_cell, *halved).agg(F.expr("sum(points) AS points"), *box_bounds(), parts)
+
+    corners = cells.withColumnsRenamed(dict(zip(BOX_COLUMNS, ("x", "y", "x2", "y2"))))
+    met = join_within_distance(corners, centres, radii[-1] + 1.5 * side * 2**levels)
+    met = _with_rings(met.withColumnsRenamed(dict(zip(("x", "y", "x2", "y2"), BOX_COLUMNS))), radii)
+    for level in reversed(range(levels)):
+        opened = met.withColumn("part", F.explode_outer(F.expr("if(ring < last_ring, parts, NULL)")))
+        own = (f"coalesce(part.{name}, {name}) AS {name}" for name in (*_CELL, "points", *BOX_COLUMNS))
+        met = _with_rings(opened.selectExpr(*keys, *centres.columns, *own, *(["part.parts"] if level else [])), radii)
+
+    still_cut = (F.expr(f"if(ring < last_ring, {name}, NULL) AS {name}") for name in _CELL)
+    met = materialize(met.groupBy(*keys, *centres.columns, "ring", *still_cut).agg(F.expr("sum(points) AS points")))
+    singly = (
+        Lookup(met.where("cell_x IS NOT NULL").drop("ring", "points"), [*keys, *_CELL])
         .join(points, distance() <= radii[-1])
         .withColumn("distance_m", distance())
         .withColumns({"ring": ring_of(radii), "points": F.lit(1)})
     )
-    columns = [*cell_keys, *centres.columns, "ring", "points"]
-    return whole.select(*columns).unionByName(opened.select(*columns))
+    return met.where("cell_x IS NULL").unionByName(singly.select(met.columns))
+
+
+def _with_rings(cells: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """The cells in reach of their centre, with the first ``ring`` and the ``last_ring`` that their box touches."""
+    measured = cells.withColumns({"near": nearest_in_box(), "far": farthest_in_box()})
+    ringed = computed_once(measured, {"ring": ring_of(radii, "near"), "last_ring": ring_of(radii, "far")})
+    return ringed.where(f"ring <= {len(radii)}")
 
 
 def pairs_by_radius(rings: DataFrame, radii: Sequence[float], groups: DataFrame | None = None) -> DataFrame:

@@ -3,110 +3,120 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.expressions import sql_double
-from hailgrid.functions.planar import Box
+from hailgrid.functions.expressions import computed_once
+from hailgrid.functions.planar import Box, point_bounds
 from hailgrid.operators.boxes import weighted_positions
-from hailgrid.operators.distance import join_within_distance, ring_of
+from hailgrid.operators.distance import ring_of
 from hailgrid.operators.extents import measure_points
-from hailgrid.operators.lookup import parallelism
+from hailgrid.operators.lookup import Lookup, parallelism
 from hailgrid.operators.ripley import radius_ladder, with_ripley
-from hailgrid.workspace import materialize, small_table
+from hailgrid.workspace import materialize, release, scratch_scope, small_table
 
-# This many of the most repeated positions are counted exactly, and the rest in cells of which this many span a
-# radius.
-_EXACT_POSITIONS = 128
-_CELLS_PER_RADIUS = 4
+# This many of the first cells span the largest radius.
+_CELLS_PER_RADIUS = 6
+# After this many halvings a cell is as small as the step between two doubles.
+_MOST_LEVELS = 48
 
 
-def self_clustering(points: DataFrame, steps: int = 10) -> DataFrame:
-    """Estimate Ripley's L of the points among themselves, from the ordered ``pairs`` at distinct positions.
+def self_clustering(
+    points: DataFrame, steps: int = 10, relative_error: float = 0.03, absolute_error: float = 20
+) -> DataFrame:
+    """Ripley's L of the points among themselves, from the ordered ``pairs`` at distinct positions.
 
-    The pairs grow with the square of the data, so they are never listed. Every point takes part, though: the
-    most repeated positions exactly, since they weigh most, and the others through the moments of small cells.
+    ``pairs`` is proven to be off by at most ``relative_error`` of the true number plus ``absolute_error``.
+
+    The pairs grow with the square of the data, so they are never listed. The bounding boxes of two cells tell between
+    which radii all their pairs lie, which bounds each count from both sides. Only the pairs of cells that straddle a
+    radius are split, and only until that radius's bounds are close enough (Gray and Moore, 2000).
     """
     box, n = measure_points(points)
     radii = radius_ladder(box, steps)
-    estimates = _self_pairs(points, box, radii) if radii[0] > 0 else {}
-    pairs = accumulate((estimates.get(step, 0.0) for step in range(1, steps + 1)), max)
+    pairs = np.zeros(steps)
+    if radii[0] > 0:
+        with scratch_scope():
+            positions = materialize(weighted_positions(points, ["x", "y"]))
+            pairs = _bounded_pairs(positions, box, radii, relative_error, absolute_error)
     rows = zip(range(1, steps + 1), radii, pairs) if n > 1 else []
     counts = small_table(points.sparkSession, rows, "step int, distance_m double, pairs double")
-    return with_ripley(counts.withColumn("pairs", F.round("pairs")), box.area, n, n - 1)
-
-
-def _self_pairs(points: DataFrame, box: Box, radii: Sequence[float]) -> dict[int, float]:
-    """The estimated pairs within each radius, by step."""
-    positions = materialize(weighted_positions(points, ["x", "y"]))
-    stands = materialize(positions.orderBy(F.desc("weight"), "x", "y").limit(_EXACT_POSITIONS))
-    marked = positions.join(F.broadcast(stands.selectExpr("x", "y", "true AS is_stand")), ["x", "y"], "left")
-    # A pair of two stands is met from both ends, and any other pair from one end only.
-    around_stands = (
-        join_within_distance(marked, stands.toDF("cx", "cy", "copies"), radii[-1])
-        .where("distance_m > 0")
-        .groupBy(ring_of(radii).alias("ring"))
-        .agg(F.expr("sum(if(is_stand, 1D, 2D) * weight * copies) AS pairs"))
-        .selectExpr(f"explode(sequence(ring, {len(radii)})) AS step", "pairs")
-    )
-    cells = materialize(_cell_moments(marked.where("is_stand IS NULL"), box, radii))
-    within_cells = cells.selectExpr("step", "cell.n * cell.n - same_position AS pairs")
-    everything = around_stands.unionByName(within_cells).unionByName(_pairs_between_cells(cells))
-    return dict(everything.groupBy("step").sum("pairs").collect())
+    return with_ripley(counts, box.area, n, n - 1)
+
+
+def _bounded_pairs(
+    positions: DataFrame, box: Box, radii: Sequence[float], relative_error: float, absolute_error: float
+) -> np.ndarray:
+    """For each radius, the count by the cells' centres of mass, moved as far as needed to be within the error."""
+    steps, side = np.arange(1, len(radii) + 1), radii[-1] / _CELLS_PER_RADIUS
+    # The lower bounds, the estimates and the upper bounds, from the pairs of cells that are split no further.
+    settled, undecided, superseded = np.zeros((3, len(radii))), None, []
+    for level in range(_MOST_LEVELS):
+        cells = materialize(_cells_with_quarters(positions, box, side / 2**level))
+        pairs = materialize(_quarter_pairs(_neighbours(cells) if undecided is None else undecided, cells, radii))
+        release(cells, *superseded)
+        totals = pairs.groupBy("far", "likely", "near").sum("pairs").collect()
+        shares = [count * (np.array(rings)[:, None] <= steps) for *rings, count in totals]
+        lower, estimate, upper = settled + sum(shares)
+        least = np.ceil(upper * (1 - relative_error) - absolute_error)
+        most = np.floor(lower * (1 + relative_error) + absolute_error)
+        is_loose = least > most
+        if not is_loose.any():
+            return estimate.clip(least, most)
+        settled += sum(share for share in shares if (share[0] == share[2])[is_loose].all())
+        undecided = pairs.where(" OR ".join(f"near <= {step} AND far > {step}" for step in steps[is_loose]))
+        superseded = [pairs]
+    raise ArithmeticError("Too many pairs lie within rounding of a radius; allow a larger error")
 
 
-def _cell_moments(positions: DataFrame, box: Box, radii: Sequence[float]) -> DataFrame:
-    """For each step, the size, mean and covariance of every occupied cell, in units of the finest cell."""
-    unit = sql_double(radii[0] / _CELLS_PER_RADIUS)
-    terms = {"n": "1D", "same_position": "double(weight)"}
-    terms |= {"u": "u", "v": "v", "uu": "u * u", "vv": "v * v", "uv": "u * v"}
+def _cells_with_quarters(positions: DataFrame, box: Box, side: float) -> DataFrame:
+    """Each occupied cell ``i, j`` with its ``quarters``: their indexes, points, repeats, centre of mass and bounds."""
+    i, j = (F.floor((F.col(axis) - start) / (side / 2)) for axis, start in (("x", box.xmin), ("y", box.ymin)))
+    centre = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in "xy")
     return (
-        positions.selectExpr(
-            "weight", f"(x - {sql_double(box.xmin)}) / {unit} AS u", f"(y - {sql_double(box.ymin)}) / {unit} AS v"
-        )
-        .groupBy(F.expr("int(u) AS i"), F.expr("int(v) AS j"))
-        .agg(*(F.expr(f"sum(weight * {term}) AS sum_{name}") for name, term in terms.items()))
-        .selectExpr("*", f"explode(sequence(1, {len(radii)})) AS step")
-        .groupBy("step", F.expr("i div step AS i"), F.expr("j div step AS j"))
-        .agg(*(F.expr(f"sum(sum_{name}) AS {name}") for name in terms))
-        .selectExpr(
-            "step",
-            f"i div {_CELLS_PER_RADIUS} AS block_x",
-            f"j div {_CELLS_PER_RADIUS} AS block_y",
-            "same_position",
-            """named_struct('n', n, 'u', u / n, 'v', v / n, 'uu', uu / n - u * u / n / n,
-                            'vv', vv / n - v * v / n / n, 'uv', uv / n - u * v / n / n) AS cell""",
-        )
+        positions.groupBy(i.alias("i"), j.alias("j"))
+        .agg(F.expr("double(sum(weight)) AS n"), F.expr("sum(pow(weight, 2)) AS coinciding"), *centre, *point_bounds())
+        .selectExpr("i div 2 AS i", "j div 2 AS j", "struct(*) AS quarter")
+        .groupBy("i", "j")
+        .agg(F.collect_list("quarter").alias("quarters"))
     )
 
 
-def _pairs_between_cells(cells: DataFrame) -> DataFrame:
-    """The pairs in reach between each cell and those of the blocks around it, a fixed number of partners.
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Each cell ``ai, aj`` with itself and the later cells ``bi, bj`` that the largest radius may reach."""
+    reach = _CELLS_PER_RADIUS + 1
+    columns = cells.selectExpr("i AS ai", "j AS aj", f"explode(sequence(i, i + {reach})) AS bi")
+    return columns.selectExpr("*", f"explode(sequence(if(bi = ai, aj, aj - {reach}), aj + {reach})) AS bj")
 
-    Their distances are taken to spread evenly around the gap between the two means, with the variance that the
-    cells have along it. For two cells of one position each, that is exact.
-    """
-    block = ["step", "block_x", "block_y"]
-    # Each pair of neighbouring blocks meets once and counts for both directions.
-    forward = "inline(array((0, 0, 1), (0, 1, 2), (1, -1, 2), (1, 0, 2), (1, 1, 2))) AS (dx, dy, directions)"
-    visitors = cells.selectExpr("*", forward).selectExpr(
-        "step", "block_x + dx AS block_x", "block_y + dy AS block_y", "directions", "cell AS other"
-    )
-    tasks = parallelism(cells.sparkSession)
-    return (
-        visitors.repartition(tasks, *block)
-        .join(cells.repartition(tasks, *block).hint("merge"), block)
+
+def _quarter_pairs(cell_pairs: DataFrame, cells: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """The pairs of the cells' quarters that are in reach, with their ``pairs`` of points in rings ``near`` to ``far``."""
+
+    def length(along: str) -> str:
+        dx, dy = (along.format(axis=axis) for axis in "xy")
+        return f"sqrt({dx} * {dx} + {dy} * {dy})"
+
+    lookup = Lookup(cells, ["i", "j"])
+    firsts = cell_pairs.selectExpr("ai AS i", "aj AS j", "bi", "bj").repartition(parallelism(cells.sparkSession), "i", "j")
+    seconds = lookup.join(firsts).selectExpr("bi AS i", "bj AS j", "quarters AS first_quarters")
+    quarters = (
+        lookup.join(seconds)
+        .selectExpr("explode(first_quarters) AS a", "quarters", "i", "j")
+        .selectExpr("a", "explode(quarters) AS b", "a.i div 2 = i AND a.j div 2 = j AS in_one_cell")
+        .where("NOT in_one_cell OR 2 * a.i + a.j <= 2 * b.i + b.j")
         .selectExpr(
-            "step",
-            "directions * cell.n * other.n AS pairs",
-            "cell.u - other.u AS du",
-            "cell.v - other.v AS dv",
-            *(f"cell.{name} + other.{name} AS {name}" for name in ("uu", "vv", "uv")),
+            *(f"{end}.{index} AS {end}{index}" for end in "ab" for index in "ij"),
+            "if(a.i = b.i AND a.j = b.j, a.n * a.n - a.coinciding, 2 * a.n * b.n) AS pairs",
+            length("greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)") + " AS shortest",
+            length("greatest(a.{axis}max - b.{axis}min, b.{axis}max - a.{axis}min)") + " AS longest",
+            length("(a.{axis} - b.{axis})") + " AS central",
         )
-        .where("du * du + dv * dv > 0")
-        .selectExpr("*", "(du * du * uu + dv * dv * vv + 2 * du * dv * uv) / (du * du + dv * dv) AS along")
-        .selectExpr("*", f"step * {_CELLS_PER_RADIUS} - sqrt(abs(du * du + dv * dv + uu + vv - along)) AS slack")
-        .selectExpr("step", "pairs * least(greatest(0.5 + slack / sqrt(12 * greatest(along, 1e-18)), 0), 1) AS pairs")
+        .withColumn("central", F.expr("least(greatest(central, shortest), longest)"))
     )
+    gaps = {"near": "shortest", "likely": "central", "far": "longest"}
+    ringed = computed_once(quarters, {ring: ring_of(radii, gap) for ring, gap in gaps.items()})
+    # A pair within one ring is never split, so it need not say where it is.
+    places = (f"if(near < far, {name}, NULL) AS {name}" for name in ("ai", "aj", "bi", "bj"))
+    return ringed.where(f"near <= {len(radii)}").selectExpr(*places, *gaps, "pairs")

@@ -80,6 +80,7 @@ def colocation_shift_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_self_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how strongly pickups gather around each other, at ten radii."""
+    """How strongly pickups gather around each other at ten radii, from pair counts within 3% plus 20."""
     estimates = self_clustering(projected_points(spark, data_dir))
-    return estimates.selectExpr("step", "distance_m", "try_cast(pairs AS bigint) AS pairs", "observed_l")
+    pairs = "coalesce(try_cast(pairs AS bigint), raise_error('The number of pairs does not fit in 64 bits')) AS pairs"
+    return estimates.selectExpr("step", "distance_m", pairs, "observed_l")

@@ -105,6 +105,22 @@ def test_self_clustering_on_the_sample(spark, sample_dir):
     np.testing.assert_allclose(observed_l, np.sqrt(pairs * area / (n * (n - 1)) / math.pi))
 
 
+def test_self_clustering_keeps_its_bound_where_distances_bunch_at_a_radius(spark):
+    sites = np.random.default_rng(4).uniform(0, 49_900, (400, 2))
+    bays = [sites + (east, 0) for east in (0, 8, 51, 59) for _ in range(3)]
+    points = np.vstack([*bays, [(0, 0), (50_000, 50_000)]])
+    estimates = self_clustering(frame(spark, "x double, y double", points))
+    _, radii, pairs = np.array(tuples(estimates, "step", "distance_m", "pairs")).T
+    np.testing.assert_allclose(pairs, exact_self_pairs(points, radii), rtol=0.05, atol=20)
+
+
+def test_self_clustering_without_any_allowed_error_is_exact(spark):
+    points = np.vstack([np.random.default_rng(5).integers(0, 12, (300, 2)), [(0, 0), (1000, 1000)]]).astype(float)
+    counts = self_clustering(frame(spark, "x double, y double", points), relative_error=0, absolute_error=0)
+    _, radii, pairs = np.array(tuples(counts, "step", "distance_m", "pairs")).T
+    assert pairs.tolist() == exact_self_pairs(points, radii).tolist()
+
+
 def test_self_clustering_where_cells_hold_many_points(spark):
     points = np.vstack([np.random.default_rng(9).normal(0, 150, (5000, 2)), [(0, 0)] * 300, [(1e5, 1e5)]])
     estimates = self_clustering(frame(spark, "x double, y double", points))

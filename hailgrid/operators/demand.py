@@ -14,7 +14,7 @@ from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.statistics import SIGNIFICANT_SCORE
 from hailgrid.workspace import materialize
 
-_NEWTON_STEPS = 200
+_MOST_STEPS = 200
 
 
 def forecast(locations: DataFrame, training_weeks: int) -> DataFrame:
@@ -56,7 +56,7 @@ def hot_spot_chances(scores: DataFrame, training_days: int) -> DataFrame:
 
     ``scores`` holds the Gi* ``score`` of every location on every day. A logistic regression weighs how often
     the location was hot lately and on this weekday, and how far its usual score lies from the threshold. All
-    features end on the day before.
+    features end on the day before, and are 0 where there is no such day. Every training day is used.
     """
     location = "PARTITION BY x, y ORDER BY day"
     month, week, yesterday = (f"OVER ({location} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)" for days in (28, 7, 1))
@@ -66,17 +66,20 @@ def hot_spot_chances(scores: DataFrame, training_days: int) -> DataFrame:
         for frame in (month, week, yesterday, weekday)
     ]
     margin = f"(avg(score) {month} - {sql_double(SIGNIFICANT_SCORE)}) / (stddev_pop(score) {month} + 0.05D)"
+    margin = f"coalesce({margin}, 0)"
     # Features are rounded to quarters, so that the many alike rows train as one weighted row.
     terms = ", ".join(f"rint(4 * {term}) / 4" for term in (*log_odds, f"least(greatest({margin}, -6), 6)"))
     examples = materialize(scores.selectExpr("x", "y", "day", "is_hot", f"array({terms}) AS terms"))
     training = (
-        examples.where(f"day >= {min(7, training_days - 1)} AND day < {training_days}")
+        examples.where(f"day < {training_days}")
         .groupBy("terms", F.expr("double(is_hot) AS label"))
         .count()
     )
     features = array_to_vector(F.col("terms"))
-    model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, tol=1e-4)
+    model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=_MOST_STEPS, tol=1e-4)
     fitted = model.fit(materialize(training).withColumn("features", features))
+    if fitted.summary.totalIterations >= _MOST_STEPS:
+        raise ArithmeticError(f"The logistic regression did not converge in {_MOST_STEPS} steps")
     predictions = fitted.transform(examples.where(f"day >= {training_days}").withColumn("features", features))
     chance = 1 - vector_to_array(F.col("probability"))[0]
     return predictions.select("x", "y", "day", "is_hot", chance.alias("probability"))
@@ -95,13 +98,15 @@ def poisson_rates(locations: DataFrame, flags: Sequence[str], penalty: float = 1
         return {}
     ridge = np.diag([0.0] + [penalty] * len(flags))
     fitted = np.array([np.log(counts.sum() / sizes.sum())] + [0.0] * len(flags))
-    for _ in range(_NEWTON_STEPS):
+    for _ in range(_MOST_STEPS):
         expected = sizes * np.exp(design @ fitted)
         step = np.linalg.solve(design.T * expected @ design + ridge, design.T @ (counts - expected) - ridge @ fitted)
         # Far from the optimum a full step would overshoot, so no log rate moves by more than 1 at a time.
         fitted += step / max(1.0, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-13:
+        if np.abs(step).max() < 1e-8:
             break
+    else:
+        raise ArithmeticError(f"The Poisson regression did not converge in {_MOST_STEPS} steps")
     return {
         term: (int(rows), float(ratio))
         for term, rows, ratio in zip(["intercept", *flags], sizes @ design, np.exp(fitted))

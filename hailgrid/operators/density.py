@@ -16,7 +16,7 @@ from hailgrid.functions.planar import Box, cell_index
 from hailgrid.operators.components import connected_components
 from hailgrid.operators.grid import smooth, spread
 from hailgrid.operators.lookup import Lookup
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, release
 
 SQUARE = ["gx", "gy"]
 
@@ -98,7 +98,8 @@ def peak_basins(points: DataFrame, side: float) -> DataFrame:
             .withColumn("moves", F.expr("moves + next.moves"))
             .drop("next")
         )
-        squares = materialize(squares.where("arrived").unionByName(advanced))
+        superseded, squares = squares, materialize(squares.where("arrived").unionByName(advanced))
+        release(superseded)
     return squares.drop("arrived")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.planar import distance
 from hailgrid.operators.lookup import Lookup, parallelism
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, release, scratch_scope
 
 _SECTORS_BY_ATTEMPT = (64, 96, 128, 256, 512)
 
@@ -26,43 +26,49 @@ _RESOLUTION = 1e-8
 
 
 def geometric_medians(points: DataFrame, group: str, tolerance: float = 1e-3) -> DataFrame:
-    """Per ``group`` of ``x, y`` points: their number, a spot ``cx, cy``, and its ``total`` distance to them.
+    """Per ``group`` of ``x, y`` positions, each of ``weight`` points: their number, a spot ``cx, cy``, and its ``total``.
 
     No task sees a group's points. They are merged into the cells of a polar grid around a first guess, and the
     median of those few thousand centres of mass is taken. Merging can only shorten the total distance, so the
     merged problem's optimum is a lower bound, against which one exact pass proves the spot to be within
-    ``tolerance``. The rare group that misses is done again, on a finer grid around its last spot.
+    ``tolerance``. The rare groups that miss are set aside and done again, on a finer grid around their last spot.
     """
-    points = materialize(points.select(group, "x", "y"))
-    guesses = materialize(points.groupBy(group).agg(F.expr("avg(x) AS cx"), F.expr("avg(y) AS cy")))
     proven = F.expr(f"total <= lower_bound * {sql_double(1 + tolerance)} + points * {sql_double(_RESOLUTION)}")
-    results = []
-    for sectors in _SECTORS_BY_ATTEMPT:
-        spots = materialize(_medians_of_cells(Lookup(guesses, [group]).join(points), group, sectors))
-        totals = materialize(
-            Lookup(spots, [group])
-            .join(points)
-            .groupBy(group, "cx", "cy", "lower_bound")
-            .agg(F.expr("count(*) AS points"), F.sum(distance()).alias("total"))
-        )
-        results.append(totals.where(proven).select(group, "points", "cx", "cy", "total"))
-        guesses = totals.where(~proven).select(group, "cx", "cy")
-        if guesses.isEmpty():
-            return reduce(DataFrame.unionByName, results)
+    with scratch_scope() as keep:
+        points, results = materialize(points.select(group, "x", "y", "weight")), []
+        guesses = materialize(points.groupBy(group).agg(*(F.expr(f"{_mean(axis)} AS c{axis}") for axis in "xy")))
+        for sectors in _SECTORS_BY_ATTEMPT:
+            spots = materialize(_medians_of_cells(Lookup(guesses, [group]).join(points), group, sectors))
+            totals = materialize(
+                Lookup(spots, [group])
+                .join(points)
+                .groupBy(group, "cx", "cy", "lower_bound")
+                .agg(F.expr("sum(weight) AS points"), F.sum(F.col("weight") * distance()).alias("total"))
+            )
+            results.append(totals.where(proven).select(group, "points", "cx", "cy", "total"))
+            guesses = totals.where(~proven).select(group, "cx", "cy")
+            if guesses.isEmpty():
+                return keep(reduce(DataFrame.unionByName, results))
+            finished, points = points, materialize(Lookup(guesses, [group]).join(points, how="left_semi"))
+            release(finished)
     raise ArithmeticError(f"Could not prove every median to within {tolerance}; allow a larger tolerance")
 
 
+def _mean(axis: str) -> str:
+    """SQL for the weighted mean. The clamp keeps the mean of equal coordinates exact."""
+    return f"least(greatest(sum(weight * {axis}) / sum(weight), min({axis})), max({axis}))"
+
+
 def _medians_of_cells(points: DataFrame, group: str, sectors: int) -> DataFrame:
     """Solve each group on a polar grid around ``cx, cy`` whose cells are about as deep as they are wide."""
     angle = sql_double(2 * math.pi / sectors)
     ring = F.expr(f"floor(ln(greatest(hypot(x - cx, y - cy), 1e-9)) / {angle}) AS ring")
     sector = F.expr(f"floor(atan2(y - cy, x - cx) / {angle}) AS sector")
-    # The clamp keeps the mean of equal coordinates exact.
-    means = [F.expr(f"least(greatest(avg({axis}), min({axis})), max({axis})) AS {axis}") for axis in "xy"]
+    means = [F.expr(f"{_mean(axis)} AS {axis}") for axis in "xy"]
     group_type = points.schema[group].dataType.simpleString()
     return (
         points.groupBy(group, ring, sector)
-        .agg(F.expr("double(count(*)) AS weight"), *means)
+        .agg(F.expr("double(sum(weight)) AS mass"), *means)
         .repartition(parallelism(points.sparkSession), group)
         .groupBy(group)
         .applyInArrow(_solve_group, f"{group} {group_type}, cx double, cy double, lower_bound double")
@@ -72,7 +78,7 @@ def _medians_of_cells(points: DataFrame, group: str, sectors: int) -> DataFrame:
 def _solve_group(cells: pa.Table) -> pa.Table:
     cells = cells.sort_by([("ring", "ascending"), ("sector", "ascending")])
     sites = cells["x"].to_numpy() + 1j * cells["y"].to_numpy()
-    offset, lower_bound = _weighted_median(sites - sites[0], cells["weight"].to_numpy())
+    offset, lower_bound = _weighted_median(sites - sites[0], cells["mass"].to_numpy())
     spot = sites[0] + offset
     group = {cells.column_names[0]: cells.column(0).slice(0, 1)}
     return pa.table(group | {"cx": [spot.real], "cy": [spot.imag], "lower_bound": [lower_bound]})

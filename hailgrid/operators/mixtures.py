@@ -68,6 +68,8 @@ def gaussian_mixture(points: DataFrame, k: int, least_sd: float, tolerance: floa
             model, earlier, fit = _maximise(model, sums, least_sd), fit, sums[:, 6].sum() / sums[:, 0].sum()
             if fit - earlier < tolerance:
                 break
+        else:
+            raise ArithmeticError(f"The mixture did not converge in {_MAX_PASSES} passes; allow a larger tolerance")
         rows = [(number, *row) for number, row in enumerate(sorted(model.tolist(), reverse=True), start=1)]
     schema = "component int, weight double, x double, y double, var_x double, var_y double, cov_xy double"
     return small_table(points.sparkSession, rows, schema)

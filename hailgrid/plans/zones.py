@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hailgrid import city
 from hailgrid.functions import clock
-from hailgrid.functions.earth import ground_area
+from hailgrid.functions.earth import ground_area, to_web_mercator
 from hailgrid.functions.planar import BOX_COLUMNS, box_bounds
 from hailgrid.functions.text import parse_point, strip_parens
 from hailgrid.operators.box_totals import count_in_boxes, count_in_components, touching_boxes
-from hailgrid.operators.boxes import BoxIndex
+from hailgrid.operators.boxes import BoxIndex, weighted_positions
 from hailgrid.operators.grid import assign_cells
 from hailgrid.operators.medians import geometric_medians
 from hailgrid.operators.ranking import latest_versions, with_place
@@ -170,6 +170,8 @@ def zone_distinct_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_median_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting spot in each zone with the least total distance to its pickups, to within 0.1%."""
-    points = tables.study_points(spark, data_dir).select("lon", "lat", "x", "y")
-    members = zone_index(spark, data_dir).join(points).select("rectangle", "x", "y")
-    return geometric_medians(members, "rectangle").toDF("rectangle", "pickups", "x_m", "y_m", "total_distance_m")
+    zones = _merge_lines(tables.zone_lines(spark, data_dir), "rectangle")
+    positions = weighted_positions(tables.study_points(spark, data_dir)).withColumns(to_web_mercator())
+    members = BoxIndex(zones.select("zone_id", *BOX_COLUMNS)).join(positions)
+    named = geometric_medians(members, "zone_id").join(zones, "zone_id")
+    return named.selectExpr("rectangle", "points AS pickups", "cx AS x_m", "cy AS y_m", "total AS total_distance_m")

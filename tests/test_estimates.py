@@ -10,6 +10,7 @@ import pytest
 
 from hailgrid.functions.planar import Box
 from hailgrid.operators import demand, density, mixtures
+from hailgrid.operators.boxes import weighted_positions
 from hailgrid.operators.medians import geometric_medians
 from hailgrid.plans import areas, ingest, models, zones
 from hailgrid.sources import delimited
@@ -77,7 +78,8 @@ def test_medians_of_awkward_groups(spark):
         "with a stray": [(i % 10, i // 10) for i in range(100)] + [(1e7, 1e7)],
     }
     rows = [(name, *point) for name, points in groups.items() for point in points]
-    found = tuples(geometric_medians(frame(spark, f"name string, {XY}", rows), "name"))
+    positions = weighted_positions(frame(spark, f"name string, {XY}", rows), ["name", "x", "y"])
+    found = tuples(geometric_medians(positions, "name"))
     assert_medians(found, groups)
     assert ("one spot", 7, -8234567.1, 4976543.3, 0.0) in found
 
@@ -199,3 +201,32 @@ def test_rate_ratios_maximise_the_penalised_likelihood(spark, sample_dir):
     assert (locations == design.sum(axis=0)).all()
     slope = design.T @ (on_grid(POINTS, "points") - np.exp(design @ fitted)) - fitted * [0, 1, 1, 1, 1]
     np.testing.assert_allclose(slope, 0, atol=1e-7)
+
+
+def test_hot_spot_chances_use_every_training_day_and_no_later_one(spark):
+    def chances(scores: np.ndarray, hot: np.ndarray) -> np.ndarray:
+        rows = [(x, 0, day, scores[x, day], hot[x, day]) for x, day in np.ndindex(scores.shape)]
+        found = demand.hot_spot_chances(frame(spark, "x int, y int, day int, score double, is_hot boolean", rows), 14)
+        return np.array(tuples(found, "x", "day", "probability"))[:, 2].reshape(len(scores), -1)
+
+    scores = np.random.default_rng(3).normal(np.linspace(0, 4, 40)[:, None], size=(40, 20))
+    usual = chances(scores, scores > 1.96)
+
+    later = np.where(np.arange(20) >= 17, 4 - scores, scores)
+    changed = chances(later, later > 1.96)
+    np.testing.assert_allclose(changed[:, :4], usual[:, :4], atol=1e-9)
+    assert np.abs(changed[:, 4:] - usual[:, 4:]).max() > 1e-3
+
+    # No feature of location 0 sees these labels, so they reach it only through the fit.
+    relabelled = scores > 1.96
+    relabelled[1:, :7] = True
+    assert np.abs(chances(scores, relabelled)[0] - usual[0]).max() > 1e-3
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(mixtures, "_MAX_PASSES", 1)
+    monkeypatch.setattr(demand, "_MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="mixture"):
+        mixtures.gaussian_mixture(frame(spark, XY, [(0, 0), (5, 1), (9, 9)]), k=2, least_sd=1)
+    with pytest.raises(ArithmeticError, match="Poisson"):
+        demand.poisson_rates(frame(spark, "near int, pickups long", [(0, 1), (1, 500)]), ["near"])

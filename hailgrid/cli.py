@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 from hailgrid.plans import catalog
 from hailgrid.plans.hot_spot_runs import ANALYSES, parse_requests, run_analyses
+from hailgrid.plans.ingest import clean_export
 from hailgrid.plans.layers import landmark_centres
-from hailgrid.plans.study_runs import run_colocation_study
+from hailgrid.plans.study_runs import MAP_NAME, SVG_MAP_NAME, run_colocation_study, run_export_study
 from hailgrid.sources import tables
+from hailgrid.sources.delimited import CSV_DIALECT
 from hailgrid.streaming.alerts import DemandSurges, LandmarkBursts
 from hailgrid.streaming.counts import BusiestLocations, LiveHotCells, ZoneHourlyCounts
 from hailgrid.streaming.ingest import TripFileIngest, line_stream
@@ -50,13 +52,19 @@ def _parser() -> ArgumentParser:
     analyze.add_argument("output_base", help="analysis i, from 0, is written to this path followed by i")
     analyze.add_argument("requests", nargs="+", help=f"any number of: {usages}")
 
-    study = command("study", _study)
+    study, export_study = command("study", _study), command("export-study", _export_study)
     study.add_argument("points", help="headerless lon,lat files")
-    study.add_argument("landmarks", help="a folder of shapefiles")
-    study.add_argument("output", help="the folder for the map and the report")
-
-    for reader in (analyze, study):
-        reader.add_argument("--strict", action="store_true", help="stop on an unreadable row instead of dropping it")
+    export_study.add_argument("export", help="the files of the raw export")
+    for own, map_name in ((study, MAP_NAME), (export_study, SVG_MAP_NAME)):
+        own.add_argument("landmarks", help="a folder of shapefiles")
+        own.add_argument("output", help="the folder for the map and the report")
+        own.add_argument("--map", default=map_name, help="the map's file name, .png or .svg (default: %(default)s)")
+    for reader in (analyze, study, export_study):
+        reader.add_argument("--strict", action="store_true", help="stop on unreadable input instead of dropping it")
+
+    clean = command("clean", _clean)
+    clean.add_argument("export", help="the files of the raw export")
+    clean.add_argument("output", help="a new folder for headerless lon,lat files")
 
     command("list", _list)
 
@@ -71,7 +79,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("folder", help="the job's checkpoint and tables; give the same one to resume")
     stream.add_argument("--data-dir", help="the folder of Parquet tables, for jobs that need zones or landmarks")
-    stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
+    ending.add_argument("--close", action="store_true", help="the feed has ended: also assess its last hours")
     return parser
 
 
@@ -93,7 +103,20 @@ def _analyze(parser: ArgumentParser, options: Namespace) -> None:
 def _study(parser: ArgumentParser, options: Namespace) -> None:
     """Draw the landmark heat map, then write the co-location report."""
     on_invalid = "error" if options.strict else "drop"
-    run_colocation_study(_session(), options.points, options.landmarks, options.output, on_invalid).show()
+    run_colocation_study(_session(), options.points, options.landmarks, options.output, on_invalid, options.map).show()
+
+
+def _export_study(parser: ArgumentParser, options: Namespace) -> None:
+    """Clean a raw trip export, draw its landmark heat map, then write its co-location report."""
+    on_invalid = "error" if options.strict else "drop"
+    run_export_study(_session(), options.export, options.landmarks, options.output, on_invalid, options.map).show()
+
+
+def _clean(parser: ArgumentParser, options: Namespace) -> None:
+    """Cut a raw trip export down to its pickup coordinates, without header lines."""
+    cleaned = clean_export(_session(), options.export)
+    cleaned.points.write.csv(options.output, **CSV_DIALECT)
+    print(f"{options.output}: {cleaned.rows} lines, without {cleaned.headers} header lines")
 
 
 def _list(parser: ArgumentParser, options: Namespace) -> None:
@@ -124,4 +147,4 @@ def _stream(parser: ArgumentParser, options: Namespace) -> None:
     spark = _session()
     job = make_job(spark, options.folder, *([load_static(spark, options.data_dir)] if load_static else []))
     job.start(source(spark, options.inbox), options.every).awaitTermination()
-    job.result().show()
+    (job.close() if options.close else job.result()).show()

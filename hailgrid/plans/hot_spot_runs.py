@@ -15,6 +15,7 @@ from hailgrid.operators.zones import count_by_zone
 from hailgrid.sources import delimited, records
 from hailgrid.sources.folders import Folder
 from hailgrid.sources.records import OnInvalid
+from hailgrid.workspace import scratch_scope
 
 
 def run_hot_zones(
@@ -27,7 +28,9 @@ def run_hot_zones(
     if not Folder(spark, output).exists():
         pickups = records.located_trips(delimited.read_trips(spark, trips_path).select("pickup_point"), on_invalid)
         zones = records.zone_boxes(delimited.read_zones(spark, zones_path), on_invalid)
-        delimited.write_report(count_by_zone(pickups, zones), output, ["rectangle"], ["rectangle", "count"], "ignore")
+        with scratch_scope():
+            counts = count_by_zone(pickups, zones)
+            delimited.write_report(counts, output, ["rectangle"], ["rectangle", "count"], "ignore")
     return delimited.read_report(spark, output, "rectangle string, count bigint")
 
 
@@ -47,7 +50,8 @@ def run_hot_cells(
     trips = delimited.read_trips(spark, trips_path).select("pickup_time", "pickup_point")
     cube = count_by_cell(records.timed_trips(trips, on_invalid), grid)
     best = top_rows(neighbor_sums(cube, grid), hottest_first(grid), k)
-    delimited.write_report(best, output, ["place"], list(grid.axes), "overwrite")
+    with scratch_scope():
+        delimited.write_report(best, output, ["place"], list(grid.axes), "overwrite")
     return delimited.read_report(spark, output, ", ".join(f"{axis} int" for axis in grid.axes))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid import city
@@ -13,17 +13,26 @@ from hailgrid.functions.planar import BOX_COLUMNS
 from hailgrid.functions.text import label, parse_rect, parse_timestamp
 from hailgrid.operators.grid import assign_cells
 from hailgrid.operators.sampling import stratified_sample
-from hailgrid.sources import delimited, records, shapefile, tables
+from hailgrid.sources import delimited, records, tables
+from hailgrid.sources.shapefile import Shapefiles
 from hailgrid.workspace import materialize, output_path, save_table
 
-logger = logging.getLogger(__name__)
 
+class CleanExport(NamedTuple):
+    """The pickup coordinates ``x, y`` of an export, their number of ``rows``, and how many ``headers`` went."""
 
-def clean_export(spark: SparkSession, export_path: str) -> DataFrame:
-    """The raw export's pickup coordinates ``x, y`` without header lines. Their number is logged."""
-    points = materialize(delimited.read_export_points(spark, export_path))
-    logger.info("%d rows of %s remain without its header lines", points.count(), export_path)
-    return points
+    points: DataFrame
+    rows: int
+    headers: int
+
+
+def clean_export(spark: SparkSession, export_path: str) -> CleanExport:
+    """Cut the raw export down to its pickup coordinates, without header lines. Rows are counted on the way."""
+    export, (before, after) = delimited.read_export(spark, export_path), (Observation(), Observation())
+    lines = export.selectExpr("c5 AS x", "c6 AS y").observe(before, F.expr("count(*) AS rows"))
+    points = delimited.drop_header_rows(lines, delimited.first_line(export, ["c5", "c6"]))
+    points = materialize(points.observe(after, F.expr("count(*) AS rows")))
+    return CleanExport(points, after.get["rows"], before.get["rows"] - after.get["rows"])
 
 
 def run_trip_ingest(lines: DataFrame, output: str) -> DataFrame:
@@ -119,7 +128,7 @@ def load_zone_catalog(spark: SparkSession, data_dir: str, output: str | None = N
 
 def audit_shapefile_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every shapefile set of the folder tree, whether it can be loaded and if not, why."""
-    return shapefile.audit_sets(tables.load(spark, data_dir, "survey_files"))
+    return Shapefiles(tables.load(spark, data_dir, "survey_files")).audit()
 
 
 def run_shapefile_ingest(files: DataFrame, output: str) -> DataFrame:
@@ -127,10 +136,9 @@ def run_shapefile_ingest(files: DataFrame, output: str) -> DataFrame:
 
     Returns the geometry table. The attributes NAME and KIND also become the columns ``site_name`` and ``kind``.
     """
-    save_table(shapefile.audit_sets(files).where("status != 'sound'").drop("records"), f"{output}/rejected_sets")
-    geometries = shapefile.read_geometries(files).selectExpr(
-        "*", "attributes['NAME'] AS site_name", "attributes['KIND'] AS kind"
-    )
+    sets = Shapefiles(files)
+    save_table(sets.audit().where("status != 'sound'").drop("records"), f"{output}/rejected_sets")
+    geometries = sets.geometries().selectExpr("*", "attributes['NAME'] AS site_name", "attributes['KIND'] AS kind")
     return save_table(geometries, f"{output}/geometries")
 
 
@@ -146,7 +154,7 @@ def ingest_shapefile_geometries(spark: SparkSession, data_dir: str, output: str
 
 def ingest_shapefile_polygons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the folder tree's single polygons; return each with its holes, vertices and projected area."""
-    polygons = shapefile.read_polygons(tables.load(spark, data_dir, "survey_files"))
+    polygons = Shapefiles(tables.load(spark, data_dir, "survey_files")).polygons()
     return (
         save_table(polygons, output_path(spark, output, "polygons"))
         .withColumn("pieces", F.array("rings"))

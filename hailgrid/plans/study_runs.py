@@ -12,10 +12,11 @@ from hailgrid.operators.extents import Extent, measure_points, measure_shapes
 from hailgrid.operators.geometry import centres_of, projected_polygons
 from hailgrid.operators.raster import Canvas, landmark_map
 from hailgrid.operators.ripley import colocation
+from hailgrid.plans.ingest import clean_export
 from hailgrid.sources import delimited, images, records, shapefile
 from hailgrid.sources.folders import Folder
 from hailgrid.sources.records import OnInvalid
-from hailgrid.workspace import materialize, small_table
+from hailgrid.workspace import materialize, scratch_scope, small_table
 
 # The report's columns, with the titles in its header line.
 REPORT_TITLES = {
@@ -26,27 +27,37 @@ REPORT_TITLES = {
 }
 
 MAP_NAME = "colocation_map.png"
+SVG_MAP_NAME = "colocation_map.svg"
 REPORT_NAME = "colocation_report"
 _IMAGE_WRITERS = {"png": images.write_png, "svg": images.write_svg}
 _SUMMARY_SCHEMA = (
     "output_name string, landmarks bigint, points bigint, xmin double, ymin double, xmax double, ymax double, "
     "colocated_radii int"
 )
+_STAGES_SCHEMA = (
+    "stage string, rows_used bigint, rows_dropped bigint, landmarks bigint, pairs bigint, colocated_radii int"
+)
 
 
 class Study:
     """Pickups and landmarks, parsed and projected once for any number of maps and reports."""
 
     def __init__(self, coordinates: DataFrame, shapefile_folder: str, on_invalid: OnInvalid = "drop"):
-        """``coordinates`` has the longitude in ``x`` and the latitude in ``y``, as text or as numbers."""
+        """``coordinates`` has the longitude in ``x`` and the latitude in ``y``, as text or as numbers.
+
+        Unreadable points and unsound shapefile sets are left out, or stop the study if ``on_invalid`` is "error".
+        """
+        sets = shapefile.Shapefiles(shapefile.read_folder(coordinates.sparkSession, shapefile_folder))
+        sets.check(on_invalid)
+        self.landmarks = materialize(sets.geometries().where(is_usable()).select("geom_type", "pieces"))
+        self.polygons = projected_polygons(self.landmarks)
         text = coordinates.selectExpr("string(x) AS x", "string(y) AS y")
         degrees = records.decimal_positions(text, "x", "y", on_invalid).selectExpr(
             "double(lon) AS lon", "double(lat) AS lat"
         )
-        self.points = materialize(degrees.withColumns(to_web_mercator()).select("x", "y"))
-        shapes = shapefile.read_geometries(shapefile.read_folder(coordinates.sparkSession, shapefile_folder))
-        self.landmarks = materialize(shapes.where(is_usable()).select("geom_type", "pieces"))
-        self.polygons = projected_polygons(self.landmarks)
+        self.points = degrees.withColumns(to_web_mercator()).select("x", "y")
+        if on_invalid == "error":
+            self.store_points()
 
     @classmethod
     def of_point_files(
@@ -62,6 +73,14 @@ class Study:
         """A study of the pickups in the raw trip export."""
         return cls(delimited.read_export_points(spark, export_path), shapefile_folder, on_invalid)
 
+    def store_points(self) -> None:
+        """Parse the points now, for a study that reads them more than once. A map alone does not."""
+        self.points = materialize(self.points)
+
+    def points_in_view(self) -> int:
+        """How many points the map shows."""
+        return self.points.where(self.viewport.box.holds()).count() if self.viewport.rows else 0
+
     @cached_property
     def viewport(self) -> Extent:
         """What the map shows: the extent of the landmark polygons."""
@@ -78,11 +97,20 @@ class Study:
 
     def write_report(self, output: str) -> DataFrame:
         """Write Ripley's L around the landmarks' centroids at ten radii as CSV; return it with its pairs."""
+        self.store_points()
         statistics = colocation(self.points, materialize(centres_of(self.landmarks)))
         report = materialize(statistics.select("step", "distance_m", "pairs", "observed_l", "difference", "status"))
         write_colocation_csv(report, output)
         return report
 
+    def write_all(self, folder: Folder, map_name: str) -> DataFrame:
+        """Write the map, the report and then a ``_SUCCESS`` file; return the report."""
+        self.store_points()
+        self.write_map(folder.path, map_name)
+        report = self.write_report(f"{folder.path}/{REPORT_NAME}")
+        folder.publish_text("_SUCCESS")
+        return report
+
 
 def write_colocation_csv(statistics: DataFrame, output: str) -> DataFrame:
     """Write the rows of ``ripley.colocation`` as a CSV report with a header, and return its lines."""
@@ -92,28 +120,62 @@ def write_colocation_csv(statistics: DataFrame, output: str) -> DataFrame:
 
 
 def run_colocation_study(
-    spark: SparkSession, points_path: str, shapefile_folder: str, output: str, on_invalid: OnInvalid = "drop"
+    spark: SparkSession,
+    points_path: str,
+    shapefile_folder: str,
+    output: str,
+    on_invalid: OnInvalid = "drop",
+    map_name: str = MAP_NAME,
 ) -> DataFrame:
     """Write the map, the report and then a ``_SUCCESS`` file to ``output``; return what each of the two used.
 
     The folder must not hold an earlier study.
     """
-    folder = Folder(spark, output)
-    if folder.exists(REPORT_NAME) or folder.exists("_SUCCESS"):
-        raise FileExistsError(f"{output} already holds a study")
-    study = Study.of_point_files(spark, points_path, shapefile_folder, on_invalid)
-    study.write_map(output)
-    report = study.write_report(f"{folder.path}/{REPORT_NAME}")
-    folder.publish_text("_SUCCESS")
 
     def bounds(extent: Extent) -> tuple:
         return extent.box if extent.rows else (None,) * 4
 
-    viewport, everything = study.viewport, measure_points(study.points)
-    in_view = study.points.where(viewport.box.holds()).count() if viewport.rows else 0
-    colocated = report.where("status = 'Co-located'").count()
-    summary = [
-        ("map", viewport.rows, in_view, *bounds(viewport), None),
-        ("report", study.landmarks.count(), everything.rows, *bounds(everything), colocated),
-    ]
+    folder = _unused_folder(spark, output)
+    with scratch_scope():
+        study = Study.of_point_files(spark, points_path, shapefile_folder, on_invalid)
+        colocated = study.write_all(folder, map_name).where("status = 'Co-located'").count()
+        viewport, everything = study.viewport, measure_points(study.points)
+        summary = [
+            ("map", viewport.rows, study.points_in_view(), *bounds(viewport), None),
+            ("report", study.landmarks.count(), everything.rows, *bounds(everything), colocated),
+        ]
     return small_table(spark, summary, _SUMMARY_SCHEMA)
+
+
+def run_export_study(
+    spark: SparkSession,
+    export_path: str,
+    shapefile_folder: str,
+    output: str,
+    on_invalid: OnInvalid = "drop",
+    map_name: str = SVG_MAP_NAME,
+) -> DataFrame:
+    """Clean a raw trip export and study it like ``run_colocation_study``; return what each ``stage`` used.
+
+    ``rows_dropped`` counts from the export's lines, and ``pairs`` are those within the largest radius.
+    """
+    folder = _unused_folder(spark, output)
+    with scratch_scope():
+        cleaned = clean_export(spark, export_path)
+        study = Study(cleaned.points, shapefile_folder, on_invalid)
+        findings = ["coalesce(max(pairs), 0)", "count_if(status = 'Co-located')"]
+        found = study.write_all(folder, map_name).selectExpr(*findings).first()
+        stages = [
+            ("clean", cleaned.rows, None, None, None),
+            ("map", study.points_in_view(), study.viewport.rows, None, None),
+            ("report", study.points.count(), study.landmarks.count(), *found),
+        ]
+    rows = [(stage, used, cleaned.rows + cleaned.headers - used, *rest) for stage, used, *rest in stages]
+    return small_table(spark, rows, _STAGES_SCHEMA)
+
+
+def _unused_folder(spark: SparkSession, output: str) -> Folder:
+    folder = Folder(spark, output)
+    if folder.exists(REPORT_NAME) or folder.exists("_SUCCESS"):
+        raise FileExistsError(f"{output} already holds a study")
+    return folder

@@ -1,14 +1,16 @@
 """Shapefile folders as tables.
 
-The input is a table of files (``file_path, file_bytes``). Spark pairs the members of each set by their path, a
-task checks the set and cuts it into raw records, and the records are spread evenly before they are decoded, so one
-large set doesn't hold up the job. A broken set gets a status and never stops it.
+The input is a table of files (``file_path, file_bytes``). The task that reads a file checks it and cuts it into blocks
+of records, once. Spark then judges each set from its members' verdicts, and joins the blocks of shapes and attributes
+by set and number before they are decoded, so no row holds two files and one large set doesn't hold up the job. A
+broken set gets a status and never stops it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,106 +19,165 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailgrid.functions.shapes import PIECES_TYPE, is_usable
-from hailgrid.sources.shapefile_format import Pieces, Unsound, charset_of, decode_shape, split_dbf, split_shp
+from hailgrid.sources.folders import Folder
+from hailgrid.sources.records import OnInvalid
+from hailgrid.sources.shapefile_format import (
+    DEFAULT_CHARSET,
+    Pieces,
+    Unsound,
+    charset_of,
+    decode_shape,
+    split_dbf,
+    split_shp,
+)
+from hailgrid.workspace import materialize, small_table
+
+logger = logging.getLogger(__name__)
 
 MEMBER_ENDINGS = ("shp", "shx", "dbf", "prj", "cst")
 
-_RECORDS_PER_BATCH = 2048
-_AUDIT = pa.schema({"set_path": pa.string(), "files": pa.int32(), "status": pa.string(), "records": pa.int64()})
-_RAW_RECORD = pa.schema(
+_RECORDS_PER_BLOCK = 512
+_BLOCKS_PER_BATCH = 64
+_SETS_SHOWN = 5
+# Each file gives one row without a `block`, which has its verdict, and one row for each block of its records.
+_PART = pa.schema(
     {
         "set_path": pa.string(),
-        "record_no": pa.int32(),
-        "shape": pa.binary(),
-        "attributes": pa.map_(pa.string(), pa.string()),
+        "ending": pa.string(),
+        "fault": pa.string(),
+        "records": pa.int64(),
+        "charset": pa.string(),
+        "block": pa.int32(),
+        "contents": pa.list_(pa.binary()),
+        "fields": pa.list_(pa.struct({"name": pa.string(), "start": pa.int32(), "end": pa.int32()})),
     }
 )
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The members of all shapefile sets in and below a folder, as a table of files."""
-    endings = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEMBER_ENDINGS)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{endings}}}")
-    return files.selectExpr("path AS file_path", "content AS file_bytes")
+    """The members of all shapefile sets in and below a folder, as a table of files.
 
-
-def audit_sets(files: DataFrame) -> DataFrame:
-    """One row per set: ``set_path``, its number of ``files``, its ``status``, and its ``records`` if sound.
-
-    The status is the first that applies of missing_shp, missing_dbf, ambiguous, bad_shp, unsupported_type,
-    bad_dbf, count_mismatch and sound.
+    Spark's reader skips empty files, and everything with a name that starts with ``_`` or a dot. So those come from
+    a listing of the folder instead: the empty ones as they are, and the hidden ones with null for their bytes.
     """
-    return _pair_members(files).mapInArrow(_audit, from_arrow_schema(_AUDIT))
-
-
-def read_geometries(files: DataFrame) -> DataFrame:
-    """One row per record of each sound set: ``set_path, record_no``, the shape, and a map of ``attributes``."""
-    records = _pair_members(files).where("fault IS NULL").mapInArrow(_cut_records, from_arrow_schema(_RAW_RECORD))
-    schema = f"{records.drop('shape').schema.toDDL()}, geom_type string, pieces {PIECES_TYPE}"
-    shapes = records.hint("rebalance", "set_path", "record_no").mapInArrow(_decode_shapes, schema)
-    return shapes.select("set_path", "record_no", "geom_type", "pieces", "attributes")
-
-
-def read_polygons(files: DataFrame) -> DataFrame:
-    """One row per single polygon of the usable records: its ``polygon_no`` and its ``rings``, outer first."""
-    polygons = read_geometries(files).where("geom_type = 'polygon'").where(is_usable())
-    pieces = polygons.selectExpr("set_path", "record_no", "posexplode(pieces) AS (polygon_no, rings)", "attributes")
-    return pieces.withColumn("polygon_no", F.expr("polygon_no + 1"))
-
-
-def _pair_members(files: DataFrame) -> DataFrame:
-    """One row per set, with the bytes that decoding needs, and a ``fault`` if members are missing or doubled."""
-    members = files.selectExpr(
-        r"regexp_replace(file_path, r'\.[^.]*\z', '') AS set_path",
-        r"lower(regexp_extract(file_path, r'\.([^.]*)\z')) AS ending",
-        "file_bytes",
-    ).where(F.col("ending").isin(*MEMBER_ENDINGS))
-    fault = """CASE
-        WHEN count_if(ending = 'shp') = 0 THEN 'missing_shp'
-        WHEN count_if(ending = 'dbf') = 0 THEN 'missing_dbf'
-        WHEN count_if(ending IN ('shp', 'dbf')) > 2 THEN 'ambiguous' END"""
-    contents = [F.expr(f"max(file_bytes) FILTER (WHERE ending = '{name}') AS {name}") for name in ("shp", "dbf", "cst")]
-    return members.groupBy("set_path").agg(F.expr("int(count(*)) AS files"), F.expr(f"{fault} AS fault"), *contents)
-
-
-def _open_set(members: dict) -> tuple[str, int | None, Iterator[dict]]:
-    """A set's status, and if it is sound the number of its records and those records with their shapes still raw."""
-    try:
-        if members["fault"]:
-            raise Unsound(members["fault"])
-        shapes, (fields, rows) = split_shp(members["shp"]), split_dbf(members["dbf"])
-        if len(shapes) != len(rows):
-            raise Unsound("count_mismatch")
-    except Unsound as fault:
-        return str(fault), None, iter(())
-    charset = charset_of(members["cst"])
-
-    def record(number: int, shape: bytes, row: bytes) -> dict:
+    endings = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEMBER_ENDINGS)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{endings}}}")
+    files = files.where("length > 0").selectExpr("path AS file_path", "content AS file_bytes")
+    folder, skipped = Folder(spark, path), []
+    root = folder.absolute_path.rstrip("/")
+    for file_path, size in folder.walk():
+        is_hidden = any(start in file_path.removeprefix(root) for start in ("/_", "/."))
+        if (is_hidden or not size) and file_path.rpartition(".")[2].lower() in MEMBER_ENDINGS:
+            skipped.append((file_path, None if is_hidden else b""))
+    return files.union(small_table(spark, skipped, "file_path string, file_bytes binary")) if skipped else files
+
+
+class Shapefiles:
+    """The sets in a table of files, read and checked once for any number of uses."""
+
+    def __init__(self, files: DataFrame):
+        members = files.selectExpr(
+            r"regexp_replace(file_path, r'\.[^.]*\z', '') AS set_path",
+            r"lower(regexp_extract(file_path, r'\.([^.]*)\z')) AS ending",
+            "file_bytes",
+        ).where(F.col("ending").isin(*MEMBER_ENDINGS))
+        self._parts = materialize(members.mapInArrow(_cut_files, from_arrow_schema(_PART)))
+        status = """CASE
+            WHEN count_if(fault = 'hidden') > 0 THEN 'hidden'
+            WHEN count_if(ending = 'shp') = 0 THEN 'missing_shp'
+            WHEN count_if(ending = 'dbf') = 0 THEN 'missing_dbf'
+            WHEN count_if(ending IN ('shp', 'dbf')) > 2 THEN 'ambiguous'
+            WHEN count(fault) > 0 THEN coalesce(max(fault) FILTER (WHERE ending = 'shp'), max(fault))
+            WHEN min(records) < max(records) THEN 'count_mismatch'
+            ELSE 'sound' END AS status"""
+        totals = ["int(count(*)) AS files", status, "max(records) AS records", "max(charset) AS charset"]
+        self._sets = self._parts.where("block IS NULL").groupBy("set_path").agg(*map(F.expr, totals))
+
+    def audit(self) -> DataFrame:
+        """One row per set: ``set_path``, its number of ``files``, its ``status``, and its ``records`` if sound.
+
+        The status is the first that applies of hidden (see ``read_folder``), missing_shp, missing_dbf, ambiguous,
+        bad_shp, unsupported_type, bad_dbf, count_mismatch and sound.
+        """
+        return self._sets.selectExpr("set_path", "files", "status", "if(status = 'sound', records, NULL) AS records")
+
+    def check(self, on_invalid: OnInvalid) -> None:
+        """Name the first few sets that are not sound: in an error if ``on_invalid`` asks for one, else in the log."""
+        unsound = self._sets.where("status != 'sound'").orderBy("set_path").take(_SETS_SHOWN + 1)
+        if unsound:
+            named = [f"{row.set_path} ({row.status})" for row in unsound[:_SETS_SHOWN]]
+            message = f"Unsound shapefile sets: {', '.join(named)}{' and more' if unsound[_SETS_SHOWN:] else ''}"
+            if on_invalid == "error":
+                raise ValueError(message)
+            logger.warning("%s. They are left out.", message)
+
+    def geometries(self) -> DataFrame:
+        """One row per record of each sound set: ``set_path, record_no``, the shape, and a map of ``attributes``."""
+        shapes = self._parts.where("ending = 'shp'").selectExpr("set_path", "block", "contents AS shapes")
+        rows = self._parts.where("ending = 'dbf'").selectExpr("set_path", "block", "contents AS rows", "fields")
+        sound = self._sets.where("status = 'sound'").select("set_path", "charset")
+        blocks = shapes.join(rows.join(sound, "set_path"), ["set_path", "block"])
+        schema = f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}, attributes map<string, string>"
+        return blocks.mapInArrow(_decode_blocks, schema)
+
+    def polygons(self) -> DataFrame:
+        """One row per single polygon of the usable records: its ``polygon_no`` and its ``rings``, outer first."""
+        usable = self.geometries().where("geom_type = 'polygon'").where(is_usable())
+        pieces = usable.selectExpr("set_path", "record_no", "posexplode(pieces) AS (polygon_no, rings)", "attributes")
+        return pieces.withColumn("polygon_no", F.expr("polygon_no + 1"))
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows can be large, so they are converted one at a time."""
+    return (row for batch in batches for place in range(len(batch)) for row in batch.slice(place, 1).to_pylist())
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (
+        {"set_path": file["set_path"], "ending": file["ending"], **part}
+        for file in _each_row(batches)
+        for part in _parts_of(file["ending"], file["file_bytes"])
+    )
+    while some := list(islice(parts, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _PART)
+
+
+def _parts_of(ending: str, data: bytes | None) -> Iterator[dict]:
+    if data is None:
+        yield {"fault": "hidden"}
+    elif ending not in ("shp", "dbf"):
+        yield {"charset": charset_of(data)} if ending == "cst" else {}
+    else:
+        try:
+            fields, records = split_dbf(data) if ending == "dbf" else (None, split_shp(data))
+        except Unsound as fault:
+            yield {"fault": str(fault)}
+            return
+        yield {"records": len(records)}
+        for block, start in enumerate(range(0, len(records), _RECORDS_PER_BLOCK)):
+            yield {"block": block, "contents": records[start : start + _RECORDS_PER_BLOCK], "fields": fields}
+
+
+def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = (record for block in _each_row(batches) for record in _records_of(block))
+    while some := list(islice(records, 4 * _RECORDS_PER_BLOCK)):
+        paths, numbers, geom_types, shapes, attributes = zip(*some)
+        yield pa.record_batch(
+            {
+                "set_path": pa.array(paths),
+                "record_no": pa.array(numbers, pa.int32()),
+                "geom_type": pa.array(geom_types, pa.string()),
+                "pieces": _pieces_array(shapes),
+                "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string())),
+            }
+        )
+
+
+def _records_of(block: dict) -> Iterator[tuple]:
+    charset, fields = block["charset"] or DEFAULT_CHARSET, [field.values() for field in block["fields"]]
+    for number, shape, row in zip(count(block["block"] * _RECORDS_PER_BLOCK + 1), block["shapes"], block["rows"]):
         texts = [(name, row[start:end].decode(charset, "replace").strip(" ") or None) for name, start, end in fields]
-        return {"set_path": members["set_path"], "record_no": number, "shape": shape, "attributes": texts}
-
-    return "sound", len(rows), map(record, range(1, len(rows) + 1), shapes, rows)
-
-
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = batch.to_pylist()
-        for members in sets:
-            members["status"], members["records"], _ = _open_set(members)
-        yield pa.RecordBatch.from_pylist(sets, _AUDIT)
-
-
-def _cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for members in batch.to_pylist() for record in _open_set(members)[2])
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _RAW_RECORD)
-
-
-def _decode_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        geom_types, shapes = zip(*map(decode_shape, batch["shape"].to_pylist()))
-        decoded = batch.drop_columns("shape").append_column("geom_type", pa.array(geom_types, pa.string()))
-        yield decoded.append_column("pieces", _pieces_array(shapes))
+        yield block["set_path"], number, *decode_shape(shape), texts
 
 
 def _pieces_array(shapes: Sequence[Pieces | None]) -> pa.Array:

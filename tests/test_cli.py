@@ -29,6 +29,15 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path, capsys
     assert "2012-01-05 10:00:00" in capsys.readouterr().out
 
 
+def test_closing_the_surge_job_assesses_the_last_hours(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    trips = as_table("cab_trips", [trip_row(trip, "2012-01-05 10:20:00", "2012-01-05 11:00") for trip in range(3)])
+    pq.write_table(trips, tmp_path / "inbox/trips.parquet")
+    for ending in ([], ["--close"]):
+        cli.main(["stream", "surges", f"{tmp_path}/inbox", f"{tmp_path}/job", *ending])
+        assert ("2012-01-05 10:00:00" in capsys.readouterr().out) == bool(ending)
+
+
 @pytest.mark.parametrize(
     "command", ["", "run cells.missing data", "run cells.gi_star_scores data --output out", "stream bursts inbox job"]
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from pathlib import Path
 
 import pytest
@@ -100,14 +99,14 @@ def test_strict_runs_stop_and_leave_nothing_that_passes_for_a_report(spark, tmp_
     assert len(report_lines(tmp_path / "cells")) == 2
 
 
-def test_only_exact_repeats_of_the_first_line_are_headers(spark, tmp_path, caplog):
+def test_only_exact_repeats_of_the_first_line_are_headers(spark, tmp_path):
     write_lines(tmp_path / "export/0 empty.csv", [])
     write_lines(tmp_path / "export/1 first.csv", ["h,h,h,h,h,X,Y", *["a,b,c,d,e, 1 ,2"] * 50, "a,b,c,d,e,,2"])
     write_lines(tmp_path / "export/2.csv", ["h,h,h,h,h,x,y", *["a,b,c,d,e,3,4,more"] * 99, "other,,,,,X,Y"])
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), caplog.at_level(logging.INFO, "hailgrid"):
-        points = ingest.clean_export(spark, f"{tmp_path}/export")
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        points, rows, headers = ingest.clean_export(spark, f"{tmp_path}/export")
     assert tuples(points.groupBy("x", "y").count()) == [(None, "2", 1), (" 1 ", "2", 50), ("3", "4", 99), ("x", "y", 1)]
-    assert "151 rows" in caplog.text
+    assert (rows, headers) == (151, 2)
     assert delimited.read_export_points(spark, f"{tmp_path}/export", header=("3", "4")).count() == 54
 
 
@@ -141,6 +140,31 @@ def test_a_study_writes_map_report_and_then_its_marker(spark, tmp_path, landmark
     assert not (tmp_path / "strict").exists()
 
 
+def test_an_unsound_set_stops_a_strict_study_and_is_logged_otherwise(spark, tmp_path, landmarks, caplog):
+    points = write_lines(tmp_path / "points.csv", ["-73.95,40.75"])
+    for name, data in shapefile_set("cut", 5, [[ring(0, 0, 1)]]):
+        Path(landmarks, name).write_bytes(data[:-8])
+    with pytest.raises(ValueError, match=r"cut \(bad_shp\)"):
+        run_colocation_study(spark, points, landmarks, f"{tmp_path}/strict", on_invalid="error")
+    assert not (tmp_path / "strict").exists()
+    assert Study.of_point_files(spark, points, landmarks).landmarks.count() == 2
+    assert "cut (bad_shp)" in caplog.text
+
+
+def test_the_command_line_cleans_and_studies_an_export(spark, tmp_path, landmarks, capsys):
+    fields = ["X,Y", "-73.95,40.75", "X,Y", "-74.2,40.6", "n/a,1"]
+    export = write_lines(tmp_path / "export.csv", [f"a,b,c,d,e,{pair}" for pair in fields])
+    cli.main(["clean", export, f"{tmp_path}/points"])
+    assert "3 lines, without 2 header lines" in capsys.readouterr().out
+    assert report_lines(tmp_path / "points") == ["-73.95,40.75", "-74.2,40.6", "n/a,1"]
+
+    cli.main(["export-study", export, landmarks, f"{tmp_path}/study"])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ("|clean|3|2|NULL|NULL|NULL|", "|map|1|4|1|NULL|NULL|", "|report|2|3|2|1|"))
+    assert read_svg((tmp_path / "study/colocation_map.svg").read_text())[:2] == (1000, 1000)
+    assert len(report_lines(tmp_path / "study/colocation_report")) == 11 and (tmp_path / "study/_SUCCESS").exists()
+
+
 def test_a_study_of_a_dataframe(spark, tmp_path, landmarks):
     study = Study(frame(spark, "X double, Y double", [(-73.95, 40.75), (-73.91, 40.71)]), landmarks)
     pixels = study.write_map(str(tmp_path), "map.svg", size=50)

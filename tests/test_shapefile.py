@@ -11,7 +11,7 @@ import pytest
 from hailgrid.functions.earth import project_box
 from hailgrid.functions.planar import Box
 from hailgrid.plans import ingest
-from hailgrid.sources import shapefile
+from hailgrid.sources.shapefile import Shapefiles, read_folder
 from tests.support.awkward import ring, write_tables
 from tests.support.session import frame, tuples
 from tests.support.shapefiles import dbf, read_shp, shapefile_set, shp
@@ -28,7 +28,7 @@ def test_a_file_spelled_out_from_the_format_description(spark, tmp_path):
     (tmp_path / "deep/one.v2.SHP").write_bytes(bytes.fromhex(header + record))
     (tmp_path / "deep/one.v2.dbf").write_bytes(bytes.fromhex(table + field) + b" Caf\xe9 ")
     (tmp_path / "deep/notes.txt").write_text("not a member")
-    (row,) = shapefile.read_geometries(shapefile.read_folder(spark, str(tmp_path))).collect()
+    (row,) = Shapefiles(read_folder(spark, str(tmp_path))).geometries().collect()
     assert row.set_path.endswith("deep/one.v2")
     assert row[1:] == (1, "point", [[[(-74.0, 40.5)]]], {"NAME": "Café"})
 
@@ -57,11 +57,34 @@ def test_every_fault_gets_its_status(spark):
         ("count_mismatch", {"shp": shapes, "dbf": dbf([])}),
     ]
     files = [(f"d.{i:02}/s.{end}", data) for i, (_, members) in enumerate(cases) for end, data in members.items()]
-    audit = tuples(shapefile.audit_sets(frame(spark, FILES, files + [("shp", b""), ("x.shp/readme", b"")])))
+    audit = tuples(Shapefiles(frame(spark, FILES, files + [("shp", b""), ("x.shp/readme", b"")])).audit())
     assert [row[2] for row in audit] == [status for status, _ in cases]
     assert audit[:2] == [("d.00/s", 3, "sound", 2), ("d.01/s", 1, "missing_shp", None)]
 
 
+def test_hidden_and_empty_members_of_a_folder_are_reported(spark, tmp_path):
+    folder = tmp_path / "_top"
+    (folder / ".old").mkdir(parents=True)
+    for stem in ("_parks", ".old/parks", "cut short", "sound"):
+        for name, data in shapefile_set(stem, 5, [[ring(0, 0, 1)]]):
+            (folder / name).write_bytes(b"" if name == "cut short.shp" else data)
+    (folder / "sound.prj").touch()
+    audit = tuples(Shapefiles(read_folder(spark, str(folder))).audit(), "set_path", "files", "status")
+    assert [(path.partition("_top/")[2], *rest) for path, *rest in audit] == [
+        (".old/parks", 2, "hidden"),
+        ("_parks", 2, "hidden"),
+        ("cut short", 2, "bad_shp"),
+        ("sound", 3, "sound"),
+    ]
+
+
+def test_the_blocks_of_a_large_set_pair_up(spark):
+    files = shapefile_set("many", 8, [[[(number / 100, 1)]] for number in range(1300)])
+    records = Shapefiles(frame(spark, FILES, files)).geometries()
+    found = tuples(records.selectExpr("record_no", "pieces[0][0][0].lon", "attributes['NAME']"))
+    assert found == [(number + 1, number / 100, f"Site {number}") for number in range(1300)]
+
+
 def test_random_damage_never_stops_the_job(spark):
     chance, files = random.Random(8), []
     for number in range(600):
@@ -70,9 +93,10 @@ def test_random_damage_never_stops_the_job(spark):
             damaged[chance.randrange(len(data))] = chance.randrange(256)
             files.append((path, bytes(damaged)))
         files.append((f"{number}.cst", chance.choice([b"", b"\xff\x00", b"hex", b"idna", b"utf-16", b"UTF-8\r\n"])))
-    sound = shapefile.audit_sets(frame(spark, FILES, files)).where("status = 'sound'")
+    sets = Shapefiles(frame(spark, FILES, files))
+    sound = sets.audit().where("status = 'sound'")
     assert 0 < sound.count() < 600
-    assert tuples(shapefile.read_geometries(frame(spark, FILES, files)), "set_path") == tuples(sound, "set_path")
+    assert tuples(sets.geometries(), "set_path") == tuples(sound, "set_path")
 
 
 def test_ingest_of_all_types_charsets_and_holes(spark, tmp_path):
@@ -103,12 +127,12 @@ def test_ingest_of_all_types_charsets_and_holes(spark, tmp_path):
 
 def test_the_sample_decodes_like_a_plain_reader(spark, sample_dir):
     path = f"{sample_dir}/survey_files.parquet"
-    files = spark.read.parquet(path)
+    sets = Shapefiles(spark.read.parquet(path))
     contents = {name.lower(): data for name, data in zip(*pq.read_table(path).to_pydict().values())}
     expected = [
         (stem, number, *shape)
-        for (stem,) in tuples(shapefile.audit_sets(files).where("status = 'sound'"), "set_path")
+        for (stem,) in tuples(sets.audit().where("status = 'sound'"), "set_path")
         for number, shape in enumerate(read_shp(contents[f"{stem}.shp".lower()]), start=1)
     ]
     assert len(expected) > 100
-    assert tuples(shapefile.read_geometries(files).drop("attributes")) == expected
+    assert tuples(sets.geometries().drop("attributes")) == expected

@@ -2,20 +2,37 @@
 
 They are defined in SQL, so Spark inlines them into the calling query and no Python worker is involved. Like
 their Python counterparts, they give null for unreadable text and never raise an error.
+
+A join on ``rect_contains`` or ``cells_adjacent`` alone tests every pair of rows. Three functions give such joins an
+equality to hash on. A point in a rectangle shares exactly one of its ``point_buckets`` with the ``rect_buckets`` of
+the corners, which are at most 81 of a size that suits the rectangle. And ``cell_block`` lists the 27 cells that are
+adjacent to a cell. See ``hailgrid.plans.analyst`` for both joins.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import SparkSession
 
 from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.text import NUMBER_PATTERN, TIME_PATTERN
 
 _POINT = "struct<x: double, y: double>"
+_BUCKET = "struct<level: int, x: bigint, y: bigint>"
+
+# The buckets of level 0 are about 50 m wide, and those of the last level 128 degrees.
+_FINEST = sql_double(2**-11)
+_LEVEL_FACTOR = 8
+_LEVELS = 7
 
 
 def _definitions(step: float) -> list[str]:
     """Each function may use those before it."""
+    side = f"({_FINEST} * pow({_LEVEL_FACTOR}, level))"
+    at_each_level = ", ".join(f"bucket_at({level}, p.x, p.y)" for level in range(_LEVELS))
+    offsets = itertools.product((-1, 0, 1), repeat=3)
+    block = ", ".join(f"named_struct('x', x + {dx}, 'y', y + {dy}, 'z', z + {dz})" for dx, dy, dz in offsets)
     return [
         "strip_parens(text string) RETURNS string RETURN replace(replace(text, '('), ')')",
         f"""parse_timestamp(text string) RETURNS timestamp_ntz
@@ -44,6 +61,19 @@ def _definitions(step: float) -> list[str]:
             RETURN signum(a.x - p.x) * signum(b.x - p.x) <= 0 AND signum(a.y - p.y) * signum(b.y - p.y) <= 0""",
         """rect_contains(rectangle string, point string) RETURNS boolean
             RETURN between_corners(parse_corner(rectangle, 1), parse_corner(rectangle, 2), parse_point(point))""",
+        f"""bucket_at(level int, x double, y double) RETURNS {_BUCKET}
+            RETURN named_struct('level', level, 'x', floor(x / {side}), 'y', floor(y / {side}))""",
+        f"""point_buckets(p {_POINT}) RETURNS array<{_BUCKET}>
+            RETURN if(p IS NULL, array(), array({at_each_level}))""",
+        f"""buckets_between(a {_BUCKET}, b {_BUCKET}) RETURNS array<{_BUCKET}>
+            RETURN flatten(transform(sequence(a.x, b.x), i -> transform(sequence(a.y, b.y),
+                                     j -> named_struct('level', a.level, 'x', i, 'y', j))))""",
+        f"""rect_level(a {_POINT}, b {_POINT}) RETURNS int
+            RETURN int(log({_LEVEL_FACTOR}, greatest(abs(a.x - b.x), abs(a.y - b.y), {_FINEST}) / {_FINEST}))""",
+        f"""rect_buckets(a {_POINT}, b {_POINT}) RETURNS array<{_BUCKET}>
+            RETURN coalesce(buckets_between(bucket_at(rect_level(a, b), a.x, a.y),
+                                            bucket_at(rect_level(a, b), b.x, b.y)), array())""",
+        f"cell_block(x int, y int, z int) RETURNS array<struct<x: int, y: int, z: int>> RETURN array({block})",
         """gi_star(block_sum double, mean double, sd double, n double, w double) RETURNS double
             RETURN try_divide(block_sum - w * mean, if(n > w, sd * sqrt(try_divide(n * w - w * w, n - 1)), NULL))""",
     ]

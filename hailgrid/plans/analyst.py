@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid import city
 from hailgrid.functions.sql import register_functions
 from hailgrid.functions.statistics import SIGNIFICANT_SCORE
+from hailgrid.operators.grid import Grid
 from hailgrid.sources import tables
 from hailgrid.workspace import materialize
 
@@ -72,6 +73,46 @@ _HOT_CELLS_PER_ZONE = """
     WHERE between_corners(a, b, centre)
     GROUP BY rectangle"""
 
+# Equal texts are counted first, so a cab stand or a repeated rectangle is parsed and joined once.
+_POSITIONS = """
+    SELECT parse_point(pickup_point) AS point, z, pickups
+    FROM (SELECT pickup_point, z, count(*) AS pickups
+          FROM (SELECT pickup_point, cell_z(pickup_time) AS z FROM {trips}) GROUP BY ALL)"""
+
+# The rows of `positions` that each rectangle text of `zones` holds. A point visits only the levels that are in use.
+_HELD = """
+    corners AS (
+        SELECT *, parse_corner(rectangle, 1) AS a, parse_corner(rectangle, 2) AS b
+        FROM (SELECT rectangle, count(*) AS listings FROM {zones} GROUP BY rectangle)),
+    covers AS (SELECT *, rect_level(a, b) AS level, rect_buckets(a, b) AS buckets FROM corners),
+    visits AS (SELECT *, point_buckets(point) AS buckets FROM positions),
+    held AS (
+        SELECT *
+        FROM (SELECT * EXCEPT (buckets), explode(buckets) AS bucket FROM covers)
+        JOIN (SELECT * EXCEPT (buckets), explode(buckets) AS bucket FROM visits) USING (bucket)
+        WHERE bit_get((SELECT bit_or(shiftleft(1, level)) FROM covers), bucket.level) = 1
+          AND between_corners(a, b, point))"""
+
+_ZONE_COUNTS = f"""
+    WITH positions AS (TABLE {{positions}}), {_HELD}
+    SELECT rectangle, sum(listings * pickups) AS count FROM held GROUP BY rectangle"""
+
+_DEMAND_SHARES = f"""
+    WITH positions AS (
+        SELECT * FROM (SELECT *, cell_index(point.x) AS x, cell_index(point.y) AS y FROM {{positions}})
+        WHERE x BETWEEN :west AND :east AND y BETWEEN :south AND :north AND z IS NOT NULL),
+    {_HELD},
+    cube AS (SELECT x, y, z, sum(pickups) AS pickups FROM positions GROUP BY ALL),
+    blocks AS (
+        SELECT x, y, z, sum(nearby) AS neighbor_sum
+        FROM cube JOIN (SELECT pickups AS nearby, inline(block) FROM (SELECT *, cell_block(x, y, z) AS block FROM cube))
+        USING (x, y, z)
+        GROUP BY ALL)
+    SELECT curb_id, x, y, z, pickups, neighbor_sum, pickups / neighbor_sum AS demand_share
+    FROM (SELECT rectangle, x, y, z, sum(pickups) AS pickups FROM held GROUP BY ALL)
+    JOIN blocks USING (x, y, z)
+    JOIN {{zones}} USING (rectangle)"""
+
 
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip row with its position, cell and day, and whether it is in or near the central district."""
@@ -84,9 +125,30 @@ def hot_cells_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone, the significant space-time cells centred in it, their distinct days and the best score."""
     grid = city.MONTH_GRID
     register_functions(spark, grid.step)
-    bounds = {"west": grid.x.first, "east": grid.x.last, "south": grid.y.first, "north": grid.y.last}
+    bounds = _bounds(grid)
     counts = materialize(spark.sql(_COUNT_CELLS, trips=tables.load(spark, data_dir, "cab_trips")))
     test = {"cells": grid.cells, "threshold": SIGNIFICANT_SCORE}
     hot_locations = materialize(spark.sql(_FIND_HOT_CELLS, bounds | test, counts=counts))
     zones = tables.load(spark, data_dir, "zones")
     return spark.sql(_HOT_CELLS_PER_ZONE, bounds, zones=zones, hot_locations=hot_locations)
+
+
+def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-zone counts, with the join of rectangles and points written in SQL."""
+    return spark.sql(_ZONE_COUNTS, positions=_positions(spark, data_dir), zones=tables.load(spark, data_dir, "zones"))
+
+
+def curb_demand_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each curb zone and space-time cell, its pickups and their share of all those in the block around the cell."""
+    positions, zones = _positions(spark, data_dir), tables.load(spark, data_dir, "curb_zones")
+    return spark.sql(_DEMAND_SHARES, _bounds(city.MONTH_GRID), positions=positions, zones=zones)
+
+
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, since every filter on a position would otherwise parse its text again."""
+    register_functions(spark, city.MONTH_GRID.step)
+    return materialize(spark.sql(_POSITIONS, trips=tables.load(spark, data_dir, "cab_trips")))
+
+
+def _bounds(grid: Grid) -> dict[str, int]:
+    return {"west": grid.x.first, "east": grid.x.last, "south": grid.y.first, "north": grid.y.last}

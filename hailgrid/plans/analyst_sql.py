@@ -1,6 +1,7 @@
 """The results of ``hailgrid.plans.analyst``, stated in DuckDB SQL."""
 
 from hailgrid.plans.cells_sql import MONTH_SCORES
+from hailgrid.plans.stages import zone_stages_sql
 from hailgrid.sources.tables_sql import IN_BOX, LOCATION, TRIPS, boxes
 
 DESCRIBE_TRIPS = f"""
@@ -17,3 +18,13 @@ HOT_CELLS_BY_ZONE = f"""
     hot AS (SELECT *, (x + 0.5e0) * 1e-2 AS lon, (y + 0.5e0) * 1e-2 AS lat FROM scores WHERE score >= 1.96)
     SELECT rectangle, count(DISTINCT place) AS hot_cells, count(DISTINCT z)::INT AS hot_days, max(score) AS best_score
     FROM boxes JOIN hot ON {IN_BOX} GROUP BY rectangle"""
+
+# This must agree with the same counts from the DataFrame operator.
+ZONE_COUNTS = zone_stages_sql.ZONE_COUNTS
+
+CURB_DEMAND_SHARES = f"""
+    WITH {MONTH_SCORES}, {boxes("curb_zones")},
+    held AS (
+        SELECT zone_id AS curb_id, x, y, day(pickup_ts)::INT AS z, count(*) AS pickups
+        FROM boxes JOIN timed ON {IN_BOX} GROUP BY ALL)
+    SELECT held.*, neighbor_sum, held.pickups / neighbor_sum AS demand_share FROM held JOIN scores USING (x, y, z)"""

@@ -12,7 +12,6 @@ from hailgrid.operators import grid as grids
 from hailgrid.plans.cells import pickup_cube
 from hailgrid.plans.stages.cell_stages import GRID, cell_counts
 from hailgrid.plans.stages.field_stages import decimal_coordinates
-from hailgrid.plans.stages.zone_stages import zone_pickup_pairs
 from hailgrid.sources import tables
 
 
@@ -69,9 +68,3 @@ def cell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = grids.with_moments(grids.neighbor_sums(cube, GRID), grids.grid_moments(cube, GRID))
     text = "SELECT x, y, z, gi_star(neighbor_sum, grid_mean, grid_sd, :cells, :block) AS score FROM {blocks}"
     return _sql(spark, text, {"cells": GRID.cells, "block": GRID.full_block}, blocks=blocks)
-
-
-def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot-zone counts, from SQL that joins an operator's result to a stored table."""
-    text = "SELECT rectangle, count(*) AS count FROM {pairs} JOIN {zones} USING (zone_id) GROUP BY rectangle"
-    return _sql(spark, text, pairs=zone_pickup_pairs(spark, data_dir), zones=tables.load(spark, data_dir, "zones"))

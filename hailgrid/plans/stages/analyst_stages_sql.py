@@ -1,7 +1,7 @@
 """The results of ``hailgrid.plans.stages.analyst_stages``, stated in DuckDB SQL."""
 
 from hailgrid.plans.analyst_sql import DESCRIBE_TRIPS
-from hailgrid.plans.stages import cell_stages_sql, field_stages_sql, zone_stages_sql
+from hailgrid.plans.stages import cell_stages_sql, field_stages_sql
 
 CELL_COLUMNS = f"SELECT trip_id, received_at, x FROM ({DESCRIBE_TRIPS})"
 CELL_ROWS = f"SELECT trip_id, received_at, y FROM ({DESCRIBE_TRIPS})"
@@ -13,4 +13,3 @@ PICKUPS_IN_RECTANGLE = f"SELECT trip_id, received_at, in_box FROM ({DESCRIBE_TRI
 POINT_GEOMETRIES = field_stages_sql.POINT_GEOMETRIES
 CELLS_NEAR_CENTRE = cell_stages_sql.CELLS_NEAR_CENTRE
 CELL_SCORES = cell_stages_sql.CELL_SCORES
-ZONE_COUNTS = zone_stages_sql.ZONE_COUNTS

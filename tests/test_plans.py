@@ -50,3 +50,9 @@ def test_the_top_cells_are_not_fully_sorted(spark, sample_dir):
 def test_row_by_row_results_need_no_shuffle_nested_loop_or_python(spark, sample_dir, analysis):
     plan = plan_of(analysis(spark, sample_dir))
     assert not any(step in plan for step in ("Exchange hash", "Exchange Single", "NestedLoop", "Cartesian", "Python"))
+
+
+@pytest.mark.parametrize("analysis", [analyst.zone_counts, analyst.curb_demand_shares])
+def test_spatial_joins_in_sql_are_equi_joins(spark, sample_dir, analysis):
+    plan = plan_of(analysis(spark, sample_dir))
+    assert "Join [bucket" in plan and not any(step in plan for step in ("NestedLoop", "Cartesian", "Python"))

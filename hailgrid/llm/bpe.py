@@ -6,7 +6,7 @@ within one task, and only rare words and one compressed row per document are eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hailgrid.llm.batches import chunks, offsets_of, ranges, run_lengths, whole_groups
-from hailgrid.llm.documents import KEY, join_counted, keyed, ordered_id, whole_text
+from hailgrid.functions.expressions import computed_once
+from hailgrid.llm.batches import chunks, offsets_of
+from hailgrid.llm.documents import KEY, join_counted, keyed, set_aside, whole_text, with_results
 from hailgrid.llm.word_tokenizer import PUNCTUATION, encode_words
 from hailgrid.operators.lookup import parallelism
 from hailgrid.workspace import materialize, scratch_scope, small_table
@@ -27,6 +28,7 @@ WORD = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{PUNCTUATION}])|\S++"
 _ID = np.dtype("<i4")
 # Stands in for the ids of a rare word until they are joined in.
 _GAP = -1
+_RUN = 12
 _BYTES_PER_TABLE_ROW = 72
 _LONGEST_BROADCAST_WORD = 256
 
@@ -37,40 +39,33 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = 48 << 2
     The ids are those that ``tokenizer`` gives the whole text without adding special tokens. A null or empty text has
     none. The most frequent words that fit in ``broadcast_bytes`` are joined by broadcast, and all others by a shuffle.
     """
-    texts = keyed(docs.select("doc_id", "text"))
-    split = F.posexplode_outer(F.regexp_extract_all(whole_text(), F.lit(WORD), 0)).alias("position", "word")
-    words = texts.select("doc_id", *KEY, split)
-    present = words.where("word IS NOT NULL")
+    texts = keyed(docs.select("doc_id", "text"), words=F.regexp_extract_all(whole_text(), F.lit(WORD), 0)).drop("text")
+    words = texts.select(*KEY, F.posexplode_outer("words").alias("position", "word")).where("word IS NOT NULL")
     with scratch_scope() as keep:
-        table = materialize(word_table(present, tokenizer))
+        table = materialize(word_table(words, tokenizer))
         is_frequent = _frequent_words(table, broadcast_bytes)
         frequent = F.broadcast(keep(table.where(is_frequent).select("word", "id_bytes")))
-        rare = keep(_ids_by_document(present.join(frequent, "word", "left_anti"), table.where(~is_frequent)))
+        rare = keep(_ids_by_document(words.join(frequent, "word", "left_anti"), table.where(~is_frequent)))
 
-    gap = F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.lit(np.array(_GAP, _ID).tobytes()))
-    known = words.join(frequent, "word", "left").select(*_leading(["doc_id", "_variant"]), F.coalesce("id_bytes", gap))
+    drafts = _join_elements(texts, "words", frequent, missing=np.array(_GAP, _ID).tobytes(), finish=_packed)
+    joined = drafts.join(rare.hint("merge"), KEY, "left").select("doc_id", F.col("words").alias("packed"), "rare_ids")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    drafts = known.mapInArrow(_pack_documents, f"doc_id {id_type}, _variant long, packed binary")
-    joined = drafts.withColumn("_id", ordered_id()).join(rare.hint("merge"), KEY, "left")
-    result = f"doc_id {id_type}, ids array<int>, id_bytes binary"
-    return joined.select("doc_id", "packed", "rare_ids").mapInArrow(_fill_gaps, result)
+    return joined.mapInArrow(_fill_gaps, f"doc_id {id_type}, ids array<int>, id_bytes binary")
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``carried`` columns, the ``ids`` and ``decoded``: their pieces, special tokens included, between spaces.
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``decoded``: the pieces of the ``ids``, special tokens included, with a space between them.
 
-    This is what a tokenizer without a decoder of its own does; others are refused. Null ids are dropped, unknown ones
-    have no piece, and a null array is read as empty. Carry few and plain columns: each has a place on every token.
+    This is what a tokenizer without a decoder of its own does; others are refused. Null and unknown ids are skipped,
+    and a null or empty array gives an empty text.
     """
     if tokenizer.decoder is not None:
         raise ValueError("Only tokenizers that join their pieces with spaces can be decoded")
-    pieces = small_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id int")
-    names = [f"_carried_{place}" for place in range(len(carried))]
-    rows = encoded.select(*carried, F.col("ids").cast("array<int>")).toDF(*names, "ids")
-    tokens = rows.select(*names, F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(*_leading(names), "id", "piece")
-    result = joined.select(*names, F.array("id").alias("ids"), "piece").schema
-    return joined.mapInArrow(_join_pieces, result).toDF(*carried, "ids", "decoded")
+    spaced = ((token, f" {piece}".encode()) for piece, token in tokenizer.get_vocab().items())
+    pieces = materialize(small_table(encoded.sparkSession, spaced, "id int, piece binary").coalesce(1))
+    rows = set_aside(encoded, tokens=F.col("ids"))
+    rows = _join_elements(rows, "tokens", pieces, missing=b"", finish=lambda text: text[1:])
+    return with_results(encoded, rows, decoded=F.col("tokens").cast("string"))
 
 
 def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -107,39 +102,58 @@ def _ids_by_document(words: DataFrame, table: DataFrame) -> DataFrame:
     return placed.select(*KEY, "position", "id_bytes").distinct().groupBy(*KEY).agg(in_order.alias("rare_ids"))
 
 
-def _leading(columns: Sequence[str]) -> list[Column]:
-    """The columns on the first row of an exploded array and null on the others, followed by the position."""
-    position = F.coalesce("position", F.lit(0))
-    return [*(F.when(position == 0, F.col(name)).alias(name) for name in columns), position.alias("position")]
+def _join_elements(
+    rows: DataFrame, array: str, table: DataFrame, missing: bytes, finish: Callable[[bytes], bytes]
+) -> DataFrame:
+    """Replace an ``array`` by ``finish`` of the bytes that a broadcast ``table`` of key and bytes has for its elements.
 
+    Handing a row to Python costs many times more than joining it, so each exploded row takes a run of elements, with a
+    join for each. The other columns ride on an array's last run, and do not pass through Python.
+    """
+    last_run = F.floor(F.greatest(F.array_size(array) - 1, F.lit(0)) / _RUN).cast("int")
+    own = [F.struct(*rows.drop(array).columns).alias("others"), F.col(array).alias("elements"), last_run.alias("last")]
+    runs, values = rows.select(own).withColumn("run", F.explode(F.sequence(F.lit(0), "last"))), []
+    for place in range(_RUN):
+        position, name = F.col("run") * _RUN + place, f"table_{place}"
+        lookup = F.broadcast(table.toDF("key", "bytes")).alias(name)
+        runs = runs.join(lookup, F.get("elements", position) == F.col(f"{name}.key"), "left")
+        if_unmatched = F.when(position < F.array_size("elements"), F.lit(missing))
+        values.append(F.coalesce(f"{name}.bytes", if_unmatched, F.lit(b"")))
+    to_come = F.col("last") - F.col("run")
+    runs = runs.select("others", to_come.alias("to_come"), F.concat(*values).alias("value"))
+    runs = computed_once(runs, {"others": F.when(F.col("to_come") == 0, F.col("others"))})
 
-def _whole_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[pa.Array]]]:
-    """For some complete exploded arrays: the leading columns, the row offsets, and the columns after the position."""
-    for rows, starts in whole_groups(batches, lambda batch: (batch["position"].to_numpy() == 0).nonzero()[0], 1 << 21):
-        if not np.array_equal(rows["position"], ranges(np.zeros_like(starts), run_lengths(starts, len(rows)))):
-            raise RuntimeError("A join has changed the order of exploded rows")
-        leading = rows.column_names.index("position")
-        yield rows.select(range(leading)).take(starts), np.append(starts, len(rows)), rows.columns[leading + 1 :]
-
-
-def _flat_ids(id_bytes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some words in one array, and how many each word has."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(id_bytes)], id_bytes), pa.scalar(b"", id_bytes.type))
-    return np.frombuffer(joined[0].as_py(), _ID), pc.binary_length(id_bytes).to_numpy() // _ID.itemsize
-
-
-def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=1)
-
-    def packed(ids: np.ndarray) -> bytes:
-        """The number of bytes per id, followed by the compressed ids, counted from the gap."""
-        width = 2 if ids.max(initial=0) - _GAP < 1 << 16 else 4
-        return bytes([width]) + compressor.compress((ids - _GAP).astype(f"<u{width}").tobytes())
-
-    for documents, offsets, (id_bytes,) in _whole_arrays(batches):
-        ids, counts = _flat_ids(id_bytes)
-        drafts = np.split(ids, offsets_of(counts)[offsets[1:-1]])
-        yield documents.append_column("packed", pa.array(map(packed, drafts), pa.binary()))
+    @F.arrow_udf("binary")
+    def concatenated(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        held, last = [], 0
+        for countdown, values in batches:
+            countdown = np.append(last, countdown)
+            if ((countdown[:-1] > 0) & (np.diff(countdown) != -1)).any():
+                raise RuntimeError("A join has changed the order of exploded rows")
+            last, is_end, results = countdown[-1], countdown[1:] == 0, []
+            *endings, rest = _concatenations(values, [0, *(is_end.nonzero()[0] + 1), len(values)])
+            for ending in endings:
+                results.append(finish(b"".join([*held, ending])))
+                held = []
+            held.append(rest)
+            yield pa.array(results, pa.binary()).take(pa.array(is_end.cumsum() - 1, mask=~is_end))
+
+    # The result depends on earlier rows, so the optimizer must neither repeat the call nor move a filter before it.
+    gathered = runs.select("others", concatenated.asNondeterministic()("to_come", "value").alias(array))
+    return gathered.where(F.col(array).isNotNull()).select("others.*", array)
+
+
+def _concatenations(values: pa.Array, offsets: Sequence[int]) -> list[bytes]:
+    """The bytes of the values between each two offsets."""
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pc.binary_join(lists, pa.scalar(b"", values.type)).to_pylist()
+
+
+def _packed(id_bytes: bytes) -> bytes:
+    """The number of bytes per id, followed by the compressed ids, counted from the gap."""
+    ids = np.frombuffer(id_bytes, _ID) - _GAP
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + zstandard.compress(ids.astype(f"<u{width}").tobytes(), level=1)
 
 
 def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,22 +161,12 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "packed"):
         drafts = [np.frombuffer(decompress(packed[1:]), f"<u{packed[0]}") for packed in batch["packed"].to_pylist()]
         draft = np.concatenate(drafts).astype(_ID) + _GAP
-        counts = np.ones(len(draft), np.int32)
-        rare_ids, counts[draft == _GAP] = _flat_ids(batch["rare_ids"].flatten())
+        rare, counts = batch["rare_ids"].flatten(), np.ones(len(draft), np.int32)
+        counts[draft == _GAP] = pc.binary_length(rare).to_numpy() // _ID.itemsize
         ids = draft.repeat(counts)
-        ids[ids == _GAP] = rare_ids
+        ids[ids == _GAP] = np.frombuffer(*_concatenations(rare, [0, len(rare)]), _ID)
 
         offsets = offsets_of(counts)[offsets_of([len(own) for own in drafts])].astype(np.int32)
         id_bytes = pa.array([own.tobytes() for own in np.split(ids, offsets[1:-1])], pa.binary())
-        yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(offsets, ids), id_bytes], ["id", "ids", "bytes"])
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets, (ids, pieces) in _whole_arrays(batches):
-        added = [_lists_without_nulls(ids, offsets), pc.binary_join(_lists_without_nulls(pieces, offsets), " ")]
-        yield pa.record_batch([*rows.columns, *added], [*rows.column_names, "ids", "decoded"])
-
-
-def _lists_without_nulls(values: pa.Array, offsets: np.ndarray) -> pa.Array:
-    valid_before = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))
-    return pa.ListArray.from_arrays(valid_before[offsets].astype(np.int32), values.drop_null())
+        lists = pa.ListArray.from_arrays(offsets, ids)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "id_bytes": id_bytes})

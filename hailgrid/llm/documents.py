@@ -33,19 +33,19 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
-def ordered_id() -> Column:
-    """The id, with null read as the highest."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+def set_aside(docs: DataFrame, **added: Column) -> DataFrame:
+    """The rows with the ``added`` columns. Their own, but for ``doc_id`` and ``text``, get names that can't clash."""
+    return docs.select("*", *added.values()).toDF(*_working_names(docs), *added)
 
 
 def keyed(docs: DataFrame, **added: Column) -> DataFrame:
-    """The documents with their ``KEY`` and the ``added`` columns. All but ``doc_id`` and ``text`` get safe names."""
-    rows = docs.select("*", *added.values(), ordered_id(), F.xxhash64("text"))
-    return rows.toDF(*_working_names(docs), *added, *KEY)
+    """Like ``set_aside``, with each document's ``KEY`` as well."""
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return set_aside(docs, **added, _id=own_id, _variant=F.xxhash64("text"))
 
 
 def with_results(docs: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
-    """Give ``rows``, which derive from ``keyed(docs)``, the columns of ``docs`` again, and add the ``results``."""
+    """Give ``rows``, which derive from ``set_aside(docs)``, the columns of ``docs`` again, and add the ``results``."""
     replaced = {name.lower() for name in docs.columns} & results.keys()
     own = (
         results[name.lower()].alias(name.lower()) if name.lower() in replaced else F.col(working).alias(name)
@@ -54,12 +54,12 @@ def with_results(docs: DataFrame, rows: DataFrame, **results: Column) -> DataFra
     return rows.select(*own, *(value.alias(name) for name, value in results.items() if name not in replaced))
 
 
-def with_fields(docs: DataFrame, result: Column) -> DataFrame:
-    """Add each field of the struct ``result``, which is computed from ``text``, to the documents.
+def with_fields(docs: DataFrame, result: Column, rows: DataFrame | None = None) -> DataFrame:
+    """Add each field of the struct ``result`` to the documents. It is computed from ``text``, or from ``rows``.
 
     The struct passes through a generator, or the optimizer would compute it again for each later filter.
     """
-    rows = keyed(docs).withColumn("_result", F.explode(F.array(result)))
+    rows = (rows or set_aside(docs)).withColumn("_result", F.explode(F.array(result)))
     fields = rows.schema["_result"].dataType.names
     return with_results(docs, rows, **{name: F.col("_result")[name] for name in fields})
 

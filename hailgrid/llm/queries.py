@@ -81,13 +81,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each text, with digests of their ids and of the text that they decode to."""
     tokenizer = load_tokenizer()
     encoded = bpe.encode(_texts(spark, data_dir), tokenizer)
-    digested = encoded.select("doc_id", "ids", F.sha2("id_bytes", 256).alias("ids_sha256"))
-    return bpe.decode(digested, tokenizer, carried=["doc_id", "ids_sha256"]).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    digested = encoded.select("doc_id", "ids", n_tokens, F.sha2("id_bytes", 256).alias("ids_sha256"))
+    decoded = bpe.decode(digested, tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tests.support.session import frame, tuples
 
 # Whatever normalisation, pre-tokenization or special tokens treat in a way of their own.
 FRAGMENTS = [
-    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'LL", "'", "it", "Word", "12", "½", ".", ",", "?!", ";", ":"),
-    *("é", "é", "́", "̸", "İ", "ΑΣ", "ß", "क़", "東京", "😀", "\0", "\x1c", "\x85", " ", " "),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'s", "'LL", "'", "it", "Word", "12", "½", ".", ",", "?!", ";:"),
+    *("é", "e\u0301", "\u0301", "\u0338", "İ", "ΑΣ", "ß", "\u0958", "東京", "😀"),
+    *("\0", "\x1c", "\x85", "\xa0", "\u2003"),
     *(" ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\x0c", "fifteen_bytes_x", "sixteenbyteswordy"),
 ]
 
@@ -39,20 +40,24 @@ def test_the_digests_and_counts_of_the_sample(spark, sample_dir, sample_docs, to
         for doc_id, _, ids, as_bytes, decoded in expected
     ]
     counts = queries.token_counts(spark, sample_dir)
-    assert tuples(counts) == [(doc_id, len(text.encode()), len(ids), len(ids) > 2048) for doc_id, text, ids, *_ in expected]
+    assert tuples(counts) == [
+        (doc_id, len(text.encode()), len(ids), len(ids) > 2048) for doc_id, text, ids, *_ in expected
+    ]
     assert "Exchange" not in plan_of(counts)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
 def test_encoding_and_decoding_odd_rows(spark, tokenizer, odd_docs, broadcast_bytes):
     encoded = bpe.encode(corpus(spark, odd_docs), tokenizer, broadcast_bytes)
-    found = tuples(bpe.decode(encoded, tokenizer, ["doc_id", "id_bytes"]), "doc_id", "ids", "id_bytes", "decoded")
+    found = tuples(bpe.decode(encoded, tokenizer), "doc_id", "ids", "id_bytes", "decoded")
     assert found == [(doc_id, *brute_force.tokens(tokenizer, text)) for doc_id, text in odd_docs]
 
 
 def test_decoding_skips_null_and_unknown_ids(spark, tokenizer):
-    encoded = frame(spark, "doc_id long, ids array<int>", enumerate([None, [], [0, None, 99_999, 49_407]]))
-    assert tuples(bpe.decode(encoded, tokenizer)) == [(0, [], ""), (1, [], ""), (2, [0, 99_999, 49_407], "! <|endoftext|>")]
+    ids = frame(spark, "doc_id long, ids array<int>", enumerate([None, [], [0, None, 99_999, 49_407]]))
+    decoded = bpe.decode(corpus(spark, enumerate("abc")).join(ids, "doc_id"), tokenizer)
+    assert tuples(decoded, "doc_id", "decoded") == [(0, ""), (1, ""), (2, "! <|endoftext|>")]
+    assert_passed_through(decoded, "ids", "decoded")
 
 
 @pytest.mark.parametrize(("table_entries", "cache_entries"), [(1, 0), (50, 20), (1 << 16, 1 << 16)])

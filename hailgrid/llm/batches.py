@@ -80,3 +80,9 @@ def whole_groups(
     if held:
         complete = pa.concat_batches(held)
         yield complete, starts_of(complete)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -12,42 +12,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hailgrid.functions.expressions import computed_once
 from hailgrid.llm.batches import chunks, offsets_of
 from hailgrid.llm.documents import KEY, join_counted, keyed, set_aside, whole_text, with_results
-from hailgrid.llm.word_tokenizer import PUNCTUATION, encode_words
-from hailgrid.operators.lookup import parallelism
+from hailgrid.llm.pre_tokens import frequent_pre_tokens
+from hailgrid.llm.word_tokenizer import ID, PUNCTUATION, id_bytes
 from hailgrid.workspace import materialize, scratch_scope, small_table
 
 WORD = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{PUNCTUATION}])|\S++"
 
-_ID = np.dtype("<i4")
 # Stands in for the ids of a rare word until they are joined in.
 _GAP = -1
 _RUN = 12
-_BYTES_PER_TABLE_ROW = 72
-_LONGEST_BROADCAST_WORD = 256
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = 48 << 20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = 1 << 19) -> DataFrame:
     """``doc_id``, token ``ids`` and ``id_bytes`` (the ids as little-endian 32-bit integers) for every row.
 
     The ids are those that ``tokenizer`` gives the whole text without adding special tokens. A null or empty text has
-    none. The most frequent words that fit in ``broadcast_bytes`` are joined by broadcast, and all others by a shuffle.
+    none. At most ``broadcast_words`` short and frequent words are joined by broadcast, in about 130 bytes each, and
+    all others by a shuffle.
     """
     texts = keyed(docs.select("doc_id", "text"), words=F.regexp_extract_all(whole_text(), F.lit(WORD), 0)).drop("text")
     words = texts.select(*KEY, F.posexplode_outer("words").alias("position", "word")).where("word IS NOT NULL")
     with scratch_scope() as keep:
-        table = materialize(word_table(words, tokenizer))
-        is_frequent = _frequent_words(table, broadcast_bytes)
-        frequent = F.broadcast(keep(table.where(is_frequent).select("word", "id_bytes")))
-        rare = keep(_ids_by_document(words.join(frequent, "word", "left_anti"), table.where(~is_frequent)))
+        common = frequent_pre_tokens(docs, broadcast_words).select("word")
+        frequent = keep(common.withColumn("id_bytes", id_bytes("word", tokenizer)))
+        rare = keep(_ids_by_document(materialize(words.join(F.broadcast(common), "word", "left_anti")), tokenizer))
 
-    drafts = _join_elements(texts, "words", frequent, missing=np.array(_GAP, _ID).tobytes(), finish=_packed)
+    drafts = _join_elements(texts, "words", frequent, missing=np.array(_GAP, ID).tobytes(), finish=_packed)
     joined = drafts.join(rare.hint("merge"), KEY, "left").select("doc_id", F.col("words").alias("packed"), "rare_ids")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(_fill_gaps, f"doc_id {id_type}, ids array<int>, id_bytes binary")
@@ -68,35 +65,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_results(encoded, rows, decoded=F.col("tokens").cast("string"))
 
 
-def word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ``id_bytes``."""
-    spark = words.sparkSession
-    shared = spark.sparkContext.broadcast(tokenizer)
-
-    @F.arrow_udf("binary")
-    def id_bytes(distinct: pa.Array) -> pa.Array:
-        encoded = encode_words(shared.value, distinct.to_pylist())
-        return pa.array([np.array(ids, _ID).tobytes() for ids in encoded], pa.binary())
-
-    # Encoding is slow for its bytes, so the number of tasks is not left to their size.
-    counted = words.groupBy("word").count().repartition(parallelism(spark), F.xxhash64("word"))
-    return counted.withColumn("id_bytes", id_bytes(F.col("word").cast("binary")))
-
-
-def _frequent_words(table: DataFrame, broadcast_bytes: int) -> Column:
-    """A condition for as many of the most frequent words as fit, found from a histogram of their counts."""
-    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
-    level = F.floor(8 * F.log2("count"))
-    size = F.sum(_BYTES_PER_TABLE_ROW + F.octet_length("word") + F.length("id_bytes"))
-    for own_level, own_size in sorted(table.where(is_short).groupBy(level).agg(size).collect(), reverse=True):
-        broadcast_bytes -= own_size
-        if broadcast_bytes < 0:
-            return is_short & (level > own_level)
-    return is_short
-
-
-def _ids_by_document(words: DataFrame, table: DataFrame) -> DataFrame:
+def _ids_by_document(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per document, ``rare_ids``: the ``id_bytes`` of each of these words, in the order of their positions."""
+    table = materialize(words.groupBy("word").count().withColumn("id_bytes", id_bytes("word", tokenizer)))
     placed = join_counted(words, table, "word", spread=[*KEY, "position"]).repartition(*KEY)
     in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
     return placed.select(*KEY, "position", "id_bytes").distinct().groupBy(*KEY).agg(in_order.alias("rare_ids"))
@@ -149,9 +120,9 @@ def _concatenations(values: pa.Array, offsets: Sequence[int]) -> list[bytes]:
     return pc.binary_join(lists, pa.scalar(b"", values.type)).to_pylist()
 
 
-def _packed(id_bytes: bytes) -> bytes:
+def _packed(draft: bytes) -> bytes:
     """The number of bytes per id, followed by the compressed ids, counted from the gap."""
-    ids = np.frombuffer(id_bytes, _ID) - _GAP
+    ids = np.frombuffer(draft, ID) - _GAP
     width = 2 if ids.max(initial=0) < 1 << 16 else 4
     return bytes([width]) + zstandard.compress(ids.astype(f"<u{width}").tobytes(), level=1)
 
@@ -160,13 +131,13 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in chunks(batches, "packed"):
         drafts = [np.frombuffer(decompress(packed[1:]), f"<u{packed[0]}") for packed in batch["packed"].to_pylist()]
-        draft = np.concatenate(drafts).astype(_ID) + _GAP
+        draft = np.concatenate(drafts).astype(ID) + _GAP
         rare, counts = batch["rare_ids"].flatten(), np.ones(len(draft), np.int32)
-        counts[draft == _GAP] = pc.binary_length(rare).to_numpy() // _ID.itemsize
+        counts[draft == _GAP] = pc.binary_length(rare).to_numpy() // ID.itemsize
         ids = draft.repeat(counts)
-        ids[ids == _GAP] = np.frombuffer(*_concatenations(rare, [0, len(rare)]), _ID)
+        ids[ids == _GAP] = np.frombuffer(*_concatenations(rare, [0, len(rare)]), ID)
 
         offsets = offsets_of(counts)[offsets_of([len(own) for own in drafts])].astype(np.int32)
-        id_bytes = pa.array([own.tobytes() for own in np.split(ids, offsets[1:-1])], pa.binary())
+        as_bytes = pa.array([own.tobytes() for own in np.split(ids, offsets[1:-1])], pa.binary())
         lists = pa.ListArray.from_arrays(offsets, ids)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "id_bytes": id_bytes})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "id_bytes": as_bytes})

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import string
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,26 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hailgrid.llm.batches import chunk_bounds, chunks, mixed, offsets_of
+from hailgrid.llm.batches import chunk_bounds, mixed, offsets_of
 from hailgrid.llm.documents import text_bytes, with_fields
-from hailgrid.llm.word_tokenizer import PUNCTUATION, encode_words
-from hailgrid.workspace import materialize, scratch_scope
-
-# A key is a pre-token's bytes and their number in two 64-bit halves. So it is exact, and the second half is never 0.
-_KEY = ["head", "tail"]
-_KEY_BYTES = 15
-_SUMMARY = "head long, tail long, count long"
-_SUMMARIES_PER_MERGE = 32
-_LONGEST_CACHED = 64
+from hailgrid.llm.pre_tokens import HALVES, frequent_pre_tokens, keys_of, split_pre_tokens
+from hailgrid.llm.word_tokenizer import ID, encode_words, id_bytes
+from hailgrid.workspace import scratch_scope
 
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_SPACE, _OTHER, _LETTER, _MARK = range(4)
-_KIND_OF = {
-    **dict.fromkeys(string.whitespace, _SPACE),
-    **dict.fromkeys(string.ascii_letters, _LETTER),
-    **dict.fromkeys(PUNCTUATION, _MARK),
-}
-_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
+_LONGEST_CACHED = 64
 
 
 def count_tokens(
@@ -45,14 +27,16 @@ def count_tokens(
     broadcast, in 34 to 68 bytes each, and each worker remembers at most ``cache_entries`` others. Both numbers
     affect only the speed.
     """
-    table = _hash_table(frequent_pre_tokens(docs, tokenizer, table_entries))
+    with scratch_scope():
+        tokens = (F.length(id_bytes("word", tokenizer)) / ID.itemsize).cast("int").alias("tokens")
+        table = _hash_table(frequent_pre_tokens(docs, table_entries).select(*HALVES, tokens).toArrow())
     # A worker keeps a broadcast value between tasks, so the two dictionaries in it are that worker's cache.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, table, [{}, {}]))
 
     def count_chunk(texts: list[bytes]) -> np.ndarray:
         own_tokenizer, own_table, cache = shared.value
-        data, starts, ends = _pre_tokens(texts)
-        counts = _look_up(own_table, *_keys(data, starts, ends))
+        data, starts, ends = split_pre_tokens(texts)
+        counts = _look_up(own_table, *keys_of(data, starts, ends))
         missed = (counts < 0).nonzero()[0]
         words = [data[start:end] for start, end in zip(starts[missed].tolist(), ends[missed].tolist())]
         counts[missed] = _cached_counts(words, own_tokenizer, cache, cache_entries)
@@ -69,83 +53,13 @@ def count_tokens(
     return with_fields(docs, counted(text_bytes()))
 
 
-def frequent_pre_tokens(docs: DataFrame, tokenizer: Tokenizer, entries: int) -> pa.Table:
-    """The keys of at most ``entries`` frequent pre-tokens of the whole corpus, with their numbers of ``tokens``.
-
-    Each task keeps a Misra-Gries summary of that size. The summaries are stored, and merged 32 at a time.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_counts((_count_keys(batch["data"].to_pylist()) for batch in chunks(batches, "data")), entries)
-
-    @F.arrow_udf("int")
-    def tokens_of(heads: pa.Array, tails: pa.Array) -> pa.Array:
-        keys = np.column_stack([heads, tails]).astype("<i8").view(np.uint8)
-        words = [key[: key[_KEY_BYTES]].tobytes() for key in keys]
-        return pa.array(map(len, encode_words(shared.value, words)), pa.int32())
-
-    with scratch_scope():
-        summaries = materialize(docs.select(text_bytes().alias("data")).mapInArrow(summarize, _SUMMARY))
-        while (size := summaries.count()) > entries:
-            merges = summaries.coalesce(math.ceil(size / (_SUMMARIES_PER_MERGE * entries)))
-            summaries = materialize(merges.mapInArrow(partial(_merge_counts, entries=entries), _SUMMARY))
-        return summaries.select(*_KEY, tokens_of(*_KEY).alias("tokens")).toArrow()
-
-
-def _pre_tokens(texts: Iterable[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The texts, each after a space, and where their pre-tokens start and end in that."""
-    data = b" ".join([b"", *texts, b" " * _KEY_BYTES])
-    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
-    before, after = kinds[:-1], kinds[1:]
-    is_cut = (before == _LETTER) & (after == _MARK)
-    starts = (is_cut | (before == _SPACE) & (after != _SPACE)).nonzero()[0] + 1
-    return data, starts, (is_cut | (before != _SPACE) & (after == _SPACE)).nonzero()[0] + 1
-
-
-def _keys(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of pre-tokens. One that is too long claims 16 bytes, which no key in a table has."""
-    next_eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    lengths = np.minimum(ends - starts, _KEY_BYTES + 1)
-    heads = next_eight[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-    tails = next_eight[starts + 8] & _FIRST_BYTES[(lengths - 8).clip(0, 7)]
-    return heads.view(np.int64), tails.view(np.int64) | lengths << 56
-
-
-def _count_keys(texts: Iterable[bytes]) -> pa.RecordBatch:
-    data, starts, ends = _pre_tokens(texts)
-    fits = ends - starts <= _KEY_BYTES
-    heads, tails = _keys(data, starts[fits], ends[fits])
-    return pa.record_batch({"head": heads, "tail": tails, "count": np.ones_like(heads)})
-
-
-def _merge_counts(batches: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
-    """Sum the counts by key, and lower all sums by as much as leaves at most ``entries`` above zero."""
-
-    def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        sums = pa.Table.from_batches(parts).group_by(_KEY, use_threads=False).aggregate([("count", "sum")])
-        counts = sums["count_sum"].to_numpy()
-        if len(counts) > entries:
-            counts = counts - np.partition(counts, -entries - 1)[-entries - 1]
-        columns = [*(sums[half].to_numpy() for half in _KEY), counts]
-        return pa.record_batch([column[counts > 0] for column in columns], [*_KEY, "count"])
-
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > 6 * entries:
-            held = [merged(held)]
-    if held:
-        yield merged(held)
-
-
 def _first_slots(heads: np.ndarray, tails: np.ndarray, slots: int) -> np.ndarray:
     return (mixed(mixed(heads.view(np.uint64)) + tails.view(np.uint64)) >> np.uint64(32)).view(np.int64) & slots - 1
 
 
 def _hash_table(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The heads, tails and token counts of an open-addressing table that is at most half full."""
-    heads, tails, tokens = (entries[name].to_numpy() for name in (*_KEY, "tokens"))
+    heads, tails, tokens = (entries[name].to_numpy() for name in (*HALVES, "tokens"))
     size = 2 << max(len(entries) - 1, 0).bit_length()
     owners = np.full(size, -1)
     waiting, slots = np.arange(len(entries)), _first_slots(heads, tails, size)

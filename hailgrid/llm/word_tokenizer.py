@@ -10,10 +10,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hailgrid.llm.batches import release_memory
+
 DEFAULT_FILE = "word_bpe_49k.json"
 PUNCTUATION = ".,!?;:"
+ID = np.dtype("<i4")
 
 _WORDS_PER_CALL = 4096
 
@@ -34,6 +42,21 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+def id_bytes(words: str, tokenizer: Tokenizer) -> Column:
+    """The token ids of the words in a column, as little-endian 32-bit integers."""
+    definition = SparkContext.getOrCreate().broadcast(tokenizer.to_str())
+
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Tokenizer.from_str(definition.value)
+        for batch in batches:
+            yield pa.array([np.array(ids, ID).tobytes() for ids in encode_words(own, batch.to_pylist())], pa.binary())
+        del own
+        release_memory()
+
+    return encoded(F.col(words).cast("binary"))
+
+
 def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> Iterator[list[int]]:
     """The token ids of each word."""
     # Spark already runs a task on every core.

@@ -8,7 +8,8 @@ import random
 import pytest
 
 from hailgrid.llm import bpe, queries
-from hailgrid.llm.token_counts import count_tokens, frequent_pre_tokens
+from hailgrid.llm.pre_tokens import frequent_pre_tokens
+from hailgrid.llm.token_counts import count_tokens
 from hailgrid.llm.word_tokenizer import load_tokenizer
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, assert_passed_through, corpus, prose
@@ -46,9 +47,9 @@ def test_the_digests_and_counts_of_the_sample(spark, sample_dir, sample_docs, to
     assert "Exchange" not in plan_of(counts)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
-def test_encoding_and_decoding_odd_rows(spark, tokenizer, odd_docs, broadcast_bytes):
-    encoded = bpe.encode(corpus(spark, odd_docs), tokenizer, broadcast_bytes)
+@pytest.mark.parametrize("broadcast_words", [1, 200, 1 << 16])
+def test_encoding_and_decoding_odd_rows(spark, tokenizer, odd_docs, broadcast_words):
+    encoded = bpe.encode(corpus(spark, odd_docs), tokenizer, broadcast_words)
     found = tuples(bpe.decode(encoded, tokenizer), "doc_id", "ids", "id_bytes", "decoded")
     assert found == [(doc_id, *brute_force.tokens(tokenizer, text)) for doc_id, text in odd_docs]
 
@@ -69,10 +70,10 @@ def test_counting_odd_rows(spark, tokenizer, odd_docs, table_entries, cache_entr
     assert_passed_through(result, "n_bytes", "n_tokens")
 
 
-def test_the_table_is_bounded_and_holds_the_most_frequent_pre_token(spark, tokenizer):
+def test_the_table_is_bounded_and_holds_the_most_frequent_pre_token(spark):
     docs = corpus(spark, [(doc_id, "x " * 30 + prose(doc_id, 100)) for doc_id in range(50)])
-    table = frequent_pre_tokens(docs, tokenizer, entries=10)
-    assert len(table) <= 10 and ord("x") in table["head"].to_pylist()
+    words = tuples(frequent_pre_tokens(docs, entries=10), "word")
+    assert len(words) <= 10 and ("x",) in words
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():

@@ -6,7 +6,7 @@ No Python runs on the executors and no text is shuffled. The model is a constant
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.arrays import all_but_last, integer_table, let
-from hailgrid.llm.documents import bounded_sample, whole_text, with_fields
+from hailgrid.llm.documents import bounded_sample, set_aside, whole_text, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
@@ -77,42 +77,47 @@ def assess_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     score, the mean log-likelihood ratio of its n-grams, is at or above the model's threshold. A null or empty text has
     0 for all numbers and is not kept.
     """
-    text = whole_text()
+    text, words = whole_text(), F.col("words")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def measures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        score = _score(words, model.ratios).alias("score")
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), score)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": _repeated_words(words, F.col("hashed_runs")),
+    }
+    measures = [count.cast("long").alias(name) for name, count in counts.items()]
 
     def with_verdicts(found: Column) -> Column:
         is_repetitive = 100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]
         failed = (found["n_words"] < LEAST_WORDS) | is_repetitive
         return found.withField("base_failed", failed).withField("kept", ~failed & (found["score"] >= model.threshold))
 
-    return with_fields(docs, let(let(_words(), measures), with_verdicts))
+    # As columns of their own, the words are found and their runs sorted by generated code, which a lambda is not.
+    rows = set_aside(docs, words=_words()).withColumn("hashed_runs", _hashed_runs(words))
+    return with_fields(docs, let(F.struct(*measures, _score(words, model.ratios).alias("score")), with_verdicts), rows)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
 
 
-def _ngram_buckets(words: Column, buckets: int) -> Column:
-    singles = F.transform(words, lambda word: F.pmod(F.hash(word), buckets))
-    pairs = F.transform(all_but_last(words, 1), lambda word, place: F.pmod(F.hash(word, words[place + 1]), buckets))
-    return F.concat(singles, pairs)
+def _bucket(buckets: int, *words: Column) -> Column:
+    return F.pmod(F.hash(*words), buckets)
 
 
 def _bucket_counts(docs: DataFrame, part: Column, parts: int, buckets: int) -> list[list[int]]:
     """For each part of the documents, its number of n-grams in each bucket."""
-    ngrams = let(_words(), lambda words: _ngram_buckets(words, buckets))
-    found = docs.select(part.alias("part"), F.explode(ngrams).alias("bucket")).groupBy("part", "bucket").count()
+    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    ngrams = [F.when(ngram[-1].isNotNull(), _bucket(buckets, *ngram)) for ngram in ([word], [word, following])]
+    found = (
+        docs.select(part.cast("int").alias("part"), _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .select("part", F.explode(F.array(*ngrams)).alias("bucket"))
+        .dropna()
+        .groupBy("part", "bucket")
+        .count()
+    )
     counts = [[0] * buckets for _ in range(parts)]
     for number, bucket, count in found.collect():
         counts[number][bucket] = count
@@ -129,8 +134,10 @@ def _log_ratios(target: Sequence[int], corpus: Sequence[int]) -> tuple[int, ...]
 
 
 def _score(words: Column, ratios: Sequence[int]) -> Column:
-    table, ngrams = integer_table(ratios), _ngram_buckets(words, len(ratios))
-    total = F.aggregate(ngrams, F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
+    table, buckets = integer_table(ratios), len(ratios)
+    singles = F.transform(words, lambda word: _bucket(buckets, word))
+    pairs = F.transform(all_but_last(words, 1), lambda word, place: _bucket(buckets, word, words[place + 1]))
+    total = F.aggregate(F.concat(singles, pairs), F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
     return total / (F.greatest(2.0 * F.size(words) - 1, F.lit(1.0)) * _UNITS_PER_NAT)
 
 
@@ -139,18 +146,32 @@ def _quantile(histogram: Sequence[tuple[float, int]], share: float) -> float:
     return next(value for (value, _), total in zip(histogram, totals) if total >= share * totals[-1])
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words puts equal ones side by side, which takes n log n steps for any text."""
+def _hashed_runs(words: Column) -> Column:
+    """For each run of three words, one number of a hash and its place, sorted so that equal hashes meet."""
+
+    def hashed(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[place + 1], words[place + 2]).cast("long"), 32) + place
+
+    return F.sort_array(F.transform(all_but_last(words, 2), hashed))
+
+
+def _repeated_words(words: Column, hashed_runs: Column) -> Column:
+    """Only the runs whose hash repeats are spelled out and compared. That takes n log n steps for any text."""
+
+    def spelled(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, place + 1, 3), " ").alias("words"), place.alias("place"))
+
+    suspects = F.transform(_twins(hashed_runs, lambda hashed: F.shiftright(hashed, 32)), spelled)
+    repeated = let(F.sort_array(suspects), lambda runs: _twins(runs, lambda run: run["words"]))
+    places = F.transform(repeated, lambda run: F.sequence(run["place"], run["place"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-    def run_at(word: Column, place: Column) -> Column:
-        run = F.concat_ws(" ", word, words[place + 1], words[place + 2])
-        return F.struct(run.alias("words"), place.alias("place"))
 
-    def covered(runs: Column) -> Column:
-        def has_twin(run: Column, rank: Column) -> Column:
-            return (run["words"] == F.get(runs, rank - 1)["words"]) | (run["words"] == F.get(runs, rank + 1)["words"])
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
 
-        places = F.transform(F.filter(runs, has_twin), lambda run: F.sequence(run["place"], run["place"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def has_twin(element: Column, rank: Column) -> Column:
+        return key(element).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
-    return let(F.sort_array(F.transform(all_but_last(words, 2), run_at)), covered)
+    return F.filter(ordered, has_twin)

@@ -43,7 +43,9 @@ def near_duplicate_classes(
         return keep(rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = 1000) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = 1000
+) -> DataFrame:
     """The documents with exactly one row of each class, the earliest, even if that is repeated.
 
     Rows whose text is null or has no words all stay.
@@ -90,7 +92,8 @@ def _sketch(similarity: Similarity) -> Column:
     def sketches(texts: pa.Array) -> pa.Array:
         sets = (similarity.shingles(text.as_py()) for text in texts)
         rows = [(len(own), xxh3_128_digest(own.tobytes()), own[: similarity.sketch_size].copy()) for own in sets]
-        return pa.array(rows, pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "sketch": pa.list_(pa.int64())}))
+        fields = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "sketch": pa.list_(pa.int64())})
+        return pa.array(rows, fields)
 
     return sketches(text_bytes())
 
@@ -103,13 +106,14 @@ def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     differences = F.floor(F.col("n_shingles") * (100 - similarity.percent) / similarity.percent)
     may_lack = F.least(differences, F.lit(similarity.sketch_size - similarity.least_shared))
-    entries = nodes.select("node", (F.size("sketch") - may_lack).cast("int").alias("skipped"), F.explode("sketch").alias("group"))
+    first_indexed = (F.size("sketch") - may_lack).cast("int").alias("first_indexed")
+    entries = nodes.select("node", first_indexed, F.explode("sketch").alias("group"))
     shared = materialize(entries.groupBy("group").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("group"))
     indexed = materialize(
         join_counted(entries, shared, "group", ["node"])
         .withColumn("place", F.row_number().over(commonest_first))
-        .where("place >= skipped")
+        .where("place >= first_indexed")
         .select("group", "node")
     )
     # Near copies share most values, so many lists have the same members. One of those is enough.

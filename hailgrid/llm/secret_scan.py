@@ -10,6 +10,7 @@ import string
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,11 +105,13 @@ def labelled_tokens(docs: DataFrame, sample_documents: int = 400) -> DataFrame:
         .where(F.col("place") % 3 == 0)
     )
     draw = F.abs(F.hash("words").cast("long"))
-    examples = (
-        F.struct(F.get(F.array(*forms), (draw % len(forms)).cast("int")).alias("token"), F.lit(label).alias("is_random"))
-        for forms, label in ((_identifiers(F.col("words"), draw), False), (_keys(F.col("words")), True))
-    )
-    return phrases.select(F.inline(F.array(*examples)))
+
+    def example(forms: list[Column], is_random: bool) -> Column:
+        token = F.get(F.array(*forms), (draw % len(forms)).cast("int"))
+        return F.struct(token.alias("token"), F.lit(is_random).alias("is_random"))
+
+    ordinary, random = example(_identifiers(F.col("words"), draw), False), example(_keys(F.col("words")), True)
+    return phrases.select(F.inline(F.array(ordinary, random)))
 
 
 def _identifiers(words: Column, number: Column) -> list[Column]:
@@ -150,7 +153,7 @@ def _chain(counts: Mapping[tuple[str, str], int]) -> dict[tuple[str, str], float
         # The even share keeps one unseen pair from deciding a whole token.
         return 0.495 * (by_class + by_character) + 0.01 / len(_CLASS_OF)
 
-    return {(previous, following): probability(previous, following) for previous in _CLASS_OF for following in _CLASS_OF}
+    return {pair: probability(*pair) for pair in product(_CLASS_OF, repeat=2)}
 
 
 def _token_pattern(least_chars: int) -> str:

@@ -88,7 +88,7 @@ def _place_groups(groups: DataFrame, shards: int, groups_per_task: int) -> DataF
     """Add a ``shard`` to each group, in three turns that each see the loads of those before.
 
     One task places the heaviest groups. The rest are dealt into lots, and the lightest all go to the last. The other
-    lots are placed side by side, each evening out its own share of the differences, and the last evens out what is left.
+    lots are placed side by side, each evening out its own share of the differences, and the last evens out the rest.
     """
     heavy, light = (
         F.lit(groups.orderBy(order("bytes")).limit(groups_per_task).agg(last("bytes")).first()[0])

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import chunk_bounds, chunks, key_changes, mixed, ranges, run_lengths, run_starts, whole_groups
+from hailgrid.llm.batches import chunk_bounds, chunks, key_changes, mixed, ranges, run_lengths, whole_groups
 from hailgrid.llm.documents import KEY, join_counted, keyed, text_bytes, with_results
 from hailgrid.llm.suffix_array import END, suffix_arrays
 from hailgrid.operators.lookup import Lookup
@@ -144,7 +144,7 @@ def _doubling_shifts(length: int) -> list[int]:
 
 
 def _judge(passages: DataFrame, window: int, block_bytes: int, turn: int) -> DataFrame:
-    """Stored ranges ``start, end`` of repeated windows, and, with their ``data``, of windows that are still in doubt."""
+    """Stored ranges ``start, end`` of repeated windows, and, with their ``data``, of those still in doubt."""
     with scratch_scope() as keep:
         first = F.min(F.struct(*_PLACE)).alias("first")
         distinct = materialize(passages.groupBy("home", "data").agg(first).select("first.*", "home", "data"))

@@ -69,7 +69,8 @@ def near_duplicate_classes(docs, size: int, percent: int) -> list[tuple[int, int
     sets = {}
     for doc_id, text in sorted(docs):
         words = re.findall(WORD, (text or "").translate(LOWER))
-        sets[doc_id] = {" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
+        starts = range(max(len(words) - size + 1, bool(words)))
+        sets[doc_id] = {" ".join(words[start : start + size]) for start in starts}
     lowest = {doc_id: doc_id for doc_id in sets}
     for one, own in sets.items():
         for other, theirs in sets.items():

@@ -34,7 +34,8 @@ def test_overlapping_windows_in_jumbled_texts(spark, bytes_per_automaton):
     def jumbled(pieces: int) -> str:
         return "".join(chance.choices(["a", "A", "é", "É", "1", " ", " ", "_", ".\n", "\0"], k=pieces))
 
-    items = [(item_id, jumbled(chance.randint(12, 30))) for item_id in (*range(1, 15), 3, None)] + [(20, None), (21, "?")]
+    items = [(item_id, jumbled(chance.randint(12, 30))) for item_id in (*range(1, 15), 3, None)]
+    items += [(20, None), (21, "?")]
     docs = list(enumerate([*BLANK_TEXTS, *(jumbled(400) for _ in range(150)), items[-3][1]]))
     found = find_contamination(
         corpus(spark, docs), frame(spark, ITEMS, items), window=3, bytes_per_automaton=bytes_per_automaton
@@ -52,11 +53,11 @@ def test_spans_point_into_the_original_text(spark):
 
 def test_odd_rows(spark):
     item = prose(0.5, 13)
-    docs = [(None, f"{prose(1, 300_000)} {item}"), *[(1, f"{item} {prose(2, 247)}")] * 2, (1, f"{item} {prose(2, 248)}")]
+    sizes = [(None, 300_000), (1, 260), (1, 260), (1, 261)]
+    docs = [(doc_id, f"{prose(1, words - 13)} {item}") for doc_id, words in sizes]
     result = find_contamination(corpus(spark, docs), frame(spark, ITEMS, [(10, item), (9, item), (9, item)]))
-    assert tuples(result, "doc_id", *RESULTS) == [
-        (doc_id, words, 13, ["10", "9"], words == 260) for doc_id, words in [(None, 300_013), (1, 260), (1, 260), (1, 261)]
-    ]
+    expected = [(doc_id, words, 13, ["10", "9"], words == 260) for doc_id, words in sizes]
+    assert tuples(result, "doc_id", *RESULTS) == expected
     assert_passed_through(result, *RESULTS, "spans")
 
 

@@ -7,7 +7,13 @@ import pytest
 
 from hailgrid.llm import queries
 from hailgrid.llm.documents import load
-from hailgrid.llm.language_id import codebook, decoding_distances, fit_language_model, identify_languages, least_distance
+from hailgrid.llm.language_id import (
+    codebook,
+    decoding_distances,
+    fit_language_model,
+    identify_languages,
+    least_distance,
+)
 from tests.llm.corpora import BLANK_TEXTS, assert_passed_through, corpus, prose
 from tests.support.session import frame, tuples
 

@@ -20,7 +20,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 def test_the_measures_of_the_sample(spark, sample_dir, sample_docs):
     found = tuples(queries.quality_verdicts(spark, sample_dir), "doc_id", *MEASURES, "kept")
-    assert [row[:-1] for row in found] == [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in sample_docs]
+    expected = [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in sample_docs]
+    assert [row[:-1] for row in found] == expected
     assert {row[-2:] for row in found} == {(True, False), (False, False), (False, True)}
 
 
@@ -34,7 +35,7 @@ def test_held_out_junk_that_passes_the_fixed_rules_is_dropped(spark, sample_dir)
 
 def test_odd_rows(spark):
     chance = random.Random(1)
-    pieces = ["a", "b", "😀", "#<", " ", " ", "\n", "\r\n", "\x0b", " "]
+    pieces = ["a", "b", "😀", "#<", " ", " ", "\n", "\r\n", "\x0b", "\xa0"]
     jumbled = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(150)]
     borderline = [prose(2, 49), prose(2, 50), "a " * 25 + prose(2, 25), "a " * 26 + prose(2, 24), "a a a", "a a a a"]
     docs = [(None, prose(3, 80_000) + "\nagain and again" * 30_000), *enumerate([*BLANK_TEXTS, *jumbled, *borderline])]

@@ -5,15 +5,17 @@ from __future__ import annotations
 import inspect
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hailgrid.llm import queries
+from hailgrid.llm import queries, queries_sql
 from hailgrid.llm.documents import load
 from hailgrid.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import BLANK_TEXTS, corpus, prose
+from tests.support.compare import assert_same_rows, duck
 from tests.support.plans import plan_of
 from tests.support.session import frame, run_side_by_side, tuples
 
@@ -42,12 +44,20 @@ def test_every_query_gives_a_row_for_each_row(spark, tmp_path, documents):
     assert [job.result().num_rows for job in jobs.values()] == [0] + [len(documents)] * 10
 
 
-@pytest.mark.parametrize("query", [queries.texts_without_repeated_lines, queries.secret_findings, queries.quality_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.texts_without_repeated_lines, queries.secret_findings, queries.quality_verdicts]
+)
 def test_native_queries_neither_run_python_nor_shuffle_texts(spark, tmp_path, query):
     plan = plan_of(query(spark, write_tables(spark, tmp_path, documents=[(1, "a\nb", None, None, None)] * 2)))
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange hash"))
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.benchmark_contamination])
+def test_query_matches_its_statement(spark, sample_dir, query):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in SCHEMAS}
+    assert_same_rows(query(spark, sample_dir), duck(sample_dir, getattr(queries_sql, query.__name__.upper()), **tables))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     def text(seed: int, words: int = 80) -> str:
         return prose(seed, words, "abcdefgh")

@@ -44,7 +44,8 @@ def test_the_sample_has_the_matches_of_the_patterns(spark, sample_dir, sample_do
 
 
 def test_matches_in_jumbled_fragments(spark, model):
-    fragments = ["token", "API_key", "paſſword", "Passwd", "=", ": ", '"', "'", " ", "AKIA", "Q7" * 6, "0f" * 8, "😀é", "\n"]
+    fragments = ["token", "API_key", "paſſword", "Passwd", "=", ": ", '"', "'", " "]
+    fragments += ["AKIA", "Q7" * 6, "0f" * 8, "😀é", "\n"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(fragments, k=150)) for _ in range(200)] + ["token=token: abcdefgh", "a" * 32]
     found = tuples(find_secrets(corpus(spark, enumerate(texts)), model), "doc_id", "secrets")
@@ -54,7 +55,7 @@ def test_matches_in_jumbled_fragments(spark, model):
 
 def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, model):
     chance = random.Random(2)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.digits + letters for letters in (string.ascii_letters + "+/", string.ascii_uppercase, "ABCDEF")]
     keys = ["".join(chance.choices(alphabet, k=28)) for alphabet in alphabets for _ in range(100)]
     docs = corpus(spark, enumerate(f"é {token}." for token in (*IDENTIFIERS, *keys)))
     found = [secrets for _, secrets in tuples(find_secrets(docs, model), "doc_id", "secrets")]

@@ -66,8 +66,8 @@ def test_texts_of_two_letters_in_blocks_that_overflow(spark, window):
 
 def test_a_passage_that_every_document_quotes(spark):
     passage = prose(0, 60)
-    docs = [(doc_id, f"{prose(doc_id, 20)} {passage[doc_id % 50 :]} {prose(-doc_id - 0.5, 20)}") for doc_id in range(400)]
-    assert_as_defined(spark, docs, block_bytes=8192)
+    texts = [f"{prose(seed, 20)} {passage[seed % 50 :]} {prose(-seed - 0.5, 20)}" for seed in range(400)]
+    assert_as_defined(spark, list(enumerate(texts)), block_bytes=8192)
 
 
 def test_odd_rows(spark):

@@ -6,12 +6,14 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.llm import bpe
 from hailgrid.llm.decontamination import find_contamination
-from hailgrid.llm.documents import keyed, load, with_results
+from hailgrid.llm.documents import load, set_aside, with_results
 from hailgrid.llm.language_id import fit_language_model, identify_languages
 from hailgrid.llm.line_dedup import remove_repeated_chunks
 from hailgrid.llm.near_dedup import drop_near_duplicates
@@ -26,7 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training, but without any label
     no language is known and every document goes.
     """
-    judged = identify_languages(keyed(docs), fit_language_model(docs))
+    judged = identify_languages(set_aside(docs), fit_language_model(docs))
     return with_results(docs, judged.where("NOT ambiguous"))
 
 
@@ -36,7 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows a text that changes. Texts that were null or blank before stay.
     """
     is_changed = F.col("n_removed_chunks") > 0
-    cleaned = remove_repeated_chunks(keyed(docs)).where(~is_changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_repeated_chunks(set_aside(docs)).where(~is_changed | F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return with_results(docs, cleaned)
     n_chars = F.when(is_changed, F.length("text")).otherwise(cleaned[docs.columns.index("n_chars")])
@@ -50,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which 5% of the words repeat the benchmark. Texts without words stay."""
-    judged = find_contamination(keyed(docs), load(spark, sf_dir, "benchmark"))
+    judged = find_contamination(set_aside(docs), load(spark, sf_dir, "benchmark"))
     return with_results(docs, judged.where("NOT contaminated"))
 
 
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*previous)
         previous = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

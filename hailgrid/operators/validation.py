@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.shapes import shape_defect
 from hailgrid.operators.geometry import ring_edges, shape_rings
+from hailgrid.operators.lookup import Lookup
 from hailgrid.workspace import materialize
 
 _EDGES_PER_CELL = 6
@@ -34,14 +37,17 @@ def validate_shapes(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def _self_crossing(polygons: DataFrame, key: str) -> DataFrame:
-    """The keys of the polygons with a ring that meets itself. Only edges in one cell of its grid are compared."""
+    """The keys of the polygons with a ring that meets itself.
+
+    Only edges in one cell of its grid are compared. The long edges of a star crowd a few cells, so the join is salted.
+    """
     cell = [key, "piece_no", "ring_no", "cell_x", "cell_y"]
     edges = _edges_by_cell(shape_rings(polygons).where("size(ring) > 4"))
-    edges = edges.select(*cell, "edges", "edge_no", "x0", "y0", "x1", "y1")
-    same_cell = " AND ".join(f"a.{name} = b.{name}" for name in cell)
+    edges = materialize(edges.selectExpr(*cell, "(edges, edge_no, x0, y0, x1, y1) AS a"))
     apart = "b.edge_no - a.edge_no BETWEEN 2 AND a.edges - 2"
-    meet = F.expr(f"{same_cell} AND {apart} AND {_reaches('a', 'b')} AND {_reaches('b', 'a')}")
-    return edges.alias("a").join(edges.alias("b").hint("merge"), meet, "left_semi").select(key).distinct()
+    meet = F.expr(f"{apart} AND {_reaches('a', 'b')} AND {_reaches('b', 'a')}")
+    others = Lookup(edges.withColumnRenamed("a", "b"), cell, size_bytes=math.inf)
+    return others.join(edges, meet, "left_semi").select(key).distinct()
 
 
 def _edges_by_cell(rings: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def _hits_by_cell(points: DataFrame, centres: DataFrame, radii: Sequence[float])
     cells = points.groupBy(*keys, *_CELL).agg(F.expr("count(*) AS points"), *point_bounds())
     # One shuffle serves all levels. The cells are few but each meets many centres, so it sets the number of tasks.
     top = [F.expr(f"shiftright({name}, {levels}) AS top_{name}") for name in _CELL]
-    tasks, whole_cell = min(parallelism(points.sparkSession), 1 + point_count // 3000), [*keys, "top_cell_x", "top_cell_y"]
+    whole_cell = [*keys, "top_cell_x", "top_cell_y"]
+    tasks = min(parallelism(points.sparkSession), 1 + point_count // 3000)
     cells = cells.select("*", *top).repartition(tasks, *whole_cell)
     for _ in range(levels):
         parts = F.collect_list(F.struct(*(name for name in cells.columns if name not in whole_cell))).alias("parts")

@@ -26,7 +26,7 @@ _RESOLUTION = 1e-8
 
 
 def geometric_medians(points: DataFrame, group: str, tolerance: float = 1e-3) -> DataFrame:
-    """Per ``group`` of ``x, y`` positions, each of ``weight`` points: their number, a spot ``cx, cy``, and its ``total``.
+    """Per ``group`` of ``x, y`` positions of ``weight`` points: their number, a spot ``cx, cy`` and its ``total``.
 
     No task sees a group's points. They are merged into the cells of a polar grid around a first guess, and the
     median of those few thousand centres of mass is taken. Merging can only shorten the total distance, so the

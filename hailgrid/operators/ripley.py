@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.planar import Box
 from hailgrid.functions.statistics import Number, colocation_status, ripley_k, ripley_l
-from hailgrid.operators.distance import pairs_by_radius, ring_counts
+from hailgrid.operators.distance import join_within_distance, pairs_by_radius, ring_counts, ring_of
 from hailgrid.operators.extents import measure_points
 
 
@@ -47,6 +47,35 @@ def colocation(
     return with_ripley(counts, box.area, centre_count, extent.rows).where(F.lit(centre_count * extent.rows > 0))
 
 
+def edge_corrected(points: DataFrame, centres: DataFrame, study_area: Box) -> DataFrame:
+    """Cross L of points and centres in a ``study_area``, as observed and with Ripley's isotropic edge correction.
+
+    A pair weighs the more, the less of the circle around its centre through its point lies in the area. Only centres
+    near the border have such pairs, so only their surplus is summed pair by pair. There are no rows if a side is empty.
+    """
+    radii, (xmin, ymin, xmax, ymax) = radius_ladder(study_area), map(sql_double, study_area)
+    gaps = [f"cx - {xmin}", f"cy - {ymin}", f"{xmax} - cx", f"{ymax} - cy"]
+    # Half the angle that each side cuts off the circle. Beyond a corner, the arcs of its two sides overlap.
+    halves = [f"if({gap} < distance_m, acos(({gap}) / distance_m), 0)" for gap in gaps]
+    inside = " + ".join(f"greatest(pi() / 2 - {halves[side - 1]} - {half}, 0)" for side, half in enumerate(halves))
+    at_border = centres.where(f"least({', '.join(gaps)}) < {sql_double(radii[-1])}").groupBy("cx", "cy").count()
+    surplus = (
+        join_within_distance(points, at_border, radii[-1])
+        .groupBy(ring_of(radii).alias("ring"))
+        .agg(F.expr(f"sum(count * greatest(2 * pi() / ({inside}) - 1, 0)) AS pairs"))
+    )
+    sizes = study_area.area, centres.count(), points.count()
+    return (
+        pairs_by_radius(ring_counts(points, centres, radii), radii)
+        .join(pairs_by_radius(surplus, radii).selectExpr("step", "pairs AS surplus"), "step")
+        .selectExpr("* EXCEPT (surplus)", "pairs + surplus AS weighted_pairs")
+        .withColumn("observed_l", ripley_l(ripley_k("pairs", *sizes)))
+        .withColumn("corrected_l", ripley_l(ripley_k("weighted_pairs", *sizes)))
+        .withColumn("status", colocation_status("corrected_l", "distance_m"))
+        .where(F.lit(all(sizes)))
+    )
+
+
 def shift_test(points: DataFrame, centres: DataFrame, patterns: int = 20, stride: int = 7) -> DataFrame:
     """Compare the pairs around the centres with those around shifted copies of their pattern.
 

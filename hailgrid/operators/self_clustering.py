@@ -92,14 +92,14 @@ def _neighbours(cells: DataFrame) -> DataFrame:
 
 
 def _quarter_pairs(cell_pairs: DataFrame, cells: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """The pairs of the cells' quarters that are in reach, with their ``pairs`` of points in rings ``near`` to ``far``."""
+    """The pairs of quarters that are in reach, with their ``pairs`` of points in rings ``near`` to ``far``."""
 
     def length(along: str) -> str:
         dx, dy = (along.format(axis=axis) for axis in "xy")
         return f"sqrt({dx} * {dx} + {dy} * {dy})"
 
-    lookup = Lookup(cells, ["i", "j"])
-    firsts = cell_pairs.selectExpr("ai AS i", "aj AS j", "bi", "bj").repartition(parallelism(cells.sparkSession), "i", "j")
+    lookup, tasks = Lookup(cells, ["i", "j"]), parallelism(cells.sparkSession)
+    firsts = cell_pairs.selectExpr("ai AS i", "aj AS j", "bi", "bj").repartition(tasks, "i", "j")
     seconds = lookup.join(firsts).selectExpr("bi AS i", "bj AS j", "quarters AS first_quarters")
     quarters = (
         lookup.join(seconds)

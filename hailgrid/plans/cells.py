@@ -11,6 +11,7 @@ from hailgrid.functions.text import exact_decimal, parse_number
 from hailgrid.operators import grid as grids
 from hailgrid.operators import hotspots
 from hailgrid.operators.ranking import top_rows, with_place
+from hailgrid.operators.scan_statistic import strongest_windows
 from hailgrid.sources import records, tables
 from hailgrid.workspace import materialize, output_path, save_table
 
@@ -154,3 +155,11 @@ def frequent_spots(spark: SparkSession, data_dir: str, one_in: int = 1000) -> Da
     spots = grids.assign_cells(tables.trip_pickups(spark, data_dir), city.STREET_BLOCKS)
     counts = materialize(spots.groupBy("x", "y").agg(F.expr("count(*) AS pickups")))
     return counts.where(F.col("pickups") * one_in >= counts.selectExpr("sum(pickups)").scalar())
+
+
+def space_time_scan_clusters(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The strongest local excesses of up to a week, discounting places and dates that are busy anyway."""
+    days = tables.timed_pickups(spark, data_dir).withColumn("day", F.expr("unix_date(date(pickup_ts))"))
+    windows = strongest_windows(materialize(grids.count_by_cell(days, city.LOCATIONS, by=["day"])), city.LOCATIONS, k)
+    dated = windows.withColumn("first_day", F.date_from_unix_date("first_day"))
+    return dated.withColumnRenamed("first_day", "first_date")

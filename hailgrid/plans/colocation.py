@@ -45,6 +45,13 @@ def colocation_study_area(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def colocation_edge_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-location within the study area, corrected so that landmarks near its border don't read as dispersed."""
+    points = tables.study_points(spark, data_dir).where(city.STUDY_AREA.holds("lon", "lat")).select("x", "y")
+    centres = _centres_in_study_area(spark, data_dir)
+    return ripley.edge_corrected(materialize(points), centres, project_box(city.STUDY_AREA))
+
+
 def colocation_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-location around each kind of landmark: airports, museums, colleges, hospitals and others."""
     points = projected_points(spark, data_dir)

@@ -29,6 +29,28 @@ COLOCATION_STUDY_AREA = f"""
            sqrt(observed_k / pi()) AS observed_l, {STATUS}
     FROM radii LEFT JOIN gaps ON gap <= distance_m, sizes WHERE possible > 0 GROUP BY distance_m, possible"""
 
+COLOCATION_EDGE_CORRECTED = f"""
+    WITH {POINTS}, {_SITES}, spots AS (SELECT x, y FROM points WHERE {IN_STUDY_AREA}),
+    border AS (
+        SELECT {easting("-74.5e0")} AS west, {easting("-73.7e0")} AS east,
+               {northing("40.5e0")} AS south, {northing("40.9e0")} AS north,
+               (east - west) * (north - south) / (SELECT count(*) FROM spots) / (SELECT count(*) FROM sites) AS share),
+    steps AS (
+        SELECT step::INT AS step, step * (east - west) / 1000 AS distance_m, share FROM border, range(1, 11) s(step)),
+    arcs AS (
+        SELECT {DISTANCE} AS gap,
+               [if(side < gap, acos(side / gap), 0)
+                FOR side IN [cx - west, cy - south, east - cx, north - cy]] AS halves
+        FROM spots, sites, border WHERE gap <= (east - west) / 99),
+    weights AS (
+        SELECT gap, 2 * pi() / (2 * pi() - 2 * list_sum(halves)
+               + list_sum([greatest(halves[i] + halves[i % 4 + 1] - pi() / 2, 0) FOR i IN [1, 2, 3, 4]])) AS weight
+        FROM arcs)
+    SELECT step, distance_m, count(gap) AS pairs, coalesce(sum(weight), 0) AS weighted_pairs,
+           sqrt(pairs * share / pi()) AS observed_l, sqrt(weighted_pairs * share / pi()) AS corrected_l,
+           if(corrected_l > distance_m, 'Co-located', 'Dispersed') AS status
+    FROM steps LEFT JOIN weights ON gap <= distance_m WHERE isfinite(share) GROUP BY step, distance_m, share"""
+
 COLOCATION_BY_KIND = f"""
     WITH {POINTS}, {shapes("landmarks")},
     kinds AS (SELECT id, coalesce(nullif(lower(trim(kind, ' ')), ''), 'unknown') AS kind FROM usable),

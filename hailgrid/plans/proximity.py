@@ -1,4 +1,4 @@
-"""Pickups in relation to single landmarks and buildings: within a distance, nearest, or inside."""
+"""Pickups in relation to single landmarks, buildings and other trips: within a distance, nearest, or inside."""
 
 from __future__ import annotations
 
@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid import city
+from hailgrid.functions import clock
 from hailgrid.functions.earth import to_web_mercator
 from hailgrid.functions.expressions import sql_double
+from hailgrid.functions.text import parse_point, parse_timestamp
 from hailgrid.operators import geometry
 from hailgrid.operators.coverage import choose_sites
 from hailgrid.operators.distance import join_within_distance, pairs_by_radius, ring_counts
 from hailgrid.operators.extents import measure_points
 from hailgrid.operators.nearest import nearest_site
 from hailgrid.operators.nearest_points import nearest_points
+from hailgrid.operators.ranking import latest_versions
 from hailgrid.operators.ripley import radius_ladder
 from hailgrid.operators.shape_join import count_at_shapes
 from hailgrid.plans.layers import landmark_centres, projected_points
-from hailgrid.sources import tables
+from hailgrid.operators.sharing import find_partners
+from hailgrid.sources import records, tables
 from hailgrid.workspace import materialize
 
 
@@ -92,3 +96,18 @@ def choose_stand_sites(spark: SparkSession, data_dir: str, stands: int = 10, rad
     """Choose landmarks for cab stands, each serving the most pickups that the earlier ones leave out."""
     points, centres = projected_points(spark, data_dir), landmark_centres(spark, data_dir)
     return choose_sites(points, centres, "landmark_id", radius, stands).withColumnRenamed("new_points", "new_pickups")
+
+
+def shareable_trips(spark: SparkSession, data_dir: str, seconds: int = 300, metres: float = 500.0) -> DataFrame:
+    """For each trip within the study area, the others that could have shared its cab, and the closest in time."""
+    ends = ["pickup_point", "dropoff_point"]
+    second = clock.epoch_seconds(parse_timestamp("pickup_time")).cast("long").alias("second")
+    rows = tables.load(spark, data_dir, "cab_trips").select("trip_id", "received_at", second, *ends)
+    positions = parse_point("pickup_point") | parse_point("dropoff_point", ("to_lon", "to_lat"))
+    trips = (
+        latest_versions(records.parse_rows(rows, positions, "null").drop(*ends))
+        .where(city.STUDY_AREA.holds("lon", "lat") & city.STUDY_AREA.holds("to_lon", "to_lat"))
+        .dropna()
+        .withColumns(to_web_mercator() | to_web_mercator("to_lon", "to_lat", ("to_x", "to_y")))
+    )
+    return find_partners(materialize(trips.select("trip_id", "second", "x", "y", "to_x", "to_y")), seconds, metres)

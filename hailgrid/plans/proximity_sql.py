@@ -1,6 +1,6 @@
 """The results of ``hailgrid.plans.proximity``, stated in DuckDB SQL."""
 
-from hailgrid.sources.tables_sql import DISTANCE, POINTS, TRIPS, shapes
+from hailgrid.sources.tables_sql import DISTANCE, IN_STUDY_AREA, POINTS, TRIPS, easting, northing, point, shapes
 
 _LANDMARKS = f"{POINTS}, {shapes('landmarks')}"
 
@@ -83,3 +83,21 @@ CHOOSE_STAND_SITES = f"""
     {_CHOICES}
     SELECT place, id AS landmark_id, gain AS new_pickups, sum(gain) OVER (ORDER BY place) / n AS covered_share
     FROM ({" UNION ALL ".join(f"FROM choice_{place}" for place in range(1, 11))}), envelope"""
+
+SHAREABLE_TRIPS = f"""
+    WITH {TRIPS},
+    starts AS (
+        SELECT trip_id, epoch(pickup_ts)::BIGINT AS second, {easting("lon")} AS x, {northing("lat")} AS y,
+               {point("dropoff_point")} AS goal
+        FROM latest WHERE {IN_STUDY_AREA} AND pickup_ts IS NOT NULL),
+    rides AS (
+        SELECT *, {easting("lon")} AS to_x, {northing("lat")} AS to_y
+        FROM (SELECT *, goal.* FROM starts) WHERE {IN_STUDY_AREA}),
+    pairs AS (
+        SELECT a.trip_id, b.trip_id AS partner, abs(a.second - b.second) AS gap
+        FROM rides a JOIN rides b ON b.second BETWEEN a.second - 300 AND a.second + 300
+        WHERE a.trip_id != b.trip_id AND sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) <= 500
+          AND sqrt((a.to_x - b.to_x) ** 2 + (a.to_y - b.to_y) ** 2) <= 500)
+    SELECT trip_id, count(partner) AS partners, first(partner ORDER BY gap, partner) AS best_partner,
+           min(gap)::INT AS gap_seconds
+    FROM rides LEFT JOIN pairs USING (trip_id) GROUP BY trip_id"""

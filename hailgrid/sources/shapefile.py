@@ -117,8 +117,8 @@ class Shapefiles:
         rows = self._parts.where("ending = 'dbf'").selectExpr("set_path", "block", "contents AS rows", "fields")
         sound = self._sets.where("status = 'sound'").select("set_path", "charset")
         blocks = shapes.join(rows.join(sound, "set_path"), ["set_path", "block"])
-        schema = f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}, attributes map<string, string>"
-        return blocks.mapInArrow(_decode_blocks, schema)
+        shape = f"set_path string, record_no int, geom_type string, pieces {PIECES_TYPE}"
+        return blocks.mapInArrow(_decode_blocks, f"{shape}, attributes map<string, string>")
 
     def polygons(self) -> DataFrame:
         """One row per single polygon of the usable records: its ``polygon_no`` and its ``rings``, outer first."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ class DemandSurges(PickupJob):
         start = self._first_open_hour()
         if end <= start:
             return
-        weeks = [week for week in self.counts.partitions() if start // _WEEK_HOURS - 1 <= int(week) <= end // _WEEK_HOURS]
+        first_week, last_week = start // _WEEK_HOURS - 1, end // _WEEK_HOURS
+        weeks = [week for week in self.counts.partitions() if first_week <= int(week) <= last_week]
         same_hour = Window.partitionBy("x", "y", F.hour("hour_start")).orderBy(_hour_number())
         surges = (
             self.counts.read(weeks)
@@ -108,7 +110,8 @@ class LandmarkBursts(PickupJob):
         self.centres, self.radius, self.gap_seconds = centres.select("landmark_id", "cx", "cy"), radius, gap_seconds
         schema = "landmark_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, pickups bigint"
         week, slot = clock.week_start("first_pickup"), F.floor(clock.epoch_seconds("first_pickup") / gap_seconds)
-        self.slots = BatchTable(spark, f"{folder}/slots", schema, week, lambda rows: _merged(rows, F.struct(week, slot)))
+        by_slot = partial(_merged, together=F.struct(week, slot))
+        self.slots = BatchTable(spark, f"{folder}/slots", schema, week, by_slot)
 
     def count(self, batch: str, pickups: DataFrame) -> None:
         located = pickups.where("on_time").withColumns(to_web_mercator()).select("pickup_ts", "x", "y")

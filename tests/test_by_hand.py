@@ -18,8 +18,9 @@ def test_all_five_patterns_of_emerging_hot_spots(spark, tmp_path):
         -7411: [11, 12, 13],
         -7401: [2, 13],
     }
+    last_day = date(2012, 3, 31)
     trips = [
-        trip_row(1, f"{date(2012, 1, 7) + timedelta(weeks=week - 1)} 23:59:59", "2012-04-01", f"({x / 100 + 0.005},40.705)")
+        trip_row(1, f"{last_day + timedelta(weeks=week - 13)} 23:59:59", "2012-04-01", f"({x / 100 + 0.005},40.705)")
         for x, weeks in busy_weeks.items()
         for week in weeks
     ]

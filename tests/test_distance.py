@@ -13,6 +13,7 @@ from hailgrid.operators.coverage import choose_sites
 from hailgrid.operators.nearest import nearest_site
 from hailgrid.operators.nearest_points import nearest_points
 from hailgrid.operators.self_clustering import self_clustering
+from hailgrid.operators.sharing import find_partners
 from hailgrid.plans.colocation import pickup_self_clustering
 from hailgrid.plans.proximity import landmark_distance_quantiles
 from hailgrid.sources.tables_sql import IN_STUDY_AREA, TRIPS, easting, northing
@@ -91,6 +92,15 @@ def test_a_radius_without_pairs_is_dispersed_and_a_study_area_removes_strays(spa
     assert ripley.colocation(points, sites.limit(0)).isEmpty()
 
 
+def test_edge_weights_in_a_corner_on_a_side_and_near_one(spark):
+    centres = frame(spark, "cx double, cy double", [(0, 0), (500, 0), (997, 500), (500, 500)])
+    points = frame(spark, "x double, y double", [(0, 0), (1.5, 0), (500, 2.5), (997, 506), (500, 509.5)])
+    corrected = ripley.edge_corrected(points, centres, Box(0, 0, 1000, 1000))
+    _, pairs, weighted = zip(*tuples(corrected, "step", "pairs", "weighted_pairs"))
+    assert pairs == (1, 2, 3, 3, 3, 4, 4, 4, 4, 5)
+    assert np.diff(weighted, prepend=0) == pytest.approx([1, 4, 2, 0, 0, 1.5, 0, 0, 0, 1])
+
+
 def exact_self_pairs(points: np.ndarray, radii) -> np.ndarray:
     blocks = (gaps(block, points) for block in np.array_split(points, 20))
     close = np.concatenate([block[(block > 0) & (block <= radii[-1])] for block in blocks])
@@ -140,3 +150,15 @@ def test_distance_quantiles_have_the_right_ranks(spark, sample_dir):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert (exact < estimate - 1e-4).mean() <= share + 0.001
             assert (exact <= estimate + 1e-4).mean() >= share - 0.001
+
+
+def test_partners_among_equal_rides_and_right_at_the_limits(spark, either_join):
+    rides = np.random.default_rng(7).integers(-1, 2, (200, 5)) * (10, 3, 4, 5, 0)
+    rides = np.vstack([rides, [(500, 0, 0, 0, 0)]])
+    waits = np.abs(rides[:, :1] - rides[:, 0])
+    close = (waits <= 10) & (gaps(rides[:, 1:3], rides[:, 1:3]) <= 5) & (gaps(rides[:, 3:], rides[:, 3:]) <= 5)
+    np.fill_diagonal(close, False)
+    best = [min(zip(own[near], near.nonzero()[0]), default=(None, None)) for own, near in zip(waits, close)]
+    schema = "trip_id long, second long, x double, y double, to_x double, to_y double"
+    found = find_partners(frame(spark, schema, [(trip, *ride) for trip, ride in enumerate(rides.tolist())]), 10, 5)
+    assert tuples(found) == [(trip, close[trip].sum(), partner, gap) for trip, (gap, partner) in enumerate(best)]

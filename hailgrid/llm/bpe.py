@@ -23,7 +23,7 @@ from hailgrid.llm.pre_tokens import frequent_pre_tokens
 from hailgrid.llm.word_tokenizer import ID, PUNCTUATION, id_bytes
 from hailgrid.workspace import materialize, scratch_scope, small_table
 
-WORD = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{PUNCTUATION}])|\S++"
+WORD = rf"[^ \t\n\x0B\f\r{PUNCTUATION}]++(?<=\p{{Alpha}})|\S++"
 
 # Stands in for the ids of a rare word until they are joined in.
 _GAP = -1
@@ -38,6 +38,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = 1 << 19
     all others by a shuffle.
     """
     texts = keyed(docs.select("doc_id", "text"), words=F.regexp_extract_all(whole_text(), F.lit(WORD), 0)).drop("text")
+    texts = computed_once(texts, {name: F.col(name) for name in KEY})
     words = texts.select(*KEY, F.posexplode_outer("words").alias("position", "word")).where("word IS NOT NULL")
     with scratch_scope() as keep:
         common = frequent_pre_tokens(docs, broadcast_words).select("word")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hailgrid.llm.batches import chunks, release_memory
 from hailgrid.llm.documents import text_bytes
 from hailgrid.llm.word_tokenizer import PUNCTUATION
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, scratch_scope
 
 # A key is a pre-token's bytes and their number in two 64-bit halves, so the second half is never 0.
 HALVES = ["head", "tail"]
@@ -51,13 +51,14 @@ def frequent_pre_tokens(docs: DataFrame, entries: int) -> DataFrame:
         keys = np.column_stack([heads, tails]).astype("<i8").view(np.uint8)
         return pa.array([key[: key[_KEY_BYTES]].tobytes() for key in keys], pa.binary())
 
-    summaries = materialize(docs.select(text_bytes().alias("data")).mapInArrow(summarize, _SUMMARY))
-    tasks = math.ceil(summaries.count() / entries)
-    while True:
-        tasks = max(1, math.ceil(tasks / _SUMMARIES_PER_MERGE))
-        summaries = materialize(summaries.coalesce(tasks).mapInArrow(partial(_merge_counts, entries=entries), _SUMMARY))
-        if tasks == 1:
-            return materialize(summaries.select(*HALVES, spelled(*HALVES).cast("string").alias("word")))
+    merge = partial(_merge_counts, entries=entries)
+    with scratch_scope() as keep:
+        summaries = materialize(docs.select(text_bytes().alias("data")).mapInArrow(summarize, _SUMMARY))
+        while (tasks := math.ceil(summaries.count() / (_SUMMARIES_PER_MERGE * entries))) > 1:
+            summaries = materialize(summaries.coalesce(tasks).mapInArrow(merge, _SUMMARY))
+        # In this order the busiest rows of a hash table lie together, and stay in the processor's cache.
+        ordered = materialize(summaries.coalesce(1).mapInArrow(merge, _SUMMARY).sortWithinPartitions(F.desc("count")))
+        return keep(ordered.select(*HALVES, spelled(*HALVES).cast("string").alias("word")))
 
 
 def split_pre_tokens(texts: Iterable[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Tokenizers that encode a text word by word, so that a word's tokens can be looked up instead of computed.
 
-A text may be cut at ASCII white space, and between a Latin letter and sentence punctuation. The tokenizer's own
+A text may be cut at ASCII white space, and between an ASCII letter and sentence punctuation. The tokenizer's own
 pre-tokenizer cuts there too, so each piece is one of its pre-tokens or, as with "it's" and "1984", a few in a row.
 Everything else, such as normalisation and special tokens, is left to the tokenizer, which sees whole pieces.
 """

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,9 +80,9 @@ def hot_spot_chances(scores: DataFrame, training_days: int) -> DataFrame:
     fitted = model.fit(materialize(training).withColumn("features", features))
     if fitted.summary.totalIterations >= _MOST_STEPS:
         raise ArithmeticError(f"The logistic regression did not converge in {_MOST_STEPS} steps")
-    predictions = fitted.transform(examples.where(f"day >= {training_days}").withColumn("features", features))
-    chance = 1 - vector_to_array(F.col("probability"))[0]
-    return predictions.select("x", "y", "day", "is_hot", chance.alias("probability"))
+    weighted = (F.col("terms")[place] * weight for place, weight in enumerate(fitted.coefficients.toArray().tolist()))
+    chance = (1 / (1 + F.exp(-sum(weighted, fitted.intercept)))).alias("probability")
+    return examples.where(f"day >= {training_days}").select("x", "y", "day", "is_hot", chance)
 
 
 def poisson_rates(locations: DataFrame, flags: Sequence[str], penalty: float = 1.0) -> dict[str, tuple[int, float]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid import city
@@ -27,12 +27,11 @@ class CleanExport(NamedTuple):
 
 
 def clean_export(spark: SparkSession, export_path: str) -> CleanExport:
-    """Cut the raw export down to its pickup coordinates, without header lines. Rows are counted on the way."""
-    export, (before, after) = delimited.read_export(spark, export_path), (Observation(), Observation())
-    lines = export.selectExpr("c5 AS x", "c6 AS y").observe(before, F.expr("count(*) AS rows"))
-    points = delimited.drop_header_rows(lines, delimited.first_line(export, ["c5", "c6"]))
-    points = materialize(points.observe(after, F.expr("count(*) AS rows")))
-    return CleanExport(points, after.get["rows"], before.get["rows"] - after.get["rows"])
+    """Cut the raw export down to its pickup coordinates, without header lines."""
+    export = delimited.read_export(spark, export_path)
+    lines = materialize(export.selectExpr("c5 AS x", "c6 AS y"))
+    is_header = delimited.is_header(lines, delimited.first_line(export, ["c5", "c6"]))
+    return CleanExport(lines.where(~is_header), *lines.agg(F.count_if(~is_header), F.count_if(is_header)).first())
 
 
 def run_trip_ingest(lines: DataFrame, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.workspace import materialize
@@ -68,12 +68,17 @@ def first_line(files: DataFrame, columns: Sequence[str]) -> tuple | None:
     return None
 
 
-def drop_header_rows(rows: DataFrame, header: Sequence[str | None] | None) -> DataFrame:
-    """Remove every row that equals ``header`` exactly in all columns; null equals null."""
+def is_header(rows: DataFrame, header: Sequence[str | None] | None) -> Column:
+    """Whether a row equals ``header`` exactly in all columns; null equals null."""
     if header is None:
-        return rows
+        return F.lit(False)
     values = [F.lit(value).cast("string").alias(name) for name, value in zip(rows.columns, header, strict=True)]
-    return rows.where(~F.struct(*rows.columns).eqNullSafe(F.struct(*values)))
+    return F.struct(*rows.columns).eqNullSafe(F.struct(*values))
+
+
+def drop_header_rows(rows: DataFrame, header: Sequence[str | None] | None) -> DataFrame:
+    """Remove every row that ``is_header``."""
+    return rows.where(~is_header(rows, header))
 
 
 def read_export_points(spark: SparkSession, path: str, header: Sequence[str] | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from hailgrid.llm.line_dedup import remove_repeated_chunks
 from hailgrid.llm.near_dedup import drop_near_duplicates
 from hailgrid.llm.shingles import Similarity
 from hailgrid.llm.word_tokenizer import load_tokenizer
-from hailgrid.workspace import release, scratch_scope
+from hailgrid.workspace import materialize, release, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` and their ``decoded`` text for every row. A null text is empty."""
     tokenizer = load_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # Storing the ids lets a task make do with one Python worker. A second would hold memory through all later jobs.
+    decoded = bpe.decode(materialize(bpe.encode(docs, tokenizer).drop("id_bytes")), tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hailgrid.functions.expressions import computed_once
-from hailgrid.llm.batches import chunks, offsets_of
+from hailgrid.llm.batches import chunks, offsets_of, release_memory
 from hailgrid.llm.documents import KEY, join_counted, keyed, set_aside, whole_text, with_results
 from hailgrid.llm.pre_tokens import frequent_pre_tokens
 from hailgrid.llm.word_tokenizer import ID, PUNCTUATION, id_bytes
@@ -69,9 +69,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _ids_by_document(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per document, ``rare_ids``: the ``id_bytes`` of each of these words, in the order of their positions."""
     table = materialize(words.groupBy("word").count().withColumn("id_bytes", id_bytes("word", tokenizer)))
-    placed = join_counted(words, table, "word", spread=[*KEY, "position"]).repartition(*KEY)
+    placed = materialize(join_counted(words, table, "word", spread=[*KEY, "position"]).drop("word", "count"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "id_bytes")))["id_bytes"]
-    return placed.select(*KEY, "position", "id_bytes").distinct().groupBy(*KEY).agg(in_order.alias("rare_ids"))
+    return placed.repartition(*KEY).distinct().groupBy(*KEY).agg(in_order.alias("rare_ids"))
 
 
 def _join_elements(
@@ -109,6 +109,7 @@ def _join_elements(
                 held = []
             held.append(rest)
             yield pa.array(results, pa.binary()).take(pa.array(is_end.cumsum() - 1, mask=~is_end))
+        release_memory()
 
     # The result depends on earlier rows, so the optimizer must neither repeat the call nor move a filter before it.
     gathered = runs.select("others", concatenated.asNondeterministic()("to_come", "value").alias(array))
@@ -142,3 +143,4 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_bytes = pa.array([own.tobytes() for own in np.split(ids, offsets[1:-1])], pa.binary())
         lists = pa.ListArray.from_arrays(offsets, ids)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "id_bytes": as_bytes})
+    release_memory()

@@ -12,6 +12,8 @@ from hailgrid.operators.lookup import fits_broadcast, parallelism, row_bytes
 # The two columns that identify a document and put it in corpus order. Neither is ever null.
 KEY = ["_id", "_variant"]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # While it is built and sent, a broadcast hash table takes this many times the bytes of its rows.
 _BROADCAST_OVERHEAD = 3
 _BUSY_KEYS = 10_000
@@ -23,6 +25,15 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python 2 MB at a time, unless it has its own setting.
+
+    Spark's default of 64 MB costs hundreds of megabytes outside the heap, which executors and workers then hold on to.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "2m")
+
+
 def whole_text() -> Column:
     """The text, with null read as empty."""
     return F.coalesce("text", F.lit(""))

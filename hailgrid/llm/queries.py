@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm import bpe
 from hailgrid.llm.decontamination import find_contamination
-from hailgrid.llm.documents import load, text_bytes
+from hailgrid.llm.documents import load, text_bytes, use_small_batches
 from hailgrid.llm.language_id import fit_language_model, identify_languages
 from hailgrid.llm.line_dedup import remove_repeated_chunks
 from hailgrid.llm.near_dedup import near_duplicate_classes
@@ -79,6 +79,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each text, with digests of their ids and of the text that they decode to."""
+    use_small_batches(spark)
     tokenizer = load_tokenizer()
     encoded = bpe.encode(_texts(spark, data_dir), tokenizer)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")

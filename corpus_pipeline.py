@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.llm import bpe
 from hailgrid.llm.decontamination import find_contamination
-from hailgrid.llm.documents import load, set_aside, with_results
+from hailgrid.llm.documents import load, set_aside, use_small_batches, with_results
 from hailgrid.llm.language_id import fit_language_model, identify_languages
 from hailgrid.llm.line_dedup import remove_repeated_chunks
 from hailgrid.llm.near_dedup import drop_near_duplicates
@@ -28,6 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training, but without any label
     no language is known and every document goes.
     """
+    use_small_batches(spark)
     judged = identify_languages(set_aside(docs), fit_language_model(docs))
     return with_results(docs, judged.where("NOT ambiguous"))
 
@@ -47,17 +48,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of texts that share 80% of their five-word shingles. Texts without words stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which 5% of the words repeat the benchmark. Texts without words stay."""
+    use_small_batches(spark)
     judged = find_contamination(set_aside(docs), load(spark, sf_dir, "benchmark"))
     return with_results(docs, judged.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` and their ``decoded`` text for every row. A null text is empty."""
+    use_small_batches(spark)
     tokenizer = load_tokenizer()
     # Storing the ids lets a task make do with one Python worker. A second would hold memory through all later jobs.
     decoded = bpe.decode(materialize(bpe.encode(docs, tokenizer).drop("id_bytes")), tokenizer)

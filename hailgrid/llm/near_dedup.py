@@ -75,7 +75,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_members: int) -> Da
     )
 
     listed = materialize(_inverted_lists(nodes, similarity).join(nodes.select("node", "n_shingles", "sketch"), "node"))
-    likely = materialize(spanning_links(listed.withColumn("weight", F.lit(1)), similarity.sketch_test, block_members))
+    # Near copies meet in many lists, each of which finds the same link.
+    likely = spanning_links(listed.withColumn("weight", F.lit(1)), similarity.sketch_test, block_members)
+    likely = materialize(likely.distinct())
     certain = spanning_links(materialize(_families(texts, nodes, likely)), similarity.exact_test, block_members)
 
     classed = materialize(connected_components(nodes.select("node", "digest", "count", "first"), "node", certain))

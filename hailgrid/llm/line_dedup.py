@@ -12,104 +12,110 @@ from hailgrid.llm.documents import KEY, join_counted, join_sparse, keyed, with_r
 from hailgrid.workspace import materialize, scratch_scope
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, least_lines: int = 2) -> DataFrame:
-    """Cut each text into chunks of lines, and remove the chunks whose bytes also occur earlier in the corpus.
+def remove_repeated_chunks(docs: DataFrame, *, least_lines: int = 2) -> DataFrame:
+    """Remove every passage of ``least_lines`` lines or more whose bytes also occur earlier in the corpus.
+
+    A window of ``least_lines`` lines slides over each text, which is cut where the window changes between new and
+    seen before. The chunks of overlapping seen windows go, so a passage goes whole whatever surrounds it.
 
     Replaces ``text``, and adds ``n_lines`` (before), ``n_removed_lines`` and ``n_removed_chunks``. The first
-    occurrence of a chunk stays, also within one document. So do chunks of white space alone, and texts that are
-    null, empty or shorter than ``least_lines``. A text that loses every chunk becomes empty.
+    occurrence of a passage stays, also within one document, but for parts that are repeats themselves. So do chunks
+    of white space alone, and texts that are null, empty or shorter than ``least_lines``. A text that loses every
+    chunk becomes empty.
 
-    Chunks are counted by their hashes, and only those whose hash repeats are shuffled to have their bytes compared.
+    Windows are counted by a rolling hash, and only those whose hash repeats are shuffled to have their bytes compared.
     """
-    if not 1 <= window <= 64 or least_lines < 2:
-        raise ValueError("The window must span 1 to 64 lines, and a chunk at least 2")
-    rows, chunks = keyed(docs), line_chunks(F.col("text"), window, least_lines)
+    if least_lines < 2:
+        raise ValueError("A chunk must span at least 2 lines")
+    rows = keyed(docs)
     with scratch_scope() as keep:
-        suspects = materialize(_suspects(rows, chunks, least_lines))
-        repeats = keep(_confirmed_repeats(join_sparse(rows, suspects, "inner"), chunks))
+        suspects = materialize(_suspects(rows, least_lines))
+        seen = _seen_windows(join_sparse(rows, suspects, "inner"), least_lines)
+        repeats = keep(_repeated_chunks(seen, least_lines))
 
-    def without_repeats(parts: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("repeats"))
-        return F.array_join(F.transform(staying, lambda number: parts[number]), "\n")
+    def without_repeats(lines: Column) -> Column:
+        going = F.flatten(F.zip_with("starts", "lengths", lambda start, length: F.sequence(start, start + length - 1)))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), going)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
     return with_results(
         docs,
         join_sparse(rows, repeats, "left"),
-        text=F.when(F.col("repeats").isNull(), F.col("text")).otherwise(let(chunks, without_repeats)),
-        n_lines=F.coalesce(_line_count("text"), F.lit(0)).cast("long"),
-        n_removed_lines=F.coalesce("repeated_lines", F.lit(0)),
-        n_removed_chunks=F.coalesce(F.array_size("repeats"), F.lit(0)).cast("long"),
+        text=F.when(F.col("starts").isNull(), F.col("text")).otherwise(let(_lines(), without_repeats)),
+        n_lines=F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long"),
+        n_removed_lines=F.coalesce(F.aggregate("lengths", F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"),
+        n_removed_chunks=F.coalesce(F.array_size("starts"), F.lit(0)).cast("long"),
     )
 
 
-def line_chunks(text: Column, window: int = 2, least_lines: int = 2) -> Column:
-    """The chunks of a text, which give the text again when they are joined with line breaks.
+def _lines() -> Column:
+    return F.split("text", "\n")
 
-    A chunk begins at each line where the rolling hash of the last ``window`` lines is lower than at the
-    ``least_lines - 1`` lines on either side. That depends on nearby lines only, so a passage is cut at the same
-    places wherever it stands, and no chunk has fewer than ``least_lines`` lines unless the text has.
-    """
+
+def _rolling_hashes(width: int) -> Column:
+    """The hash of each window of ``width`` lines. A window has the number of its first line."""
 
     def rolling(hashes: Column) -> Column:
         def at(own: Column, line: Column) -> Column:
-            earlier = (_rotated(F.coalesce(F.get(hashes, line - age), F.lit(0)), age) for age in range(1, window))
-            return reduce(Column.bitwiseXOR, earlier, own)
-
-        return F.transform(hashes, at)
-
-    def cuts(rolled: Column) -> Column:
-        def is_cut(line: Column) -> Column:
-            around = (F.get(rolled, line + side * gap) for gap in range(1, least_lines) for side in (-1, 1))
-            has_room = line.between(least_lines, F.size(rolled) - least_lines)
-            return (line == 0) | (line == F.size(rolled)) | (has_room & (F.get(rolled, line) < F.least(*around)))
-
-        return F.filter(F.sequence(F.lit(0), F.size(rolled)), is_cut)
+            return reduce(Column.bitwiseXOR, (_rotated(hashes[line + gap], gap) for gap in range(1, width)), own)
 
-    def chunks(lines: Column) -> Column:
-        def between(bounds: Column) -> Column:
-            return F.transform(
-                all_but_last(bounds, 1),
-                lambda start, number: F.array_join(F.slice(lines, start + 1, bounds[number + 1] - start), "\n"),
-            )
+        return F.transform(all_but_last(hashes, width - 1), at)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, rolling), cuts), between)
-
-    return let(F.split(text, "\n"), chunks)
+    return let(F.transform(_lines(), _fingerprint), rolling)
 
 
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
-def _line_count(text: str) -> Column:
-    return F.array_size(F.split(text, "\n"))
-
-
-def _fingerprint(chunk: str) -> Column:
-    return F.xxhash64(chunk)
+def _fingerprint(line: Column) -> Column:
+    return F.xxhash64(line)
 
 
-def _suspects(rows: DataFrame, chunks: Column, least_lines: int) -> DataFrame:
-    """Per document, the ``numbers`` of its chunks whose hash occurs more than once."""
-    hashed = materialize(
-        rows.select(*KEY, F.posexplode(chunks).alias("number", "chunk"))
-        .where((_line_count("chunk") >= least_lines) & F.col("chunk").rlike(r"\S"))
-        .select(*KEY, "number", _fingerprint("chunk").alias("fingerprint"))
-    )
+def _suspects(rows: DataFrame, width: int) -> DataFrame:
+    """Per document, the ``numbers`` of its windows whose hash occurs more than once."""
+    hashed = materialize(rows.select(*KEY, F.posexplode(_rolling_hashes(width)).alias("number", "fingerprint")))
     repeated = materialize(hashed.groupBy("fingerprint").count().where("count > 1"))
     suspects = join_counted(hashed, repeated, "fingerprint", spread=[*KEY, "number"])
     return suspects.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
 
 
-def _confirmed_repeats(suspects: DataFrame, chunks: Column) -> DataFrame:
-    """Per document, the numbers of the suspect chunks that are not the first with their bytes, and their lines."""
+def _seen_windows(suspects: DataFrame, width: int) -> DataFrame:
+    """The suspect windows that are not the first with their bytes: ``KEY``, ``number`` and ``has_text``."""
+
+    def picked(lines: Column) -> Column:
+        def window(number: Column) -> Column:
+            content = F.array_join(F.slice(lines, number + 1, width), "\n")
+            return F.struct(number.alias("number"), content.alias("content"))
 
-    def picked(parts: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("number"), parts[number].alias("chunk")))
+        return F.transform("numbers", window)
 
     place = [*KEY, "number"]
-    occurrences = materialize(suspects.select(*KEY, F.inline(let(chunks, picked))))
-    firsts = occurrences.groupBy("chunk").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-    later = occurrences.select(*place, _line_count("chunk").alias("lines")).distinct().join(firsts, place, "left_anti")
-    return later.groupBy(*KEY).agg(F.collect_list("number").alias("repeats"), F.sum("lines").alias("repeated_lines"))
+    occurrences = materialize(suspects.select(*KEY, F.inline(let(_lines(), picked))))
+    firsts = occurrences.groupBy("content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    windows = occurrences.select(*place, F.col("content").rlike(r"\S").alias("has_text"))
+    return windows.join(firsts, place, "left_anti")
+
+
+def _repeated_chunks(seen: DataFrame, width: int) -> DataFrame:
+    """Per document, the ``starts`` and ``lengths`` in lines of the runs of overlapping windows that hold any text."""
+    windows = F.col("windows")
+
+    def is_cut(place: Column) -> Column:
+        gap = F.get(windows, place)["number"] - F.get(windows, place - 1)["number"]
+        return gap.isNull() | (gap >= width)
+
+    def between(cuts: Column) -> Column:
+        return F.transform(all_but_last(cuts, 1), lambda cut, number: F.slice(windows, cut + 1, cuts[number + 1] - cut))
+
+    runs = let(F.filter(F.sequence(F.lit(0), F.size(windows)), is_cut), between)
+    return (
+        seen.groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("number", "has_text"))).alias("windows"))
+        .select(*KEY, F.filter(runs, lambda run: F.array_contains(run["has_text"], True)).alias("runs"))
+        .select(
+            *KEY,
+            F.transform("runs", lambda run: run[0]["number"]).alias("starts"),
+            F.transform("runs", lambda run: F.array_max(run["number"]) + width - run[0]["number"]).alias("lengths"),
+        )
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.llm import line_dedup, queries
-from hailgrid.llm.line_dedup import line_chunks, remove_repeated_chunks
+from hailgrid.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpora import BLANK_TEXTS, assert_passed_through, corpus, prose
 from tests.support.session import tuples
 
@@ -15,37 +17,71 @@ def lines(seed, count: int) -> str:
     return "\n".join(prose(f"{seed} {line}", 4) for line in range(count))
 
 
-def chunks_of(spark, docs, **settings) -> list[list[str]]:
-    chunked = corpus(spark, docs).select("doc_id", line_chunks(F.col("text"), **settings))
-    return [chunks for _, chunks in tuples(chunked)]
+def without_seen_passages(docs, least_lines: int = 2) -> list[tuple]:
+    """``doc_id, text, n_lines, n_removed_lines, n_removed_chunks`` from one pass with a set, without any hash."""
+    seen, rows = set(), []
+    for doc_id, text in docs:
+        own, runs = text.split("\n"), []
+        for start in range(len(own) - least_lines + 1):
+            passage = tuple(own[start : start + least_lines])
+            if passage in seen:
+                if not runs or start not in runs[-1]:
+                    runs.append(set())
+                runs[-1].update(range(start, start + least_lines))
+            seen.add(passage)
+        runs = [run for run in runs if any(own[number].strip() for number in run)]
+        gone = set().union(*runs)
+        staying = "\n".join(line for number, line in enumerate(own) if number not in gone)
+        rows.append((doc_id, staying, len(own), len(gone), len(runs)))
+    return rows
 
 
-def without_seen_chunks(chunked: list[list[str]]) -> list[str]:
-    seen, texts = set(), []
-    for chunks in chunked:
-        staying = []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or chunk.isspace():
-                staying.append(chunk)
-            seen.add(chunk)
-        texts.append("\n".join(staying))
-    return texts
+def cleaned_texts(spark, texts, **settings) -> list[str]:
+    result = remove_repeated_chunks(corpus(spark, enumerate(texts)), **settings)
+    return [text for _, text in tuples(result, "doc_id", "text")]
 
 
 def test_the_sample_equals_a_pass_with_a_set(spark, sample_dir, sample_docs):
     found = tuples(queries.texts_without_repeated_lines(spark, sample_dir))
-    assert [text for _, text, *_ in found] == without_seen_chunks(chunks_of(spark, sample_docs))
+    assert found == without_seen_passages(sample_docs)
     assert all(before - removed == len(text.split("\n")) for _, text, before, removed, _ in found if text)
     assert 0 < sum(chunks > 0 for *_, chunks in found) < len(found) / 4
 
 
-@pytest.mark.parametrize(("window", "least_lines"), [(2, 2), (1, 2), (3, 4)])
-def test_chunks_give_the_text_back_and_resist_shifts(spark, window, least_lines):
-    texts = [lines(shift, shift) + "\n" + lines("passage", 120) for shift in range(1, 8)]
-    chunked = chunks_of(spark, enumerate(texts), window=window, least_lines=least_lines)
-    assert ["\n".join(chunks) for chunks in chunked] == texts
-    assert all(chunk.count("\n") + 1 >= least_lines for chunks in chunked for chunk in chunks)
-    assert len(set.intersection(*map(set, chunked))) >= len(chunked[0]) - 2 > 10
+def test_short_passages_go_whole_wherever_they_stand(spark, either_join):
+    texts, expected = [], []
+    for length in range(2, 9):
+        for copy, place in enumerate([2, 0, 1, 2, 3, 4]):
+            own = lines(f"around {length} {copy}", 4).split("\n")
+            texts.append("\n".join([*own[:place], lines(f"passage {length}", length), *own[place:]]))
+            expected.append("\n".join(own) if copy else texts[-1])
+    assert cleaned_texts(spark, texts) == expected == [text for _, text, *_ in without_seen_passages(enumerate(texts))]
+
+
+def test_parts_of_a_copied_text_go_as_well(spark):
+    texts = ["a\nb\nc\nd\ne", "a\nb\nc\nd\ne", "x\nb\nc\ny", "d\ne\na\nb", "z\nc\nx"]
+    assert cleaned_texts(spark, texts) == [texts[0], "", "x\ny", "", texts[4]]
+
+
+def test_blank_lines_go_only_with_a_repeated_passage(spark):
+    texts = ["a\n\n\n\nb", "c\n\n\n\nd", "x\na\n\n\n\nb\ny"]
+    assert cleaned_texts(spark, texts) == [*texts[:2], "x\ny"]
+
+
+@pytest.mark.parametrize("least_lines", [2, 3, 4])
+def test_overlapping_repeats_equal_a_pass_with_a_set(spark, least_lines):
+    chance, choices = random.Random(least_lines), [*"abcdefghijkl", "", "", "", " "]
+    docs = [(doc_id, "\n".join(chance.choices(choices, k=chance.randint(1, 30)))) for doc_id in range(200)]
+    result = remove_repeated_chunks(corpus(spark, docs), least_lines=least_lines)
+    found = tuples(result, "doc_id", "text", "n_lines", "n_removed_lines", "n_removed_chunks")
+    assert found == without_seen_passages(docs, least_lines)
+
+
+@pytest.mark.parametrize("least_lines", [2, 3, 4])
+def test_chunks_give_the_text_back_and_resist_shifts(spark, least_lines):
+    heads = [lines(shift, shift) for shift in range(1, 8)]
+    texts = [head + "\n" + lines("passage", 120) for head in heads] + [lines("passage", least_lines - 1)]
+    assert cleaned_texts(spark, texts, least_lines=least_lines) == [texts[0], *heads[1:], texts[-1]]
 
 
 def test_a_passage_in_every_document_stays_in_the_first(spark, either_join):

@@ -104,8 +104,15 @@ def write_named_files(files: DataFrame, path: str) -> None:
     Executors write the files through PyArrow, each under a draft name first, so a repeated task does no harm. On
     a file system that only Hadoop can reach, they are streamed out one partition at a time instead.
     """
-    folder, files = Folder(files.sparkSession, path), files.select("name", "content")
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    if not write_on_executors(files, path):
+        folder = Folder(files.sparkSession, path)
+        for name, content in files.select("name", "content").toLocalIterator():
+            folder.write(name, [content])
+
+
+def write_on_executors(files: DataFrame, path: str) -> bool:
+    """Like ``write_named_files``, but write nothing where PyArrow can't reach the folder. Say whether it could."""
+    uri = Folder(files.sparkSession, path).uri.replace("s3a://", "s3://", 1)
 
     def write_rows(rows: Iterable[Row]) -> None:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -115,11 +122,9 @@ def write_named_files(files: DataFrame, path: str) -> None:
                 stream.write(content)
             file_system.move(draft, f"{root}/{name}")
 
-    if _create_through_arrow(uri):
-        files.foreachPartition(write_rows)
-    else:
-        for name, content in files.toLocalIterator():
-            folder.write(name, [content])
+    if is_reachable := _create_through_arrow(uri):
+        files.select("name", "content").foreachPartition(write_rows)
+    return is_reachable
 
 
 def _create_through_arrow(uri: str) -> bool:
@@ -128,7 +133,7 @@ def _create_through_arrow(uri: str) -> bool:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
         file_system.create_dir(root)
     except (OSError, ValueError, NotImplementedError) as error:
-        logger.warning("PyArrow can't write to %s (%s), so the files are not written in parallel", uri, error)
+        logger.warning("PyArrow can't write to %s (%s), so executors can't write named files there", uri, error)
         return False
     return True
 

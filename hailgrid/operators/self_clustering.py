@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.expressions import computed_once
+from hailgrid.functions.expressions import sql_double
 from hailgrid.functions.planar import Box, point_bounds
 from hailgrid.operators.boxes import weighted_positions
-from hailgrid.operators.distance import ring_of
 from hailgrid.operators.extents import measure_points
 from hailgrid.operators.lookup import Lookup, parallelism
 from hailgrid.operators.ripley import radius_ladder, with_ripley
 from hailgrid.workspace import materialize, release, scratch_scope, small_table
 
-# This many of the first cells span the largest radius.
-_CELLS_PER_RADIUS = 6
+# Cells along the side of a block, and blocks along the side of a tile. A task holds two tiles at most.
+_CELLS = 128
+_BLOCKS = 8
+# Up to this many pairs of cells, measuring each is cheaper than correlating two blocks.
+_FEW_PAIRS = _CELLS**2
+# Bounds are widened by this factor, so that rounding can't break them.
+_MARGIN = 1.001
 # After this many halvings a cell is as small as the step between two doubles.
 _MOST_LEVELS = 48
 
+_ENDS = ["ai", "aj", "bi", "bj"]
+_BOUNDS = ["lower", "estimate", "upper"]
+
 
 def self_clustering(
     points: DataFrame, steps: int = 10, relative_error: float = 0.03, absolute_error: float = 20
@@ -30,9 +39,10 @@ def self_clustering(
 
     ``pairs`` is proven to be off by at most ``relative_error`` of the true number plus ``absolute_error``.
 
-    The pairs grow with the square of the data, so they are never listed. The bounding boxes of two cells tell between
-    which radii all their pairs lie, which bounds each count from both sides. Only the pairs of cells that straddle a
-    radius are split, and only until that radius's bounds are close enough (Gray and Moore, 2000).
+    The pairs grow with the square of the data, so they are never listed. The places of two cells tell between which
+    radii all their pairs lie, which bounds each count from both sides. Those bounds are added up for two whole blocks
+    of cells at a time, at a cost that stops growing as the blocks fill up. Only the pairs of blocks that leave a count
+    in doubt are split, and only until that radius's bounds are close enough (Gray and Moore, 2000).
     """
     box, n = measure_points(points)
     radii = radius_ladder(box, steps)
@@ -49,74 +59,151 @@ def self_clustering(
 def _bounded_pairs(
     positions: DataFrame, box: Box, radii: Sequence[float], relative_error: float, absolute_error: float
 ) -> np.ndarray:
-    """For each radius, the count by the cells' centres of mass, moved as far as needed to be within the error."""
-    steps, side = np.arange(1, len(radii) + 1), radii[-1] / _CELLS_PER_RADIUS
-    # The lower bounds, the estimates and the upper bounds, from the pairs of cells that are split no further.
-    settled, undecided, superseded = np.zeros((3, len(radii))), None, []
-    for level in range(_MOST_LEVELS):
-        cells = materialize(_cells_with_quarters(positions, box, side / 2**level))
-        pairs = materialize(_quarter_pairs(_neighbours(cells) if undecided is None else undecided, cells, radii))
-        release(cells, *superseded)
-        totals = pairs.groupBy("far", "likely", "near").sum("pairs").collect()
-        shares = [count * (np.array(rings)[:, None] <= steps) for *rings, count in totals]
-        lower, estimate, upper = settled + sum(shares)
+    """For each radius, the count by the cells' centres, moved as far as needed to be within the error."""
+    radii, side = np.array(radii), radii[-1] * _MARGIN
+    found, loose = np.zeros(len(radii)), np.arange(len(radii))
+    # The lower bounds, the estimates and the upper bounds, from the pairs of blocks that are split no further.
+    settled = np.zeros((3, len(radii)))
+    block_pairs = materialize(_neighbours(_placed(positions, box, side)))
+    for _ in range(_MOST_LEVELS):
+        counted = materialize(_count_pairs(block_pairs, _placed(positions, box, side), side, tuple(radii[loose])))
+        totals, doubtful = _add_up(counted, len(loose))
+        lower, estimate, upper = settled + totals
         least = np.ceil(upper * (1 - relative_error) - absolute_error)
         most = np.floor(lower * (1 + relative_error) + absolute_error)
-        is_loose = least > most
+        found[loose], is_loose = estimate.clip(least, most), least > most
         if not is_loose.any():
-            return estimate.clip(least, most)
-        settled += sum(share for share in shares if (share[0] == share[2])[is_loose].all())
-        undecided = pairs.where(" OR ".join(f"near <= {step} AND far > {step}" for step in steps[is_loose]))
-        superseded = [pairs]
+            # Radii are decided at different levels. True counts never fall, so this keeps each within its error.
+            return np.maximum.accumulate(found)
+        # The pairs that are left with some doubt use up at most an eighth of the error that is still free.
+        free = 2 * (lower * relative_error + absolute_error - 1) - (settled[2] - settled[0])
+        slight = free.clip(0) / (8 * doubtful.clip(1))
+        doubts = (f"upper[{place}] - lower[{place}] > {sql_double(slight[place])}" for place in is_loose.nonzero()[0])
+        undecided = counted.where(" OR ".join(doubts))
+        settled = (settled + totals - _add_up(undecided, len(loose))[0])[:, is_loose]
+        loose, side, superseded = loose[is_loose], side / 2, block_pairs
+        block_pairs = materialize(_quarter_pairs(undecided, radii[loose[-1]] / side))
+        release(counted, superseded)
     raise ArithmeticError("Too many pairs lie within rounding of a radius; allow a larger error")
 
 
-def _cells_with_quarters(positions: DataFrame, box: Box, side: float) -> DataFrame:
-    """Each occupied cell ``i, j`` with its ``quarters``: their indexes, points, repeats, centre of mass and bounds."""
-    i, j = (F.floor((F.col(axis) - start) / (side / 2)) for axis, start in (("x", box.xmin), ("y", box.ymin)))
-    centre = (F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in "xy")
-    return (
-        positions.groupBy(i.alias("i"), j.alias("j"))
-        .agg(F.expr("double(sum(weight)) AS n"), F.expr("sum(pow(weight, 2)) AS coinciding"), *centre, *point_bounds())
-        .selectExpr("i div 2 AS i", "j div 2 AS j", "struct(*) AS quarter")
-        .groupBy("i", "j")
-        .agg(F.collect_list("quarter").alias("quarters"))
+def _placed(positions: DataFrame, box: Box, side: float) -> DataFrame:
+    """The positions with their block ``i, j`` of the given side, and the number of their ``cell`` in it."""
+    column, row = (
+        f"floor(({axis} - {sql_double(start)}) / {sql_double(side / _CELLS)})"
+        for axis, start in (("x", box.xmin), ("y", box.ymin))
     )
+    cell = f"int({column} % {_CELLS} * {_CELLS} + {row} % {_CELLS}) AS cell"
+    return positions.selectExpr("*", f"{column} div {_CELLS} AS i", f"{row} div {_CELLS} AS j", cell)
+
+
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """Each occupied block ``ai, aj`` with itself and the later blocks ``bi, bj`` that touch it."""
+    columns = placed.select("i", "j").distinct().selectExpr("i AS ai", "j AS aj", "explode(sequence(i, i + 1)) AS bi")
+    return columns.selectExpr("*", "explode(sequence(if(bi = ai, aj, aj - 1), aj + 1)) AS bj")
+
+
+def _quarter_pairs(block_pairs: DataFrame, reach: float) -> DataFrame:
+    """The pairs of the blocks' quarters, each once, that are at most ``reach`` sides of a quarter apart."""
+    pairs = block_pairs.selectExpr(*_ENDS, "ai = bi AND aj = bj AS in_one_block")
+    for name in _ENDS:
+        pairs = pairs.withColumn(name, F.expr(f"explode(array(2 * {name}, 2 * {name} + 1))"))
+    gap = F.expr("hypot(greatest(abs(ai - bi) - 1, 0), greatest(abs(aj - bj) - 1, 0))")
+    return pairs.where("NOT in_one_block OR 2 * ai + aj <= 2 * bi + bj").where(gap <= reach * _MARGIN).select(*_ENDS)
 
 
-def _neighbours(cells: DataFrame) -> DataFrame:
-    """Each cell ``ai, aj`` with itself and the later cells ``bi, bj`` that the largest radius may reach."""
-    reach = _CELLS_PER_RADIUS + 1
-    columns = cells.selectExpr("i AS ai", "j AS aj", f"explode(sequence(i, i + {reach})) AS bi")
-    return columns.selectExpr("*", f"explode(sequence(if(bi = ai, aj, aj - {reach}), aj + {reach})) AS bj")
-
-
-def _quarter_pairs(cell_pairs: DataFrame, cells: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """The pairs of quarters that are in reach, with their ``pairs`` of points in rings ``near`` to ``far``."""
-
-    def length(along: str) -> str:
-        dx, dy = (along.format(axis=axis) for axis in "xy")
-        return f"sqrt({dx} * {dx} + {dy} * {dy})"
-
-    lookup, tasks = Lookup(cells, ["i", "j"]), parallelism(cells.sparkSession)
-    firsts = cell_pairs.selectExpr("ai AS i", "aj AS j", "bi", "bj").repartition(tasks, "i", "j")
-    seconds = lookup.join(firsts).selectExpr("bi AS i", "bj AS j", "quarters AS first_quarters")
-    quarters = (
-        lookup.join(seconds)
-        .selectExpr("explode(first_quarters) AS a", "quarters", "i", "j")
-        .selectExpr("a", "explode(quarters) AS b", "a.i div 2 = i AND a.j div 2 = j AS in_one_cell")
-        .where("NOT in_one_cell OR 2 * a.i + a.j <= 2 * b.i + b.j")
-        .selectExpr(
-            *(f"{end}.{index} AS {end}{index}" for end in "ab" for index in "ij"),
-            "if(a.i = b.i AND a.j = b.j, a.n * a.n - a.coinciding, 2 * a.n * b.n) AS pairs",
-            length("greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)") + " AS shortest",
-            length("greatest(a.{axis}max - b.{axis}min, b.{axis}max - a.{axis}min)") + " AS longest",
-            length("(a.{axis} - b.{axis})") + " AS central",
-        )
-        .withColumn("central", F.expr("least(greatest(central, shortest), longest)"))
+def _add_up(counted: DataFrame, radii: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each radius: the sums of the three bounds, and the number of pairs of blocks that leave it in doubt."""
+    sums = [*(F.sum(f"col.{name}") for name in _BOUNDS), F.expr("count_if(col.lower < col.upper)")]
+    totals = np.zeros((len(sums), radii))
+    for place, *values in counted.select(F.posexplode(F.arrays_zip(*_BOUNDS))).groupBy("pos").agg(*sums).collect():
+        totals[:, place] = values
+    return totals[:-1], totals[-1]
+
+
+def _count_pairs(block_pairs: DataFrame, placed: DataFrame, side: float, radii: tuple[float, ...]) -> DataFrame:
+    """For each pair of occupied blocks, the ``lower``, ``estimate`` and ``upper`` count of pairs within each radius.
+
+    Pairs of blocks from the same two tiles are counted together, so a block is not copied for each of its partners.
+    """
+
+    def count(pairs: pa.Table, cells: pa.Table) -> pa.Table:
+        blocks = _blocks_of(cells)
+        ends = [end for end in zip(*pairs.select(_ENDS).to_pydict().values()) if {end[:2], end[2:]} <= blocks.keys()]
+        bounds = [_bounds(blocks[ai, aj], blocks[bi, bj], (bi - ai, bj - aj), side, radii) for ai, aj, bi, bj in ends]
+        lists = [pa.array([own[place] for own in bounds], pa.list_(pa.float64())) for place in range(len(_BOUNDS))]
+        return pa.table([*np.array(ends, np.int64).reshape(-1, len(_ENDS)).T, *lists], _ENDS + _BOUNDS)
+
+    tiles = "xxhash64(" + ", ".join(f"{name} div {_BLOCKS}" for name in _ENDS) + ") AS tiles"
+    pairs = block_pairs.selectExpr(tiles, *_ENDS)
+    needed = block_pairs.selectExpr(tiles, "inline(array((ai AS i, aj AS j), (bi AS i, bj AS j)))").distinct()
+    # All points of a cell lie within `spread` of its centre `x, y`.
+    cells = (
+        Lookup(needed, ["i", "j"])
+        .join(placed)
+        .groupBy("tiles", "i", "j", "cell")
+        .agg(F.expr("double(sum(weight)) AS n"), F.expr("sum(pow(weight, 2)) AS coinciding"), *point_bounds())
+        .selectExpr("*", "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y", "n * n - coinciding AS own_pairs")
+        .selectExpr("*", "hypot(greatest(x - xmin, xmax - x), greatest(y - ymin, ymax - y)) AS spread")
+        .select("tiles", "i", "j", *_Block.COLUMNS)
     )
-    gaps = {"near": "shortest", "likely": "central", "far": "longest"}
-    ringed = computed_once(quarters, {ring: ring_of(radii, gap) for ring, gap in gaps.items()})
-    # A pair within one ring is never split, so it need not say where it is.
-    places = (f"if(near < far, {name}, NULL) AS {name}" for name in ("ai", "aj", "bi", "bj"))
-    return ringed.where(f"near <= {len(radii)}").selectExpr(*places, *gaps, "pairs")
+    tasks = parallelism(placed.sparkSession)
+    pairs, cells = (rows.repartition(tasks, "tiles").groupBy("tiles") for rows in (pairs, cells))
+    schema = ", ".join([*(f"{name} long" for name in _ENDS), *(f"{name} array<double>" for name in _BOUNDS)])
+    return pairs.cogroup(cells).applyInArrow(count, schema)
+
+
+class _Block:
+    """The occupied cells of one block."""
+
+    COLUMNS = ("cell", "n", "own_pairs", "x", "y", "spread")
+
+    def __init__(self, columns: Sequence[np.ndarray]):
+        self.cell, self.n, self.own_pairs, self.x, self.y, self.spread = columns
+
+    @cached_property
+    def spectrum(self) -> np.ndarray:
+        """The Fourier transform of the points per cell, padded so that no two offsets fall together."""
+        grid = np.bincount(self.cell, self.n, _CELLS**2).reshape(_CELLS, _CELLS)
+        return np.fft.rfft2(grid, (2 * _CELLS, 2 * _CELLS))
+
+
+def _blocks_of(cells: pa.Table) -> dict[tuple[int, int], _Block]:
+    cells = cells.sort_by([("i", "ascending"), ("j", "ascending")])
+    i, j, *columns = (cells[name].to_numpy() for name in ("i", "j", *_Block.COLUMNS))
+    starts = np.flatnonzero(np.diff(i, prepend=-1) | np.diff(j, prepend=-1))
+    blocks = map(_Block, zip(*(np.split(column, starts[1:]) for column in columns)))
+    return dict(zip(zip(i[starts].tolist(), j[starts].tolist()), blocks))
+
+
+def _bounds(a: _Block, b: _Block, shift: tuple[int, int], side: float, radii: tuple[float, ...]) -> np.ndarray:
+    """The lower, estimated and upper count of ordered pairs within each radius, for ``b`` at ``shift`` from ``a``."""
+    if len(a.n) * len(b.n) <= _FEW_PAIRS:
+        pairs = np.outer(a.n, b.n)
+        if a is b:
+            np.fill_diagonal(pairs, a.own_pairs)
+        central = np.sqrt((a.x[:, None] - b.x) ** 2 + (a.y[:, None] - b.y) ** 2)
+        doubt = (a.spread[:, None] + b.spread) * _MARGIN
+        in_reach = central - doubt <= radii[-1]
+        pairs, central, doubt = pairs[in_reach], central[in_reach], doubt[in_reach]
+        rings = np.searchsorted(radii, [central + doubt, central, central - doubt])
+    else:
+        # The cross-correlation of the two grids holds the number of pairs at each offset between cells.
+        by_offset = np.rint(np.fft.irfft2(a.spectrum.conj() * b.spectrum))
+        if a is b:
+            by_offset[0, 0] = a.own_pairs.sum()
+        rings, kinds = _rings_by_offset(shift, side, radii)
+        pairs = np.bincount(kinds, by_offset.ravel())
+    within = np.cumsum([np.bincount(ring, pairs, len(radii) + 1)[:-1] for ring in rings], axis=1, dtype=float)
+    return within if a is b else 2 * within
+
+
+@lru_cache(maxsize=32)
+def _rings_by_offset(shift: tuple[int, int], side: float, radii: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The farthest, likely and nearest ring for each kind of offset between two blocks' cells, and each one's kind."""
+    across, up = (np.abs(np.fft.ifftshift(np.arange(-_CELLS, _CELLS)) + blocks * _CELLS) for blocks in shift)
+    gaps = [np.hypot((across[:, None] + doubt).clip(0), (up + doubt).clip(0)) for doubt in (_MARGIN, 0, -_MARGIN)]
+    rings = np.searchsorted(radii, np.reshape(gaps, (3, -1)) * (side / _CELLS))
+    codes = np.ravel_multi_index(rings, [len(radii) + 1] * 3)
+    _, firsts, kinds = np.unique(codes, return_index=True, return_inverse=True)
+    return rings[:, firsts], kinds

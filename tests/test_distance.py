@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from hailgrid import workspace
 from hailgrid.functions.planar import Box
 from hailgrid.operators import distance, ripley
 from hailgrid.operators.coverage import choose_sites
@@ -21,6 +22,20 @@ from tests.support.compare import array_of, gaps, landmark_centres, study_points
 from tests.support.session import frame, tuples
 
 
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The number of rows of each intermediate table that the test writes."""
+    sizes, save_table = [], workspace.save_table
+
+    def save_and_count(*args):
+        table = save_table(*args)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(workspace, "save_table", save_and_count)
+    return sizes
+
+
 def frames(spark, points, sites):
     return (
         frame(spark, "point long, x double, y double", [(number, *row) for number, row in enumerate(points)]),
@@ -138,6 +153,22 @@ def test_self_clustering_where_cells_hold_many_points(spark):
     np.testing.assert_allclose(pairs, exact_self_pairs(points, radii), rtol=0.01)
 
 
+def test_self_clustering_stores_few_rows_besides_the_positions(spark, stored_rows):
+    points = np.vstack([np.random.default_rng(3).normal(0, 400, (4000, 2)), [(1e5, 1e5)]])
+    estimates = self_clustering(frame(spark, "x double, y double", points))
+    _, radii, pairs = np.array(tuples(estimates, "step", "distance_m", "pairs")).T
+    np.testing.assert_allclose(pairs, exact_self_pairs(points, radii), rtol=0.01)
+    assert sum(stored_rows) < 2 * len(points)
+
+
+def test_self_clustering_of_crowded_blocks_can_be_exact(spark):
+    crowd = np.random.default_rng(6).integers(0, 90, (1500, 2)) / 4
+    points = np.vstack([crowd, crowd[:200] + 1e-3, [(0, 0), (1000, 1000)]])
+    counts = self_clustering(frame(spark, "x double, y double", points), relative_error=0, absolute_error=0)
+    _, radii, pairs = np.array(tuples(counts, "step", "distance_m", "pairs")).T
+    assert pairs.tolist() == exact_self_pairs(points, radii).tolist()
+
+
 def test_distance_quantiles_have_the_right_ranks(spark, sample_dir):
     columns = f"hour(pickup_ts), {easting('lon')}, {northing('lat')}"
     trips = array_of(sample_dir, f"WITH {TRIPS} SELECT {columns} FROM timed WHERE {IN_STUDY_AREA}")

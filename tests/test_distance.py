@@ -9,7 +9,7 @@ import pytest
 
 from hailgrid import workspace
 from hailgrid.functions.planar import Box
-from hailgrid.operators import distance, ripley
+from hailgrid.operators import distance, ripley, sharing
 from hailgrid.operators.coverage import choose_sites
 from hailgrid.operators.nearest import nearest_site
 from hailgrid.operators.nearest_points import nearest_points
@@ -193,3 +193,29 @@ def test_partners_among_equal_rides_and_right_at_the_limits(spark, either_join):
     schema = "trip_id long, second long, x double, y double, to_x double, to_y double"
     found = find_partners(frame(spark, schema, [(trip, *ride) for trip, ride in enumerate(rides.tolist())]), 10, 5)
     assert tuples(found) == [(trip, close[trip].sum(), partner, gap) for trip, (gap, partner) in enumerate(best)]
+
+
+def assert_exact_partners(spark, rides: np.ndarray, seconds: int, metres: float) -> None:
+    waits = np.abs(rides[:, :1] - rides[:, 0])
+    apart = np.maximum(gaps(rides[:, 1:3], rides[:, 1:3]), gaps(rides[:, 3:], rides[:, 3:]))
+    close = (waits <= seconds) & (apart <= metres) & ~np.eye(len(rides), dtype=bool)
+    best = [min(zip(own[near], near.nonzero()[0]), default=(None, None)) for own, near in zip(waits, close)]
+    schema = "trip_id long, second long, x double, y double, to_x double, to_y double"
+    trips = frame(spark, schema, [(trip, *ride) for trip, ride in enumerate(rides.tolist())])
+    found = tuples(find_partners(trips, seconds, metres))
+    assert close.any() and found == [(trip, close[trip].sum(), other, gap) for trip, (gap, other) in enumerate(best)]
+
+
+def test_partners_are_found_without_storing_copies_of_the_rides(spark, either_join, stored_rows):
+    rides = np.random.default_rng(11).integers((-300, -15, -15, -15, -15), (300, 15, 15, 15, 15), (2000, 5))
+    assert_exact_partners(spark, rides, 10, 5)
+    assert sum(stored_rows) < 2 * len(rides)
+
+
+def test_partners_in_crowds_and_in_periods_that_are_cut_into_parts(spark, either_join, monkeypatch):
+    chance = np.random.default_rng(12)
+    scattered = chance.integers((-150, -9, -9, -9, -9), (150, 9, 9, 9, 9), (900, 5))
+    near_copies, copies = chance.integers(0, 5, (400, 5)), np.tile((119, 1, 1, 1, 1), (200, 1))
+    wrapped = near_copies[:50] + (0, 12 * 512, 0, 0, 0)
+    monkeypatch.setattr(sharing, "_RIDES_PER_PART", 200)
+    assert_exact_partners(spark, chance.permutation(np.vstack([scattered, near_copies, copies, wrapped])), 10, 5)

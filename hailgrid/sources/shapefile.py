@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hailgrid.functions.shapes import PIECES_TYPE, is_usable
+from hailgrid.sources import file_trees
 from hailgrid.sources.folders import Folder
 from hailgrid.sources.records import OnInvalid
 from hailgrid.sources.shapefile_format import (
@@ -57,9 +58,23 @@ _PART = pa.schema(
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The members of all shapefile sets in and below a folder, as a table of files.
 
-    Spark's reader skips empty files, and everything with a name that starts with ``_`` or a dot. So those come from
-    a listing of the folder instead: the empty ones as they are, and the hidden ones with null for their bytes.
+    A member is hidden, and has null for its bytes, if its name or that of a subfolder starts with ``_`` or a dot.
+    The executors list and read the files, unless the folder is on a file system that only Hadoop can reach.
     """
+    folder = Folder(spark, path)
+    if not file_trees.is_reachable(folder.arrow_uri):
+        return _read_through_hadoop(spark, path)
+    members = file_trees.list_files(spark, folder.arrow_uri)
+    members = members.where(F.expr("lower(substring_index(name, '.', -1))").isin(*MEMBER_ENDINGS))
+    is_hidden = F.col("name").rlike("/[_.]")
+    files = file_trees.read_files(members.where(~is_hidden), folder.arrow_uri)
+    files = files.unionByName(members.where(is_hidden).select("name"), allowMissingColumns=True)
+    file_path = F.concat(F.lit(folder.absolute_path.rstrip("/")), "name")
+    return files.select(file_path.alias("file_path"), F.col("content").alias("file_bytes"))
+
+
+def _read_through_hadoop(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's reader skips empty and hidden files, so those come from a listing of the folder instead."""
     endings = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEMBER_ENDINGS)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{{{endings}}}")
     files = files.where("length > 0").selectExpr("path AS file_path", "content AS file_bytes")

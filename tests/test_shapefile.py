@@ -11,6 +11,7 @@ import pytest
 from hailgrid.functions.earth import project_box
 from hailgrid.functions.planar import Box
 from hailgrid.plans import ingest
+from hailgrid.sources.folders import Folder
 from hailgrid.sources.shapefile import Shapefiles, read_folder
 from tests.support.awkward import ring, write_tables
 from tests.support.session import frame, tuples
@@ -78,6 +79,29 @@ def test_hidden_and_empty_members_of_a_folder_are_reported(spark, tmp_path):
     ]
 
 
+def test_many_small_members_are_listed_and_read_in_a_few_tasks(spark, tmp_path, monkeypatch):
+    expected = [(f"file:{tmp_path}/{number:04}.prj", str(number).encode()) for number in range(1000)]
+    for path, data in expected:
+        (tmp_path / path.rpartition("/")[2]).write_bytes(data)
+    monkeypatch.setattr(Folder, "walk", lambda self: pytest.fail("The files were listed one by one"))
+    files = read_folder(spark, str(tmp_path))
+    assert tuples(files) == expected
+    assert files.selectExpr("spark_partition_id()").distinct().count() <= 4
+
+
+def test_a_folder_reads_alike_where_only_hadoop_reaches_it(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "50% of a+b"
+    (folder / "bare").mkdir(parents=True)
+    for name in ("a.shp", "a.DBF", "shp", "a.txt", "b c/%20.shp", "b c/d.shp/e.cst", "b c/_f/g.shx", "b c/.h.prj"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    (folder / "empty.dbf").touch()
+    files = tuples(read_folder(spark, f"{folder}/"))
+    assert len(files) == 7 and tuples(read_folder(spark, f"{folder}/bare")) == []
+    monkeypatch.setattr(Folder, "uri", "unknown://store/shapefiles")
+    assert tuples(read_folder(spark, f"{folder}/")) == files
+
+
 def test_the_blocks_of_a_large_set_pair_up(spark):
     files = shapefile_set("many", 8, [[[(number / 100, 1)]] for number in range(1300)])
     records = Shapefiles(frame(spark, FILES, files)).geometries()
